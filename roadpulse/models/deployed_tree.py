@@ -8,21 +8,22 @@ first node that has no feature or lacks that child.
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.functions.literals import array_literal
+from roadpulse.functions.once import fields_once
 from roadpulse.functions.severity import SEVERE_FROM, SEVERITIES
 from roadpulse.models.features import FEATURES
 
 ROOT = "T"
 MAX_NODES = 4095
 
-_OUTCOME = "leaf string, predicted_severity int, p_severe double, risk_score double"
+_OUTCOME = "struct<leaf string, predicted_severity int, p_severe double, risk_score double>"
 
 
 class DeployedTree:
@@ -46,10 +47,9 @@ class DeployedTree:
 
     def score(self, frame: DataFrame) -> DataFrame:
         """Add ``leaf``, ``predicted_severity``, ``p_severe`` and ``risk_score``."""
-        outcomes = json.dumps([_outcome(node) for node in self._nodes.values()])
-        by_number = F.from_json(F.lit(outcomes), f"array<struct<{_OUTCOME}>>")
-        # Filters are not pushed through a generator, so the tree is walked once per row.
-        return frame.select("*", F.inline(F.array(by_number[F.expr(self._walk_from(ROOT))])))
+        outcomes = array_literal([_outcome(node) for node in self._nodes.values()], _OUTCOME)
+        walked = frame.withColumn("_node", _in_small_methods(F.expr(self._walk_from(ROOT))))
+        return walked.select("*", fields_once(outcomes[F.col("_node")])).drop("_node")
 
     def _walk_from(self, name: str) -> str:
         """SQL for the number of the node at which a row stops.
@@ -64,7 +64,7 @@ class DeployedTree:
                 end = self._numbers[name]
                 continue
             smaller, larger = sorted((f"{name}L", f"{name}R"), key=self._sizes.__getitem__)
-            condition = f"{'' if smaller.endswith('L') else 'NOT '}{_goes_left(node)}"
+            condition = f"({_goes_left(node)}) IS {'' if smaller.endswith('L') else 'NOT '}TRUE"
             result = self._walk_from(smaller) if smaller in self._nodes else self._numbers[name]
             branches.append(f"WHEN {condition} THEN {result}")
             if larger in self._nodes:
@@ -74,15 +74,21 @@ class DeployedTree:
         return f"CASE {' '.join(branches)} ELSE {end} END" if branches else str(end)
 
 
+def _in_small_methods(number: Column) -> Column:
+    """Add zero through a lambda, which keeps the projection out of whole-stage code generation.
+
+    There the tree would share one method with its whole stage, too long for the JVM to compile.
+    Outside it Spark splits the code into small methods, which is twice as fast.
+    """
+    return number + F.aggregate(F.array(), F.lit(0), lambda zero, _: zero)
+
+
 def _goes_left(node: Mapping[str, Any]) -> str:
-    """SQL that is true or false, never null."""
     if node["feature"] == "weather_bucket":
         buckets = [_text(bucket) for bucket in node["left_buckets"] or () if bucket is not None]
-        test = f"weather_bucket IN ({', '.join(buckets) or 'NULL'})"
-    else:
-        filled = f"coalesce({node['feature']}, {_number(node['fill_value'])})"
-        test = f"{filled} <= {_number(node['threshold'])}"
-    return f"coalesce({test}, false)"
+        return f"weather_bucket IN ({', '.join(buckets) or 'NULL'})"
+    filled = f"coalesce({node['feature']}, {_number(node['fill_value'])})"
+    return f"{filled} <= {_number(node['threshold'])}"
 
 
 def _text(value: str) -> str:

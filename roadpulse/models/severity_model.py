@@ -95,7 +95,7 @@ class TrainingSet:
 @contextmanager
 def training_set(accidents: DataFrame) -> Iterator[TrainingSet]:
     """Cache the training columns of accidents that have their features, for one or more fits."""
-    with cached(spread(accidents.select("id", "severity", *FEATURES))) as rows:
+    with cached(spread(accidents.select("id", "severity", *FEATURES), "id")) as rows:
         weights = {row["severity"]: row["weight"] for row in balancing_weights(rows).collect()}
         if not weights:
             raise ValueError("there are no accidents to train on")

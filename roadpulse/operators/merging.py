@@ -7,27 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.operators.joins import null_safe_join
 
-def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``."""
-    return _join_on_keys(rows, others.select(*keys), keys, "left_semi")
 
-
-def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``."""
-    return _join_on_keys(rows, others.select(*keys), keys, "left_anti")
-
-
-def upsert(
-    stored: DataFrame, new: DataFrame, keys: Sequence[str], insert_only: Sequence[str] = ()
+def keep_stored_values(
+    stored: DataFrame, new: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """New rows replace the stored rows with their key, except in the ``insert_only`` columns."""
-    if insert_only:
-        earlier = stored.select(*keys, F.struct(*insert_only).alias("_stored"))
-        kept = F.coalesce("_stored", F.struct(*insert_only))
-        merged = _join_on_keys(new, earlier, keys, "left")
-        new = merged.withColumns({name: kept[name] for name in insert_only}).select(*new.columns)
-    return not_matching(stored, new, keys).unionByName(new)
+    """The new rows, with ``columns`` taken from the stored row of their key if there is one."""
+    if not columns:
+        return new
+    earlier = stored.select(*keys, F.struct(*columns).alias("_stored"))
+    kept = F.coalesce("_stored", F.struct(*columns))
+    merged = null_safe_join(new, earlier, keys, "left")
+    return merged.withColumns({name: kept[name] for name in columns}).select(*new.columns)
 
 
 def add_once(
@@ -51,9 +43,3 @@ def add_once(
         .groupBy(*keys)
         .agg(*sums, F.max("batch_id").alias("batch_id"))
     )
-
-
-def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = {key: f"_other_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same, how)

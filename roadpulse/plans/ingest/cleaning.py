@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.functions.once import once
 from roadpulse.functions.parsing import leading_wall_time, to_integer, to_number
 from roadpulse.functions.severity import SEVERITIES, on_scale
 from roadpulse.functions.times import MICROS_PER_SECOND, calendar, epoch_micros
@@ -61,7 +62,7 @@ def judge(records: DataFrame) -> DataFrame:
     unused = set(RAW_COLUMNS) - {*typed, "id", "timezone", "weather_condition"}
     return (
         records.withColumns(typed)
-        .withColumn("reason", F.coalesce(misshapen, *broken))
+        .withColumn("reason", once(F.coalesce(misshapen, *broken)))
         .drop("shape", *unused)
     )
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.operators.joins import broadcast_if_small
 from roadpulse.plans.ingest.cleaning import clean, with_derived_columns
-from roadpulse.scratch import checkpoint, materialize
+from roadpulse.scratch import materialize
+from roadpulse.session import concurrently
 from roadpulse.sources import layouts
 from roadpulse.sources.datasets import read_dataset
 from roadpulse.sources.delivery import Delivery
@@ -19,7 +21,12 @@ def store_archive(accidents: DataFrame, warehouse: Warehouse) -> Table:
     return archive
 
 
-def run_upsert(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
+def delivered_accidents(delivery: Delivery) -> DataFrame:
+    """The cleaned rows of a delivery that can be merged, which are those with an id."""
+    return materialize(clean(delivery.records).where(F.col("id").isNotNull()))
+
+
+def run_upsert(delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge by id and return each delivered ``id`` with its ``origin``: updated or inserted.
 
     A delivered row replaces the stored one whole, also if that moves it to another state or
@@ -27,11 +34,10 @@ def run_upsert(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
     """
     archive = warehouse[layouts.ARCHIVE]
     archive.recover()
-    delivered = materialize(clean(delivery.records).where(F.col("id").isNotNull()))
     ids = delivered.select("id")
-    updated = archive.read().join(ids, "id", "left_semi").select("id", F.lit(True).alias("known"))
-    origin = F.when(F.col("known"), "updated").otherwise("inserted")
-    outcomes = checkpoint(ids.join(updated, "id", "left").select("id", origin.alias("origin")))
+    known = archive.read().join(broadcast_if_small(ids), "id", "left_semi")
+    updated = known.select("id", F.lit("updated").alias("origin"))
+    outcomes = materialize(ids.join(updated, "id", "left").fillna({"origin": "inserted"}))
     archive.upsert(delivered)
     return outcomes
 
@@ -39,8 +45,12 @@ def run_upsert(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
 def accident_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after the delivery was merged into it, with what happened to each accident."""
     warehouse = Warehouse.scratch(spark)
-    archive = store_archive(read_dataset(spark, data_dir, "accidents"), warehouse)
-    outcomes = run_upsert(Delivery.from_data_folder(spark, data_dir), warehouse)
+    archive, delivered = concurrently(
+        spark,
+        lambda: store_archive(read_dataset(spark, data_dir, "accidents"), warehouse),
+        lambda: delivered_accidents(Delivery.from_data_folder(spark, data_dir)),
+    )
+    outcomes = broadcast_if_small(run_upsert(delivered, warehouse))
     origin = F.coalesce("origin", F.lit("kept")).alias("origin")
     facts = ("severity", "start_time", "end_time", "lat", "lng", "city", "state", "year")
     return archive.read().join(outcomes, "id", "left").select("id", origin, *facts)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.times import epoch_micros
 from roadpulse.operators.documents import delete_where, increment, push, set_field
+from roadpulse.operators.joins import salted_join
 from roadpulse.scratch import checkpoint
 from roadpulse.sources import layouts
 from roadpulse.sources.datasets import read_dataset
@@ -62,16 +63,11 @@ def run_bulk_update(
     store = warehouse[layouts.REPORTS]
     store.recover()
     in_state, is_mild = F.col("road.state") == state, F.col("severity") < min_severity
-    counts = store.read().agg(
-        F.count_if(in_state).alias("updated"), F.count_if(is_mild).alias("deleted")
-    )
+    reports = store.read()
+    counts = reports.agg(F.count_if(in_state).alias("updated"), F.count_if(is_mild).alias("deleted"))
     outcome = counts.first().asDict()
-
-    def change(reports: DataFrame) -> DataFrame:
-        updated = increment(reports, "vehicles_involved", F.lit(vehicles), in_state)
-        return delete_where(updated, is_mild)
-
-    store.rewrite(change)
+    updated = increment(reports, "vehicles_involved", F.lit(vehicles), in_state)
+    store.replace(delete_where(updated, is_mild))
     logger.info("reports changed: %s", outcome)
     return outcome
 
@@ -116,9 +112,9 @@ def _current_lives(reports: DataFrame, log: DataFrame) -> DataFrame:
         F.max_by("severity", _position_of("replace")).alias("replaced_severity"),
     )
     deleted = F.col("deleted")
+    upserts = log.where(F.col("change_type") == "upsert")
     births = (
-        log.where(F.col("change_type") == "upsert")
-        .join(marks.select("report_id", "deleted"), "report_id")
+        salted_join(upserts, marks.select("report_id", "deleted"), ["report_id"], "change_id")
         .where(deleted.isNull() | (F.col("position") > deleted))
         .groupBy("report_id")
         .agg(
@@ -150,8 +146,9 @@ def _edits(log: DataFrame, lives: DataFrame) -> DataFrame:
     is_push = (kind == "push_feature") & F.col("feature").isNotNull()
     pushes = F.collect_list(F.when(is_push, F.struct("position", "feature")))
     added = F.when(kind == "add_vehicles", F.coalesce("vehicles", F.lit(0)))
+    living = lives.where("is_alive").select("report_id", "fresh_from")
     return (
-        log.join(lives.where("is_alive").select("report_id", "fresh_from"), "report_id")
+        salted_join(log, living, ["report_id"], "change_id")
         .where(fresh_from.isNull() | (F.col("position") > fresh_from))
         .groupBy("report_id")
         .agg(

@@ -40,27 +40,14 @@ def _remove_at_exit(own_folder: Location) -> None:
     own_folder.file_system.deleteOnExit(own_folder.hadoop_path)
 
 
-def _make_folder(spark: SparkSession, parent: str, label: str) -> Location:
-    folder = Location(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
-    folder.make_folder()
-    return folder
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that lasts until the application ends."""
-    folder = _make_folder(spark, shared_folder(spark), label)
+    folder = Location(spark, f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}")
+    folder.make_folder()
     _remove_at_exit(folder)
     return folder.path
 
 
-@contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[Location]:
-    """A new folder that is removed if the block succeeds, and kept for recovery if it fails."""
-    folder = _make_folder(spark, parent, "rows")
-    yield folder
-    folder.file_system.delete(folder.hadoop_path, True)
-
-
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage. Best for aggregates and narrow rows."""
     shared_folder(frame.sparkSession)

@@ -40,10 +40,17 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any], workers: int
         return [future.result() for future in futures]
 
 
-def spread(frame: DataFrame) -> DataFrame:
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    return 2 * scan.rdd.getNumPartitions() <= cores(scan.sparkSession)
+
+
+def spread(scan: DataFrame, *unique: str) -> DataFrame:
     """Give a scan of a few small files one partition per core, before costly work on each row.
 
     A large scan has enough partitions already and is not shuffled.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
+    return scan.repartition(cores(scan.sparkSession), *unique) if leaves_cores_idle(scan) else scan

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.functions.once import fields_once
 from roadpulse.functions.times import utc_now
+from roadpulse.operators.joins import broadcast_if_small
 from roadpulse.operators.ranking import with_global_rank
 from roadpulse.schemas import CSV_HEADER, RAW
 
@@ -24,10 +26,13 @@ _BITS_PER_FILE = 40
 _ROW_COUNTER_BITS = 33
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file or folder. ``line_id`` rises with the file name, then within the file."""
+def read_lines(spark: SparkSession, path: str | list[str], earlier_files: int = 0) -> DataFrame:
+    """Read CSV files or a folder. ``line_id`` rises with the file name, then within the file.
+
+    The ids come after those of any ``earlier_files``.
+    """
     files = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
-    numbered = with_global_rank(files, [F.col("file_path")], "file_number")
+    numbered = broadcast_if_small(with_global_rank(files, [F.col("file_path")], "file_number"))
     # A split has fewer lines than bytes, so its byte offset plus a row counter keeps the order.
     lines = spark.read.text(path).select(
         "_metadata.file_path",
@@ -35,7 +40,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         (F.col("_metadata.file_block_start") + _row_in_task()).alias("position"),
         F.col("value").alias("line"),
     )
-    line_id = F.shiftleft("file_number", _BITS_PER_FILE) + F.col("position")
+    line_id = F.shiftleft(F.col("file_number") + earlier_files, _BITS_PER_FILE) + F.col("position")
     return lines.join(numbered, "file_path").select(
         line_id.alias("line_id"), "file_name", utc_now().alias("read_at"), "line"
     )
@@ -64,8 +69,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("_unfit").isNull() & F.col("line").contains(","), WELL_FORMED)
         .otherwise(MALFORMED)
     )
-    # Filters are not pushed through a generator, so a line is parsed once however many follow.
-    return lines.select("*", F.inline(F.array(fields))).withColumn("shape", shape).drop("_unfit")
+    return lines.select("*", fields_once(fields)).withColumn("shape", shape).drop("_unfit")
 
 
 def well_formed(records: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadpulse.schemas import DATASETS
+from roadpulse.session import cores, leaves_cores_idle
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,7 +20,11 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, f"{data_dir}/{name}.parquet", DATASETS[name])
+    """A recorded stream. One in a few small files is spread over the cores for decoding."""
+    stream = stream_parquet(spark, f"{data_dir}/{name}.parquet", DATASETS[name])
+    if leaves_cores_idle(read_dataset(spark, data_dir, name)):
+        return stream.repartition(cores(spark), stream.columns[0])
+    return stream
 
 
 def stream_parquet(

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.session import concurrently
+from roadpulse.session import concurrently, spread
 from roadpulse.sources import layouts
 from roadpulse.sources.accident_csv import read_lines, split_lines, write_lines
 from roadpulse.sources.datasets import read_dataset
@@ -33,7 +33,8 @@ class Delivery:
 
     @classmethod
     def from_data_folder(cls, spark: SparkSession, data_dir: str) -> Delivery:
-        return cls.of(read_dataset(spark, data_dir, "accident_lines"), data_dir)
+        lines = read_dataset(spark, data_dir, "accident_lines")
+        return cls(data_dir, lines, split_lines(spread(lines, "line_id")))
 
     def land(self, warehouse: Warehouse) -> Delivery:
         """Store the delivery in place of the last one, as CSV files and as split records.

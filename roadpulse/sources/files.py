@@ -30,6 +30,11 @@ class Location:
             entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries
         }
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern."""
+        matches = self.file_system.globStatus(self.hadoop_path.suffix(f"/{pattern}"))
+        return [match.getPath().toString() for match in matches or ()]
+
     def read_text(self) -> str:
         stream = self.file_system.open(self.hadoop_path)
         try:

@@ -35,6 +35,12 @@ STREAMED_ARCHIVE = Layout(
     partition_by=("state", "year"),
     keys_move=True,
 )
+INGESTED_FILES = Layout(
+    "landing/ingested_files",
+    "path string, length bigint, batch_id bigint",
+    keys=("path",),
+    partition_by=("batch_id",),
+)
 QUARANTINE = Layout(
     "tables/quarantine",
     "line_id bigint, file_name string, reason string, id string, line string",

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.functions.once import fields_once, once
 from roadpulse.functions.parsing import iso_to_utc, to_wall_time
 from roadpulse.functions.times import calendar, iso_text
 from roadpulse.schemas import PAYLOAD_TYPES
@@ -35,14 +36,13 @@ def decode(messages: DataFrame, *fields: str) -> DataFrame:
         .when(F.col("lat").isNull(), "no_lat")
         .otherwise(OK)
     )
-    # Filters are not pushed through a generator, so the payload and its time are parsed once.
     decoded = (
-        messages.select("message_id", "arrived_at", F.inline(F.array(parsed)))
+        messages.select("message_id", "arrived_at", fields_once(parsed))
         .select(
             "message_id",
             "arrived_at",
             (F.col("body").isNotNull() & F.col("whole").isNotNull()).alias("is_object"),
-            F.explode(F.array(iso_to_utc(F.col("body.event_time")))).alias("event_time"),
+            once(iso_to_utc(F.col("body.event_time"))).alias("event_time"),
             *[f"body.{name}" for name in PAYLOAD_TYPES if name in wanted - {"event_time"}],
         )
         .withColumn("status", status)

@@ -1,24 +1,31 @@
 """Keyed, partitioned Parquet folders that any Spark or Hive reader can open.
 
-All content is changed through Spark's own writers. A table has one writer at a time.
+Changes go through Spark's dynamic partition overwrite, which writes the new files aside and swaps
+them in only when every task has succeeded. So a job can read the partitions that it replaces, and
+one that fails leaves them as they were. A partition has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadpulse.operators.merging import add_once, matching, upsert
-from roadpulse.scratch import cached, staging_folder
+from roadpulse.operators.documents import delete_where
+from roadpulse.operators.joins import fits_broadcast, matching, not_matching
+from roadpulse.operators.merging import add_once, keep_stored_values
+from roadpulse.scratch import cached
 from roadpulse.sources.datasets import literal_rows
 from roadpulse.sources.files import Location
 
+# A table without partition columns lies in this one partition, so that it too can be swapped.
+_WHOLE = "part"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -40,7 +47,7 @@ class Table:
         self.path = path.rstrip("/")
         self.layout = layout
         self.schema = StructType.fromDDL(layout.schema)
-        self._staging = f"{self.path}.staging"
+        self._levels = layout.partition_by or (_WHOLE,)
 
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
@@ -49,140 +56,158 @@ class Table:
         """The stored rows; none if the table was never written."""
         return self._conform(self._scan(self.path)) if self.exists() else self._empty()
 
-    def read_partitions(self, labels: Iterable[str]) -> DataFrame:
+    def read_partitions(self, wanted: Iterable[str]) -> DataFrame:
         """The rows with these labels in the first partition column, without listing the rest."""
-        folders = [f"{self.path}/{self.layout.partition_by[0]}={label}" for label in set(labels)]
-        found = [folder for folder in folders if Location(self.spark, folder).exists()]
+        folders = [self._folder(label) for label in set(wanted)]
+        found = [folder.path for folder in folders if folder.exists()]
         return self._conform(self._scan(*found)) if found else self._empty()
 
+    def stored_labels(self) -> list[str]:
+        """The labels of the first partition column, from the folder names alone."""
+        prefix, names = f"{self._levels[0]}=", Location(self.spark, self.path).children()
+        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
+    def partition(self, label: str) -> Table:
+        """One folder of the first partition column, as a table with the remaining ones."""
+        first, *rest = self.layout.partition_by
+        columns = StructType([field for field in self.schema if field.name != first]).toDDL()
+        layout = Layout(self.layout.folder, columns, self.layout.keys, tuple(rest))
+        return Table(self.spark, self._folder(label).path, layout)
+
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content. They must not be read from this table."""
+        """Make ``rows`` the whole content. Only a table without partitions may be their source."""
         self.recover()
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path)
+        if self.layout.partition_by:
+            self._write(self._clustered(rows), "static")
+            return
+        old_files = self._folder("0").children()
+        self._write(self._clustered(rows))
+        # Without a single row Spark swaps nothing in, and the old files are still there.
+        if old_files and old_files == self._folder("0").children():
+            self.drop_partitions([{_WHOLE: 0}])
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions they fall in, and leave the others."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._write(self._clustered(rows))
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Append a micro-batch as its own partition, so that a repeat only replaces itself."""
         if "batch_id" not in self.layout.partition_by:
             raise ValueError(f"{self.layout.folder} is not partitioned by batch_id")
-        self.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        self.replace_partitions(_stamped(rows, batch_id))
 
     def upsert(self, rows: DataFrame, insert_only: Sequence[str] = ()) -> None:
-        """Replace the stored rows with these keys and add the others."""
-        self.merge(rows, lambda stored, new: upsert(stored, new, self.layout.keys, insert_only))
-
-    def add_batch(self, rows: DataFrame, counters: Sequence[str], batch_id: int) -> None:
-        """Add a micro-batch's counters to the stored ones, once even if it is repeated."""
-        stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self.merge(stamped, lambda stored, new: add_once(stored, new, counters, batch_id))
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``rows`` touch as ``combine(their content, rows)``.
+        """Replace the stored rows with these keys and add the others; a key comes at most once.
 
-        ``rows`` hold each key at most once.
+        The ``insert_only`` columns of a stored row keep their values. Only partitions that gain
+        or lose a row are written, and doing it again after a stop gives the same table.
         """
         self.recover()
         if not self.exists():
-            self.replace(rows)
+            self.replace_partitions(rows)
             return
+        keys, stored = self.layout.keys, self.read()
         with cached(self._conform(rows)) as new:
-            self.rewrite(lambda stored: combine(stored, new), self._partitions_touched_by(new))
-
-    def rewrite(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        scope: Column | None = None,
-        scope_levels: int | None = None,
-    ) -> None:
-        """Replace the partitions that ``scope`` selects by ``change(their content)``.
-
-        ``scope`` is a condition on the first ``scope_levels`` partition columns (all by default),
-        and the result must stay within it. The result is staged beside the table and noted before
-        the table is touched, so a writer that dies half way loses nothing: the next one finishes.
-        """
+            is_small = fits_broadcast(new.select(*keys))
+            new_keys = F.broadcast(new.select(*keys)) if is_small else new.select(*keys)
+            gaining, losing = self._partitions_of(new), set()
+            if self.layout.keys_move:
+                losing = self._partitions_of(matching(stored, new_keys, keys)) - gaining
+            touched = self._within(stored, gaining | losing)
+            kept = not_matching(touched, new_keys, keys)
+            emptied = losing and losing - self._partitions_of(self._within(kept, losing))
+
+            added = keep_stored_values(touched, new, keys, insert_only)
+            if is_small:
+                # A broadcast join leaves the stored rows grouped by partition, as they were read.
+                self._write(kept.unionByName(self._clustered(added)))
+            else:
+                self._write(self._clustered(kept.unionByName(added)))
+        self.drop_partitions([json.loads(name) for name in emptied])
+
+    def add_batch(self, rows: DataFrame, counters: Sequence[str], batch_id: int) -> None:
+        """Add a micro-batch's counters to the stored ones, once even if it is repeated."""
         self.recover()
-        scope = F.lit(True) if scope is None else scope
-        with staging_folder(self.spark, self._staging) as folder:
-            self._conform(change(self.read().where(scope))).write.parquet(folder.path, "append")
-            emptied = {tuple(names[:scope_levels]) for names in self._emptied(scope, folder.name)}
-            note = {"staged": folder.name, "emptied": sorted(emptied)}
-            self._note().write_text(json.dumps(note))
-            self._publish(**note)
+        if not self.exists():
+            self.replace_partitions(_stamped(rows, batch_id))
+            return
+        with cached(self._conform(_stamped(rows, batch_id))) as new:
+            touched = self._within(self.read(), self._partitions_of(new))
+            self.replace_partitions(add_once(touched, new, counters, batch_id))
+
+    def delete(self, where: Column) -> None:
+        """Take out the rows where the condition is true, and write only their partitions."""
+        self.recover()
+        stored = self.read()
+        touched = self._partitions_of(stored.where(where))
+        kept = delete_where(self._within(stored, touched), where)
+        remaining = touched and self._partitions_of(kept)
+        if remaining:
+            self._write(kept)
+        self.drop_partitions([json.loads(name) for name in touched - remaining])
+
+    def drop_partitions(self, partitions: Sequence[Mapping[str, Any]]) -> None:
+        """Empty partitions, each given by the values of its leading partition columns."""
+        if not partitions:
+            return
+        table = self._scan(self.path)
+        for values in partitions:
+            spec = [f"{name} = :{name}" if name in values else name for name in self._levels]
+            blanks = ["NULL"] * (len(table.columns) - len(values))
+            self.spark.sql(
+                f"INSERT OVERWRITE {{table}} PARTITION ({', '.join(spec)}) "
+                f"SELECT {', '.join(blanks)} WHERE false",
+                {name: str(value) for name, value in values.items()},
+                table=table,
+            )
 
     def recover(self) -> None:
-        """Finish a rewrite that was staged but not published."""
-        note = self._note()
-        try:
-            pending = json.loads(note.read_text()) if note.exists() else None
-        except json.JSONDecodeError:
-            # The writer died while writing the note, when the table was not yet or fully changed.
-            pending = None
-        if pending:
-            self._publish(**pending)
-
-    def _publish(self, staged: str, emptied: Sequence[Sequence[str]]) -> None:
-        # Dynamic overwrite only visits partitions that get rows; the others are written here.
-        for names in emptied:
-            partition_by = self.layout.partition_by
-            writer = self._empty().drop(*partition_by[: len(names)]).write.mode("overwrite")
-            writer.option("partitionOverwriteMode", "static").partitionBy(
-                *partition_by[len(names) :]
-            ).parquet("/".join((self.path, *names)))
-        self.replace_partitions(self._staged(staged))
-        self._note().write_text("{}")
-
-    def _emptied(self, scope: Column, staged: str) -> list[list[str]]:
-        """Folder names of the partitions in scope that have rows now and no staged ones."""
-        partition_by = self.layout.partition_by
-        if not partition_by or not self.exists():
-            return []
-        folder = F.regexp_extract(
-            "_metadata.file_path", rf"((?:/[^/]+){{{len(partition_by)}}})/[^/]+$", 1
-        )
-        before = self._scan(self.path).where(scope).select(*partition_by, folder.alias("_folder"))
-        after = self._staged(staged).select(*partition_by, F.lit(None).alias("_folder"))
-        gone = (
-            before.unionByName(after)
-            .groupBy(*partition_by)
-            .agg(F.max("_folder").alias("folder"), F.every(F.isnotnull("_folder")).alias("gone"))
-            .where("gone")
-        )
-        return [[unquote(name) for name in row["folder"].split("/")[1:]] for row in gone.collect()]
-
-    def _partitions_touched_by(self, rows: DataFrame) -> Column | None:
-        partition_by = self.layout.partition_by
-        if not partition_by:
-            return None
-        touched = rows.select(*partition_by)
-        if self.layout.keys_move:
-            holders = matching(self.read(), rows, self.layout.keys)
-            touched = touched.unionByName(holders.select(*partition_by))
-        name = F.to_json(F.struct(*partition_by))
-        return name.isin([row[0] for row in touched.distinct().select(name).collect()])
+        """Finish the swap of a writer that was killed in the middle of it.
+
+        One partition can be missing at that moment. Its new rows are still in the writer's
+        staging folder, which carries the success mark only if they are complete.
+        """
+        for mark in Location(self.spark, self.path).find(".spark-staging-*/_SUCCESS"):
+            staged = mark.removesuffix("/_SUCCESS")
+            published = Location(self.spark, f"{staged}/_PUBLISHED")
+            if not published.exists():
+                self.replace_partitions(Table(self.spark, staged, self.layout).read())
+                published.write_text("")
+
+    def _write(self, rows: DataFrame, mode: str = "dynamic") -> None:
+        writer = self._placed(rows).write.mode("overwrite").partitionBy(*self._levels)
+        writer.option("partitionOverwriteMode", mode).parquet(self.path)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Small partitions get one file each, and a hot one is split over several tasks."""
+        if rows.isLocal():
+            return self._conform(rows).coalesce(1)
+        if self.layout.partition_by:
+            return self._conform(rows).hint("rebalance", *self.layout.partition_by)
+        return self._conform(rows)
+
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        found = self._placed(rows).select(*self._levels).distinct()
+        return {name for (name,) in found.select(self._partition_name()).collect()}
+
+    def _within(self, rows: DataFrame, partitions: set[str]) -> DataFrame:
+        return self._placed(rows).where(self._partition_name().isin(*partitions)).drop(_WHOLE)
+
+    def _partition_name(self) -> Column:
+        return F.to_json(F.struct(*self._levels))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows if self.layout.partition_by else rows.withColumn(_WHOLE, F.lit(0))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.fieldNames()).to(self.schema)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        partition_by = self.layout.partition_by
-        rows = self._conform(rows)
-        if partition_by:
-            # Small partitions get one file each and a hot one is split over several tasks.
-            rows = rows.hint("rebalance", *partition_by)
-        return rows.write.mode("overwrite").partitionBy(*partition_by)
-
     def _scan(self, *folders: str) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders)
-
-    def _staged(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self._staging}/{name}")
+        options = {"basePath": self.path, "partitionOverwriteMode": "static"}
+        return self.spark.read.schema(self.schema).options(**options).parquet(*folders)
 
-    def _note(self) -> Location:
-        return Location(self.spark, f"{self._staging}/pending.json")
+    def _folder(self, label: str) -> Location:
+        return Location(self.spark, f"{self.path}/{self._levels[0]}={label}")
 
     def _empty(self) -> DataFrame:
         return literal_rows(self.spark, [], self.layout.schema)
@@ -192,3 +217,7 @@ def labels(rows: DataFrame, *partitions: Column) -> list[str]:
     """The distinct partition labels that the rows lead to: one value per folder, not per row."""
     found = rows.select(F.explode(F.array(*partitions))).distinct().dropna()
     return [str(row[0]) for row in found.collect()]
+
+
+def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

@@ -2,39 +2,83 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.operators.ranking import first_per_key
+from roadpulse.operators.joins import broadcast_if_small, null_safe_join
 from roadpulse.plans.ingest.cleaning import clean
+from roadpulse.scratch import cached
 from roadpulse.sources import layouts
-from roadpulse.sources.accident_csv import split_lines
+from roadpulse.sources.accident_csv import read_lines, split_lines
 from roadpulse.sources.datasets import stream_dataset
 from roadpulse.sources.warehouse import Warehouse
 from roadpulse.streaming.runner import for_each_batch, wait_for
 
+FILES_PER_BATCH = 1000
+
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
-def start_file_ingest(
-    lines: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
-    """Merge each batch by id. The lowest ``line_id`` wins, whichever batch it comes in.
 
-    So the table ends up as the batch cleaning would leave it, in any order of the files, and a
-    repeated batch changes nothing.
+def merge_lines(lines: DataFrame, warehouse: Warehouse) -> None:
+    """Clean lines and merge them by id. The lowest ``line_id`` wins, whenever it comes.
+
+    So the table ends up as the batch cleaning would leave it, in any order of the files, and
+    merging the same lines again changes nothing.
     """
+    table = warehouse[layouts.STREAMED_ARCHIVE]
+    table.recover()
+    if not table.exists():
+        table.upsert(clean(split_lines(lines)))
+        return
+    with cached(clean(split_lines(lines))) as new:
+        offers = broadcast_if_small(new.select("id", F.col("line_id").alias("offered")))
+        beaten = (
+            null_safe_join(table.read(), offers, ["id"], "inner")
+            .where(F.col("line_id") < F.col("offered"))
+            .select(F.col("offered").alias("line_id"))
+        )
+        table.upsert(new.join(beaten, "line_id", "left_anti"))
+
 
-    def lowest_line(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return first_per_key(stored.unionByName(new), ["id"], ["line_id"])
+def start_line_ingest(
+    lines: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Merge a stream of lines that already have their ``line_id``."""
 
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        warehouse[layouts.STREAMED_ARCHIVE].merge(clean(split_lines(batch)), lowest_line)
+        merge_lines(batch, warehouse)
+
+    return for_each_batch(lines, merge_batch, warehouse, "line_ingest", interval)
+
+
+def start_csv_ingest(
+    folder: str, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Merge the CSV files that land in a folder. An id's first file wins.
+
+    The stream carries only file names, so that a large file is still read by many tasks.
+    """
+    spark, ledger = warehouse.spark, warehouse[layouts.INGESTED_FILES]
+
+    def merge_files(files: DataFrame, batch_id: int) -> None:
+        ledger.append_batch(files, batch_id)
+        earlier = ledger.read().where(F.col("batch_id") < batch_id).count()
+        # Readers take a path as a pattern.
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file["path"]) for file in files.collect()]
+        if paths:
+            merge_lines(read_lines(spark, paths, earlier), warehouse)
 
-    return for_each_batch(lines, merge_batch, warehouse, "file_ingest", interval)
+    reader = spark.readStream.schema(_FILE_LISTING).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    landed = reader.load(folder, "binaryFile").select("path", "length")
+    return for_each_batch(landed, merge_files, warehouse, "csv_ingest", interval)
 
 
 def stream_ingest_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the delivered files leave behind when they are read as a stream."""
     warehouse = Warehouse.scratch(spark)
-    wait_for(start_file_ingest(stream_dataset(spark, data_dir, "accident_lines"), warehouse))
+    wait_for(start_line_ingest(stream_dataset(spark, data_dir, "accident_lines"), warehouse))
     facts = ("severity", "start_time", "lat", "lng", "city", "state", "year", "weather_bucket")
     return warehouse[layouts.STREAMED_ARCHIVE].read().select("id", "line_id", *facts)

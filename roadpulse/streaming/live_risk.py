@@ -22,6 +22,7 @@ from roadpulse.models.features import FEATURE_FIELDS, Scorer
 from roadpulse.plans.severity.scoring import load_deployed_tree
 from roadpulse.plans.severity.training import load_current_model, run_severity_training
 from roadpulse.schemas import PAYLOAD_TYPES
+from roadpulse.session import spread
 from roadpulse.sources import layouts
 from roadpulse.sources.datasets import read_dataset, stream_dataset
 from roadpulse.sources.messages import encode, events_of
@@ -238,7 +239,7 @@ def live_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     first, last = messages.agg(F.min("arrived_at"), F.max("arrived_at")).first()
     before_stop = F.col("arrived_at") <= wall_time(first and first + (last - first) / 2)
     for arrived in (before_stop, ~before_stop):
-        topic.publish(messages.where(arrived))
+        topic.publish(spread(messages.where(arrived), "message_id"))
         wait_for(*start_live_risk(topic, tree, warehouse))
     return reconcile(warehouse)
 

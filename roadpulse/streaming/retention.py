@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions.times import hour_label, seconds, wall_time
+from roadpulse.functions.times import wall_time
+from roadpulse.session import spread
 from roadpulse.sources import layouts
 from roadpulse.sources.datasets import read_dataset
 from roadpulse.sources.messages import events_of, latest_arrival
@@ -22,15 +23,17 @@ def run_expiry(
 ) -> None:
     """Take the events ingested more than ``max_age_hours`` before ``now`` out of storage.
 
-    Only the hour that the limit falls in is rewritten. Later hours are not touched, so the scorer
-    can go on appending meanwhile.
+    Earlier hours are dropped unread, and only the hour that the limit falls in is rewritten.
+    Later hours are not touched, so the scorer can go on appending meanwhile.
     """
-    limit = wall_time(now) - seconds(3600 * max_age_hours)
-    warehouse[layouts.LIVE_EVENTS].rewrite(
-        lambda events: events.where(F.col("ingested_at") >= limit),
-        scope=F.col("ingest_hour") <= hour_label(limit),
-        scope_levels=1,
-    )
+    if now is None:
+        return
+    store, limit = warehouse[layouts.LIVE_EVENTS], now - timedelta(hours=max_age_hours)
+    last_hour = limit.isoformat(timespec="hours")
+    store.recover()
+    expired = [hour for hour in store.stored_labels() if hour < last_hour]
+    store.drop_partitions([{"ingest_hour": hour} for hour in expired])
+    store.partition(last_hour).delete(F.col("ingested_at") < wall_time(limit))
 
 
 def live_event_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +42,7 @@ def live_event_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     store = warehouse[layouts.LIVE_EVENTS]
     messages = read_dataset(spark, data_dir, "live_messages")
     unscored = dict.fromkeys(("predicted_severity", "p_severe", "risk_score"), F.lit(None))
-    store.append_batch(stored_events(events_of(messages, *STORED_FIELDS).withColumns(unscored)), 0)
+    events = events_of(spread(messages, "message_id"), *STORED_FIELDS)
+    store.append_batch(stored_events(events.withColumns(unscored)), 0)
     run_expiry(warehouse, latest_arrival(messages))
     return store.read().select("message_id", "event_id", "event_time", "ingested_at")
