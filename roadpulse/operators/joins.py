@@ -7,16 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 128 * 2**20
 SALTS = 1024
 
 _HASH_TABLE_BYTES_PER_ROW = 64
+# Spark holds its broadcast threshold against compressed files, which grow about this much in memory.
+_UNPACKED = 12
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure whether every executor can hold the frame. It is read once, so cache it first."""
-    row_bytes = F.octet_length(F.concat_ws("", *frame.columns)) + _HASH_TABLE_BYTES_PER_ROW
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    """Measure the frame against the session's broadcast threshold. It is read, so cache it first."""
+    texts = [name for name, kind in frame.dtypes if kind == "string"]
+    fixed_bytes = _HASH_TABLE_BYTES_PER_ROW + 8 * len(frame.columns)
+    (size,) = frame.agg(F.sum(F.octet_length(F.concat_ws("", *texts)) + fixed_bytes)).first()
+    return (size or 0) <= _UNPACKED * frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:

@@ -1,24 +1,26 @@
 """K-means over positions, in plain degrees.
 
-Centres are a NumPy array of (lat, lng) rows; a cluster's id is its row number.
+Centres are a NumPy array of (lat, lng) rows; a cluster's id is its row number. Spark ML seeds them
+and brings them close on pooled grid cells, and exact passes over every point finish the work.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import grid_cell
 from roadpulse.scratch import cached, checkpoint
+from roadpulse.session import cores
 
 # The functions that run in tasks travel with them, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,64 +28,121 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EXACT_ITERATIONS = 3
 
 _GRIDS = (16, 256, 4096, 65536)
-_CELLS_PER_CLUSTER = 10
-_POINTS_PER_STEP = 1024
-
+_CELLS_PER_CLUSTER = 4
+_POINTS_PER_RUN = 1024
+
+
+class Points:
+    """Positions that are held on the executors for many passes; see ``packed``."""
+
+    def __init__(self, blocks: DataFrame):
+        self._blocks = blocks
+
+    def refine(self, centres: np.ndarray, max_iterations: int) -> tuple[np.ndarray, np.ndarray]:
+        """Lloyd's iterations from given centres: the final centres and their last point counts.
+
+        A centre without points stays where it is.
+        """
+        counts = np.zeros((len(centres), 1))
+        for _ in range(max_iterations):
+            counts, sums, _squares = self._moments(centres)
+            moved = np.where(counts > 0, sums / np.maximum(counts, 1), centres)
+            if np.array_equal(moved, centres):
+                break
+            centres = moved
+        return centres, counts.ravel().astype(np.int64)
+
+    def cost(self, centres: np.ndarray) -> float:
+        """The sum of squared distances to the nearest centre."""
+        return float(self._moments(centres)[2].sum())
+
+    def quality(self, centres: np.ndarray) -> tuple[int, float, float]:
+        """The number of points, the cost and the mean silhouette under squared distance.
+
+        A point's mean squared distance to a cluster is that to its mean plus its variance, so no
+        two points are ever compared. With fewer than two clusters the silhouette is 0.
+        """
+        moments = self._moments(centres)
+        used = moments[0].ravel() > 0
+        centres, counts, sums, squares = (table[used] for table in (centres, *moments))
+        size, cost = int(counts.sum()), float(squares.sum())
+        if len(centres) < 2:
+            return size, cost, 0.0
+        means = sums / counts
+        variances = np.maximum((squares / counts).ravel() - ((means - centres) ** 2).sum(axis=1), 0)
+
+        def silhouettes(run: np.ndarray) -> np.ndarray:
+            own, rows = _nearest(run, centres), np.arange(run.shape[1])
+            distances, others = _squared_distances(run, means) + variances, counts[own, 0] - 1
+            inside = distances[rows, own] * (others + 1) / np.maximum(others, 1)
+            distances[rows, own] = np.inf
+            outside = distances.min(axis=1)
+            return np.sum((outside - inside) / np.maximum(inside, outside), where=others > 0)
+
+        return size, cost, float(self._sum(silhouettes, (1,))[0]) / size
+
+    def _moments(self, centres: np.ndarray) -> list[np.ndarray]:
+        """Per centre: the count, the position sums and the squared distances of its points."""
+
+        def moments(run: np.ndarray) -> np.ndarray:
+            own = _nearest(run, centres)
+            squares = ((run - centres.T[:, own]) ** 2).sum(axis=0)
+            return np.array([np.bincount(own, term, len(centres)) for term in (None, *run, squares)])
+
+        return np.hsplit(self._sum(moments, (4, len(centres))).T, [1, 3])
+
+    def _sum(self, measure: Callable[[np.ndarray], np.ndarray], shape: tuple) -> np.ndarray:
+        """Add up a measure over all points. Each core returns one row, so nothing is shuffled."""
+
+        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(shape)
+            for block in (block for batch in batches for block in batch["block"]):
+                for run in _runs(np.frombuffer(block.as_buffer()).reshape(2, -1)):
+                    total += measure(run)
+            yield pa.record_batch({"total": [total.tobytes()]})
+
+        parts = self._blocks.mapInArrow(sum_partition, "total binary").collect()
+        return sum((np.frombuffer(part["total"]).reshape(shape) for part in parts), np.zeros(shape))
+
+
+@contextmanager
+def packed(frame: DataFrame) -> Iterator[Points]:
+    """Cache a frame's positions as blocks of neighbours, which a pass reads without decoding rows."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"block": [np.stack(batch.columns).tobytes()]})
 
-def arrange(frame: DataFrame) -> DataFrame:
-    """The positions of a frame, spread evenly over the cluster, with neighbours side by side.
+    ordered = frame.select("lat", "lng").sortWithinPartitions(F.floor("lat") * 360 + F.col("lng"))
+    blocks = ordered.mapInArrow(pack, "block binary").coalesce(cores(frame.sparkSession))
+    with cached(blocks):
+        yield Points(blocks)
 
-    Cache the result before iterating on it.
-    """
-    tasks = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.select("lat", "lng").repartition(tasks).sortWithinPartitions(F.floor("lat"), "lng")
 
-
-def pool(points: DataFrame, k: int) -> DataFrame:
-    """Merge points into weighted cell means, on the coarsest grid with enough cells for ``k``.
+def pool(frame: DataFrame, k: int) -> DataFrame:
+    """Merge positions into weighted cell means, on the coarsest grid with enough cells for ``k``.
 
     The size of the result depends on the area that the points cover, not on their number.
     """
-    occupied = points.agg(
-        *[F.approx_count_distinct(F.xxhash64(*grid_cell(grid).values())) for grid in _GRIDS]
-    ).first()
-    enough = [grid for grid, cells in zip(_GRIDS, occupied) if cells >= _CELLS_PER_CLUSTER * k]
-    cells = points.groupBy(*grid_cell(min(enough, default=_GRIDS[-1])).values()).agg(
-        F.avg("lat").alias("lat"), F.avg("lng").alias("lng"), F.count("*").alias("weight")
-    )
-    return checkpoint(_with_vector(cells.sortWithinPartitions("lat", "lng")))
-
+    position = array_to_vector(F.array(F.avg("lat"), F.avg("lng"))).alias("features")
+    for cells_per_degree in _GRIDS:
+        cell = grid_cell(cells_per_degree)
+        means = frame.withColumns(cell).groupBy(*cell).agg(position, F.count("*").alias("weight"))
+        cells = checkpoint(means.sortWithinPartitions(*cell))
+        if cells.count() >= _CELLS_PER_CLUSTER * k:
+            break
+    return cells
 
-def fit(points: DataFrame, cells: DataFrame, k: int, max_iterations: int, seed: int) -> np.ndarray:
-    """At most ``k`` centres for ``points``, of which ``cells`` is the pooled form.
 
-    Seeding and all early iterations run on the cells. Only the last few read every point.
-    """
+def fit(points: Points, cells: DataFrame, k: int, max_iterations: int, seed: int) -> np.ndarray:
+    """At most ``k`` centres for ``points``, of which ``cells`` is the pooled form."""
     exact = min(EXACT_ITERATIONS, max_iterations)
     if cells.isEmpty():
         return np.empty((0, 2))
     if k == 1:
-        return refine(points, np.zeros((1, 2)), 1)[0]
+        return points.refine(np.zeros((1, 2)), 1)[0]
     coarse = KMeans(k=k, maxIter=max_iterations - exact, seed=seed, weightCol="weight").fit(cells)
-    return refine(points, np.array(coarse.clusterCenters()), exact)[0]
-
-
-def refine(
-    points: DataFrame, centres: np.ndarray, max_iterations: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's iterations from given centres: the final centres and their last point counts.
-
-    A centre without points stays where it is.
-    """
-    counts = np.zeros(len(centres))
-    for _ in range(max_iterations):
-        sums = _cluster_sums(points, centres)
-        counts = sums[:, 0]
-        moved = np.where(sums[:, :1] > 0, sums[:, 1:3] / np.maximum(sums[:, :1], 1), centres)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres, counts.astype(np.int64)
+    return points.refine(np.array(coarse.clusterCenters()), exact)[0]
 
 
 def with_cluster(frame: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -91,63 +150,25 @@ def with_cluster(frame: DataFrame, centres: np.ndarray) -> DataFrame:
 
     @F.arrow_udf("int")
     def nearest_centre(lat: pa.Array, lng: pa.Array) -> pa.Array:
-        return pa.array(_nearest(lat.to_numpy(), lng.to_numpy(), centres), pa.int32())
+        labels = [_nearest(run, centres) for run in _runs(np.stack([lat, lng]))]
+        return pa.array(np.concatenate(labels), pa.int32())
 
     return frame.withColumn("cluster_id", nearest_centre("lat", "lng"))
 
 
-def cost(points: DataFrame, centres: np.ndarray) -> float:
-    """The sum of squared distances to the nearest centre."""
-    return float(_cluster_sums(points, centres)[:, 3].sum())
-
-
-def quality(points: DataFrame, centres: np.ndarray) -> tuple[float, float]:
-    """The cost and the mean silhouette, which is 0 with fewer than two clusters."""
-    sums = _cluster_sums(points, centres)
-    squares = float(sums[:, 3].sum())
-    if np.count_nonzero(sums[:, 0]) < 2:
-        return squares, 0.0
-    with cached(with_cluster(points, centres)) as labelled:
-        evaluator = ClusteringEvaluator(predictionCol="cluster_id")
-        return squares, evaluator.evaluate(_with_vector(labelled))
+def _runs(positions: np.ndarray) -> list[np.ndarray]:
+    """Cut a row of latitudes and one of longitudes into pieces that fit the processor's cache."""
+    return np.hsplit(positions, range(_POINTS_PER_RUN, positions.shape[1], _POINTS_PER_RUN))
 
 
-def _with_vector(frame: DataFrame) -> DataFrame:
-    return frame.withColumn("features", array_to_vector(F.array("lat", "lng")))
+def _nearest(run: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Row numbers of the nearest centres. Only those that can win in the run's box are tried."""
+    low, high = run.min(axis=1), run.max(axis=1)
+    to_box = ((np.clip(centres, low, high) - centres) ** 2).sum(axis=1)
+    to_far_corner = (np.maximum(centres - low, high - centres) ** 2).sum(axis=1)
+    rivals = np.flatnonzero(to_box <= to_far_corner.min())
+    return rivals[_squared_distances(run, centres[rivals]).argmin(axis=1)]
 
 
-def _cluster_sums(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Per centre: the count, lat sum, lng sum and squared distances of its points.
-
-    Each task returns a single row of partial sums, so an iteration needs no shuffle.
-    """
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(centres), 4))
-        for batch in batches:
-            lat, lng = batch["lat"].to_numpy(), batch["lng"].to_numpy()
-            own = _nearest(lat, lng, centres)
-            squares = (lat - centres[own, 0]) ** 2 + (lng - centres[own, 1]) ** 2
-            for column, weights in enumerate((None, lat, lng, squares)):
-                sums[:, column] += np.bincount(own, weights, len(centres))
-        yield pa.record_batch({"sums": [sums.tobytes()]})
-
-    total = np.zeros((len(centres), 4))
-    for row in points.mapInArrow(sum_partition, "sums binary").collect():
-        total += np.frombuffer(row["sums"]).reshape(total.shape)
-    return total
-
-
-def _nearest(lat: np.ndarray, lng: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Row numbers of the nearest centres. A run of points meets only centres that can win in it."""
-    own = np.empty(len(lat), np.int32)
-    for start in range(0, len(lat), _POINTS_PER_STEP):
-        run = slice(start, start + _POINTS_PER_STEP)
-        low, high = (lat[run].min(), lng[run].min()), (lat[run].max(), lng[run].max())
-        to_box = ((np.clip(centres, low, high) - centres) ** 2).sum(axis=1)
-        to_far_corner = (np.maximum(centres - low, high - centres) ** 2).sum(axis=1)
-        rivals = np.flatnonzero(to_box <= to_far_corner.min())
-        squares = (lat[run, None] - centres[rivals, 0]) ** 2
-        squares += (lng[run, None] - centres[rivals, 1]) ** 2
-        own[run] = rivals[squares.argmin(axis=1)]
-    return own
+def _squared_distances(run: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (run[0, :, None] - centres[:, 0]) ** 2 + (run[1, :, None] - centres[:, 1]) ** 2

@@ -8,15 +8,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import cartesian_km, great_circle_km, on_globe
+from roadpulse.operators.joins import broadcast_if_small, fits_broadcast
 from roadpulse.operators.ranking import top_per_group
 from roadpulse.scratch import checkpoint
+from roadpulse.session import by_key
 
 _AXES = "xyz"
 _CUBE = [f"_cube_{axis}" for axis in _AXES]
+_PART = [f"_part_{axis}" for axis in _AXES]
 _SPLIT = 4
 _SMALLEST_SIDE_KM = 1e-4
 _FLOAT_SLACK_KM = 1e-6
 
+# Along one axis: from a point to a cube's bounding box, and from a point to a target.
+_TO_NEAR_SIDE = "greatest(_low_{0} - _{0}, _{0} - _high_{0}, 0)"
+_TO_FAR_CORNER = "greatest(_{0} - _low_{0}, _high_{0} - _{0})"
+_TO_TARGET = "_{0} - _target_{0}"
+
 
 class NeighbourSearch:
     """The ``k`` targets nearest to each point, found by equi-joins on nested cubes of space.
@@ -40,7 +48,7 @@ class NeighbourSearch:
         k: int,
         reach_km: float,
         whole_metres: bool = False,
-        cube_capacity: int = 256,
+        cube_capacity: int = 128,
     ):
         self._ties, self._k, self._whole_metres = list(ties), k, whole_metres
         self._reach_km = reach_km
@@ -51,18 +59,19 @@ class NeighbourSearch:
         # Of many targets at one position only the first k can be anyone's nearest.
         thinned = top_per_group(_placed(targets), ["lat", "lng"], ties, k).drop("rank")
         located = checkpoint(_with_xyz(thinned))
-        side_km, self._levels = self._top_side_km, []
+        # No level has more cubes than there are targets, so one measurement often settles all.
+        shared = F.broadcast if fits_broadcast(located) else broadcast_if_small
+        self._levels: dict[float, DataFrame] = {}
+        side_km = self._top_side_km
         cubes = _summarise(located, side_km)
         while _fullest(cubes) > max(cube_capacity, k) and side_km > _SMALLEST_SIDE_KM:
             side_km /= _SPLIT
             cubes = checkpoint(_summarise(located, side_km))
-            self._levels.append(cubes)
-        self._targets = located.select(
-            *_cube_of(side_km),
-            F.col("lat").alias("_target_lat"),
-            F.col("lng").alias("_target_lng"),
-            *self._payload,
-        )
+            self._levels[side_km] = shared(cubes)
+        position = ("lat", "lng", *(f"_{axis}" for axis in _AXES))
+        as_target = {name: f"_target_{name.lstrip('_')}" for name in position}
+        placed = located.withColumns(_cube_of(side_km, _CUBE))
+        self._targets = shared(placed.withColumnsRenamed(as_target))
 
     def nearest(self, points: DataFrame, key: str, radius_km: Column | None = None) -> DataFrame:
         """One row per point and neighbour, with its ``rank`` and ``distance_km``.
@@ -71,14 +80,14 @@ class NeighbourSearch:
         off the globe have no neighbours. ``radius_km`` defaults to the reach.
         """
         radius_km = F.lit(self._reach_km) if radius_km is None else radius_km
-        frontier = _with_xyz(_placed(points)).withColumn("_bound", radius_km + self._slack_km)
+        frontier = self._with_first_bound(_with_xyz(by_key(_placed(points), key)), radius_km)
         for axis, cube in zip(_AXES, _CUBE):
             first, last = (
                 F.floor((F.col(f"_{axis}") + sign * F.col("_bound")) / self._top_side_km)
                 for sign in (-1, 1)
             )
             frontier = frontier.withColumn(cube, F.explode(F.sequence(first, last)))
-        for cubes in self._levels:
+        for cubes in self._levels.values():
             frontier = self._step_down(frontier, cubes, key)
 
         distance = great_circle_km(*map(F.col, ("lat", "lng", "_target_lat", "_target_lng")))
@@ -86,18 +95,27 @@ class NeighbourSearch:
             distance = F.floor(distance * 1000 + 0.5) / 1000
         pairs = (
             frontier.join(self._targets, _CUBE)
+            .where(_length(_TO_TARGET) <= F.col("_bound"))
             .select(*points.columns, *self._payload, distance.alias("distance_km"))
             .where(F.col("distance_km") <= radius_km)
         )
         return top_per_group(pairs, [key], ["distance_km", *self._ties], self._k)
 
-    def _step_down(self, frontier: DataFrame, cubes: DataFrame, key: str) -> DataFrame:
-        """Swap each cube for its occupied parts, and drop the parts that are too far away.
+    def _with_first_bound(self, points: DataFrame, radius_km: Column) -> DataFrame:
+        """Add ``_bound``: the radius, or less if a cube around the point holds ``k`` targets.
 
-        Distances are straight lines through the earth, which sort like those along its surface.
+        Bounds are straight lines through the earth, which sort like distances along its surface.
         """
-        to_near_side = _length("greatest(_low_{0} - _{0}, _{0} - _high_{0}, 0)")
-        to_far_corner = _length("greatest(_{0} - _low_{0}, _high_{0} - _{0})")
+        bounded = points.withColumn("_bound", radius_km + self._slack_km)
+        tighter = F.least("_bound", _length(_TO_FAR_CORNER) + self._slack_km).alias("_bound")
+        for side_km, cubes in self._levels.items():
+            full = cubes.where(F.col("_targets") >= self._k)
+            around = bounded.withColumns(_cube_of(side_km, _PART)).join(full, _PART, "left")
+            bounded = around.select(*points.columns, tighter)
+        return bounded
+
+    def _step_down(self, frontier: DataFrame, cubes: DataFrame, key: str) -> DataFrame:
+        """Swap each cube for its occupied parts, and drop the parts that are too far away."""
         in_reach = F.col("_near") <= F.col("_bound")
         by_distance = Window.partitionBy(key).orderBy("_far")
         whole_point = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -105,12 +123,12 @@ class NeighbourSearch:
         tighter = F.min("_holds_k").over(whole_point) + self._slack_km
         return (
             frontier.join(cubes, _CUBE)
-            .withColumns({"_near": to_near_side, "_far": to_far_corner})
+            .withColumns({"_near": _length(_TO_NEAR_SIDE), "_far": _length(_TO_FAR_CORNER)})
             .where(in_reach)
             .withColumn("_holds_k", holds_k)
             .withColumn("_bound", F.least("_bound", tighter))
             .where(in_reach)
-            .withColumns({cube: F.col(f"_part_{axis}") for axis, cube in zip(_AXES, _CUBE)})
+            .withColumns(dict(zip(_CUBE, map(F.col, _PART))))
             .select(*frontier.columns)
         )
 
@@ -124,8 +142,8 @@ def _with_xyz(frame: DataFrame) -> DataFrame:
     return frame.withColumns({f"_{axis}": value for axis, value in zip(_AXES, position)})
 
 
-def _cube_of(side_km: float, prefix: str = "_cube") -> list[Column]:
-    return [F.floor(F.col(f"_{axis}") / side_km).alias(f"{prefix}_{axis}") for axis in _AXES]
+def _cube_of(side_km: float, names: Sequence[str]) -> dict[str, Column]:
+    return {name: F.floor(F.col(f"_{axis}") / side_km) for name, axis in zip(names, _AXES)}
 
 
 def _summarise(targets: DataFrame, side_km: float) -> DataFrame:
@@ -136,9 +154,10 @@ def _summarise(targets: DataFrame, side_km: float) -> DataFrame:
         for extreme, side in (("min", "low"), ("max", "high"))
     ]
     return (
-        targets.groupBy(*_cube_of(side_km, "_part"))
+        targets.withColumns(_cube_of(side_km, _PART))
+        .groupBy(*_PART)
         .agg(F.count("*").alias("_targets"), *box)
-        .withColumns({f"_cube_{axis}": F.floor(F.col(f"_part_{axis}") / _SPLIT) for axis in _AXES})
+        .withColumns({cube: F.floor(F.col(part) / _SPLIT) for cube, part in zip(_CUBE, _PART)})
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.times import WEEKEND_DAYS
 from roadpulse.scratch import checkpoint
+from roadpulse.session import by_key
 
 LAGS = (1, 7)
 MEANS = (7, 28)
@@ -37,10 +38,8 @@ def daily_series(days: DataFrame, top_places: int | None = None) -> tuple[DataFr
 
     last, day = F.lit(last_day).cast("date"), F.col("day")
     next_counted = F.lead("date").over(Window.partitionBy("place").orderBy("date"))
-    # Filling the gaps multiplies the rows, so the few that go in must not end up in one task.
-    tasks = days.sparkSession.sparkContext.defaultParallelism
     series = (
-        counts.repartition(tasks, "place")
+        by_key(counts, "place")
         .withColumn("until", F.coalesce(F.date_sub(next_counted, 1), F.date_add(last, 1)))
         .withColumn("day", F.explode(F.sequence("date", "until")))
         .select(

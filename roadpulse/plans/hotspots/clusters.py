@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import geo_point
+from roadpulse.functions.literals import array_literal
 from roadpulse.functions.sampling import is_drawn
 from roadpulse.operators import kmeans
 from roadpulse.operators.hotspots import MIN_ACCIDENTS, measure_hotspots, with_place_names
 from roadpulse.plans.hotspots.grids import CELL, with_cell
-from roadpulse.scratch import cached, materialize
+from roadpulse.scratch import materialize
 from roadpulse.session import concurrently
 from roadpulse.sources import layouts
 from roadpulse.sources.datasets import literal_rows, read_dataset
@@ -42,26 +43,25 @@ def sweep(
     That is the one with the highest silhouette, the smallest on ties.
     """
     sample = accidents.where(is_drawn("id", share, SEED, "sample"))
-    with cached(kmeans.arrange(sample)) as points:
-        sample_rows = points.count()
-        cells = kmeans.pool(points, max(candidates))
+    cells = kmeans.pool(sample, max(candidates))
+    with kmeans.packed(sample) as points:
 
         def trial(k: int) -> dict:
             centres = kmeans.fit(points, cells, k, SWEEP_ITERATIONS, SEED)
-            cost, silhouette = kmeans.quality(points, centres)
+            sample_rows, cost, silhouette = points.quality(centres)
             run.metrics(step=k, silhouette=silhouette, cost=cost)
             return {"k": k, "sample_rows": sample_rows, "cost": cost, "silhouette": silhouette}
 
-        trials = concurrently(points.sparkSession, *[partial(trial, k) for k in sorted(candidates)])
+        trials = concurrently(sample.sparkSession, *[partial(trial, k) for k in sorted(candidates)])
     best = max(trials, key=lambda result: result["silhouette"])
     return [result | {"chosen": result is best} for result in trials]
 
 
 def train_centres(accidents: DataFrame, k: int, warehouse: Warehouse, run: Run) -> str:
     """Fit ``k`` centres on all accidents, save and register them, and return their path."""
-    with cached(kmeans.arrange(accidents)) as points:
-        centres = kmeans.fit(points, kmeans.pool(points, k), k, ITERATIONS, SEED)
-        cost = kmeans.cost(points, centres)
+    with kmeans.packed(accidents) as points:
+        centres = kmeans.fit(points, kmeans.pool(accidents, k), k, ITERATIONS, SEED)
+        cost = points.cost(centres)
     path = warehouse.path("models", MODEL_NAME, f"{run.id}.json")
     Location(warehouse.spark, path).write_text(json.dumps({"centres": centres.tolist()}))
     register_model(warehouse, run, MODEL_NAME, path, {"k": k}, {"final_cost": cost})
@@ -108,16 +108,16 @@ def run_cluster_hotspots(
 
 def refine_from_dense_cells(accidents: DataFrame, k: int, iterations: int) -> DataFrame:
     """Exact k-means from the ``k`` densest grid cells, which leaves nothing to chance."""
-    with cached(kmeans.arrange(accidents)) as points:
-        densest = (
-            with_cell(points)
-            .groupBy(*CELL)
-            .agg(F.count("*").alias("n"), F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
-            .orderBy(F.desc("n"), *CELL)
-            .limit(k)
-        )
-        start = np.array([(cell["lat"], cell["lng"]) for cell in densest.collect()]).reshape(-1, 2)
-        centres, counts = kmeans.refine(points, start, iterations)
+    densest = (
+        with_cell(accidents)
+        .groupBy(*CELL)
+        .agg(F.count("*").alias("n"), F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
+        .orderBy(F.desc("n"), *CELL)
+        .limit(k)
+    )
+    start = np.array([(cell["lat"], cell["lng"]) for cell in densest.collect()]).reshape(-1, 2)
+    with kmeans.packed(accidents) as points:
+        centres, counts = points.refine(start, iterations)
     clusters = [
         {"cluster_id": number, "lat": lat, "lng": lng, "accidents": count}
         for number, ((lat, lng), count) in enumerate(zip(centres.tolist(), counts.tolist()))
@@ -145,8 +145,7 @@ def hotspot_assignments(spark: SparkSession, data_dir: str, k: int = 100) -> Dat
     accidents = read_dataset(spark, data_dir, "accidents")
     with logged_run(warehouse, "hotspot_assignments") as run:
         centres = load_centres(spark, train_centres(accidents, k, warehouse, run))
-    centre = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
-    own = centre[F.col("cluster_id")]
+    own = array_literal(centres.tolist(), "array<double>")[F.col("cluster_id")]
     labelled = kmeans.with_cluster(accidents.select("id", "lat", "lng"), centres)
     return labelled.withColumns({"centre_lat": own[0], "centre_lng": own[1]})
 

@@ -44,6 +44,13 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def by_key(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply. Left alone, Spark would merge small partitions."""
+    spark = frame.sparkSession
+    width = max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(width, *keys)
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     return 2 * scan.rdd.getNumPartitions() <= cores(scan.sparkSession)
 
