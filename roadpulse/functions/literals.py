@@ -1,4 +1,4 @@
-"""Small models as constants in a plan."""
+"""Python values as constants in a plan or in SQL text."""
 
 import json
 from collections.abc import Sequence
@@ -10,3 +10,11 @@ from pyspark.sql import functions as F
 def array_literal(items: Sequence, item_type: str) -> Column:
     """A constant array. It reaches the JVM in one call, where ``lit`` makes one for each item."""
     return F.from_json(F.lit(json.dumps(items)), f"array<{item_type}>")
+
+
+def number_sql(value: float | None) -> str:
+    return "NULL" if value is None else f"double('{value!r}')"
+
+
+def text_sql(value: str) -> str:
+    return "'{}'".format(value.replace("\\", "\\\\").replace("'", "\\'"))

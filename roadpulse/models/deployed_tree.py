@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.literals import array_literal
+from roadpulse.functions.literals import array_literal, number_sql, text_sql
 from roadpulse.functions.once import fields_once
 from roadpulse.functions.severity import SEVERE_FROM, SEVERITIES
 from roadpulse.models.features import FEATURES
@@ -85,18 +85,10 @@ def _in_small_methods(number: Column) -> Column:
 
 def _goes_left(node: Mapping[str, Any]) -> str:
     if node["feature"] == "weather_bucket":
-        buckets = [_text(bucket) for bucket in node["left_buckets"] or () if bucket is not None]
+        buckets = [text_sql(bucket) for bucket in node["left_buckets"] or () if bucket is not None]
         return f"weather_bucket IN ({', '.join(buckets) or 'NULL'})"
-    filled = f"coalesce({node['feature']}, {_number(node['fill_value'])})"
-    return f"{filled} <= {_number(node['threshold'])}"
-
-
-def _text(value: str) -> str:
-    return f"CAST(X'{value.encode().hex()}' AS STRING)"
-
-
-def _number(value: float | None) -> str:
-    return "NULL" if value is None else f"CAST('{value!r}' AS DOUBLE)"
+    filled = f"coalesce({node['feature']}, {number_sql(node['fill_value'])})"
+    return f"{filled} <= {number_sql(node['threshold'])}"
 
 
 def _outcome(node: Mapping[str, Any]) -> dict[str, Any]:

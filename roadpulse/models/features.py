@@ -10,13 +10,14 @@ import json
 from dataclasses import asdict, dataclass
 from typing import Protocol
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.functions.literals import array_literal, number_sql
 from roadpulse.functions.times import calendar
 from roadpulse.functions.weather import with_weather_bucket
-from roadpulse.operators.order_statistics import medians, value_counts
+from roadpulse.operators.selection import lower_medians
 from roadpulse.schemas import ROAD_FLAGS, WEATHER_MEASURES
 from roadpulse.session import concurrently
 from roadpulse.sources.files import Location
@@ -54,12 +55,10 @@ class FeatureEncoding:
     @classmethod
     def fit(cls, frame: DataFrame) -> FeatureEncoding:
         """Medians are exact and always a value that occurs, or 0 for a column without values."""
-        middle = frame.transform(value_counts, NUMERIC_FEATURES)
         frequency = frame.groupBy("weather_bucket").count().dropna()
-        lows, counts = concurrently(
-            frame.sparkSession, lambda: medians(middle, ["measure"]).collect(), frequency.collect
+        found, counts = concurrently(
+            frame.sparkSession, lambda: lower_medians(frame, NUMERIC_FEATURES), frequency.collect
         )
-        found = {row["measure"]: row["low"] for row in lows}
         return cls(
             {name: found.get(name, 0.0) for name in NUMERIC_FEATURES},
             [bucket for bucket, count in sorted(counts, key=lambda row: (-row[1], row[0]))],
@@ -72,20 +71,17 @@ class FeatureEncoding:
     def save(self, spark: SparkSession, path: str) -> None:
         Location(spark, path).write_text(json.dumps(asdict(self), indent=2))
 
-    def columns(self, prefix: str = "") -> list[Column]:
+    def columns(self) -> list[Column]:
         """The 24 inputs, none of them null. A null or unseen bucket gets the next free index."""
-        numbers = []
-        for name in NUMERIC_FEATURES:
-            median = F.lit(self.medians[name])
-            filled = F.nanvl(F.coalesce(F.col(name).cast("double"), median), median)
-            numbers.append(filled.alias(prefix + name))
-        seen = [F.when(F.col("weather_bucket") == name, i) for i, name in enumerate(self.buckets)]
-        index = F.coalesce(*seen, F.lit(len(seen)))
-        return [*numbers, index.alias(f"{prefix}weather_index", metadata=nominal(len(seen) + 1))]
+        filled = "nanvl(coalesce(double({0}), {1}), {1}) AS {0}"
+        numbers = [filled.format(name, number_sql(self.medians[name])) for name in NUMERIC_FEATURES]
+        position = F.array_position(array_literal(self.buckets, "string"), F.col("weather_bucket"))
+        index = F.when(position > 0, position - 1).otherwise(len(self.buckets))
+        return [*map(F.expr, numbers), index.cast("int").alias("weather_index")]
 
     def with_vector(self, frame: DataFrame) -> DataFrame:
         """Add the inputs as the vector ``features``, leaving the frame's own columns as they are."""
-        encoded = frame.select("*", *self.columns(prefix="_input_"))
-        inputs = encoded.columns[len(frame.columns) :]
-        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-        return assembler.transform(encoded).drop(*inputs)
+        bucket = {"idx": len(NUMERIC_FEATURES), "num_vals": len(self.buckets) + 1}
+        slots = {"ml_attr": {"num_attrs": len(FEATURES), "attrs": {"nominal": [bucket]}}}
+        vector = array_to_vector(F.array(*self.columns()))
+        return frame.select("*", vector.alias("features", metadata=slots))

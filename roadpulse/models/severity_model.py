@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -11,10 +11,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.functions.literals import array_literal
+from roadpulse.functions.once import once
 from roadpulse.functions.severity import SEVERE_FROM, SEVERITIES
 from roadpulse.models.features import FEATURES, FeatureEncoding, nominal
 from roadpulse.operators.evaluation import balancing_weights
-from roadpulse.scratch import cached
+from roadpulse.scratch import cached, scratch_folder
 from roadpulse.session import spread
 
 SEED = 11
@@ -47,27 +49,60 @@ class SeverityModel:
         """Add ``predicted_severity``, ``p_severe`` and ``risk_score``."""
         chances = F.col("probability")
         severe = [chances[severity - 1] for severity in SEVERITIES if severity >= SEVERE_FROM]
+        likeliest = F.array_position(chances, F.array_max(chances)).cast("int")
         return (
             self.tree.transform(self.encoding.with_vector(frame))
-            .withColumn("probability", vector_to_array(chances))
+            .withColumn("probability", once(vector_to_array(chances)))
             .select(
                 *frame.columns,
-                (F.col("prediction").cast("int") + 1).alias("predicted_severity"),
+                likeliest.alias("predicted_severity"),
                 F.least(sum(severe, F.lit(0.0)), F.lit(1.0)).alias("p_severe"),
             )
             .withColumn("risk_score", F.round(100 * F.col("p_severe"), 1))
         )
 
+    def predict_at_depths(self, frame: DataFrame, depths: Sequence[int]) -> DataFrame:
+        """Each row once per ``max_depth``, with the ``predicted_severity`` of the tree cut there.
+
+        A tree grows from the top and never revises a split, so the cut tree is the one that
+        training with that depth would have given.
+        """
+        on_the_way = [
+            [
+                {"max_depth": depth, "predicted_severity": path[min(depth, len(path) - 1)]}
+                for depth in depths
+            ]
+            for path in self._paths(frame.sparkSession)
+        ]
+        by_leaf = array_literal(on_the_way, "array<struct<max_depth int, predicted_severity int>>")
+        leaves = self.tree.transform(self.encoding.with_vector(frame), {self.tree.leafCol: "leaf"})
+        return leaves.select(*frame.columns, F.inline(by_leaf[F.col("leaf").cast("int")]))
+
     def importances(self) -> list[dict]:
         """Each feature's share of the impurity that the splits remove, largest first."""
         shares = zip(FEATURES, self.tree.featureImportances.toArray().tolist())
         ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
         return [{"feature": name, "importance": share} for name, share in ranked]
 
+    def _paths(self, spark: SparkSession) -> Iterator[list[int]]:
+        """For each leaf from left to right, the severities predicted from the root down to it."""
+        # Python sees a tree's nodes only in its saved form, where parents precede children.
+        folder = f"{scratch_folder(spark, 'model')}/tree"
+        self.tree.save(folder)
+        columns = "id int, prediction double, leftChild int, rightChild int"
+        nodes = spark.read.schema(columns).parquet(f"{folder}/data").collect()
+        above: dict[int, list[int]] = {0: []}
+        for number, label, left, right in sorted(nodes):
+            path = [*above.pop(number), int(label) + 1]
+            if left < 0:
+                yield path
+            else:
+                above[left] = above[right] = path
+
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows with ``id``, ``severity`` and the features, and the encoding fitted on them."""
+    """Rows of ``severity`` and the vector ``features``, and the encoding fitted on them."""
 
     rows: DataFrame
     encoding: FeatureEncoding
@@ -77,7 +112,7 @@ class TrainingSet:
         """Rare severities weigh more, or the tree would predict the commonest one everywhere."""
         weights = F.lit([self.class_weights.get(severity, 0.0) for severity in SEVERITIES])
         label = (F.col("severity") - 1).cast("double")
-        examples = self.encoding.with_vector(self.rows).select(
+        examples = self.rows.select(
             "features",
             label.alias("label", metadata=nominal(len(SEVERITIES))),
             F.element_at(weights, F.col("severity")).alias("weight"),
@@ -88,15 +123,18 @@ class TrainingSet:
             minInstancesPerNode=settings.min_leaf_rows,
             maxBins=MAX_BINS,
             seed=SEED,
+            rawPredictionCol="",
         )
         return SeverityModel(self.encoding, learner.fit(examples))
 
 
 @contextmanager
 def training_set(accidents: DataFrame) -> Iterator[TrainingSet]:
-    """Cache the training columns of accidents that have their features, for one or more fits."""
-    with cached(spread(accidents.select("id", "severity", *FEATURES), "id")) as rows:
+    """Encode and cache accidents that have their features, for one or more fits."""
+    encoding = FeatureEncoding.fit(accidents)
+    vectors = encoding.with_vector(spread(accidents, "id"))
+    with cached(vectors.select("severity", "features")) as rows:
         weights = {row["severity"]: row["weight"] for row in balancing_weights(rows).collect()}
         if not weights:
             raise ValueError("there are no accidents to train on")
-        yield TrainingSet(rows, FeatureEncoding.fit(rows), weights)
+        yield TrainingSet(rows, encoding, weights)

@@ -14,11 +14,11 @@ Z_95 = 1.959963985
 
 
 def cross_table(
-    frame: DataFrame, row: str, column: str, values: Iterable[int], prefix: str
+    frame: DataFrame, rows: Sequence[str], column: str, values: Iterable[int], prefix: str
 ) -> DataFrame:
-    """Count rows by ``row``, in one column ``<prefix>_<value>`` per value, zeros included."""
+    """Count by ``rows``, in one column ``<prefix>_<value>`` per value, zeros included."""
     cells = [F.count_if(F.col(column) == value).alias(f"{prefix}_{value}") for value in values]
-    return frame.groupBy(row).agg(*cells)
+    return frame.groupBy(*rows).agg(*cells)
 
 
 def chi_square(cells: DataFrame, row: str, column: str, by: Sequence[str]) -> DataFrame:

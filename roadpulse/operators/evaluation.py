@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,16 +24,17 @@ def balancing_weights(frame: DataFrame) -> DataFrame:
     )
 
 
-def confusion_matrix(scored: DataFrame) -> DataFrame:
+def confusion_matrix(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per actual ``severity``, one column ``predicted_<n>`` per predicted one."""
-    return cross_table(scored, "severity", "predicted_severity", SEVERITIES, "predicted")
+    return cross_table(scored, [*by, "severity"], "predicted_severity", SEVERITIES, "predicted")
 
 
-def classification_metrics(matrix: DataFrame) -> DataFrame:
+def classification_metrics(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows of ``metric`` and ``value`` from a confusion matrix. Means weigh classes by size."""
-    classes = Window.partitionBy()
+    classes = Window.partitionBy(*by)
     cells = [F.col(f"predicted_{severity}") for severity in SEVERITIES]
     per_class = matrix.select(
+        *by,
         "severity",
         sum(cells, F.lit(0)).alias("actual"),
         F.element_at(F.array(*cells), F.col("severity")).alias("correct"),
@@ -58,7 +61,7 @@ def classification_metrics(matrix: DataFrame) -> DataFrame:
         F.array(*[entry(F.lit(name), value) for name, value in overall.items()]),
         F.sort_array(F.collect_list(entry(F.format_string("recall_sev%d", "severity"), recall))),
     )
-    return per_class.agg(entries.alias("entries")).select(F.inline("entries"))
+    return per_class.groupBy(*by).agg(entries.alias("entries")).select(*by, F.inline("entries"))
 
 
 def regression_errors(actual: Column, predicted: Column) -> dict[str, Column]:

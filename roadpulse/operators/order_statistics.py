@@ -29,7 +29,7 @@ def value_counts(frame: DataFrame, measures: Sequence[str], by: Sequence[str] =
 
 
 def medians(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: ``n``, the lower middle value ``low`` and the usual ``median``."""
+    """Per group: ``n`` and the ``median``, which is the mean of two values if ``n`` is even."""
     doubled, total, value = 2 * F.col("running"), F.col("total"), F.col("value")
     return (
         with_running_total(counts, [value], F.col("n"), by)
@@ -39,7 +39,7 @@ def medians(counts: DataFrame, by: Sequence[str]) -> DataFrame:
             F.min(F.when(doubled >= total, value)).alias("low"),
             F.min(F.when(doubled > total, value)).alias("high"),
         )
-        .select(*by, "n", "low", ((F.col("low") + F.col("high")) / 2).alias("median"))
+        .select(*by, "n", ((F.col("low") + F.col("high")) / 2).alias("median"))
     )
 
 

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadpulse.functions.literals import text_sql
 from roadpulse.plans.ingest.corrections import store_archive
 from roadpulse.schemas import RAW
 from roadpulse.scratch import checkpoint, scratch_folder
@@ -30,17 +31,17 @@ def declare_tables(warehouse: Warehouse, database: str = DATABASE) -> None:
     Both are external, so dropping one leaves its files.
     """
     spark, schema, archive = warehouse.spark, _name(database), layouts.ARCHIVE
-    options = ", ".join(f"{key} {_text(value)}" for key, value in _RAW_OPTIONS.items())
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION {_text(warehouse.path('catalog'))}")
+    options = ", ".join(f"{key} {text_sql(value)}" for key, value in _RAW_OPTIONS.items())
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION {text_sql(warehouse.path('catalog'))}")
     spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {schema}.accidents_raw ({RAW})
         USING csv OPTIONS ({options})
-        LOCATION {_text(warehouse.path(RAW_FOLDER))}
+        LOCATION {text_sql(warehouse.path(RAW_FOLDER))}
     """)
     spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {schema}.accidents ({archive.schema})
         USING parquet PARTITIONED BY ({", ".join(archive.partition_by)})
-        LOCATION {_text(warehouse.path(archive.folder))}
+        LOCATION {text_sql(warehouse.path(archive.folder))}
     """)
     spark.sql(f"REFRESH TABLE {schema}.accidents_raw")
     spark.sql(f"REPAIR TABLE {schema}.accidents SYNC PARTITIONS")
@@ -62,7 +63,7 @@ def table_sizes(spark: SparkSession, database: str = DATABASE) -> DataFrame:
 def temporary_database(spark: SparkSession) -> Iterator[str]:
     """A new database for the length of a block, so that a query leaves the catalog as it was."""
     database = f"{DATABASE}_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {database} LOCATION {_text(scratch_folder(spark, 'database'))}")
+    spark.sql(f"CREATE DATABASE {database} LOCATION {text_sql(scratch_folder(spark, 'database'))}")
     try:
         yield database
     finally:
@@ -85,7 +86,3 @@ def register_accident_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _name(identifier: str) -> str:
     return "`{}`".format(identifier.replace("`", "``"))
-
-
-def _text(value: str) -> str:
-    return "'{}'".format(value.replace("\\", "\\\\").replace("'", "\\'"))

@@ -42,7 +42,7 @@ def run_model_comparison(accidents: DataFrame, warehouse: Warehouse) -> DataFram
         severe, rest = training.rows.agg(F.count_if(is_severe()), F.count_if(~is_severe())).first()
         boost = rest / severe if severe and rest else 1.0
         weight = F.when(is_severe(), boost).otherwise(1.0).alias("weight")
-        examples = training.encoding.with_vector(training.rows).select("features", label, weight)
+        examples = training.rows.select("features", label, weight)
         fits = [
             partial(learner(weightCol="weight", seed=SEED, **settings).fit, examples)
             for learner, settings in CONTENDERS.values()

@@ -25,7 +25,8 @@ logger = logging.getLogger(__name__)
 MODEL_NAME = "severity_tree"
 VALIDATION_SHARE = 0.2
 RECORDED_IMPORTANCES = 15
-GRID = tuple(TreeSettings(depth, rows) for depth in (6, 10, 14) for rows in (5, 20, 100))
+DEPTHS = (6, 10, 14)
+LEAF_SIZES = (5, 20, 100)
 
 
 @dataclass(frozen=True)
@@ -38,20 +39,32 @@ class TrainedTree:
     trials: dict[TreeSettings, float]
 
 
-def tune(training_rows: DataFrame, grid: Sequence[TreeSettings] = GRID) -> dict[TreeSettings, float]:
-    """The weighted F1 of each setting on one validation split of the training rows."""
+def tune(
+    training_rows: DataFrame, depths: Sequence[int] = DEPTHS, leaf_sizes: Sequence[int] = LEAF_SIZES
+) -> dict[TreeSettings, float]:
+    """The weighted F1 of each setting on one validation split of the training rows.
+
+    Only the deepest tree of each leaf size is trained; the others are its upper levels.
+    """
     validates = is_drawn("id", VALIDATION_SHARE, SEED, "validation")
     with (
         training_set(training_rows.where(~validates)) as examples,
         cached(training_rows.where(validates).select("severity", *FEATURES)) as validation,
     ):
 
-        def trial(settings: TreeSettings) -> float:
-            matrix = confusion_matrix(examples.fit(settings).score(validation))
-            return dict(classification_metrics(matrix).collect())["f1"] or 0.0
-
-        trials = [partial(trial, settings) for settings in grid]
-        return dict(zip(grid, concurrently(training_rows.sparkSession, *trials)))
+        def f1_by_depth(leaf_size: int) -> dict[int, float]:
+            model = examples.fit(TreeSettings(max(depths), leaf_size))
+            matrices = confusion_matrix(model.predict_at_depths(validation, depths), ["max_depth"])
+            metrics = classification_metrics(matrices, ["max_depth"]).collect()
+            return {depth: value for depth, metric, value in metrics if metric == "f1"}
+
+        fits = [partial(f1_by_depth, leaf_size) for leaf_size in leaf_sizes]
+        scores = dict(zip(leaf_sizes, concurrently(training_rows.sparkSession, *fits)))
+    return {
+        TreeSettings(depth, leaf_size): scores[leaf_size].get(depth, 0.0)
+        for depth in depths
+        for leaf_size in leaf_sizes
+    }
 
 
 def run_severity_training(

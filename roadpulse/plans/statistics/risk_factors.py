@@ -75,5 +75,5 @@ def road_feature_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_severity_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross table of weather bucket against severity, with row totals."""
     accidents = with_weather_bucket(read_dataset(spark, data_dir, "accidents"))
-    table = cross_table(accidents, "weather_bucket", "severity", SEVERITIES, "severity")
+    table = cross_table(accidents, ["weather_bucket"], "severity", SEVERITIES, "severity")
     return table.withColumn("total", sum(map(F.col, table.columns[1:]), F.lit(0)))
