@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.times import utc_now
-from roadpulse.plans.daily.tasks import Task, exclusive_run, run_tasks
+from roadpulse.plans.daily.tasks import DONE, Task, exclusive_run, run_tasks
 from roadpulse.plans.forecast.forecasting import run_forecast
 from roadpulse.plans.hotspots.clusters import run_cluster_hotspots
 from roadpulse.plans.ingest import catalog
@@ -47,6 +47,12 @@ def run_daily_batch(
     return runs.read_partitions([run.id])
 
 
+def require_done(outcomes: DataFrame) -> None:
+    unfinished = outcomes.where(F.col("status") != DONE).select("task", "error").collect()
+    if unfinished:
+        raise RuntimeError(f"the daily batch did not finish: {dict(unfinished)}")
+
+
 def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task of a daily batch over the delivered lines, with the rows that it produced."""
     delivery = Delivery.from_data_folder(spark, data_dir)

@@ -7,8 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.plans.daily.batch import run_daily_batch
-from roadpulse.plans.daily.tasks import DONE
+from roadpulse.plans.daily.batch import require_done, run_daily_batch
 from roadpulse.plans.ingest import catalog
 from roadpulse.plans.replay.events import run_replay
 from roadpulse.plans.serving.live import run_live_panel
@@ -58,10 +57,7 @@ def run_full_cycle(
     """Retrain on a delivery, replay it live, score it with the new model and refresh all views."""
     spark = warehouse.spark
     topic = FolderTopic(warehouse.path("topics", "live"))
-    outcomes = run_daily_batch(delivery, warehouse, database)
-    unfinished = outcomes.where(F.col("status") != DONE).select("task", "error").collect()
-    if unfinished:
-        raise RuntimeError(f"the daily batch did not finish: {dict(unfinished)}")
+    require_done(run_daily_batch(delivery, warehouse, database))
 
     def go_live() -> None:
         run_replay(delivery, topic, readings)

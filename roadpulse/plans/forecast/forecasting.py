@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +20,6 @@ from roadpulse.sources.datasets import read_dataset
 from roadpulse.sources.run_log import logged_run, register_model
 from roadpulse.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 MODEL_NAME = "daily_forecast"
 POOLED_MODEL_NAME = "daily_forecast_every_city"
 
@@ -57,7 +54,6 @@ def train_forecast(
     errors = regression_errors(actual, F.col("predicted"))
     errors["mae_last_week"] = regression_errors(actual, F.col("lag7"))["mae"]
     metrics = backtest.agg(*[error.alias(name) for name, error in errors.items()]).first().asDict()
-    logger.info("forecast errors on the last %d days: %s", test_days, metrics)
     tomorrow = predicted.where(actual.isNull()).select(
         "place",
         "date",

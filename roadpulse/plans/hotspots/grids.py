@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import grid_cell
 from roadpulse.functions.hexagons import HexagonGrid
+from roadpulse.functions.once import fields_once
 from roadpulse.operators.hotspots import MIN_ACCIDENTS, measure_hotspots, with_place_names
 from roadpulse.operators.ranking import with_global_rank
 from roadpulse.sources import layouts
@@ -47,7 +48,7 @@ def run_hexagon_hotspots(
     """Replace the view of hotspots on a grid of hexagons of about ``area_km2``."""
     grid = HexagonGrid(area_km2)
     hexagon = grid.hexagon(F.col("lat"), F.col("lng"))
-    binned = accidents.select("*", F.inline(F.array(hexagon)))
+    binned = accidents.select("*", fields_once(hexagon))
     centre_lat, centre_lng = grid.centre(*map(F.col, HEXAGON))
     geometry = {
         "centre_lat": centre_lat,

@@ -32,6 +32,8 @@ OK = "ok"
 GROUPINGS = ("weather", "state", "city", "hour")
 STATE_HOUR_FOLDER = "state_hour"
 TOP_STREETS_FOLDER = "top_streets"
+TOP_STREETS = 25
+MIN_STREET_COUNT = 20
 
 
 @dataclass(frozen=True)
@@ -110,7 +112,11 @@ def run_severity_stats(
 
 
 def run_top_streets(
-    records: DataFrame, output: str, size: int = 25, min_count: int = 20, overwrite: bool = True
+    records: DataFrame,
+    output: str,
+    size: int = TOP_STREETS,
+    min_count: int = MIN_STREET_COUNT,
+    overwrite: bool = True,
 ) -> Report:
     """Write the streets with the highest severity sum to one file, in rank order."""
     names = ["street", "city", "state"]

@@ -21,15 +21,21 @@ from roadpulse.sources.topics import FolderTopic, Topic
 _WEATHER = (*WEATHER_MEASURES, "weather_condition", "weather_bucket", "is_night", "weather_source")
 
 
+def replayable(records: DataFrame) -> DataFrame:
+    """The well-formed records with numeric coordinates."""
+    numbers = measures()
+    return well_formed(records).where(numbers["lat"].isNotNull() & numbers["lng"].isNotNull())
+
+
 def to_events(records: DataFrame) -> DataFrame:
-    """One event per well-formed record with numeric coordinates, with its recorded weather.
+    """One event per replayable record, with its recorded weather.
 
     Models learn from local clock times, so an event carries the time in the accident's own zone.
     """
     local = F.col("local_time")
     zones = known_zones(records.sparkSession)
     events = (
-        with_weather_bucket(well_formed(records))
+        with_weather_bucket(replayable(records))
         .withColumns(
             {
                 **measures(),
@@ -41,7 +47,6 @@ def to_events(records: DataFrame) -> DataFrame:
                 "weather_source": F.lit("historic"),
             }
         )
-        .where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
         .withColumns(
             {"is_night": is_night_hour(F.hour(local)).cast("int"), "local_time": wall_text(local)}
         )
@@ -61,16 +66,11 @@ def to_messages(events: DataFrame) -> DataFrame:
     )
 
 
-def run_replay(
-    delivery: Delivery, topic: Topic, readings: DataFrame | None = None, limit: int | None = None
-) -> DataFrame:
-    """Publish the delivery's events (or its first ``limit``) to a topic, and return them.
+def publish_events(events: DataFrame, topic: Topic, readings: DataFrame | None = None) -> DataFrame:
+    """Send events to a topic and return them as they were sent.
 
     Given weather ``readings``, an event whose cell has a fresh one takes that weather instead.
     """
-    events = to_events(delivery.records)
-    if limit is not None:
-        events = events.orderBy("line_id").limit(limit)
     events = materialize(events)
     if readings is not None:
         matched = with_weather_call(events, readings, "event_time", EVENT_MAX_AGE_SECONDS)
@@ -79,6 +79,16 @@ def run_replay(
     return events
 
 
+def run_replay(
+    delivery: Delivery, topic: Topic, readings: DataFrame | None = None, limit: int | None = None
+) -> DataFrame:
+    """Publish the delivery's events, or its first ``limit``, and return them."""
+    events = to_events(delivery.records)
+    if limit is not None:
+        events = events.orderBy("line_id").limit(limit)
+    return publish_events(events, topic, readings)
+
+
 def replay_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that a replay of the delivered lines publishes."""
     topic = FolderTopic(scratch_folder(spark, "topic"))

@@ -1,6 +1,6 @@
 """The short lists that a dashboard shows from the batch views."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.operators.ranking import top_n
@@ -47,3 +47,29 @@ def model_scores(warehouse: Warehouse) -> DataFrame:
     models = warehouse[layouts.MODELS].read()
     scores = models.select("name", "trained_at", F.explode("metrics").alias("metric", "value"))
     return scores.orderBy("name", "metric")
+
+
+def feature_importances(warehouse: Warehouse) -> DataFrame:
+    shares = warehouse[layouts.MODELS].read().select("name", F.inline("feature_importance"))
+    return shares.orderBy("name", F.desc("importance"), "feature")
+
+
+def run_history(warehouse: Warehouse) -> DataFrame:
+    """One row per logged run with its status, parameters and final metrics, the newest first."""
+
+    def entries(kind: str, content: str) -> Column:
+        chosen = (F.col("kind") == kind) & F.col("step").isNull()
+        return F.map_from_entries(F.collect_list(F.when(chosen, F.struct("key", content))))
+
+    return (
+        warehouse[layouts.RUN_LOG]
+        .read()
+        .groupBy("run_id", "job")
+        .agg(
+            F.max("logged_at").alias("ended_at"),
+            entries("tag", "text")["status"].alias("status"),
+            entries("param", "text").alias("params"),
+            entries("metric", "value").alias("metrics"),
+        )
+        .orderBy(F.desc("ended_at"))
+    )

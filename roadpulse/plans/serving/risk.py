@@ -31,7 +31,7 @@ from roadpulse.sources.datasets import read_dataset
 from roadpulse.sources.warehouse import Warehouse
 
 NEAREST = 10
-MAX_RADIUS_KM = 50
+RADII_KM = range(2, 51)
 MIN_PROXIMITY = 5.0
 MIN_HOUR_FACTOR = 0.05
 MAX_SCORE = 100.0
@@ -41,7 +41,7 @@ def hotspots_in_reach(requests: DataFrame, hotspots: DataFrame, keys: Sequence[s
     """Each request's nearest hotspots within its own radius. ``keys`` identify a hotspot."""
     targets = hotspots.select(*keys, "lat", "lng", "risk_index")
     points = requests.select("request_id", "lat", "lng", "radius_km")
-    search = NeighbourSearch(targets, keys, NEAREST, MAX_RADIUS_KM)
+    search = NeighbourSearch(targets, keys, NEAREST, max(RADII_KM))
     return search.nearest(points, "request_id", F.col("radius_km"))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -20,8 +19,6 @@ from roadpulse.sources.datasets import literal_rows, read_dataset
 from roadpulse.sources.run_log import current_model_path, logged_run, register_model
 from roadpulse.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 MODEL_NAME = "severity_tree"
 VALIDATION_SHARE = 0.2
 RECORDED_IMPORTANCES = 15
@@ -94,7 +91,6 @@ def run_severity_training(
             partial(model.save, warehouse.spark, path),
             partial(_test, model, test_rows),
         )
-        logger.info("held-out metrics: %s", metrics)
         importances = model.importances()
         run.metrics(tree_nodes=model.tree.numNodes, tree_depth=model.tree.depth)
         run.artifact("confusion_matrix", matrix)

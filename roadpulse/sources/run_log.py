@@ -36,6 +36,7 @@ class Run:
             self._add("param", key, text=str(value))
 
     def metrics(self, step: int | None = None, **values: float | None) -> None:
+        logger.info("%s%s: %s", self.job, "" if step is None else f" at {step}", values)
         for key, value in values.items():
             self._add("metric", key, step=step, value=None if value is None else float(value))
 

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from roadpulse.functions.times import instant_to_utc, wall_time
 from roadpulse.schemas import MESSAGES
+from roadpulse.session import cores
 from roadpulse.sources.datasets import stream_parquet
 from roadpulse.sources.files import Location
 
@@ -74,7 +75,9 @@ class KafkaTopic:
         self, spark: SparkSession, start: str = LATEST, bookmark: str | None = None
     ) -> DataFrame:
         """Kafka's source keeps its first position itself, so ``bookmark`` is not used."""
-        return from_kafka(spark.readStream.load(format="kafka", **self.read_options(start)))
+        # Messages are keyed by state, so without more tasks one would read all of a hot state.
+        reader = spark.readStream.option("minPartitions", cores(spark))
+        return from_kafka(reader.load(format="kafka", **self.read_options(start)))
 
     def publish(self, messages: DataFrame) -> None:
         to_kafka(messages).write.save(format="kafka", **self.write_options())

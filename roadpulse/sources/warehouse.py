@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.scratch import scratch_folder
 from roadpulse.sources.table import Layout, Table
@@ -25,3 +25,9 @@ class Warehouse:
 
     def __getitem__(self, layout: Layout) -> Table:
         return Table(self.spark, self.path(layout.folder), layout)
+
+    def require(self, layout: Layout) -> DataFrame:
+        """The rows of a table that an earlier job must have written."""
+        if not self[layout].exists():
+            raise FileNotFoundError(f"{self.path(layout.folder)} has not been written yet")
+        return self[layout].read()

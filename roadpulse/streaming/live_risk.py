@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions.geo import geo_point
+from roadpulse.functions.once import fields_once
 from roadpulse.functions.parsing import iso_to_utc
 from roadpulse.functions.severity import HIGH_RISK_SCORE
 from roadpulse.functions.times import (
@@ -125,7 +126,7 @@ def read_alerts(messages: DataFrame) -> DataFrame:
     alerts = messages.select(
         "message_id",
         F.col("message_key").alias("alert_key"),
-        F.inline(F.array(F.from_json("payload", fields))),
+        fields_once(F.from_json("payload", fields)),
     )
     return alerts.withColumn("event_time", iso_to_utc(F.col("event_time")))
 
@@ -134,6 +135,10 @@ def alert_folder(warehouse: Warehouse) -> FolderTopic:
     return FolderTopic(warehouse.path("topics", "alerts"))
 
 
+def newest_alerts(warehouse: Warehouse) -> DataFrame:
+    return read_alerts(alert_folder(warehouse).read(warehouse.spark)).orderBy(F.desc("event_time"))
+
+
 def start_event_store(
     scored: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
