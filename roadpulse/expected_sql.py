@@ -2,7 +2,7 @@
 
 Beside a query's code lies ``<query>.sql``, written for clarity and not for scale. The tests
 compare each query with it. A statement reads the tables of a data folder under their own names,
-and ``{{name}}`` in it stands for the rows of ``name.sql``.
+and ``{{name}}`` in it stands for the subquery or expression in ``name.sql``.
 """
 
 from __future__ import annotations
@@ -23,5 +23,8 @@ def names() -> list[str]:
 
 def load(name: str) -> str:
     """The statement of that name, complete in itself."""
-    text = _files()[name].read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{load(part[1])})", text)
+    return expand(_files()[name].read_text(encoding="utf-8"))
+
+
+def expand(statement: str) -> str:
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{load(part[1])})", statement)

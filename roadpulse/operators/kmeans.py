@@ -9,6 +9,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,19 @@ EXACT_ITERATIONS = 3
 
 _GRIDS = (16, 256, 4096, 65536)
 _CELLS_PER_CLUSTER = 4
+_SEEDING_STEPS = 5
 _POINTS_PER_RUN = 1024
 
 
+@dataclass(frozen=True)
+class Cells:
+    """Mean positions (``features``) of the occupied cells of a grid, each with its ``weight``."""
+
+    rows: DataFrame
+    count: int
+    side_degrees: float
+
+
 class Points:
     """Positions that are held on the executors for many passes; see ``packed``."""
 
@@ -119,7 +130,7 @@ def packed(frame: DataFrame) -> Iterator[Points]:
         yield Points(blocks)
 
 
-def pool(frame: DataFrame, k: int) -> DataFrame:
+def pool(frame: DataFrame, k: int) -> Cells:
     """Merge positions into weighted cell means, on the coarsest grid with enough cells for ``k``.
 
     The size of the result depends on the area that the points cover, not on their number.
@@ -128,20 +139,28 @@ def pool(frame: DataFrame, k: int) -> DataFrame:
     for cells_per_degree in _GRIDS:
         cell = grid_cell(cells_per_degree)
         means = frame.withColumns(cell).groupBy(*cell).agg(position, F.count("*").alias("weight"))
-        cells = checkpoint(means.sortWithinPartitions(*cell))
-        if cells.count() >= _CELLS_PER_CLUSTER * k:
+        rows = checkpoint(means.sortWithinPartitions(*cell))
+        cells = Cells(rows, rows.count(), 1 / cells_per_degree)
+        if cells.count >= _CELLS_PER_CLUSTER * k:
             break
     return cells
 
 
-def fit(points: Points, cells: DataFrame, k: int, max_iterations: int, seed: int) -> np.ndarray:
+def fit(points: Points, cells: Cells, k: int, max_iterations: int, seed: int) -> np.ndarray:
     """At most ``k`` centres for ``points``, of which ``cells`` is the pooled form."""
     exact = min(EXACT_ITERATIONS, max_iterations)
-    if cells.isEmpty():
-        return np.empty((0, 2))
+    if cells.count <= k:
+        return np.array([cell["features"] for cell in cells.rows.collect()]).reshape(-1, 2)
     if k == 1:
         return points.refine(np.zeros((1, 2)), 1)[0]
-    coarse = KMeans(k=k, maxIter=max_iterations - exact, seed=seed, weightCol="weight").fit(cells)
+    coarse = KMeans(
+        k=k,
+        weightCol="weight",
+        initSteps=_SEEDING_STEPS,
+        maxIter=max_iterations - exact,
+        tol=cells.side_degrees / 2,
+        seed=seed,
+    ).fit(cells.rows)
     return points.refine(np.array(coarse.clusterCenters()), exact)[0]
 
 

@@ -1,7 +1,10 @@
 WITH inputs AS (
     SELECT
         id, severity, weather_bucket,
-        nullif(COLUMNS(* EXCLUDE (id, severity, weather_bucket))::DOUBLE, 'NaN'::DOUBLE)
+        CASE
+            WHEN NOT isnan(COLUMNS(* EXCLUDE (id, severity, weather_bucket)))
+                THEN COLUMNS(* EXCLUDE (id, severity, weather_bucket))::DOUBLE
+        END
     FROM {{accident_inputs}}
 ),
 buckets AS (

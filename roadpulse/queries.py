@@ -23,7 +23,7 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and _is_query(function)
+        if function.__module__ == module.__name__ and name[0] != "_" and _is_query(function)
     }
 
 

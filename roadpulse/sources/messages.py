@@ -28,8 +28,9 @@ def decode(messages: DataFrame, *fields: str) -> DataFrame:
     wanted = {"event_time", "lat", *(fields or PAYLOAD_TYPES)}
     body = ", ".join(f"{name} {kind}" for name, kind in PAYLOAD_TYPES.items() if name in wanted)
     # Spark stops reading after the first JSON value. In an envelope, trailing text is an error.
-    envelope = F.concat(F.lit('{"body":'), "payload", F.lit(',"whole":true}'))
-    parsed = F.from_json(envelope, f"body struct<{body}>, whole boolean", _STRICT_JSON)
+    envelope = F.concat(F.lit('{"values":['), "payload", F.lit('],"whole":true}'))
+    parsed = F.from_json(envelope, f"values array<struct<{body}>>, whole boolean", _STRICT_JSON)
+    only_value = F.when(F.col("whole") & (F.size("values") == 1), F.col("values")[0])
     status = (
         F.when(~F.col("is_object"), "bad_json")
         .when(F.col("event_time").isNull(), "no_event_time")
@@ -38,10 +39,11 @@ def decode(messages: DataFrame, *fields: str) -> DataFrame:
     )
     decoded = (
         messages.select("message_id", "arrived_at", fields_once(parsed))
+        .withColumn("body", only_value)
         .select(
             "message_id",
             "arrived_at",
-            (F.col("body").isNotNull() & F.col("whole").isNotNull()).alias("is_object"),
+            F.col("body").isNotNull().alias("is_object"),
             once(iso_to_utc(F.col("body.event_time"))).alias("event_time"),
             *[f"body.{name}" for name in PAYLOAD_TYPES if name in wanted - {"event_time"}],
         )
