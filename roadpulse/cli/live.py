@@ -51,7 +51,7 @@ def replay(spark: SparkSession, args: Namespace) -> None:
 
 @commands.add(INPUT, TOPIC, WAREHOUSE, WEATHER, option("--rate", "events per second", default=20))
 def feed(spark: SparkSession, args: Namespace) -> None:
-    """Replay a delivery at a steady rate, round and round until it is stopped."""
+    """Replay a delivery at a steady rate, starting over at its end, until it is stopped."""
     delivery, warehouse = Delivery.from_csv(spark, args.input), Warehouse(spark, args.warehouse)
     topic = open_topic(args.topic)
     wait_for(start_paced_replay(delivery, topic, warehouse, args.rate, args.weather))

@@ -71,6 +71,10 @@ def hour_label(time: Column) -> Column:
     return F.translate(time.cast("string").substr(1, 13), " ", "T")
 
 
+def hour_label_of(moment: datetime) -> str:
+    return moment.isoformat(timespec="hours")
+
+
 def calendar(time: Column) -> dict[str, Column]:
     """The calendar inputs of the models. Weekdays run from 1 (Sunday) to 7."""
     return {"hour": F.hour(time), "day_of_week": F.dayofweek(time), "month": F.month(time)}

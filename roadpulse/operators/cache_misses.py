@@ -2,9 +2,10 @@
 
 Whether a request misses depends on the miss before it, so a key's misses form a chain. Walking
 the chain over all requests would put a hot key in one task. But when time is cut into slots of
-one lifetime, each slot holds at most one miss, and in a busy key that miss is among the slot's
-first requests. So a pass walks only those. Where they don't settle the next miss, the walk stops,
-and another pass starts exactly there. The result is exact, and one pass is the usual case.
+one lifetime, starting at a miss, each slot holds at most one miss, and in a busy key that miss is
+among the slot's first requests. So a pass walks only those. Where they don't settle the next miss,
+the walk stops, and another pass over the stopped keys starts exactly there. The result is exact.
+Quiet keys take one pass, and a hot one about one more for each of its bursts.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.times import floor_to
+from roadpulse.operators.joins import lookup_join
 from roadpulse.operators.ranking import top_per_group
 from roadpulse.scratch import checkpoint
 
@@ -23,7 +25,7 @@ def cache_misses(
     requests: DataFrame,
     keys: Sequence[str],
     lifetime: int,
-    per_slot: int = 512,
+    per_slot: int = 1000,
     slots_per_pass: int = 256,
 ) -> DataFrame:
     """The ``keys`` and instants ``at`` on which an initially empty cache misses.
@@ -33,7 +35,8 @@ def cache_misses(
     requests of a key.
     """
     at = F.col("at")
-    pending, misses = requests.select(*keys, "at"), None
+    requests = requests.select(*keys, "at")
+    pending, misses = requests.withColumn("origin", F.lit(0)), None
     while True:
         walks = checkpoint(_walk(pending, keys, lifetime, per_slot, slots_per_pass))
         found = walks.select(*keys, F.explode("misses").alias("at"))
@@ -41,10 +44,8 @@ def cache_misses(
         unfinished = walks.where("stopped")
         if unfinished.isEmpty():
             return misses
-        expiry = unfinished.select(*keys, (F.array_max("misses") + lifetime).alias("expires"))
-        pending = checkpoint(
-            pending.join(expiry, list(keys)).where(at >= F.col("expires")).drop("expires")
-        )
+        expiries = unfinished.select(*keys, (F.array_max("misses") + lifetime).alias("origin"))
+        pending = lookup_join(requests, expiries, keys, "at").where(at >= F.col("origin"))
 
 
 def with_serving_miss(
@@ -57,8 +58,7 @@ def with_serving_miss(
         *keys, at.alias("missed_at"), F.explode(F.array(slot, slot + lifetime)).alias("slot")
     )
     return (
-        requests.withColumn("slot", slot)
-        .join(entries, [*keys, "slot"])
+        lookup_join(requests.withColumn("slot", slot), entries, [*keys, "slot"], "at")
         .where((at >= missed_at) & (at < missed_at + lifetime))
         .drop("slot")
     )
@@ -67,11 +67,13 @@ def with_serving_miss(
 def _walk(
     requests: DataFrame, keys: Sequence[str], lifetime: int, per_slot: int, slots_per_pass: int
 ) -> DataFrame:
-    """Per key: the ``misses`` that one pass settles, and whether it ``stopped`` before the end."""
+    """Per key: the ``misses`` that one pass settles, and whether it ``stopped`` before the end.
+
+    Slots are counted from the key's ``origin``.
+    """
     at = F.col("at")
-    origins = requests.groupBy(*keys).agg(F.min(at).alias("origin"))
     slot_end = F.col("origin") + floor_to(at - F.col("origin"), lifetime) + lifetime
-    slotted = requests.join(origins, list(keys)).withColumn("slot_end", slot_end)
+    slotted = requests.withColumn("slot_end", slot_end)
     slot_number = F.dense_rank().over(Window.partitionBy(*keys).orderBy("slot_end"))
     # After a slot's last kept request, nothing is known until the slot ends.
     step = F.struct(at, F.when(F.col("rank") == per_slot, F.col("slot_end")).alias("blind_until"))

@@ -41,8 +41,8 @@ class Vocabulary:
 
     def decode(self, mask: str) -> Column:
         """The items of a mask column, in code point order."""
-        named = [f"IF({mask} & {self.bits(item)} != 0, '{item}', NULL)" for item in self.items]
-        return F.array_compact(F.expr(f"array({', '.join(named)})"))
+        named = [f"IF({mask} & {self.bits(item)} != 0, '{item}', '')" for item in self.items]
+        return F.array_remove(F.expr(f"array({', '.join(named)})"), "")
 
 
 def count_baskets(frame: DataFrame, vocabulary: Vocabulary, by: Sequence[str] = ()) -> DataFrame:

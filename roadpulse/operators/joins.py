@@ -30,16 +30,19 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
-def salted_join(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Inner join with one row per key, splitting a hot key by the column ``spread_by``.
+    """Inner or left join with a ``lookup`` of few rows per key, never gathering a hot key.
 
-    A key's row is copied only to the salts that its own rows use, so rare keys cost nothing.
+    A small lookup is broadcast. Otherwise each key is salted by the column ``spread_by``, and its
+    lookup rows are copied only to the salts that it uses, so rare keys cost nothing.
     """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    copies = salted.select(*keys, "_salt").distinct().join(per_key, list(keys))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import grid_cell
 from roadpulse.scratch import cached, checkpoint
-from roadpulse.session import cores
+from roadpulse.session import stage_width
 
 # The functions that run in tasks travel with them, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -103,7 +103,7 @@ class Points:
         return np.hsplit(self._sum(moments, (4, len(centres))).T, [1, 3])
 
     def _sum(self, measure: Callable[[np.ndarray], np.ndarray], shape: tuple) -> np.ndarray:
-        """Add up a measure over all points. Each core returns one row, so nothing is shuffled."""
+        """Add up a measure over all points. A fixed number of tasks each return one row of sums."""
 
         def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(shape)
@@ -125,7 +125,7 @@ def packed(frame: DataFrame) -> Iterator[Points]:
             yield pa.record_batch({"block": [np.stack(batch.columns).tobytes()]})
 
     ordered = frame.select("lat", "lng").sortWithinPartitions(F.floor("lat") * 360 + F.col("lng"))
-    blocks = ordered.mapInArrow(pack, "block binary").coalesce(cores(frame.sparkSession))
+    blocks = ordered.mapInArrow(pack, "block binary").coalesce(stage_width(frame.sparkSession))
     with cached(blocks):
         yield Points(blocks)
 
@@ -169,8 +169,11 @@ def with_cluster(frame: DataFrame, centres: np.ndarray) -> DataFrame:
 
     @F.arrow_udf("int")
     def nearest_centre(lat: pa.Array, lng: pa.Array) -> pa.Array:
-        labels = [_nearest(run, centres) for run in _runs(np.stack([lat, lng]))]
-        return pa.array(np.concatenate(labels), pa.int32())
+        positions, labels = np.stack([lat, lng]), np.empty(len(lat), np.int32)
+        west_to_east = np.argsort(positions[1])
+        runs = _runs(positions.take(west_to_east, axis=1))
+        labels[west_to_east] = np.concatenate([_nearest(run, centres) for run in runs])
+        return pa.array(labels)
 
     return frame.withColumn("cluster_id", nearest_centre("lat", "lng"))
 

@@ -1,38 +1,35 @@
-"""Account for what cleaning drops, so that a bad delivery can be traced and sent back."""
+"""Account for what cleaning drops and misses, so that a bad delivery can be traced."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.operators.joins import lookup_join
 from roadpulse.plans.ingest.cleaning import judge
+from roadpulse.scratch import checkpoint, materialize
 from roadpulse.sources import layouts
-from roadpulse.sources.accident_csv import HEADER, MALFORMED, split_lines, well_formed
+from roadpulse.sources.accident_csv import HEADER, MALFORMED, well_formed
+from roadpulse.sources.datasets import read_dataset
 from roadpulse.sources.delivery import Delivery
 from roadpulse.sources.warehouse import Warehouse
 
 
-def rejected_lines(delivery: Delivery) -> DataFrame:
-    """Every line that gives no archive row, with its text and the first rule it breaks.
-
-    Lines are matched with the winners by their own unique id, so an accident id that is repeated
-    very often skews nothing.
-    """
-    valid = judge(delivery.records).where(F.col("reason").isNull())
-    winners = valid.groupBy("id").agg(F.min("line_id").alias("line_id")).select("line_id")
-    losers = judge(split_lines(delivery.lines.join(winners, "line_id", "left_anti")))
-    reason = F.coalesce("reason", F.lit("duplicate"))
-    return losers.select(
-        "line_id",
-        "file_name",
-        reason.alias("reason"),
-        F.when(~reason.isin(HEADER, MALFORMED), F.col("id")).alias("id"),
-        "line",
+def rejected_lines(records: DataFrame) -> DataFrame:
+    """Every line that gives no archive row, with its text and the first rule it breaks."""
+    judged = materialize(judge(records).select("line_id", "file_name", "reason", "id", "line"))
+    reason = F.col("reason")
+    broken = judged.where(reason.isNotNull()).withColumn(
+        "id", F.when(~reason.isin(HEADER, MALFORMED), F.col("id"))
     )
+    # No id is empty text, so that can stand for the missing one.
+    valid = judged.where(reason.isNull()).withColumn("key", F.coalesce("id", F.lit("")))
+    duplicates = _later_copies(valid, ["key"], "line_id").withColumn("reason", F.lit("duplicate"))
+    return broken.unionByName(duplicates.select(*judged.columns))
 
 
 def run_quarantine(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
     """Replace the quarantine table by the delivery's rejected lines."""
     quarantine = warehouse[layouts.QUARANTINE]
-    quarantine.replace(rejected_lines(delivery))
+    quarantine.replace(rejected_lines(delivery.records))
     return quarantine.read()
 
 
@@ -66,3 +63,24 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_accident_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accident ids that were delivered more than once, and whether their copies disagree."""
     return repeated_ids(Delivery.from_data_folder(spark, data_dir).records)
+
+
+def duplicate_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived accidents with the start time and position of a lower id.
+
+    Cleaning goes by id, so one accident that was reported under two is counted twice.
+    """
+    accidents = read_dataset(spark, data_dir, "accidents")
+    differ = (F.min("severity") < F.max("severity")).alias("severities_differ")
+    copies = _later_copies(accidents, ["start_time", "lat", "lng"], "id", differ)
+    return copies.select("id", "first_id", "copies", "severities_differ")
+
+
+def _later_copies(rows: DataFrame, keys: list[str], unique: str, *figures: Column) -> DataFrame:
+    """All rows of a key but the first by ``unique``. Only repeated keys are joined back."""
+    first = f"first_{unique}"
+    groups = rows.groupBy(*keys).agg(
+        F.min(unique).alias(first), F.count("*").alias("copies"), *figures
+    )
+    repeated = checkpoint(groups.where(F.col("copies") > 1))
+    return lookup_join(rows, repeated, keys, unique).where(F.col(unique) > F.col(first))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.times import epoch_micros
 from roadpulse.operators.documents import delete_where, increment, push, set_field
-from roadpulse.operators.joins import salted_join
+from roadpulse.operators.joins import lookup_join
 from roadpulse.scratch import checkpoint
 from roadpulse.sources import layouts
 from roadpulse.sources.datasets import read_dataset
@@ -106,15 +106,17 @@ def _position_of(change_type: str) -> Column:
 
 def _current_lives(reports: DataFrame, log: DataFrame) -> DataFrame:
     """Per changed report: whether it ``is_alive`` at the end, and where it last started afresh."""
-    marks = log.groupBy("report_id").agg(
-        F.max(_position_of("delete")).alias("deleted"),
-        F.max(_position_of("replace")).alias("replaced"),
-        F.max_by("severity", _position_of("replace")).alias("replaced_severity"),
+    marks = checkpoint(
+        log.groupBy("report_id").agg(
+            F.max(_position_of("delete")).alias("deleted"),
+            F.max(_position_of("replace")).alias("replaced"),
+            F.max_by("severity", _position_of("replace")).alias("replaced_severity"),
+        )
     )
     deleted = F.col("deleted")
     upserts = log.where(F.col("change_type") == "upsert")
     births = (
-        salted_join(upserts, marks.select("report_id", "deleted"), ["report_id"], "change_id")
+        lookup_join(upserts, marks.select("report_id", "deleted"), ["report_id"], "change_id")
         .where(deleted.isNull() | (F.col("position") > deleted))
         .groupBy("report_id")
         .agg(
@@ -141,14 +143,17 @@ def _current_lives(reports: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def _edits(log: DataFrame, lives: DataFrame) -> DataFrame:
-    """Per living report: the net effect of the edits since it last started afresh."""
+    """Per living report: the net effect of the edits since it last started afresh.
+
+    The only changes that are gathered are the features that the finished document holds.
+    """
     kind, fresh_from = F.col("change_type"), F.col("fresh_from")
     is_push = (kind == "push_feature") & F.col("feature").isNotNull()
     pushes = F.collect_list(F.when(is_push, F.struct("position", "feature")))
     added = F.when(kind == "add_vehicles", F.coalesce("vehicles", F.lit(0)))
     living = lives.where("is_alive").select("report_id", "fresh_from")
     return (
-        salted_join(log, living, ["report_id"], "change_id")
+        lookup_join(log, living, ["report_id"], "change_id")
         .where(fresh_from.isNull() | (F.col("position") > fresh_from))
         .groupBy("report_id")
         .agg(

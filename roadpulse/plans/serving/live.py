@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.severity import HIGH_RISK_SCORE
-from roadpulse.functions.times import hour_label, seconds, wall_time
+from roadpulse.functions.times import hour_label_of, seconds, wall_time
 from roadpulse.operators.ranking import top_n
 from roadpulse.plans.severity.scoring import load_deployed_tree
-from roadpulse.session import concurrently
+from roadpulse.session import concurrently, spread
 from roadpulse.sources import layouts
 from roadpulse.sources.datasets import read_dataset
 from roadpulse.sources.messages import latest_arrival
@@ -24,11 +24,8 @@ WINDOW_MINUTES = 10
 
 
 def recent_events(events: DataFrame, as_of: datetime | None) -> DataFrame:
-    """The stored events of the last five minutes. At most two hourly partitions are read."""
-    since = _minutes_before(as_of, EVENT_MINUTES)
-    return events.where(
-        (F.col("ingest_hour") >= hour_label(since)) & (F.col("ingested_at") >= since)
-    )
+    """The stored events of the last five minutes."""
+    return events.where(F.col("ingested_at") >= _minutes_before(as_of, EVENT_MINUTES))
 
 
 def snapshot(events: DataFrame, as_of: datetime | None) -> DataFrame:
@@ -82,7 +79,9 @@ def busiest_states(windows: DataFrame, as_of: datetime | None, size: int = 15) -
 
 def run_live_panel(warehouse: Warehouse, as_of: datetime | None) -> None:
     """Replace the panel's three views from the stores that the live scorer keeps."""
-    events = warehouse[layouts.LIVE_EVENTS].read()
+    store = warehouse[layouts.LIVE_EVENTS]
+    since = hour_label_of(as_of - timedelta(minutes=EVENT_MINUTES)) if as_of else ""
+    events = store.read_partitions(hour for hour in store.stored_labels() if hour >= since)
     views = {
         layouts.LIVE_SNAPSHOT: snapshot(events, as_of),
         layouts.LIVE_TOP_EVENTS: riskiest_events(events, as_of),
@@ -119,7 +118,8 @@ def live_windows_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scored_topic(spark: SparkSession, data_dir: str) -> tuple[DataFrame, datetime | None]:
     """A filter on the arrival time reaches the scan, so older messages are never decoded."""
     messages = read_dataset(spark, data_dir, "live_messages")
-    return score_messages(messages, load_deployed_tree(spark, data_dir)), latest_arrival(messages)
+    scored = score_messages(spread(messages, "message_id"), load_deployed_tree(spark, data_dir))
+    return scored, latest_arrival(messages)
 
 
 def _minutes_before(moment: datetime | None, minutes: int) -> Column:

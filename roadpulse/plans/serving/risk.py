@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.severity import risk_level
 from roadpulse.functions.times import utc_now
 from roadpulse.functions.weather import code_bucket
+from roadpulse.operators.joins import lookup_join
 from roadpulse.operators.nearest import NeighbourSearch
 from roadpulse.operators.weather import (
     REQUEST_MAX_AGE_SECONDS,
@@ -25,6 +26,7 @@ from roadpulse.plans.archive.overview import hourly_profile
 from roadpulse.plans.hotspots.clusters import run_cluster_hotspots
 from roadpulse.plans.hotspots.grids import CELL, dense_cells
 from roadpulse.plans.statistics.risk_factors import publish_weather_risk, weather_risk
+from roadpulse.scratch import checkpoint
 from roadpulse.session import concurrently
 from roadpulse.sources import layouts
 from roadpulse.sources.datasets import read_dataset
@@ -57,6 +59,18 @@ def with_current_weather(requests: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def hour_factors(state_hours: DataFrame) -> DataFrame:
+    """For all 24 hours of each state: its accidents over the mean of the hours that have any."""
+    profiles = state_hours.groupBy("state").agg(
+        F.map_from_entries(F.collect_list(F.struct("hour", "accidents"))).alias("by_hour"),
+        F.avg("accidents").alias("usual"),
+    )
+    at_hour = F.coalesce(F.try_element_at("by_hour", "hour_of_day"), F.lit(0))
+    return profiles.withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23)))).select(
+        "state", "hour_of_day", (at_hour / F.col("usual")).alias("hour_factor")
+    )
+
+
 def assess(
     requests: DataFrame, nearby: DataFrame, weather_risks: DataFrame, state_hours: DataFrame
 ) -> DataFrame:
@@ -70,11 +84,8 @@ def assess(
     by_bucket = F.broadcast(
         weather_risks.selectExpr("bucket AS weather_bucket", "relative_risk AS weather_rr")
     )
-    profiles = state_hours.groupBy("state").agg(
-        F.map_from_entries(F.collect_list(F.struct("hour", "accidents"))).alias("by_hour"),
-        F.avg("accidents").alias("usual"),
-    )
-    at_hour = F.coalesce(F.try_element_at("by_hour", "hour_of_day"), F.lit(0))
+    placed = requests.withColumn("state", F.upper("state")).join(proximity, "request_id", "left")
+    by_hour = checkpoint(hour_factors(state_hours))
     score = (
         F.greatest("proximity", F.lit(MIN_PROXIMITY))
         * F.col("weather_rr")
@@ -82,11 +93,8 @@ def assess(
     )
     factors = ("hotspots", "proximity", "weather_bucket", "weather_rr", "hour_factor")
     return (
-        requests.withColumn("state", F.upper("state"))
-        .join(proximity, "request_id", "left")
+        lookup_join(placed, by_hour, ["state", "hour_of_day"], "request_id", "left")
         .join(by_bucket, "weather_bucket", "left")
-        .join(profiles, "state", "left")
-        .withColumn("hour_factor", F.try_divide(at_hour, "usual"))
         .fillna({"hotspots": 0, "proximity": 0.0, "weather_rr": 1.0, "hour_factor": 1.0})
         .select("request_id", *factors, F.least(score, F.lit(MAX_SCORE)).alias("score"))
         .withColumn("level", risk_level(F.col("score")))

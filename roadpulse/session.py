@@ -46,11 +46,14 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def stage_width(spark: SparkSession) -> int:
+    """Enough tasks for the cluster, also while it is still growing."""
+    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def by_key(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are about to multiply. Left alone, Spark would merge small partitions."""
-    spark = frame.sparkSession
-    width = max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(width, *keys)
+    return frame.repartition(stage_width(frame.sparkSession), *keys)
 
 
 def leaves_cores_idle(scan: DataFrame) -> bool:

@@ -29,7 +29,8 @@ _ROW_COUNTER_BITS = 33
 def read_lines(spark: SparkSession, path: str | list[str], earlier_files: int = 0) -> DataFrame:
     """Read CSV files or a folder. ``line_id`` rises with the file name, then within the file.
 
-    The ids come after those of any ``earlier_files``.
+    The ids come after those of any ``earlier_files``. Their order is the same in every scan, but
+    their values depend on how Spark splits the files, so don't join two scans on them.
     """
     files = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
     numbered = broadcast_if_small(with_global_rank(files, [F.col("file_path")], "file_number"))

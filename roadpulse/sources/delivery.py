@@ -10,6 +10,7 @@ from roadpulse.session import concurrently, spread
 from roadpulse.sources import layouts
 from roadpulse.sources.accident_csv import read_lines, split_lines, write_lines
 from roadpulse.sources.datasets import read_dataset
+from roadpulse.sources.files import Location
 from roadpulse.sources.warehouse import Warehouse
 
 RAW_FOLDER = "landing/csv"
@@ -41,10 +42,13 @@ class Delivery:
 
         Jobs on the returned delivery read just the columns they need and parse nothing again.
         """
-        records = warehouse[layouts.RECORDS]
+        spark, records = warehouse.spark, warehouse[layouts.RECORDS]
+        folder = Location(spark, warehouse.path(RAW_FOLDER))
+        if self.source and folder.holds(Location(spark, self.source)):
+            raise ValueError(f"landing would overwrite its own input in {folder.path}")
         concurrently(
-            warehouse.spark,
-            lambda: write_lines(self.lines, warehouse.path(RAW_FOLDER)),
+            spark,
+            lambda: write_lines(self.lines, folder.path),
             lambda: records.replace(self.records),
         )
         return Delivery(self.source, self.lines, records.read())

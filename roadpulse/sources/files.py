@@ -20,6 +20,13 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def holds(self, other: Location) -> bool:
+        """Whether the other location is this one or lies below it."""
+        mine, theirs = (
+            f"{place.file_system.makeQualified(place.hadoop_path)}/" for place in (self, other)
+        )
+        return theirs.startswith(mine)
+
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions.times import wall_time
+from roadpulse.functions.times import hour_label_of, wall_time
 from roadpulse.session import spread
 from roadpulse.sources import layouts
 from roadpulse.sources.datasets import read_dataset
@@ -29,7 +29,7 @@ def run_expiry(
     if now is None:
         return
     store, limit = warehouse[layouts.LIVE_EVENTS], now - timedelta(hours=max_age_hours)
-    last_hour = limit.isoformat(timespec="hours")
+    last_hour = hour_label_of(limit)
     store.recover()
     expired = [hour for hour in store.stored_labels() if hour < last_hour]
     store.drop_partitions([{"ingest_hour": hour} for hour in expired])

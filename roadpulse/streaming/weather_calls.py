@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpulse.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
 from roadpulse.functions.weather import weather_cell
 from roadpulse.operators.cache_misses import cache_misses, with_serving_miss
+from roadpulse.operators.joins import lookup_join
 from roadpulse.operators.weather import EVENT_MAX_AGE_SECONDS
 from roadpulse.scratch import cached
 from roadpulse.sources import layouts
@@ -76,7 +77,7 @@ def _last_calls(calls: Table, arrivals: DataFrame, batch_id: int) -> DataFrame:
 
 def _serve(arrivals: DataFrame, last_calls: DataFrame, batch_id: int) -> DataFrame:
     """The old and new calls that serve a batch, with how many of its events each one serves."""
-    joined = arrivals.join(last_calls, _CELL, "left")
+    joined = lookup_join(arrivals, last_calls, _CELL, "at", "left")
     is_covered = (F.col("at") < F.col("last_at") + _LIFETIME).eqNullSafe(True)
     served = F.sum("events").alias("events_served")
     old_call = (F.col("last_at").alias("missed_at"), F.col("last_message_id").alias("message_id"))

@@ -1,9 +1,10 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.operators.documents import delete_where, increment, push, set_field
-from roadpulse.operators.joins import fits_broadcast, salted_join
+from roadpulse.operators.joins import fits_broadcast, lookup_join
 from roadpulse.operators.ranking import first_per_key, most_frequent, top_per_group, with_global_rank
 from roadpulse.operators.sketches import heavy_hitters
 from tests.builders import frame
@@ -35,10 +36,16 @@ def test_global_ranks_run_through_all_partitions(spark, configure):
     assert rows_of(ranked) == [(number, 1000 - number) for number in range(1000)]
 
 
-def test_a_salted_join_equals_the_plain_one(spark):
+@pytest.mark.usefixtures("either_join")
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_join_equals_the_plain_one_but_splits_a_hot_key(spark, configure, how):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = frame(spark, PAIRS, [(key, n) for n, key in enumerate(["hot"] * 300 + ["a", "b", None])])
     per_key = frame(spark, "key string, label string", [("hot", "h"), ("a", None), ("c", "c")])
-    assert rows_of(salted_join(rows, per_key, ["key"], "value")) == rows_of(rows.join(per_key, "key"))
+    joined = lookup_join(rows.repartition(8), per_key, ["key"], "value", how)
+    assert rows_of(joined) == rows_of(rows.join(per_key, "key", how))
+    tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert max(rows_of(tasks, "count")) < (100,)
 
 
 def test_the_size_check_counts_long_texts(spark, configure):

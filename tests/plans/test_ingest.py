@@ -8,8 +8,9 @@ from roadpulse.plans.ingest.cleaning import run_cleaning
 from roadpulse.plans.ingest.corrections import delivered_accidents, run_upsert
 from roadpulse.schemas import CSV_HEADER
 from roadpulse.sources import layouts
+from roadpulse.sources.delivery import RAW_FOLDER, Delivery
 from roadpulse.sources.table import Table
-from tests.builders import csv_line, delivery_of
+from tests.builders import csv_line, delivery_of, write_csv
 from tests.compare import rows_of
 
 
@@ -61,6 +62,13 @@ def test_an_upsert_that_stops_half_way_is_completed_by_a_rerun(spark, warehouse,
     assert partition_folders(warehouse) == {"state=GA/year=2024", "state=TX/year=2024"}
 
 
+def test_landing_refuses_to_overwrite_its_own_input(spark, warehouse):
+    landed = Path(warehouse.path(RAW_FOLDER, "today.csv"))
+    with pytest.raises(ValueError, match="own input"):
+        Delivery.from_csv(spark, write_csv(landed, [csv_line()])).land(warehouse)
+    assert landed.exists()
+
+
 def test_declared_tables_follow_the_files_and_do_not_own_them(spark, warehouse):
     landed = delivery_of(spark, CSV_HEADER, csv_line(), "cut,short").land(warehouse)
     run_cleaning(landed, warehouse)
