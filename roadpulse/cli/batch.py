@@ -139,7 +139,8 @@ def grid_hotspots(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find hotspots on a fixed grid of squares or hexagons."""
     accidents, warehouse = _archive(spark, args)
     if args.hexagon_km2:
-        view = grids.run_hexagon_hotspots(accidents, warehouse, args.hexagon_km2, args.min_accidents)
+        settings = (args.hexagon_km2, args.min_accidents)
+        view = grids.run_hexagon_hotspots(accidents, warehouse, *settings)
     else:
         view = grids.run_grid_hotspots(accidents, warehouse, args.min_accidents)
     return view.orderBy("rank")

@@ -37,7 +37,7 @@ TRIGGER = option(
     type=lambda text: None if text == "once" else text,
     default="5 seconds",
 )
-START = option("--start", "where a first run begins: earliest, latest or a UTC time", default=LATEST)
+START = option("--start", "a first run's position: earliest, latest or a UTC time", default=LATEST)
 TREE = option("--tree", "Parquet node table to score with, in place of the newest trained model")
 FOLLOW = (TOPIC, WAREHOUSE, TRIGGER, START)
 
@@ -61,7 +61,7 @@ def feed(spark: SparkSession, args: Namespace) -> None:
     *FOLLOW,
     TREE,
     option("--threshold", "risk score that raises an alert", default=HIGH_RISK_SCORE),
-    option("--alerts", "topic for the alerts, if not the warehouse's own", type=open_topic),
+    option("--alerts", "another topic for the alerts", type=open_topic),
 )
 def score_live(spark: SparkSession, args: Namespace) -> None:
     """Score live events into the event store, the risk windows and the alerts."""
@@ -70,7 +70,7 @@ def score_live(spark: SparkSession, args: Namespace) -> None:
     wait_for(*start_live_risk(open_topic(args.topic), scorer, warehouse, *settings))
 
 
-@commands.add(WAREHOUSE, NOW, option("--max-age-hours", "how long events stay", default=MAX_AGE_HOURS))
+@commands.add(WAREHOUSE, NOW, option("--max-age-hours", "age limit", default=MAX_AGE_HOURS))
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Take old events out of the event store."""
     run_expiry(Warehouse(spark, args.warehouse), args.now, args.max_age_hours)

@@ -53,7 +53,7 @@ def live_panel(spark: SparkSession, args: Namespace) -> DataFrame:
     option("--lat", "latitude", type=float, required=True),
     option("--lng", "longitude", type=float, required=True),
     option("--state", "state whose hourly profile applies"),
-    option("--hour", "hour of the day", type=int, choices=range(24), metavar="0..23", required=True),
+    option("--hour", "local hour", type=int, choices=range(24), metavar="0..23", required=True),
     option("--radius-km", "reach", choices=risk.RADII_KM, metavar="2..50", default=10),
     WEATHER,
     NOW,

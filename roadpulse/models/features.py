@@ -80,7 +80,7 @@ class FeatureEncoding:
         return [*map(F.expr, numbers), index.cast("int").alias("weather_index")]
 
     def with_vector(self, frame: DataFrame) -> DataFrame:
-        """Add the inputs as the vector ``features``, leaving the frame's own columns as they are."""
+        """Add the inputs as the vector ``features``, in which the bucket is a category."""
         bucket = {"idx": len(NUMERIC_FEATURES), "num_vals": len(self.buckets) + 1}
         slots = {"ml_attr": {"num_attrs": len(FEATURES), "attrs": {"nominal": [bucket]}}}
         vector = array_to_vector(F.array(*self.columns()))

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 SALTS = 1024
 
 _HASH_TABLE_BYTES_PER_ROW = 64
-# Spark holds its broadcast threshold against compressed files, which grow about this much in memory.
+# Spark's broadcast threshold is meant for compressed files, which grow about this much in memory.
 _UNPACKED = 12
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure the frame against the session's broadcast threshold. It is read, so cache it first."""
+    """Measure a frame against the session's broadcast threshold. This reads the whole frame."""
     texts = [name for name, kind in frame.dtypes if kind == "string"]
     fixed_bytes = _HASH_TABLE_BYTES_PER_ROW + 8 * len(frame.columns)
     (size,) = frame.agg(F.sum(F.octet_length(F.concat_ws("", *texts)) + fixed_bytes)).first()
@@ -45,6 +45,16 @@ def lookup_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def unseen(batch: DataFrame, store: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a cached batch whose keys are not in a much larger store.
+
+    A plain anti-join can't broadcast the batch and so would shuffle the store. In two steps the
+    store is only scanned.
+    """
+    known = matching(store.select(*keys), broadcast_if_small(batch.select(*keys)), keys)
+    return not_matching(batch, known, keys)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on like-named ``keys``, where null is a value like any other."""
     renamed = {key: f"_other_{key}" for key in keys}

@@ -98,7 +98,8 @@ class Points:
         def moments(run: np.ndarray) -> np.ndarray:
             own = _nearest(run, centres)
             squares = ((run - centres.T[:, own]) ** 2).sum(axis=0)
-            return np.array([np.bincount(own, term, len(centres)) for term in (None, *run, squares)])
+            terms = (None, *run, squares)
+            return np.array([np.bincount(own, term, len(centres)) for term in terms])
 
         return np.hsplit(self._sum(moments, (4, len(centres))).T, [1, 3])
 
@@ -118,7 +119,7 @@ class Points:
 
 @contextmanager
 def packed(frame: DataFrame) -> Iterator[Points]:
-    """Cache a frame's positions as blocks of neighbours, which a pass reads without decoding rows."""
+    """Cache a frame's positions as blocks of neighbours, so that a pass decodes no rows."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

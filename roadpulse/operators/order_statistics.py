@@ -17,7 +17,7 @@ from roadpulse.operators.running import with_running_total
 
 
 def value_counts(frame: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count the values of several columns, named in ``measure``, in one scan. Skips null and NaN."""
+    """Count each ``value`` of each ``measure`` in one scan. Null and NaN are skipped."""
     values = F.array(*[F.col(measure).cast("double") for measure in measures])
     return (
         frame.select(*by, F.posexplode(values).alias("measure", "value"))

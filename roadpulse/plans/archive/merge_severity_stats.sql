@@ -1,5 +1,5 @@
 SELECT
-    CASE WHEN state IS NULL THEN 'all' WHEN year IS NULL THEN 'state' ELSE 'state_year' END AS level,
+    if(state IS NULL, 'all', if(year IS NULL, 'state', 'state_year')) AS level,
     state, year,
     count(*) AS accidents,
     sum(severity)::BIGINT AS severity_sum,

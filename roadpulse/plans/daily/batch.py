@@ -22,6 +22,7 @@ from roadpulse.plans.raw_reports import counting, publishing
 from roadpulse.plans.rules.mining import run_severe_rules
 from roadpulse.plans.severity.training import run_severity_training
 from roadpulse.plans.statistics.hypotheses import run_stats_tests
+from roadpulse.session import concurrently
 from roadpulse.sources import layouts
 from roadpulse.sources.datasets import literal_rows
 from roadpulse.sources.delivery import Delivery
@@ -39,8 +40,12 @@ def run_daily_batch(
     runs = warehouse[layouts.BATCH_RUNS]
     with exclusive_run(warehouse), logged_run(warehouse, "daily_batch") as run:
         run.params(input=delivery.source)
-        landed = delivery.land(warehouse)
-        tasks = [*_archive_tasks(landed, warehouse, database), *_report_tasks(landed, warehouse)]
+        _, records = concurrently(
+            warehouse.spark,
+            lambda: delivery.land(warehouse),
+            lambda: counting.parse_once(delivery.records),
+        )
+        tasks = [*_archive_tasks(delivery, warehouse, database), *_report_tasks(records, warehouse)]
         outcomes = map(asdict, run_tasks(warehouse.spark, tasks))
         rows = literal_rows(warehouse.spark, outcomes, layouts.BATCH_RUNS.schema)
         runs.replace_partitions(rows.withColumns({"run_id": F.lit(run.id), "ended_at": utc_now()}))
@@ -61,8 +66,8 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("task", "status", "row_count")
 
 
-def _report_tasks(delivery: Delivery, warehouse: Warehouse) -> list[Task]:
-    records, folder = delivery.records, warehouse.path(publishing.REPORTS_FOLDER)
+def _report_tasks(records: DataFrame, warehouse: Warehouse) -> list[Task]:
+    folder = warehouse.path(publishing.REPORTS_FOLDER)
 
     def state_hours() -> int:
         output = f"{folder}/{counting.STATE_HOUR_FOLDER}"

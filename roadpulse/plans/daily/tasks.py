@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import textwrap
 import threading
 import time
 import uuid
@@ -61,14 +62,16 @@ def run_tasks(
                     return Outcome(task.name, DONE, task.work(), number)
                 except Exception as error:
                     logger.exception("attempt %d of %s failed", number, task.name)
-                    failure = Outcome(task.name, FAILED, None, number, repr(error))
+                    summary = textwrap.shorten(f"{type(error).__name__}: {error}", 500)
+                    failure = Outcome(task.name, FAILED, None, number, summary)
         return failure
 
     futures: dict[str, Future] = {}
     with ThreadPoolExecutor(len(tasks)) as pool:
         for task in tasks:
             needed = [futures[name] for name in task.after]
-            futures[task.name] = pool.submit(inheritable_thread_target(spark)(attempt), task, needed)
+            in_thread = inheritable_thread_target(spark)(attempt)
+            futures[task.name] = pool.submit(in_thread, task, needed)
     return [future.result() for future in futures.values()]
 
 

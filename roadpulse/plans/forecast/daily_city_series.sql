@@ -9,7 +9,7 @@ busiest AS (
     LIMIT 25
 ),
 days AS (
-    SELECT place, open_day, unnest(generate_series(first_day, open_day, INTERVAL 1 DAY))::DATE AS date
+    SELECT *, unnest(generate_series(first_day, open_day, INTERVAL 1 DAY))::DATE AS date
     FROM (SELECT *, max(last_day) OVER () + 1 AS open_day FROM busiest)
 )
 SELECT place, date, if(date = open_day, NULL, count(placed.place)) AS accidents

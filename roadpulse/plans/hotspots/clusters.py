@@ -36,7 +36,10 @@ _SWEEP = "k int, sample_rows bigint, cost double, silhouette double, chosen bool
 
 
 def sweep(
-    accidents: DataFrame, run: Run, candidates: Sequence[int] = CANDIDATES, share: float = SWEEP_SHARE
+    accidents: DataFrame,
+    run: Run,
+    candidates: Sequence[int] = CANDIDATES,
+    share: float = SWEEP_SHARE,
 ) -> list[dict]:
     """Try each number of clusters on one sample, log the results, and mark the ``chosen`` one.
 
@@ -91,7 +94,8 @@ def run_cluster_hotspots(
         facts = accidents.select("lat", "lng", "severity", "city", "state", "street")
         labelled = materialize(kmeans.with_cluster(facts, centres))
         measured = measure_hotspots(labelled, ["cluster_id"], min_accidents)
-        table.replace(with_place_names(measured, labelled, ["cluster_id"]).withColumn("k", F.lit(k)))
+        named = with_place_names(measured, labelled, ["cluster_id"])
+        table.replace(named.withColumn("k", F.lit(k)))
 
         hotspots = table.read()
         extras = {"location": geo_point(F.col("lat"), F.col("lng")), "run_id": F.lit(run.id)}

@@ -17,6 +17,7 @@ from roadpulse.sources import layouts
 from roadpulse.sources.accident_csv import CSV_DIALECT, write_lines
 from roadpulse.sources.datasets import read_dataset
 from roadpulse.sources.delivery import RAW_FOLDER
+from roadpulse.sources.files import Location
 from roadpulse.sources.warehouse import Warehouse
 
 DATABASE = "roadpulse"
@@ -32,16 +33,16 @@ def declare_tables(warehouse: Warehouse, database: str = DATABASE) -> None:
     """
     spark, schema, archive = warehouse.spark, _name(database), layouts.ARCHIVE
     options = ", ".join(f"{key} {text_sql(value)}" for key, value in _RAW_OPTIONS.items())
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION {text_sql(warehouse.path('catalog'))}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} {_at(spark, warehouse.path('catalog'))}")
     spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {schema}.accidents_raw ({RAW})
         USING csv OPTIONS ({options})
-        LOCATION {text_sql(warehouse.path(RAW_FOLDER))}
+        {_at(spark, warehouse.path(RAW_FOLDER))}
     """)
     spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {schema}.accidents ({archive.schema})
         USING parquet PARTITIONED BY ({", ".join(archive.partition_by)})
-        LOCATION {text_sql(warehouse.path(archive.folder))}
+        {_at(spark, warehouse.path(archive.folder))}
     """)
     spark.sql(f"REFRESH TABLE {schema}.accidents_raw")
     spark.sql(f"REPAIR TABLE {schema}.accidents SYNC PARTITIONS")
@@ -63,7 +64,7 @@ def table_sizes(spark: SparkSession, database: str = DATABASE) -> DataFrame:
 def temporary_database(spark: SparkSession) -> Iterator[str]:
     """A new database for the length of a block, so that a query leaves the catalog as it was."""
     database = f"{DATABASE}_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {database} LOCATION {text_sql(scratch_folder(spark, 'database'))}")
+    spark.sql(f"CREATE DATABASE {database} {_at(spark, scratch_folder(spark, 'database'))}")
     try:
         yield database
     finally:
@@ -84,5 +85,10 @@ def register_accident_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         return checkpoint(table_sizes(spark, database))
 
 
+def _at(spark: SparkSession, path: str) -> str:
+    """The catalog would look for a relative path below its own folder."""
+    return f"LOCATION {text_sql(Location(spark, path).absolute)}"
+
+
 def _name(identifier: str) -> str:
     return "`{}`".format(identifier.replace("`", "``"))

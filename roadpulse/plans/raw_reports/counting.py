@@ -20,7 +20,7 @@ from roadpulse.functions.severity import is_severe, on_scale
 from roadpulse.functions.weather import with_weather_bucket
 from roadpulse.operators.ranking import top_n
 from roadpulse.operators.totals import severity_totals, with_ratios
-from roadpulse.scratch import checkpoint, scratch_folder
+from roadpulse.scratch import checkpoint, materialize, scratch_folder
 from roadpulse.session import concurrently
 from roadpulse.sources.accident_csv import HEADER, MALFORMED, WELL_FORMED, well_formed
 from roadpulse.sources.delivery import Delivery
@@ -48,6 +48,12 @@ def severity_folder(grouping: str) -> str:
     return f"severity_by_{grouping}"
 
 
+def parse_once(records: DataFrame) -> DataFrame:
+    """Store the few fields that the reports use, for running several of them on one delivery."""
+    fields = ("severity", "start_time", "street", "city", "state", "weather_condition")
+    return materialize(records.select("shape", *fields))
+
+
 def check(records: DataFrame) -> DataFrame:
     """Trim the fields that the reports use and give each record a ``status``.
 

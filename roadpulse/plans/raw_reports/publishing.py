@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.times import utc_now
 from roadpulse.plans.raw_reports import counting
-from roadpulse.scratch import materialize
 from roadpulse.session import concurrently
 from roadpulse.sources import layouts
 from roadpulse.sources.delivery import Delivery
@@ -82,11 +81,7 @@ def publish_batch_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the reports on the delivered lines, publish them, and list every row of the views."""
     warehouse = Warehouse.scratch(spark)
     reports = warehouse.path(REPORTS_FOLDER)
-    records = materialize(
-        Delivery.from_data_folder(spark, data_dir).records.select(
-            "shape", "severity", "start_time", "street", "city", "state", "weather_condition"
-        )
-    )
+    records = counting.parse_once(Delivery.from_data_folder(spark, data_dir).records)
     concurrently(
         spark,
         lambda: counting.run_state_hour_counts(records, f"{reports}/{counting.STATE_HOUR_FOLDER}"),

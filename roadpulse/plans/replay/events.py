@@ -66,27 +66,26 @@ def to_messages(events: DataFrame) -> DataFrame:
     )
 
 
-def publish_events(events: DataFrame, topic: Topic, readings: DataFrame | None = None) -> DataFrame:
-    """Send events to a topic and return them as they were sent.
-
-    Given weather ``readings``, an event whose cell has a fresh one takes that weather instead.
-    """
-    events = materialize(events)
-    if readings is not None:
-        matched = with_weather_call(events, readings, "event_time", EVENT_MAX_AGE_SECONDS)
-        events = materialize(overlay_weather(matched))
-    topic.publish(to_messages(events))
-    return events
+def with_live_weather(events: DataFrame, readings: DataFrame) -> DataFrame:
+    """An event whose cell has a fresh reading takes that weather in place of the recorded one."""
+    return overlay_weather(with_weather_call(events, readings, "event_time", EVENT_MAX_AGE_SECONDS))
 
 
 def run_replay(
     delivery: Delivery, topic: Topic, readings: DataFrame | None = None, limit: int | None = None
 ) -> DataFrame:
-    """Publish the delivery's events, or its first ``limit``, and return them."""
+    """Publish the delivery's events, or its first ``limit``, and return them as they were sent.
+
+    They carry live weather if ``readings`` are given.
+    """
     events = to_events(delivery.records)
     if limit is not None:
         events = events.orderBy("line_id").limit(limit)
-    return publish_events(events, topic, readings)
+    if readings is not None:
+        events = with_live_weather(events, readings)
+    sent = materialize(events)
+    topic.publish(to_messages(sent))
+    return sent
 
 
 def replay_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,14 +57,21 @@ def run_change_log(snapshot: DataFrame, changes: DataFrame, warehouse: Warehouse
 
 
 def run_bulk_update(
-    warehouse: Warehouse, state: str = "TX", vehicles: int = 1, min_severity: int = 2
+    warehouse: Warehouse,
+    state: str = "TX",
+    vehicles: int = 1,
+    min_severity: int = 2,
+    source: DataFrame | None = None,
 ) -> dict[str, int]:
-    """Add vehicles to one state's reports, then delete the mild ones, and count both."""
+    """Add vehicles to one state's reports, then delete the mild ones, and count both.
+
+    The store is rewritten in one swap, from its own reports unless another ``source`` is given.
+    """
     store = warehouse[layouts.REPORTS]
     store.recover()
     in_state, is_mild = F.col("road.state") == state, F.col("severity") < min_severity
-    reports = store.read()
-    counts = reports.agg(F.count_if(in_state).alias("updated"), F.count_if(is_mild).alias("deleted"))
+    reports = store.read() if source is None else source
+    counts = reports.agg(F.count_if(in_state), F.count_if(is_mild)).toDF("updated", "deleted")
     outcome = counts.first().asDict()
     updated = increment(reports, "vehicles_involved", F.lit(vehicles), in_state)
     store.replace(delete_where(updated, is_mild))
@@ -86,12 +93,9 @@ def apply_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_update_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports after one more vehicle in Texas and the deletion of severities under 2."""
     warehouse = Warehouse.scratch(spark)
-    store = warehouse[layouts.REPORTS]
-    store.replace(read_dataset(spark, data_dir, "incident_reports"))
-    run_bulk_update(warehouse)
-    return store.read().select(
-        "report_id", "severity", "vehicles_involved", "road.state", "road.features"
-    )
+    run_bulk_update(warehouse, source=read_dataset(spark, data_dir, "incident_reports"))
+    store = warehouse[layouts.REPORTS].read()
+    return store.select("report_id", "severity", "vehicles_involved", "road.state", "road.features")
 
 
 def _log_position() -> Column:

@@ -133,7 +133,7 @@ def severe_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def severe_rules_by_state(
     spark: SparkSession, data_dir: str, per_state: int = 10, min_accidents: int = 10
 ) -> DataFrame:
-    """The strongest rules within each state. ``min_accidents`` limits chance finds in small ones."""
+    """The strongest rules within each state. ``min_accidents`` keeps out chance finds."""
     baskets = distinct_baskets(read_dataset(spark, data_dir, "accidents"), ["state"])
     rules = mine_rules(baskets, by=["state"]).where(F.col("accidents") >= min_accidents)
     return top_per_group(rules, ["state"], _strongest_first(), per_state).select(

@@ -6,7 +6,9 @@ WITH pairs AS (
 )
 SELECT
     request_id,
-    row_number() OVER (PARTITION BY request_id ORDER BY distance_km, cell_lat, cell_lng)::INT AS rank,
+    row_number() OVER (
+        PARTITION BY request_id ORDER BY distance_km, cell_lat, cell_lng
+    )::INT AS rank,
     * EXCLUDE (request_id)
 FROM pairs
 QUALIFY rank <= 10

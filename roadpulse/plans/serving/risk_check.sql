@@ -8,7 +8,8 @@ WITH nearby AS (
 ),
 hours AS (
     SELECT request_id, sum(if(hour = hour_of_day, accidents, 0)) / avg(accidents) AS busyness
-    FROM risk_requests JOIN {{hourly_profile}} AS profile ON profile.state = upper(risk_requests.state)
+    FROM risk_requests
+    JOIN {{hourly_profile}} AS profile ON profile.state = upper(risk_requests.state)
     GROUP BY request_id
 )
 SELECT

@@ -64,4 +64,5 @@ def _profile(rows: DataFrame, side: str) -> DataFrame:
         avg({name}) AS {side}_mean, stddev_pop({name}) AS {side}_deviation) AS {name}"""
         for name in NUMERIC_FEATURES
     ]
-    return rows.selectExpr(*numbers).selectExpr(*summaries).select(F.inline(F.array(*NUMERIC_FEATURES)))
+    summarised = rows.selectExpr(*numbers).selectExpr(*summaries)
+    return summarised.select(F.inline(F.array(*NUMERIC_FEATURES)))

@@ -130,7 +130,8 @@ def severity_tree_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
         asdict(settings) | {"f1": f1, "chosen": settings == trained.settings}
         for settings, f1 in trained.trials.items()
     ]
-    return literal_rows(spark, trials, "max_depth int, min_leaf_rows int, f1 double, chosen boolean")
+    columns = "max_depth int, min_leaf_rows int, f1 double, chosen boolean"
+    return literal_rows(spark, trials, columns)
 
 
 def severity_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.session import concurrently, spread
-from roadpulse.sources import layouts
+from roadpulse.session import spread
 from roadpulse.sources.accident_csv import read_lines, split_lines, write_lines
 from roadpulse.sources.datasets import read_dataset
 from roadpulse.sources.files import Location
@@ -37,18 +36,9 @@ class Delivery:
         lines = read_dataset(spark, data_dir, "accident_lines")
         return cls(data_dir, lines, split_lines(spread(lines, "line_id")))
 
-    def land(self, warehouse: Warehouse) -> Delivery:
-        """Store the delivery in place of the last one, as CSV files and as split records.
-
-        Jobs on the returned delivery read just the columns they need and parse nothing again.
-        """
-        spark, records = warehouse.spark, warehouse[layouts.RECORDS]
-        folder = Location(spark, warehouse.path(RAW_FOLDER))
-        if self.source and folder.holds(Location(spark, self.source)):
+    def land(self, warehouse: Warehouse) -> None:
+        """Keep the delivery as CSV files in the warehouse, in place of the last one."""
+        folder = Location(warehouse.spark, warehouse.path(RAW_FOLDER))
+        if self.source and folder.holds(Location(warehouse.spark, self.source)):
             raise ValueError(f"landing would overwrite its own input in {folder.path}")
-        concurrently(
-            spark,
-            lambda: write_lines(self.lines, folder.path),
-            lambda: records.replace(self.records),
-        )
-        return Delivery(self.source, self.lines, records.read())
+        write_lines(self.lines, folder.path)

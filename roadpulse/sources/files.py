@@ -17,15 +17,16 @@ class Location:
     def name(self) -> str:
         return self.hadoop_path.getName()
 
+    @property
+    def absolute(self) -> str:
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
     def holds(self, other: Location) -> bool:
         """Whether the other location is this one or lies below it."""
-        mine, theirs = (
-            f"{place.file_system.makeQualified(place.hadoop_path)}/" for place in (self, other)
-        )
-        return theirs.startswith(mine)
+        return f"{other.absolute}/".startswith(f"{self.absolute}/")
 
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)

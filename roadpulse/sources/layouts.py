@@ -16,11 +16,6 @@ _RULE = """
 
 # Deliveries and the archive made from them.
 
-RECORDS = Layout(
-    "landing/records",
-    f"line_id bigint, file_name string, read_at timestamp_ntz, shape string, {schemas.RAW}",
-    keys=("line_id",),
-)
 ARCHIVE = Layout(
     "tables/accidents",
     schemas.CURATED,

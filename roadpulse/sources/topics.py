@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from roadpulse.functions.times import instant_to_utc, wall_time
 from roadpulse.schemas import MESSAGES
 from roadpulse.session import cores
-from roadpulse.sources.datasets import stream_parquet
+from roadpulse.sources.datasets import literal_rows, stream_parquet
 from roadpulse.sources.files import Location
 
 EARLIEST, LATEST = "earliest", "latest"
@@ -33,6 +33,9 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The messages so far; none if nothing was ever published."""
+        if not Location(spark, self.path).exists():
+            return literal_rows(spark, [], MESSAGES)
         return spark.read.schema(MESSAGES).parquet(self.path)
 
     def stream(
@@ -58,8 +61,6 @@ class FolderTopic:
         return messages.writeStream.format("parquet").option("path", self.path)
 
     def _after_newest(self, spark: SparkSession) -> str:
-        if not Location(spark, self.path).exists():
-            return EARLIEST
         newest = self.read(spark).agg(F.max("arrived_at")).first()[0]
         return (newest + timedelta(microseconds=1)).isoformat() if newest else EARLIEST
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions.times import hour_label
+from roadpulse.operators.joins import unseen
 from roadpulse.operators.ranking import first_per_key
 from roadpulse.scratch import cached
 from roadpulse.sources import layouts
@@ -21,7 +22,7 @@ from roadpulse.sources.table import labels
 from roadpulse.sources.warehouse import Warehouse
 from roadpulse.streaming.runner import for_each_batch, wait_for
 
-_SAME_EVENT = ["id", "event_time"]
+_SAME_EVENT = ["id", "event_time", "own_key"]
 
 
 def start_deduplication(
@@ -34,10 +35,10 @@ def start_deduplication(
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumn("own_key", own_key)
-        with cached(first_per_key(keyed, [*_SAME_EVENT, "own_key"], ARRIVAL_ORDER)) as firsts:
+        with cached(first_per_key(keyed, _SAME_EVENT, ARRIVAL_ORDER)) as firsts:
             stored = store.read_partitions(labels(firsts, F.col("event_hour")))
-            earlier = stored.where(F.col("batch_id") < batch_id)
-            store.append_batch(firsts.join(earlier, _SAME_EVENT, "left_anti"), batch_id)
+            earlier = stored.where(F.col("batch_id") < batch_id).withColumn("own_key", own_key)
+            store.append_batch(unseen(firsts, earlier, _SAME_EVENT), batch_id)
 
     events = events_of(messages, "id", "state", "severity_actual")
     by_hour = events.withColumn("event_hour", hour_label(F.col("event_time")))

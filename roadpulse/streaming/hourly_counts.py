@@ -31,7 +31,7 @@ HIT_RADIUS_KM = 10
 def start_hotspot_hits(
     messages: DataFrame, hotspots: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Count each event for its nearest grid hotspot. The hotspots are indexed once, at the start."""
+    """Count each event for its nearest grid hotspot. Hotspots are read once, at the start."""
     search = NeighbourSearch(hotspots.select(*CELL, "lat", "lng"), CELL, 1, HIT_RADIUS_KM)
     counters = {"events": F.lit(True), "severe_events": is_severe("severity_actual")}
 

@@ -37,7 +37,8 @@ def start_decoding(
     messages: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     writer = decoded_messages(messages).writeStream.format("parquet")
-    return start(writer.option("path", warehouse.path(DECODED_FOLDER)), warehouse, "decoded", interval)
+    writer = writer.option("path", warehouse.path(DECODED_FOLDER))
+    return start(writer, warehouse, "decoded", interval)
 
 
 def late_events(
@@ -50,14 +51,15 @@ def late_events(
     """
     batch = floor_to(epoch_micros(F.col("arrived_at")), trigger_seconds * MICROS_PER_SECOND)
     events = materialize(
-        events_of(messages, "state").select("message_id", "state", "event_time", batch.alias("batch"))
+        events_of(messages, "state").withColumn("batch", batch).drop("arrived_at", "lat")
     )
     batches = events.groupBy("batch").agg(F.max("event_time").alias("latest"))
     seen = with_earlier_max(batches, "batch", "latest", "seen", _DAY_SECONDS * MICROS_PER_SECOND)
     window_end = floor_time(F.col("event_time"), WINDOW_SECONDS) + seconds(WINDOW_SECONDS)
     return (
         events.join(seen, "batch")
-        .withColumns({"window_end": window_end, "watermark": F.col("seen") - seconds(delay_seconds)})
+        .withColumn("window_end", window_end)
+        .withColumn("watermark", F.col("seen") - seconds(delay_seconds))
         .where(F.col("window_end") <= F.col("watermark"))
         .select("message_id", "state", "event_time", "window_end", "watermark")
     )

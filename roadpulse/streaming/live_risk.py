@@ -27,7 +27,7 @@ from roadpulse.session import spread
 from roadpulse.sources import layouts
 from roadpulse.sources.datasets import read_dataset, stream_dataset
 from roadpulse.sources.messages import encode, events_of
-from roadpulse.sources.topics import EARLIEST, FolderTopic, Topic
+from roadpulse.sources.topics import EARLIEST, FolderTopic, KafkaTopic, Topic
 from roadpulse.sources.warehouse import Warehouse
 from roadpulse.streaming.runner import for_each_batch, start, wait_for
 
@@ -182,7 +182,12 @@ def start_live_risk(
     start_position: str = EARLIEST,
     alerts: Topic | None = None,
 ) -> list[StreamingQuery]:
-    """Start all three outputs. Each keeps its own progress, so a slow one delays no alert."""
+    """Start all three outputs. Each keeps its own progress, so a slow one delays no alert.
+
+    Unless told otherwise, alerts go to ``<topic>.alerts`` in Kafka, or else to the warehouse.
+    """
+    if alerts is None and isinstance(source, KafkaTopic):
+        alerts = KafkaTopic(source.servers, f"{source.name}.alerts")
     bookmark = warehouse.path("checkpoints", "live_risk_start")
     scored = score_messages(source.stream(warehouse.spark, start_position, bookmark), scorer)
     return [

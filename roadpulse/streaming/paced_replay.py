@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions.times import instant_to_utc
 from roadpulse.operators.ranking import with_global_rank
-from roadpulse.plans.replay.events import publish_events, replayable, to_events
+from roadpulse.plans.replay.events import replayable, to_events, to_messages, with_live_weather
 from roadpulse.schemas import RAW_COLUMNS, WEATHER_READINGS
 from roadpulse.scratch import materialize
 from roadpulse.sources.delivery import Delivery
@@ -40,9 +40,11 @@ def start_paced_replay(
         first, last = ticks.agg(F.min("turn"), F.max("turn")).first()
         if first is None:
             return
-        records = numbered.where(F.col("turn").between(first, last)).join(ticks, "turn")
-        readings = spark.read.schema(WEATHER_READINGS).parquet(weather_log) if weather_log else None
-        publish_events(to_events(records), topic, readings)
+        events = to_events(numbered.where(F.col("turn").between(first, last)).join(ticks, "turn"))
+        if weather_log:
+            readings = spark.read.schema(WEATHER_READINGS).parquet(weather_log)
+            events = with_live_weather(events, readings)
+        topic.publish(to_messages(events))
 
     clock = spark.readStream.load(format="rate", rowsPerSecond=events_per_second).select(
         F.col("value").alias("line_id"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions.severity import is_severe, on_scale
+from roadpulse.operators.joins import unseen
 from roadpulse.operators.ranking import first_per_key
 from roadpulse.operators.totals import with_ratios
 from roadpulse.scratch import cached
@@ -29,17 +30,14 @@ def start_state_totals(
     """
     counted, view = warehouse[layouts.LIVE_ACCIDENTS], warehouse[layouts.STATE_TOTALS]
     archived = archive.select("id", "state", "severity")
-    still_live = _without_ids_of(counted.read(), archived)
+    still_live = unseen(counted.read(), archived, ["id"])
     view.replace(_totals(archived.unionByName(still_live, allowMissingColumns=True)))
 
     def count_batch(events: DataFrame, batch_id: int) -> None:
         earlier = counted.read().where(F.col("batch_id") < batch_id)
         known = archived.select("id").unionByName(earlier.select("id"))
         with cached(first_per_key(events, ["id"], ARRIVAL_ORDER)) as firsts:
-            # Counting fills the cache, so that the join is planned with the batch's true size.
-            if firsts.count() == 0:
-                return
-            counted.append_batch(_without_ids_of(firsts, known), batch_id)
+            counted.append_batch(unseen(firsts, known, ["id"]), batch_id)
         view.add_batch(_totals(counted.read_partitions([batch_id])), _COUNTERS, batch_id)
 
     events = (
@@ -66,13 +64,6 @@ def batch_plus_live_state_stats(spark: SparkSession, data_dir: str) -> DataFrame
     return state_figures(warehouse)
 
 
-def _without_ids_of(few: DataFrame, many: DataFrame) -> DataFrame:
-    """An anti-join in two steps. Spark can broadcast ``few`` in the first if it is small, which
-    it can't in a plain anti-join, and then ``many`` is scanned without being shuffled."""
-    shared = many.select("id").join(few.select("id"), "id", "left_semi")
-    return few.join(shared, "id", "left_anti")
-
-
 def _totals(accidents: DataFrame) -> DataFrame:
     """Live accidents are those with a ``batch_id``."""
     return accidents.groupBy("state").agg(

@@ -16,7 +16,7 @@ from tests.builders import at, csv_line, payload, tree_node
 
 STATES = ["FL", "FL", "FL", "fl", "TX", "01", "a/", "é%", " =", "'{"]
 NAMES = ["Main St", "Main St", "Main St", None, "", "A|B", 'The "Loop", N', "Über\tweg", "道路🚧"]
-CONDITIONS = [None, "", "\t ", "Fair", "FREEZING RAIN", "Rain with Thunder", "Police", "Ash", "Haze"]
+CONDITIONS = [None, "", "\t ", "Fair", "FREEZING RAIN", "Rain, Thunder", "Police", "Ash", "Haze"]
 SPOTS = [(25.77, -80.2)] * 3 + [(25.875, -80.125), (25.625, -80.375), (52.0, -180.0), (18.0, -66.0)]
 MEASURES = {
     "temperature_f": [None, 32.0, 32.1, -40.5, 75.0, 1e9],
@@ -90,8 +90,10 @@ def _line(dice, number):
     ]
     start = f"202{dice.randrange(3, 5)}-06-01 {dice.randrange(24):02}:42:00"
     line = csv_line(
-        id=dice.choice(["A-7", f"A-{dice.randrange(1500)}", _mostly(dice, f"B-{number}", "", "a-7")]),
-        severity=_mostly(dice, dice.choice("1234"), " 3 ", "+2", "3.0", "0", "5", "x", "", "9" * 12),
+        id=dice.choice(
+            ["A-7", f"A-{dice.randrange(1500)}", _mostly(dice, f"B-{number}", "", "a-7")]
+        ),
+        severity=_mostly(dice, dice.choice("1234"), " 3 ", "+2", "3.0", "0", "5", "x", "", 2**40),
         start_time=_mostly(dice, start + dice.choice(["", ".123456789"]), *odd_times),
         end_time=_mostly(dice, "2024-06-01 12:00:30", *odd_times),
         start_lat=_mostly(dice, place["lat"], "17.9", "72", " 30.5 ", "72.1", "n/a", ""),
@@ -135,7 +137,10 @@ def _message(dice, number):
         extra={"nested": [1, {"lat": 0}]},
         weather_bucket=dice.choice(["Rain", "Snow", "it's \\ odd", None]),
         weather_source=dice.choice(["live", "historic", None]),
-        **{name: _mostly(dice, dice.choice(values), "n/a", "NaN") for name, values in MEASURES.items()},
+        **{
+            name: _mostly(dice, dice.choice(values), "n/a", "NaN")
+            for name, values in MEASURES.items()
+        },
         **{flag: dice.choice([None, 0, 1, 2]) for flag in ("is_night", "junction", "stop")},
     )
     broken = (None, "", "ping", "null", "7", "{}", f"[{text}]", text[:-1], text + " and more")
@@ -196,7 +201,8 @@ def _request(dice, number):
 def _report(dice, number):
     place = _place(dice)
     point = [place["lng"], place["lat"]]
-    coordinates = _mostly(dice, point, None, point[:1], [*point, 0.0], [None, 25.77], [279.8, 25.77])
+    no_points = (None, point[:1], [*point, 0.0], [None, 25.77], [279.8, 25.77])
+    coordinates = _mostly(dice, point, *no_points)
     road = {
         "street": dice.choice(NAMES),
         "city": dice.choice(NAMES),

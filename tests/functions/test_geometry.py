@@ -10,7 +10,12 @@ from tests.builders import frame
 
 @pytest.mark.parametrize(
     ("positions", "degrees"),
-    [((0, 0, 1, 0), 1), ((0, 179.5, 0, -179.5), 1), ((90, 10, 90, 70), 0), ((12, 5, -12, -175), 180)],
+    [
+        ((0, 0, 1, 0), 1),
+        ((0, 179.5, 0, -179.5), 1),
+        ((90, 10, 90, 70), 0),
+        ((12, 5, -12, -175), 180),
+    ],
 )
 def test_great_circle_distance(spark, positions, degrees):
     (km,) = spark.range(1).select(great_circle_km(*map(F.lit, positions))).first()

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators.documents import delete_where, increment, push, set_field
 from roadpulse.operators.joins import fits_broadcast, lookup_join
-from roadpulse.operators.ranking import first_per_key, most_frequent, top_per_group, with_global_rank
+from roadpulse.operators.ranking import (
+    first_per_key,
+    most_frequent,
+    top_per_group,
+    with_global_rank,
+)
 from roadpulse.operators.sketches import heavy_hitters
 from tests.builders import frame
 from tests.compare import rows_of
@@ -58,7 +63,8 @@ def test_the_size_check_counts_long_texts(spark, configure):
 def test_heavy_hitters_stand_out_of_a_tail_larger_than_the_sketch(spark):
     rows = [(f"tail {n}", 1) for n in range(8000)] + [("heavy", 4)] * 300 + [(None, 2)] * 400
     random.Random(1).shuffle(rows)
-    found = dict(heavy_hitters(frame(spark, PAIRS, rows), ["key"], "value", 0.05, 0.01, "n").collect())
+    leaders = heavy_hitters(frame(spark, PAIRS, rows), ["key"], "value", 0.05, 0.01, "n")
+    found = dict(leaders.collect())
     assert found.keys() == {"heavy", None}
     assert abs(found["heavy"] - 1200) <= 100 and abs(found[None] - 800) <= 100
 

@@ -35,7 +35,8 @@ def test_asof_join_picks_the_latest_fresh_fact(spark, max_age, slot):
 def test_cache_misses_equal_a_walk_over_all_requests(spark, per_slot, slots_per_pass):
     dice, lifetime = random.Random(5), 100
     sizes = {"hot": 500, "busy": 60, "rare": 6, "single": 1}
-    requests = sorted({(key, dice.randrange(-400, 400)) for key in sizes for _ in range(sizes[key])})
+    keys = [key for key, size in sizes.items() for _ in range(size)]
+    requests = sorted({(key, dice.randrange(-400, 400)) for key in keys})
     expected, last_miss = [], {}
     for key, time in requests:
         if key not in last_miss or time - last_miss[key] >= lifetime:
@@ -70,4 +71,5 @@ def test_the_earlier_maximum_carries_over_empty_blocks(spark):
     values = [position + dice.randrange(200) for position in positions]
     table = frame(spark, "position bigint, value bigint", zip(positions, values))
     found = with_earlier_max(table, "position", "value", "seen", block_span=30)
-    assert rows_of(found, "position", "seen") == list(zip(positions, [None, *accumulate(values, max)]))
+    expected = [None, *accumulate(values, max)]
+    assert rows_of(found, "position", "seen") == list(zip(positions, expected))

@@ -24,7 +24,8 @@ def test_a_failure_is_retried_once_and_only_skips_its_dependants(spark):
         Task("after_broken", Mock(), ("broken", "slow")),
         Task("after_skipped", Mock(), ("after_broken",)),
     ]
-    assert {outcome.task: (outcome.status, outcome.attempts) for outcome in run_tasks(spark, tasks)} == {
+    outcomes = run_tasks(spark, tasks)
+    assert {outcome.task: (outcome.status, outcome.attempts) for outcome in outcomes} == {
         "slow": ("done", 1),
         "broken": ("failed", 2),
         "flaky": ("done", 2),
@@ -56,18 +57,24 @@ def test_a_full_cycle_fills_every_store_and_a_second_batch_doubles_nothing(
         return run_sql(folder, "FROM {{" + name + "}}").num_rows
 
     delivery = Delivery.from_data_folder(spark, sample_dir)
-    inputs = [read_dataset(spark, sample_dir, name) for name in ("weather_readings", "risk_requests")]
+    tables = ("weather_readings", "risk_requests")
+    inputs = [read_dataset(spark, sample_dir, name) for name in tables]
     with temporary_database(spark) as database:
-        stores = rows_of(run_full_cycle(delivery, *inputs, warehouse, database), "store", "row_count")
+        cycle = run_full_cycle(delivery, *inputs, warehouse, database)
+        stores = rows_of(cycle, "store", "row_count")
         outcomes = run_daily_batch(delivery, warehouse, database)
     assert rows_of(inventory(warehouse), "store", "row_count") == stores
     assert all(dict(stores).values())
-    last_day = "FROM {{replay_events}} QUALIFY event_time >= max(event_time) OVER () - INTERVAL 1 DAY"
+    last_day = """
+        FROM {{replay_events}} QUALIFY event_time >= max(event_time) OVER () - INTERVAL 1 DAY
+    """
     assert dict(stores)["live/events"] == run_sql(sample_dir, last_day).num_rows
     assert dict(stores)["views/risk_answers"] == size("risk_check")
 
-    cleaned = write_tables(tmp_path, accidents=run_sql(sample_dir, "FROM {{ingest_clean}}").to_pylist())
-    on_lines = ("state_hour_counts", "severity_stats", "top_dangerous_streets", "publish_batch_views")
+    archive = run_sql(sample_dir, "FROM {{ingest_clean}}").to_pylist()
+    cleaned = write_tables(tmp_path, accidents=archive)
+    reports = ("state_hour_counts", "severity_stats", "top_dangerous_streets")
+    on_lines = (*reports, "publish_batch_views")
     assert dict(rows_of(outcomes.where("status = 'done'"), "task", "row_count")) == {
         **{task: size(task) for task in (*on_lines, "ingest_clean")},
         **{task: size(task, cleaned) for task in ("register_accident_tables", "severe_rules")},

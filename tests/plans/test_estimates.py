@@ -21,7 +21,8 @@ def test_approximate_medians_are_values_near_the_middle(spark, data_dir):
     for state, measure, n, median in rows_of(estimates.approx_weather_medians(spark, data_dir)):
         values = exact.pop((state, measure))
         assert n == len(values) and median in values
-        assert max(sum(v < median for v in values), sum(v > median for v in values)) <= 0.501 * n + 1
+        assert sum(value < median for value in values) <= 0.501 * n + 1
+        assert sum(value > median for value in values) <= 0.501 * n + 1
     assert not exact
 
 
@@ -31,7 +32,8 @@ def test_distinct_streets_are_within_five_percent(spark, data_dir):
         FROM accidents WHERE street <> '' GROUP BY ROLLUP (1, 2)
     """
     exact = {row[:2]: row[2:] for row in sql_rows(data_dir, counts)}
-    for state, year, accidents, streets in rows_of(estimates.approx_distinct_streets(spark, data_dir)):
+    found = rows_of(estimates.approx_distinct_streets(spark, data_dir))
+    for state, year, accidents, streets in found:
         true_accidents, true_streets = exact.pop((state, year))
         assert accidents == true_accidents
         assert streets == pytest.approx(true_streets, rel=0.05, abs=2)
@@ -39,9 +41,13 @@ def test_distinct_streets_are_within_five_percent(spark, data_dir):
 
 
 def test_all_heavy_streets_and_no_light_ones_are_found(spark, data_dir):
-    sums = "SELECT street, city, state, sum(severity)::INT FROM accidents WHERE street <> '' GROUP BY ALL"
+    sums = """
+        SELECT street, city, state, sum(severity)::INT
+        FROM accidents WHERE street <> '' GROUP BY ALL
+    """
     exact = {row[:3]: row[3] for row in sql_rows(data_dir, sums)}
-    found = {row[:3]: row[3] for row in rows_of(estimates.approx_dangerous_streets(spark, data_dir))}
+    estimated = rows_of(estimates.approx_dangerous_streets(spark, data_dir))
+    found = {row[:3]: row[3] for row in estimated}
     thousandth = sum(exact.values()) / 1000
     assert found.keys() >= {street for street, score in exact.items() if score >= 2 * thousandth}
     for street, score in found.items():
@@ -49,7 +55,10 @@ def test_all_heavy_streets_and_no_light_ones_are_found(spark, data_dir):
 
 
 def test_split_and_sample_take_their_share_of_every_group(spark, sample_dir):
-    frames = {"split": train_test_split(spark, sample_dir), "drawn": accident_sample(spark, sample_dir)}
+    frames = {
+        "split": train_test_split(spark, sample_dir),
+        "drawn": accident_sample(spark, sample_dir),
+    }
     groups = """
         SELECT count(*), count(split.id), count(*) FILTER (split = 'test'), count(drawn.id)
         FROM accidents LEFT JOIN split USING (id) LEFT JOIN drawn USING (id)

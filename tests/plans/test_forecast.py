@@ -63,9 +63,10 @@ def test_the_backtest_beats_last_week_on_the_held_out_days(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "places"), [(forecasting.daily_forecast, 25), (forecasting.forecast_every_city, "ALL")]
+    ("query", "places"),
+    [(forecasting.daily_forecast, 25), (forecasting.forecast_every_city, "ALL")],
 )
-def test_tomorrow_is_forecast_for_every_place_with_a_week_of_history(spark, sample_dir, query, places):
+def test_every_place_with_a_week_of_history_gets_a_forecast(spark, sample_dir, query, places):
     expected = f"""
         WITH places AS (
             SELECT concat_ws(', ', city, state) AS place, list(start_time::DATE) AS days

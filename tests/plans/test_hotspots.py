@@ -48,7 +48,8 @@ def test_the_sweep_chooses_the_best_silhouette(spark, sample_dir):
     assert trials.index.tolist() == [50, 100, 150, 200]
     assert trials.index[trials.chosen].tolist() == [trials.silhouette.idxmax()]
     assert trials.silhouette.between(0.4, 1).all() and trials.cost[200] < trials.cost[50]
-    assert trials.sample_rows.unique() == pytest.approx([len(positions_in(sample_dir)) / 10], rel=0.2)
+    (sample_rows,) = trials.sample_rows.unique()
+    assert 0.08 <= sample_rows / len(positions_in(sample_dir)) <= 0.12
 
 
 def test_published_hotspots_summarise_the_saved_clusters(spark, accidents, sample_dir, warehouse):
@@ -62,7 +63,8 @@ def test_published_hotspots_summarise_the_saved_clusters(spark, accidents, sampl
     for hotspot in warehouse[layouts.HOTSPOTS].read().collect():
         group = groups.pop(hotspot["cluster_id"])
         assert (hotspot["k"], hotspot["accidents"]) == (len(centres), len(group))
-        assert hotspot["location"]["coordinates"] == pytest.approx([group.lng.mean(), group.lat.mean()])
+        middle = [group.lng.mean(), group.lat.mean()]
+        assert hotspot["location"]["coordinates"] == pytest.approx(middle)
         assert hotspot["radius_km"] == pytest.approx(111 * max(group.lat.std(), group.lng.std()))
         assert hotspot["risk_index"] == pytest.approx(25 * group.severity.sum() / largest)
         streets = [None if pd.isna(street) else street for street in group.street]

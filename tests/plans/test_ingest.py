@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from roadpulse.schemas import CSV_HEADER
 from roadpulse.sources import layouts
 from roadpulse.sources.delivery import RAW_FOLDER, Delivery
 from roadpulse.sources.table import Table
+from roadpulse.sources.warehouse import Warehouse
 from tests.builders import csv_line, delivery_of, write_csv
 from tests.compare import rows_of
 
@@ -25,7 +27,8 @@ def test_a_rerun_replaces_the_archive_and_adds_to_the_log(spark, warehouse):
     result = run_cleaning(delivery_of(spark, *lines), warehouse)
 
     assert partition_folders(warehouse) == {"state=FL/year=2024"}
-    assert rows_of(result.accidents, "severity", "duration_min", "weather_bucket") == [(4, 30.5, "Rain")]
+    kept = rows_of(result.accidents, "severity", "duration_min", "weather_bucket")
+    assert kept == [(4, 30.5, "Rain")]
     logged = warehouse[layouts.RUN_LOG].read().where("key = 'dropped_rows'")
     assert rows_of(logged, "value") == [(0,), (3,)]
 
@@ -45,8 +48,9 @@ def test_the_quarantine_holds_each_line_with_the_first_rule_it_breaks(spark, war
 
 
 def test_an_upsert_that_stops_half_way_is_completed_by_a_rerun(spark, warehouse, monkeypatch):
-    run_cleaning(delivery_of(spark, csv_line(id="moves"), csv_line(id="stays", state="GA")), warehouse)
-    corrections = (csv_line(id="moves", state="TX"), csv_line(id="new", state="TX"), csv_line(id=""))
+    first = delivery_of(spark, csv_line(id="moves"), csv_line(id="stays", state="GA"))
+    run_cleaning(first, warehouse)
+    corrections = [csv_line(id=name, state="TX") for name in ("moves", "new", "")]
     delivered = delivered_accidents(delivery_of(spark, *corrections))
 
     def stop(*_):
@@ -69,9 +73,11 @@ def test_landing_refuses_to_overwrite_its_own_input(spark, warehouse):
     assert landed.exists()
 
 
-def test_declared_tables_follow_the_files_and_do_not_own_them(spark, warehouse):
-    landed = delivery_of(spark, CSV_HEADER, csv_line(), "cut,short").land(warehouse)
-    run_cleaning(landed, warehouse)
+def test_declared_tables_follow_the_files_and_do_not_own_them(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "a relative path"))
+    delivery = delivery_of(spark, CSV_HEADER, csv_line(), "cut,short")
+    delivery.land(warehouse)
+    run_cleaning(delivery, warehouse)
     raw = ("accidents_raw", None, None, 1)
     with catalog.temporary_database(spark) as database:
         catalog.declare_tables(warehouse, database)

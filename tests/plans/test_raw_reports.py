@@ -48,10 +48,15 @@ def test_an_unknown_grouping_is_an_error(records, tmp_path):
         counting.run_severity_stats(records, str(tmp_path), ["county"])
 
 
-@pytest.mark.parametrize(("size", "min_count", "listed"), [(5, 1, 2), (1, 1, 1), (5, 3, 1), (5, 4, 0)])
+@pytest.mark.parametrize(
+    ("size", "min_count", "listed"), [(5, 1, 2), (1, 1, 1), (5, 3, 1), (5, 4, 0)]
+)
 def test_streets_are_written_in_rank_order(records, tmp_path, size, min_count, listed):
     report = counting.run_top_streets(records, str(tmp_path), size, min_count)
-    ranking = ["1\t8\t3\t2.6667\t0.3333\tMain St|Portside|FL", "2\t2\t1\t2.0000\t0.0000\tA|B|Portside|FLA"]
+    ranking = [
+        "1\t8\t3\t2.6667\t0.3333\tMain St|Portside|FL",
+        "2\t2\t1\t2.0000\t0.0000\tA|B|Portside|FLA",
+    ]
     assert written_lines(tmp_path) == ranking[:listed]
     assert report.lines["malformed"] == 2
 

@@ -17,7 +17,8 @@ def test_sets_and_rules_equal_those_of_fp_growth(spark, awkward_dir, warehouse):
     accidents = read_dataset(spark, awkward_dir, "accidents")
     found = mining.run_severe_rules(accidents, warehouse, min_support=0.01, min_confidence=0.3)
     lifts = {frozenset(rule["antecedent"]): rule["lift"] for rule in found.collect()}
-    assert lifts == pytest.approx({frozenset(r["antecedent"]): r["lift"] for r in expected.collect()})
+    expected_lifts = {frozenset(rule["antecedent"]): rule["lift"] for rule in expected.collect()}
+    assert lifts == pytest.approx(expected_lifts)
 
     assert len(lifts) > mining.PUBLISHED_RULES
     published = rows_of(warehouse[layouts.TOP_RULES].read(), "rank")

@@ -52,7 +52,7 @@ def test_a_saved_encoding_fills_gaps_and_numbers_unseen_buckets(spark, tmp_path)
     rows = [{"humidity": humidity, "weather_bucket": bucket} for humidity, bucket in seen]
     FeatureEncoding.fit(literal_rows(spark, rows, INPUTS)).save(spark, str(tmp_path / "encoding"))
 
-    new = [{"humidity": math.nan, "weather_bucket": "Ash"}, {"weather_bucket": "Rain"}, {"lat": 1.0}]
+    new = [{"humidity": math.nan, "weather_bucket": "Ash"}, {"weather_bucket": "Rain"}, {"lat": 1}]
     encoding = FeatureEncoding.load(spark, str(tmp_path / "encoding"))
     encoded = literal_rows(spark, new, INPUTS).select(*encoding.columns())
     assert rows_of(encoded, "humidity", "lat", "weather_index") == [(2, 0, 2), (2, 0, 3), (2, 1, 3)]
@@ -79,7 +79,8 @@ def test_held_out_rows_do_not_reach_the_saved_model(predictions, accidents, ware
     }
     training.run_severity_training(accidents.withColumns(falsified), warehouse)
     scored = training.load_current_model(warehouse).score(with_features(accidents))
-    assert rows_of(scored, "id", "predicted_severity") == rows_of(predictions, "id", "predicted_severity")
+    compared = ("id", "predicted_severity")
+    assert rows_of(scored, *compared) == rows_of(predictions, *compared)
 
     record = warehouse[layouts.MODELS].read().first()
     ((severity, counts),) = record["confusion_matrix"]

@@ -86,7 +86,8 @@ def test_empty_cells_count_and_tiny_groups_do_not(spark):
 
 
 def test_without_variation_the_views_still_fill_and_earlier_buckets_stay(spark, warehouse):
-    earlier = risk_factors.weather_risk(frame(spark, FACTS, [(4, "Snow", 0, 1.0), (4, "Fog", 0, 1.0)]))
+    yesterday = frame(spark, FACTS, [(4, "Snow", 0, 1.0), (4, "Fog", 0, 1.0)])
+    earlier = risk_factors.weather_risk(yesterday)
     risk_factors.publish_weather_risk(earlier, warehouse)
     accidents = frame(spark, FACTS, [(2, "Fog", None, float(n)) for n in range(8)])
     tests = hypotheses.run_stats_tests(accidents, warehouse)

@@ -46,7 +46,8 @@ def test_tab_separated_text_survives_a_round_trip(spark, tmp_path):
     names = ["plain", "with\ttab", '"opens with a quote', 'in "quotes"', " padded ", "back\\slash"]
     rows = frame(spark, "number int, name string", enumerate(names))
     write_tsv(rows, str(tmp_path / "out"))
-    assert rows_of(read_tsv(spark, str(tmp_path / "out"), "number int, name string")) == rows_of(rows)
+    read_back = read_tsv(spark, str(tmp_path / "out"), "number int, name string")
+    assert rows_of(read_back) == rows_of(rows)
 
 
 def test_empty_report_lines_are_skipped_and_missing_fields_are_null(spark, tmp_path):

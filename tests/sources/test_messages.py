@@ -42,7 +42,8 @@ def test_the_start_position_holds_across_a_restart(spark, warehouse, start, expe
     for arrivals in ([message(1, 10), message(2, 20)], [message(3, 30)]):
         topic.publish(literal_rows(spark, arrivals, MESSAGES))
         stream = topic.stream(spark, start, warehouse.path("bookmark"))
-        wait_for(for_each_batch(stream, lambda rows, _: seen.extend(rows.collect()), warehouse, "a"))
+        query = for_each_batch(stream, lambda rows, _: seen.extend(rows.collect()), warehouse, "a")
+        wait_for(query)
     assert sorted(row["message_id"] for row in seen) == expected
 
 

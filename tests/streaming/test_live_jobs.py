@@ -30,7 +30,8 @@ def test_windows_close_by_arrival_time_and_their_state_is_dropped(spark, warehou
     ]
     for batch in batches:
         topic.publish(literal_rows(spark, batch, MESSAGES))
-        query = live_risk.start_windows(live_risk.score_messages(topic.stream(spark), STUMP), warehouse)
+        scored = live_risk.score_messages(topic.stream(spark), STUMP)
+        query = live_risk.start_windows(scored, warehouse)
         wait_for(query)
 
     windows = rows_of(warehouse[layouts.LIVE_WINDOWS].read(), "window_start", "events")
@@ -42,8 +43,9 @@ def test_expiry_removes_old_events_from_storage_and_spares_newer_files(spark, wa
     store = warehouse[layouts.LIVE_EVENTS]
     batches = [[-5000, 5], [10, 600, 700], [800], [4000]]
     for batch_id, arrivals in enumerate(batches):
-        messages = literal_rows(spark, [message(s, s, happened=-90_000) for s in arrivals], MESSAGES)
-        store.append_batch(live_risk.stored_events(live_risk.score_messages(messages, STUMP)), batch_id)
+        rows = [message(second, second, happened=-90_000) for second in arrivals]
+        scored = live_risk.score_messages(literal_rows(spark, rows, MESSAGES), STUMP)
+        store.append_batch(live_risk.stored_events(scored), batch_id)
     newer = set(Path(store.path).glob("*/batch_id=[23]/*.parquet"))
 
     for _ in range(2):

@@ -47,7 +47,8 @@ def test_reports_can_be_written_and_published_one_by_one(spark, delivery, tmp_pa
     run("severity-stats", "--by", "weather", "state", "hour", input=delivery, output=tmp_path)
     run("top-streets", input=delivery, output=tmp_path / "top_streets", top=2, min_count=1)
     run("publish", reports=tmp_path, warehouse=tmp_path)
-    assert rows_of(Warehouse(spark, str(tmp_path))[layouts.TOP_STREETS].read(), "rank") == [(1,), (2,)]
+    published = Warehouse(spark, str(tmp_path)).require(layouts.TOP_STREETS)
+    assert rows_of(published, "rank") == [(1,), (2,)]
 
 
 def test_a_correction_is_merged_into_a_cleaned_archive(spark, tmp_path):
