@@ -134,7 +134,10 @@ def training_set(accidents: DataFrame) -> Iterator[TrainingSet]:
     encoding = FeatureEncoding.fit(accidents)
     vectors = encoding.with_vector(spread(accidents, "id"))
     with cached(vectors.select("severity", "features")) as rows:
-        weights = {row["severity"]: row["weight"] for row in balancing_weights(rows).collect()}
-        if not weights:
+        classes = balancing_weights(rows).collect()
+        if not classes:
             raise ValueError("there are no accidents to train on")
-        yield TrainingSet(rows, encoding, weights)
+        if sum(row["accidents"] for row in classes) <= len(encoding.buckets):
+            # Spark refuses a category with more values than there are rows.
+            rows = rows.withMetadata("features", {})
+        yield TrainingSet(rows, encoding, {row["severity"]: row["weight"] for row in classes})

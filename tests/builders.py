@@ -90,5 +90,6 @@ def write_tables(folder, **tables):
     for name, columns in DATASETS.items():
         schema = to_arrow_schema(StructType.fromDDL(columns))
         rows = pa.Table.from_pylist(tables.get(name, []), schema)
-        pq.write_table(rows, Path(folder, f"{name}.parquet"))
+        # Minimum and maximum leave NaN out, from which DuckDB would conclude that there is none.
+        pq.write_table(rows, Path(folder, f"{name}.parquet"), write_statistics=False)
     return str(folder)

@@ -89,6 +89,16 @@ def test_held_out_rows_do_not_reach_the_saved_model(predictions, accidents, ware
     assert len(record["feature_importance"]) == training.RECORDED_IMPORTANCES
 
 
+def test_one_accident_is_enough_to_train_on_and_none_is_refused(spark):
+    accident = {"id": "a", "severity": 3, "weather_bucket": "Fog"}
+    rows = literal_rows(spark, [accident], f"id string, severity int, {INPUTS}")
+    with training_set(rows) as examples:
+        scored = examples.fit(TreeSettings()).score(rows)
+    assert rows_of(scored, "predicted_severity", "risk_score") == [(3, 100)]
+    with pytest.raises(ValueError, match="no accidents"), training_set(rows.limit(0)):
+        pass
+
+
 def test_a_cut_tree_predicts_like_one_trained_to_that_depth(accidents):
     rows = with_features(accidents)
     with training_set(rows) as examples:

@@ -1,6 +1,9 @@
 """Every query that SQL can state returns the rows and types of its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from roadpulse import expected_sql
 from roadpulse.queries import all_queries
@@ -9,6 +12,21 @@ from tests.compare import assert_matches_sql
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, running side by side since each leaves most cores idle."""
+
+    @inheritable_thread_target(spark)
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & expected_sql.names()))
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
