@@ -15,7 +15,7 @@ _UNPACKED = 12
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a frame against the session's broadcast threshold. This reads the whole frame."""
+    """Measure a frame of plain columns against the session's broadcast threshold, by reading it."""
     texts = [name for name, kind in frame.dtypes if kind == "string"]
     fixed_bytes = _HASH_TABLE_BYTES_PER_ROW + 8 * len(frame.columns)
     (size,) = frame.agg(F.sum(F.octet_length(F.concat_ws("", *texts)) + fixed_bytes)).first()

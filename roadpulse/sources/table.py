@@ -7,15 +7,15 @@ one that fails leaves them as they were. A partition has one writer at a time.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadpulse.functions.literals import array_literal
 from roadpulse.operators.documents import delete_where
 from roadpulse.operators.joins import fits_broadcast, matching, not_matching
 from roadpulse.operators.merging import add_once, keep_stored_values
@@ -25,6 +25,10 @@ from roadpulse.sources.files import Location
 
 # A table without partition columns lies in this one partition, so that it too can be swapped.
 _WHOLE = "part"
+_LARGE_FILE_BYTES = 2 * 2**20
+
+# The values of the partition columns as text, the outermost first.
+Partition = tuple[str, ...]
 
 
 @dataclass(frozen=True)
@@ -75,16 +79,13 @@ class Table:
         return Table(self.spark, self._folder(label).path, layout)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content. Only a table without partitions may be their source."""
+        """Make ``rows`` the whole content."""
         self.recover()
-        if self.layout.partition_by:
-            self._write(self._clustered(rows), "static")
-            return
-        old_files = self._folder("0").children()
-        self._write(self._clustered(rows))
-        # Without a single row Spark swaps nothing in, and the old files are still there.
-        if old_files and old_files == self._folder("0").children():
-            self.drop_partitions([{_WHOLE: 0}])
+        old_files = self._files()
+        self.replace_partitions(rows)
+        # Old files are left in the partitions that got no row.
+        if left_over := old_files and old_files & self._files():
+            self.drop_partitions(self._partitions_of(self._scan(*map(unquote, left_over))))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions they fall in, and leave the others."""
@@ -106,7 +107,7 @@ class Table:
         if not self.exists():
             self.replace_partitions(rows)
             return
-        keys, stored = self.layout.keys, self.read()
+        keys, stored = self.layout.keys, self._read_evenly()
         with cached(self._conform(rows)) as new:
             is_small = fits_broadcast(new.select(*keys))
             new_keys = F.broadcast(new.select(*keys)) if is_small else new.select(*keys)
@@ -123,7 +124,7 @@ class Table:
                 self._write(kept.unionByName(self._clustered(added)))
             else:
                 self._write(self._clustered(kept.unionByName(added)))
-        self.drop_partitions([json.loads(name) for name in emptied])
+        self.drop_partitions(emptied)
 
     def add_batch(self, rows: DataFrame, counters: Sequence[str], batch_id: int) -> None:
         """Add a micro-batch's counters to the stored ones, once even if it is repeated."""
@@ -144,20 +145,21 @@ class Table:
         remaining = touched and self._partitions_of(kept)
         if remaining:
             self._write(kept)
-        self.drop_partitions([json.loads(name) for name in touched - remaining])
+        self.drop_partitions(touched - remaining)
 
-    def drop_partitions(self, partitions: Sequence[Mapping[str, Any]]) -> None:
-        """Empty partitions, each given by the values of its leading partition columns."""
+    def drop_partitions(self, partitions: Collection[Partition]) -> None:
+        """Overwrite partitions with no rows. Fewer values than levels mean all that lie below."""
         if not partitions:
             return
-        table = self._scan(self.path)
-        for values in partitions:
+        table = self._scan(self.path, partitionOverwriteMode="static")
+        for partition in partitions:
+            values = dict(zip(self._levels, partition))
             spec = [f"{name} = :{name}" if name in values else name for name in self._levels]
             blanks = ["NULL"] * (len(table.columns) - len(values))
             self.spark.sql(
                 f"INSERT OVERWRITE {{table}} PARTITION ({', '.join(spec)}) "
                 f"SELECT {', '.join(blanks)} WHERE false",
-                {name: str(value) for name, value in values.items()},
+                values,
                 table=table,
             )
 
@@ -174,9 +176,18 @@ class Table:
                 self.replace_partitions(Table(self.spark, staged, self.layout).read())
                 published.write_text("")
 
-    def _write(self, rows: DataFrame, mode: str = "dynamic") -> None:
+    def _read_evenly(self) -> DataFrame:
+        """Scan large and small files apart.
+
+        Spark budgets a task as if every file had several megabytes. Among many tiny partitions
+        that makes room for all files of a hot one in a single task.
+        """
+        scan, is_large = self._scan(self.path), F.col("_metadata.file_size") >= _LARGE_FILE_BYTES
+        return self._conform(scan.where(is_large)).union(self._conform(scan.where(~is_large)))
+
+    def _write(self, rows: DataFrame) -> None:
         writer = self._placed(rows).write.mode("overwrite").partitionBy(*self._levels)
-        writer.option("partitionOverwriteMode", mode).parquet(self.path)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Small partitions get one file each, and a hot one is split over several tasks."""
@@ -186,15 +197,17 @@ class Table:
             return self._conform(rows).hint("rebalance", *self.layout.partition_by)
         return self._conform(rows)
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
+    def _partitions_of(self, rows: DataFrame) -> set[Partition]:
         found = self._placed(rows).select(*self._levels).distinct()
-        return {name for (name,) in found.select(self._partition_name()).collect()}
+        return {tuple(row) for row in found.select(*self._partition_values()).collect()}
 
-    def _within(self, rows: DataFrame, partitions: set[str]) -> DataFrame:
-        return self._placed(rows).where(self._partition_name().isin(*partitions)).drop(_WHOLE)
+    def _within(self, rows: DataFrame, partitions: set[Partition]) -> DataFrame:
+        wanted = array_literal(list(partitions), "array<string>")
+        is_wanted = F.array_contains(wanted, F.array(*self._partition_values()))
+        return self._placed(rows).where(is_wanted).drop(_WHOLE)
 
-    def _partition_name(self) -> Column:
-        return F.to_json(F.struct(*self._levels))
+    def _partition_values(self) -> list[Column]:
+        return [F.col(level).cast("string") for level in self._levels]
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows if self.layout.partition_by else rows.withColumn(_WHOLE, F.lit(0))
@@ -202,9 +215,12 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.fieldNames()).to(self.schema)
 
-    def _scan(self, *folders: str) -> DataFrame:
-        options = {"basePath": self.path, "partitionOverwriteMode": "static"}
-        return self.spark.read.schema(self.schema).options(**options).parquet(*folders)
+    def _scan(self, *paths: str, **options: str) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).options(basePath=self.path, **options)
+        return reader.parquet(*paths)
+
+    def _files(self) -> set[str]:
+        return set(self._scan(self.path).inputFiles()) if self.exists() else set()
 
     def _folder(self, label: str) -> Location:
         return Location(self.spark, f"{self.path}/{self._levels[0]}={label}")

@@ -30,9 +30,7 @@ def run_expiry(
         return
     store, limit = warehouse[layouts.LIVE_EVENTS], now - timedelta(hours=max_age_hours)
     last_hour = hour_label_of(limit)
-    store.recover()
-    expired = [hour for hour in store.stored_labels() if hour < last_hour]
-    store.drop_partitions([{"ingest_hour": hour} for hour in expired])
+    store.drop_partitions([(hour,) for hour in store.stored_labels() if hour < last_hour])
     store.partition(last_hour).delete(F.col("ingested_at") < wall_time(limit))
 
 

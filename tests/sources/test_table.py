@@ -1,4 +1,5 @@
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -68,6 +69,14 @@ def test_an_upsert_leaves_other_partitions_untouched(spark, table):
     assert others == data_files(table) - data_files(table, "state=FL")
 
 
+@pytest.mark.parametrize("layout", [replace(PARTITIONED, keys_move=False)])
+def test_an_upsert_of_keys_that_cannot_move_reads_no_other_partition(spark, table):
+    for file in data_files(table, "state=TX"):
+        file.write_text("spoiled on purpose, so that reading it would fail")
+    table.upsert(frame(spark, COLUMNS, [("a", "FL", 2023, 9)]))
+    assert rows_of(table.read_partitions(["FL"]), "id", "value") == [("a", 9), ("b", 2)]
+
+
 @both_layouts
 def test_an_empty_upsert_changes_nothing(spark, table):
     table.upsert(frame(spark, COLUMNS, []))
@@ -80,7 +89,7 @@ def test_insert_only_columns_keep_their_stored_value(spark, table):
     assert rows_of(table.read_partitions(["TX"]), "id", "value") == [(None, 0), ("a", 1), ("e", 9)]
 
 
-@pytest.mark.parametrize("layout", [PLAIN])
+@both_layouts
 def test_a_failed_write_leaves_the_table_as_it_was(table):
     failing = F.when(F.col("id") == "c", F.raise_error("made to fail")).otherwise(0)
     with pytest.raises(Exception, match="made to fail"):
