@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.scratch import cached
+from roadpulse.scratch import checkpoint
 from roadpulse.sources.files import Location
 
 PENALTY = 0.1
@@ -45,7 +45,7 @@ class ForecastModel:
         inputs = [*NUMBERS, "day_of_week", *(["place"] if places else [])]
         terms = _terms(places)
         # Most days of small towns look alike. Counting them loses nothing and shrinks the input.
-        examples = (
+        examples = checkpoint(
             days.groupBy("accidents", *inputs)
             .agg(F.count("*").alias("weight"))
             .select("accidents", "weight", F.array(*terms.values()).alias("features"))
@@ -53,10 +53,9 @@ class ForecastModel:
         learner = LinearRegression(
             labelCol="accidents", weightCol="weight", regParam=PENALTY, elasticNetParam=L1_SHARE
         )
-        with cached(examples):
-            if examples.count() == 0:
-                return cls(0.0, {"mean7": 1.0}, [])
-            fitted = learner.fit(examples.withColumn("features", array_to_vector("features")))
+        if examples.isEmpty():
+            return cls(0.0, {"mean7": 1.0}, [])
+        fitted = learner.fit(examples.withColumn("features", array_to_vector("features")))
         weights = fitted.coefficients.toArray().tolist()
         return cls(fitted.intercept, dict(zip(terms, weights)), list(places))
 

@@ -58,15 +58,16 @@ def run_full_cycle(
     spark = warehouse.spark
     topic = FolderTopic(warehouse.path("topics", "live"))
     require_done(run_daily_batch(delivery, warehouse, database))
-
-    def go_live() -> None:
-        run_replay(delivery, topic, readings)
-        wait_for(*start_live_risk(topic, load_current_model(warehouse), warehouse))
-        now = latest_arrival(topic.read(spark))
-        run_expiry(warehouse, now)
-        run_live_panel(warehouse, now)
-
-    concurrently(spark, go_live, lambda: run_risk_answers(requests, readings, warehouse))
+    model, *_ = concurrently(
+        spark,
+        lambda: load_current_model(warehouse),
+        lambda: run_replay(delivery, topic, readings),
+        lambda: run_risk_answers(requests, readings, warehouse),
+    )
+    wait_for(*start_live_risk(topic, model, warehouse))
+    now = latest_arrival(topic.read(spark))
+    run_expiry(warehouse, now)
+    run_live_panel(warehouse, now)
     return inventory(warehouse)
 
 

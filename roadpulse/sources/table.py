@@ -109,9 +109,11 @@ class Table:
             return
         keys, stored = self.layout.keys, self._read_evenly()
         with cached(self._conform(rows)) as new:
+            gaining, losing = self._partitions_of(new), set()
+            if not gaining:
+                return
             is_small = fits_broadcast(new.select(*keys))
             new_keys = F.broadcast(new.select(*keys)) if is_small else new.select(*keys)
-            gaining, losing = self._partitions_of(new), set()
             if self.layout.keys_move:
                 losing = self._partitions_of(matching(stored, new_keys, keys)) - gaining
             touched = self._within(stored, gaining | losing)

@@ -29,10 +29,12 @@ from roadpulse.sources.datasets import read_dataset, stream_dataset
 from roadpulse.sources.messages import encode, events_of
 from roadpulse.sources.topics import EARLIEST, FolderTopic, KafkaTopic, Topic
 from roadpulse.sources.warehouse import Warehouse
-from roadpulse.streaming.runner import for_each_batch, start, wait_for
+from roadpulse.streaming.runner import for_each_batch, start, state_partitions, wait_for
 
 WINDOW_SECONDS = 60
 LATENESS_SECONDS = 120
+# Only a few minutes of each state are open at a time, however many events they count.
+WINDOW_PARTITIONS = 4
 STORED_FIELDS = (
     *("id", "lng", "city", "state", "street"),
     *("weather_bucket", "weather_source", "is_night", "severity_actual"),
@@ -159,7 +161,8 @@ def start_windows(
         warehouse[layouts.LIVE_WINDOWS].upsert(changed.withColumn("updated_at", utc_now()))
 
     writer = risk_windows(scored, threshold).writeStream.outputMode("update").foreachBatch(upsert)
-    return start(writer, warehouse, "live_windows", interval)
+    with state_partitions(scored.sparkSession, WINDOW_PARTITIONS):
+        return start(writer, warehouse, "live_windows", interval)
 
 
 def start_alerts(

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadpulse.sources.warehouse import Warehouse
@@ -42,6 +43,23 @@ def for_each_batch(
     return start(stream.writeStream.foreachBatch(handle), warehouse, name, interval)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """A query that first starts in this block keeps its state in that many partitions.
+
+    Every batch writes a file for each of them, and Spark takes their number from the session's
+    shuffle setting, which on a large cluster is far too high for a small state. Other threads
+    see the lowered setting too, so plan no large job during the block.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all have ended. The first failure stops the others and is raised."""
     running = list(queries)

@@ -36,7 +36,10 @@ def test_windows_close_by_arrival_time_and_their_state_is_dropped(spark, warehou
 
     windows = rows_of(warehouse[layouts.LIVE_WINDOWS].read(), "window_start", "events")
     assert windows == [(at(0), 2), (at(120), 1), (at(960), 1), (at(86_400), 1)]
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numRowsTotal"] == 2
+    assert state["numShufflePartitions"] == live_risk.WINDOW_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_expiry_removes_old_events_from_storage_and_spares_newer_files(spark, warehouse):
