@@ -22,8 +22,15 @@ from roadpulse.sources.warehouse import Warehouse
 
 DATABASE = "roadpulse"
 
-# With column pruning on, Spark notices a short or long line only if a query reads every column.
-_RAW_OPTIONS = {**CSV_DIALECT, "header": "true", "mode": "DROPMALFORMED", "columnPruning": "false"}
+_RAW_OPTIONS = {
+    **CSV_DIALECT,
+    "header": "true",
+    "mode": "DROPMALFORMED",
+    # With pruning on, Spark notices a short or long line only if a query reads every column.
+    "columnPruning": "false",
+    # A line with more fields than this is an error instead of being dropped.
+    "maxColumns": "1000000",
+}
 
 
 def declare_tables(warehouse: Warehouse, database: str = DATABASE) -> None:

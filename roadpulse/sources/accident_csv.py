@@ -14,7 +14,7 @@ from roadpulse.functions.once import fields_once
 from roadpulse.functions.times import utc_now
 from roadpulse.operators.joins import broadcast_if_small
 from roadpulse.operators.ranking import with_global_rank
-from roadpulse.schemas import CSV_HEADER, RAW
+from roadpulse.schemas import CSV_HEADER, RAW, RAW_COLUMNS
 
 HEADER, MALFORMED, WELL_FORMED = "header", "malformed", "well_formed"
 HEADER_PREFIX = "ID,"
@@ -22,6 +22,11 @@ HEADER_PREFIX = "ID,"
 # A doubled quote is a quote and a backslash is plain text.
 CSV_DIALECT = {"quote": '"', "escape": '"'}
 
+# Spark's parser fails the whole job on a line with more fields than this.
+_PARSER_FIELDS = 20_480
+_FIELD = r'(?:(?:"[^"]*+")++|[^,"][^,]*+)?+'
+_ALL_FIELDS = rf"^{_FIELD}(?:,{_FIELD}){{{len(RAW_COLUMNS) - 1}}}\z"
+
 _BITS_PER_FILE = 40
 _ROW_COUNTER_BITS = 33
 
@@ -62,12 +67,16 @@ def is_header() -> Column:
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``shape`` and the 46 text fields. The fields mean nothing unless it is well-formed."""
+    line = F.col("line")
+    is_safe = (F.octet_length(line) < _PARSER_FIELDS) | line.rlike(_ALL_FIELDS)
     fields = F.from_csv(
-        "line", f"{RAW}, _unfit string", {**CSV_DIALECT, "columnNameOfCorruptRecord": "_unfit"}
+        F.when(is_safe, line).otherwise("too,many"),
+        f"{RAW}, _unfit string",
+        {**CSV_DIALECT, "columnNameOfCorruptRecord": "_unfit"},
     )
     shape = (
         F.when(is_header(), HEADER)
-        .when(F.col("_unfit").isNull() & F.col("line").contains(","), WELL_FORMED)
+        .when(F.col("_unfit").isNull() & line.contains(","), WELL_FORMED)
         .otherwise(MALFORMED)
     )
     return lines.select("*", fields_once(fields)).withColumn("shape", shape).drop("_unfit")

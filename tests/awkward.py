@@ -109,11 +109,12 @@ def _line(dice, number):
         junction=dice.choice(["True", "False", "true", ""]),
         sunrise_sunset=dice.choice(["Night", "Day", "night", ""]),
     )
+    broken = ("ID,", "", " ", line + ",", line + "," * 30_000, line[:-1], line[:110])
     return {
         "line_id": number,
         "file_name": dice.choice(["a.csv", "A.csv", "b c.csv"]),
         "read_at": _instant(dice),
-        "line": _mostly(dice, line, CSV_HEADER, "ID,", "", " ", line + ",", line[:-1], line[:110]),
+        "line": _mostly(dice, line, CSV_HEADER, *broken),
     }
 
 

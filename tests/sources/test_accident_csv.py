@@ -9,6 +9,7 @@ from tests.compare import rows_of
 
 def test_fields_keep_quotes_commas_spaces_and_backslashes(spark):
     texts = ['Said "stop", twice', "ends in \\", 'a\\",b', " padded ", "x" * 100_000, "🚧"]
+    texts.append('"a", ' * 30_000)
     records = delivery_of(spark, *[csv_line(description=text) for text in texts]).records
     assert rows_of(well_formed(records), "line_id", "description") == list(enumerate(texts, 1))
 
