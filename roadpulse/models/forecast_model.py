@@ -37,7 +37,9 @@ class ForecastModel:
     places: list[str]
 
     @classmethod
-    def fit(cls, days: DataFrame, places: Sequence[str] = ()) -> ForecastModel:
+    def fit(
+        cls, days: DataFrame, places: Sequence[str] = (), penalty: float = PENALTY
+    ) -> ForecastModel:
         """Elastic-net regression of ``accidents``; each of the ``places`` gets its own level.
 
         Without a day to learn from, the forecast is the mean of the last seven days.
@@ -51,7 +53,7 @@ class ForecastModel:
             .select("accidents", "weight", F.array(*terms.values()).alias("features"))
         )
         learner = LinearRegression(
-            labelCol="accidents", weightCol="weight", regParam=PENALTY, elasticNetParam=L1_SHARE
+            labelCol="accidents", weightCol="weight", regParam=penalty, elasticNetParam=L1_SHARE
         )
         if examples.isEmpty():
             return cls(0.0, {"mean7": 1.0}, [])

@@ -25,6 +25,8 @@ POOLED_MODEL_NAME = "daily_forecast_every_city"
 
 # Each level widens the regression. With more places than this they share one.
 MAX_PLACE_LEVELS = 500
+# A penalty is in accidents per day. Most towns have so few that the usual one flattens the model.
+POOLED_PENALTY = 0.001
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ def train_forecast(
     places = []
     if cities is not None and cities <= MAX_PLACE_LEVELS:
         places = sorted(row["place"] for row in days.select("place").distinct().collect())
-    model = ForecastModel.fit(days.where(actual.isNotNull() & ~is_test), places)
+    model = ForecastModel.fit(days.where(actual.isNotNull() & ~is_test), places, _penalty(cities))
 
     predicted = days.withColumn("predicted", model.prediction())
     backtest = predicted.where(is_test).select("place", "date", "accidents", "lag7", "predicted")
@@ -71,7 +73,8 @@ def run_forecast(
 ) -> DataFrame:
     """Train, save and register the model, and upsert its forecasts by place and date."""
     name = POOLED_MODEL_NAME if cities is None else MODEL_NAME
-    params = {"cities": cities, "test_days": test_days, "penalty": PENALTY, "l1_share": L1_SHARE}
+    penalty = _penalty(cities)
+    params = {"cities": cities, "test_days": test_days, "penalty": penalty, "l1_share": L1_SHARE}
     with logged_run(warehouse, name) as run:
         forecast = train_forecast(accidents, cities, test_days)
         path = warehouse.path("models", name, f"{run.id}.json")
@@ -112,3 +115,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         forecast = train_forecast(read_dataset(spark, data_dir, "accidents"))
         run.metrics(**forecast.metrics)
     return forecast.backtest
+
+
+def _penalty(cities: int | None) -> float:
+    return POOLED_PENALTY if cities is None else PENALTY

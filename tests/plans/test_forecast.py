@@ -50,6 +50,13 @@ def test_forecasts_are_upserted_and_short_series_use_their_mean(spark, warehouse
     assert saved.coefficients == {"mean7": 1}
 
 
+def test_many_quiet_towns_do_not_flatten_the_forecast_of_the_busiest(accidents):
+    backtest = forecasting.train_forecast(accidents, cities=None).backtest
+    totals = backtest.groupBy("place").agg(F.sum("accidents").alias("actual"), F.sum("predicted"))
+    _, actual, predicted = totals.orderBy(F.desc("actual")).first()
+    assert predicted == pytest.approx(actual, rel=0.3)
+
+
 def test_the_backtest_beats_last_week_on_the_held_out_days(spark, sample_dir):
     backtest = forecasting.forecast_backtest(spark, sample_dir)
     held_out = """
