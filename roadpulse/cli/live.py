@@ -17,10 +17,11 @@ from roadpulse.sources.delivery import Delivery
 from roadpulse.sources.topics import LATEST, open_topic
 from roadpulse.sources.warehouse import Warehouse
 from roadpulse.streaming.deduplication import start_deduplication
+from roadpulse.streaming.event_store import score_messages
 from roadpulse.streaming.file_ingest import start_csv_ingest
 from roadpulse.streaming.hourly_counts import start_hotspot_hits, start_prediction_counts
 from roadpulse.streaming.inspection import start_decoding
-from roadpulse.streaming.live_risk import score_messages, start_live_risk
+from roadpulse.streaming.live_risk import start_live_risk
 from roadpulse.streaming.paced_replay import start_paced_replay
 from roadpulse.streaming.retention import MAX_AGE_HOURS, run_expiry
 from roadpulse.streaming.runner import wait_for

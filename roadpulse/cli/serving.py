@@ -11,8 +11,8 @@ from roadpulse.schemas import RISK_REQUESTS, WEATHER_READINGS
 from roadpulse.sources import layouts
 from roadpulse.sources.datasets import literal_rows
 from roadpulse.sources.warehouse import Warehouse
+from roadpulse.streaming.alerts import newest_alerts
 from roadpulse.streaming.hourly_counts import prediction_accuracy
-from roadpulse.streaming.live_risk import newest_alerts
 from roadpulse.streaming.state_totals import state_figures
 
 commands = Commands()

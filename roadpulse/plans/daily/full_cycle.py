@@ -20,7 +20,8 @@ from roadpulse.sources.delivery import Delivery
 from roadpulse.sources.messages import latest_arrival
 from roadpulse.sources.topics import FolderTopic
 from roadpulse.sources.warehouse import Warehouse
-from roadpulse.streaming.live_risk import alert_folder, start_live_risk
+from roadpulse.streaming.alerts import alert_folder
+from roadpulse.streaming.live_risk import start_live_risk
 from roadpulse.streaming.retention import run_expiry
 from roadpulse.streaming.runner import wait_for
 

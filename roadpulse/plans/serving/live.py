@@ -17,7 +17,8 @@ from roadpulse.sources import layouts
 from roadpulse.sources.datasets import read_dataset
 from roadpulse.sources.messages import latest_arrival
 from roadpulse.sources.warehouse import Warehouse
-from roadpulse.streaming.live_risk import risk_windows, score_messages, stored_events
+from roadpulse.streaming.event_store import score_messages, stored_events
+from roadpulse.streaming.windows import risk_windows
 
 EVENT_MINUTES = 5
 WINDOW_MINUTES = 10

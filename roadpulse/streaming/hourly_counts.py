@@ -22,7 +22,7 @@ from roadpulse.sources.datasets import read_dataset, stream_dataset
 from roadpulse.sources.messages import events_of
 from roadpulse.sources.table import Table
 from roadpulse.sources.warehouse import Warehouse
-from roadpulse.streaming.live_risk import score_messages
+from roadpulse.streaming.event_store import score_messages
 from roadpulse.streaming.runner import for_each_batch, wait_for
 
 HIT_RADIUS_KM = 10

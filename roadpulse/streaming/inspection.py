@@ -13,8 +13,8 @@ from roadpulse.scratch import materialize
 from roadpulse.sources.datasets import read_dataset, stream_dataset
 from roadpulse.sources.messages import OK, decode, events_of
 from roadpulse.sources.warehouse import Warehouse
-from roadpulse.streaming.live_risk import LATENESS_SECONDS, WINDOW_SECONDS
 from roadpulse.streaming.runner import start, wait_for
+from roadpulse.streaming.windows import LATENESS_SECONDS, WINDOW_SECONDS
 
 DECODED_FOLDER = "live/decoded"
 

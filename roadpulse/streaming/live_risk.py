@@ -6,174 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.functions.geo import geo_point
-from roadpulse.functions.once import fields_once
-from roadpulse.functions.parsing import iso_to_utc
 from roadpulse.functions.severity import HIGH_RISK_SCORE
-from roadpulse.functions.times import (
-    floor_time,
-    hour_label,
-    instant_to_utc,
-    seconds,
-    utc_now,
-    utc_to_instant,
-    wall_time,
-)
-from roadpulse.models.features import FEATURE_FIELDS, Scorer
+from roadpulse.functions.times import wall_time
+from roadpulse.models.features import Scorer
 from roadpulse.plans.severity.scoring import load_deployed_tree
 from roadpulse.plans.severity.training import load_current_model, run_severity_training
-from roadpulse.schemas import PAYLOAD_TYPES
 from roadpulse.session import spread
 from roadpulse.sources import layouts
 from roadpulse.sources.datasets import read_dataset, stream_dataset
-from roadpulse.sources.messages import encode, events_of
 from roadpulse.sources.topics import EARLIEST, FolderTopic, KafkaTopic, Topic
 from roadpulse.sources.warehouse import Warehouse
-from roadpulse.streaming.runner import for_each_batch, start, state_partitions, wait_for
-
-WINDOW_SECONDS = 60
-LATENESS_SECONDS = 120
-# Only a few minutes of each state are open at a time, however many events they count.
-WINDOW_PARTITIONS = 4
-STORED_FIELDS = (
-    *("id", "lng", "city", "state", "street"),
-    *("weather_bucket", "weather_source", "is_night", "severity_actual"),
-)
-
-_ALERT_FIELDS = ("id", "event_time", "city", "state", "street", "lat", "lng", "weather_bucket")
-_ALERT_TYPES = {
-    **{name: PAYLOAD_TYPES[name] for name in _ALERT_FIELDS},
-    "predicted_severity": "int",
-    "risk_score": "double",
-}
-
-
-def score_messages(messages: DataFrame, scorer: Scorer) -> DataFrame:
-    """The events among the messages, each with its scores."""
-    return scorer.score(events_of(messages, *STORED_FIELDS, *FEATURE_FIELDS))
-
-
-def stored_events(scored: DataFrame) -> DataFrame:
-    """Scored events in the shape of the event store.
-
-    An event counts as ingested when its message arrived, so a repeated batch stores equal rows.
-    """
-    renamed = {"id": "event_id", "weather_bucket": "weather", "arrived_at": "ingested_at"}
-    return scored.withColumnsRenamed(renamed).withColumns(
-        {
-            "is_night": F.coalesce("is_night", F.lit(0)) != 0,
-            "location": geo_point(F.col("lat"), F.col("lng")),
-            "ingest_hour": hour_label(F.col("ingested_at")),
-        }
-    )
-
-
-def risk_windows(scored: DataFrame, threshold: float = HIGH_RISK_SCORE) -> DataFrame:
-    """Figures per state and minute of event time, for a batch or a stream.
-
-    An event counts if it arrived less than two minutes after its window ended. That is decided
-    for each event alone, so the result doesn't depend on how a stream is cut into batches.
-    """
-    window_end = floor_time(F.col("event_time"), WINDOW_SECONDS) + seconds(WINDOW_SECONDS)
-    timed = scored.select(
-        "state",
-        "risk_score",
-        utc_to_instant(window_end).alias("ends"),
-        utc_to_instant(F.col("arrived_at")).alias("arrived"),
-    )
-    if scored.isStreaming:
-        timed = _closed_by_arrival_clock(timed)
-    risk, end = F.col("risk_score"), instant_to_utc(F.col("ends"))
-    return (
-        timed.where(F.col("arrived") < F.col("ends") + seconds(LATENESS_SECONDS))
-        .groupBy("state", "ends")
-        .agg(
-            F.count("*").alias("events"),
-            # Tenths are whole numbers, which add up to the same sum in any order.
-            (F.avg(F.rint(risk * 10)) / 10).alias("avg_risk"),
-            F.max(risk).alias("max_risk"),
-            F.count_if(risk >= threshold).alias("high_risk_events"),
-        )
-        .withColumns({"window_start": end - seconds(WINDOW_SECONDS), "window_end": end})
-        .withColumn("window_date", F.col("window_start").cast("date"))
-        .drop("ends")
-    )
-
-
-def _closed_by_arrival_clock(timed: DataFrame) -> DataFrame:
-    """Let Spark drop a window's state once arrivals are past its lateness limit.
-
-    A watermark on event time would let one sender with a fast clock close everyone's windows.
-    So the watermark follows the arrival time, and its mark (column metadata) moves to the
-    window's end, which is the column that Spark then compares with it.
-    """
-    marked = timed.withWatermark("arrived", f"{LATENESS_SECONDS} seconds")
-    mark = marked.schema["arrived"].metadata
-    return marked.withMetadata("arrived", {}).withMetadata("ends", mark)
-
-
-def alert_messages(scored: DataFrame, threshold: float = HIGH_RISK_SCORE) -> DataFrame:
-    """One JSON message, keyed by state, for each event at or above the threshold."""
-    return scored.where(F.col("risk_score") >= threshold).select(
-        "message_id",
-        "arrived_at",
-        F.col("state").alias("message_key"),
-        encode(_ALERT_TYPES).alias("payload"),
-    )
-
-
-def read_alerts(messages: DataFrame) -> DataFrame:
-    """Alert messages as columns again."""
-    fields = ", ".join(f"{name} {kind}" for name, kind in _ALERT_TYPES.items())
-    alerts = messages.select(
-        "message_id",
-        F.col("message_key").alias("alert_key"),
-        fields_once(F.from_json("payload", fields)),
-    )
-    return alerts.withColumn("event_time", iso_to_utc(F.col("event_time")))
-
-
-def alert_folder(warehouse: Warehouse) -> FolderTopic:
-    return FolderTopic(warehouse.path("topics", "alerts"))
-
-
-def newest_alerts(warehouse: Warehouse) -> DataFrame:
-    return read_alerts(alert_folder(warehouse).read(warehouse.spark)).orderBy(F.desc("event_time"))
-
-
-def start_event_store(
-    scored: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
-    store = warehouse[layouts.LIVE_EVENTS]
-    rows = stored_events(scored).select(*set(store.schema.names) - {"batch_id"})
-    return for_each_batch(rows, store.append_batch, warehouse, "live_events", interval)
-
-
-def start_windows(
-    scored: DataFrame,
-    warehouse: Warehouse,
-    threshold: float = HIGH_RISK_SCORE,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Upsert the windows that changed after each batch, so that open ones are visible too."""
-
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        warehouse[layouts.LIVE_WINDOWS].upsert(changed.withColumn("updated_at", utc_now()))
-
-    writer = risk_windows(scored, threshold).writeStream.outputMode("update").foreachBatch(upsert)
-    with state_partitions(scored.sparkSession, WINDOW_PARTITIONS):
-        return start(writer, warehouse, "live_windows", interval)
-
-
-def start_alerts(
-    scored: DataFrame,
-    warehouse: Warehouse,
-    threshold: float = HIGH_RISK_SCORE,
-    interval: str | None = None,
-    topic: Topic | None = None,
-) -> StreamingQuery:
-    writer = (topic or alert_folder(warehouse)).stream_writer(alert_messages(scored, threshold))
-    return start(writer, warehouse, "live_alerts", interval)
+from roadpulse.streaming.alerts import alert_folder, read_alerts, start_alerts
+from roadpulse.streaming.event_store import score_messages, start_event_store
+from roadpulse.streaming.runner import wait_for
+from roadpulse.streaming.windows import start_windows
 
 
 def start_live_risk(

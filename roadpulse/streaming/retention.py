@@ -13,7 +13,7 @@ from roadpulse.sources import layouts
 from roadpulse.sources.datasets import read_dataset
 from roadpulse.sources.messages import events_of, latest_arrival
 from roadpulse.sources.warehouse import Warehouse
-from roadpulse.streaming.live_risk import STORED_FIELDS, stored_events
+from roadpulse.streaming.event_store import STORED_FIELDS, stored_events
 
 MAX_AGE_HOURS = 24
 

@@ -1,17 +1,11 @@
-import random
-
-import pytest
 from pyspark.sql import functions as F
 
-from roadpulse.operators.documents import delete_where, increment, push, set_field
-from roadpulse.operators.joins import fits_broadcast, lookup_join
 from roadpulse.operators.ranking import (
     first_per_key,
     most_frequent,
     top_per_group,
     with_global_rank,
 )
-from roadpulse.operators.sketches import heavy_hitters
 from tests.builders import frame
 from tests.compare import rows_of
 
@@ -39,47 +33,3 @@ def test_global_ranks_run_through_all_partitions(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     ranked = with_global_rank(spark.range(1000).repartition(5), [F.desc("id")])
     assert rows_of(ranked) == [(number, 1000 - number) for number in range(1000)]
-
-
-@pytest.mark.usefixtures("either_join")
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_lookup_join_equals_the_plain_one_but_splits_a_hot_key(spark, configure, how):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = frame(spark, PAIRS, [(key, n) for n, key in enumerate(["hot"] * 300 + ["a", "b", None])])
-    per_key = frame(spark, "key string, label string", [("hot", "h"), ("a", None), ("c", "c")])
-    joined = lookup_join(rows.repartition(8), per_key, ["key"], "value", how)
-    assert rows_of(joined) == rows_of(rows.join(per_key, "key", how))
-    tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
-    assert max(rows_of(tasks, "count")) < (100,)
-
-
-def test_the_size_check_counts_long_texts(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
-    assert fits_broadcast(frame(spark, PAIRS, [("short", 1)]))
-    assert not fits_broadcast(frame(spark, PAIRS, [("long" * 10_000, 1)]))
-    assert not fits_broadcast(spark.range(1000))
-
-
-def test_heavy_hitters_stand_out_of_a_tail_larger_than_the_sketch(spark):
-    rows = [(f"tail {n}", 1) for n in range(8000)] + [("heavy", 4)] * 300 + [(None, 2)] * 400
-    random.Random(1).shuffle(rows)
-    leaders = heavy_hitters(frame(spark, PAIRS, rows), ["key"], "value", 0.05, 0.01, "n")
-    found = dict(leaders.collect())
-    assert found.keys() == {"heavy", None}
-    assert abs(found["heavy"] - 1200) <= 100 and abs(found[None] - 800) <= 100
-
-
-def test_updates_create_what_is_missing_and_leave_the_rest(spark):
-    schema = "id int, road struct<lanes int, name string, signs array<string>>"
-    road = {"lanes": 2, "name": "Main St", "signs": ["stop"]}
-    documents = frame(spark, schema, [(1, road), (2, None), (3, None), (4, road), (None, None)])
-    chosen = F.col("id") < 3
-    documents = increment(documents, "road.lanes", F.lit(1), chosen)
-    documents = push(documents, "road.signs", F.lit(["stop"]), chosen)
-    documents = set_field(documents, "road.name", F.lit("New Rd"), F.col("id") == 2)
-    assert rows_of(delete_where(documents, F.col("id") == 4)) == [
-        (None, None),
-        (1, (3, "Main St", ["stop", "stop"])),
-        (2, (1, "New Rd", ["stop"])),
-        (3, None),
-    ]

@@ -10,10 +10,12 @@ from roadpulse.sources.delivery import Delivery
 from roadpulse.sources.messages import events_of
 from roadpulse.sources.topics import FolderTopic
 from roadpulse.streaming import live_risk
+from roadpulse.streaming.event_store import score_messages, stored_events
 from roadpulse.streaming.file_ingest import start_csv_ingest
 from roadpulse.streaming.paced_replay import start_paced_replay
 from roadpulse.streaming.retention import run_expiry
 from roadpulse.streaming.runner import wait_for
+from roadpulse.streaming.windows import WINDOW_PARTITIONS, start_windows
 from tests.builders import at, csv_line, delivery_of, message, tree_node, write_csv
 from tests.compare import rows_of, sql_rows
 
@@ -30,15 +32,15 @@ def test_windows_close_by_arrival_time_and_their_state_is_dropped(spark, warehou
     ]
     for batch in batches:
         topic.publish(literal_rows(spark, batch, MESSAGES))
-        scored = live_risk.score_messages(topic.stream(spark), STUMP)
-        query = live_risk.start_windows(scored, warehouse)
+        scored = score_messages(topic.stream(spark), STUMP)
+        query = start_windows(scored, warehouse)
         wait_for(query)
 
     windows = rows_of(warehouse[layouts.LIVE_WINDOWS].read(), "window_start", "events")
     assert windows == [(at(0), 2), (at(120), 1), (at(960), 1), (at(86_400), 1)]
     (state,) = query.lastProgress["stateOperators"]
     assert state["numRowsTotal"] == 2
-    assert state["numShufflePartitions"] == live_risk.WINDOW_PARTITIONS
+    assert state["numShufflePartitions"] == WINDOW_PARTITIONS
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
@@ -47,8 +49,8 @@ def test_expiry_removes_old_events_from_storage_and_spares_newer_files(spark, wa
     batches = [[-5000, 5], [10, 600, 700], [800], [4000]]
     for batch_id, arrivals in enumerate(batches):
         rows = [message(second, second, happened=-90_000) for second in arrivals]
-        scored = live_risk.score_messages(literal_rows(spark, rows, MESSAGES), STUMP)
-        store.append_batch(live_risk.stored_events(scored), batch_id)
+        scored = score_messages(literal_rows(spark, rows, MESSAGES), STUMP)
+        store.append_batch(stored_events(scored), batch_id)
     newer = set(Path(store.path).glob("*/batch_id=[23]/*.parquet"))
 
     for _ in range(2):

@@ -18,6 +18,8 @@ from roadpulse.streaming import (
     weather_calls,
     weather_join,
 )
+from roadpulse.streaming.alerts import newest_alerts
+from roadpulse.streaming.event_store import score_messages
 from tests.compare import assert_matches_sql, run_sql
 
 AS_ARRIVED = [(column, "ascending") for column in ARRIVAL_ORDER]
@@ -52,7 +54,7 @@ def test_events_windows_and_alerts(drill, tree, warehouse, check):
     drill.run(lambda: live_risk.start_live_risk(topic, tree, warehouse))
     check(warehouse[layouts.LIVE_EVENTS].read(), "live_risk_scoring")
     check(warehouse[layouts.LIVE_WINDOWS].read(), "live_risk_windows")
-    check(live_risk.newest_alerts(warehouse), "live_risk_alerts")
+    check(newest_alerts(warehouse), "live_risk_alerts")
 
 
 def test_decoding(spark, drill, messages, warehouse, check):
@@ -72,7 +74,7 @@ def test_hotspot_hits(drill, messages, archive, warehouse, check):
 
 
 def test_prediction_counts(drill, messages, tree, warehouse, check):
-    scored = live_risk.score_messages(messages, tree)
+    scored = score_messages(messages, tree)
     drill.run(lambda: hourly_counts.start_prediction_counts(scored, warehouse))
     check(hourly_counts.prediction_accuracy(warehouse), "stream_prediction_accuracy")
 

@@ -16,7 +16,7 @@ from roadpulse.plans.serving.risk import request_weather, risk_check
 from roadpulse.plans.severity.scoring import load_deployed_tree, score_accidents
 from roadpulse.sources.datasets import read_dataset
 from roadpulse.sources.delivery import Delivery
-from roadpulse.streaming.live_risk import score_messages, stored_events
+from roadpulse.streaming.event_store import score_messages, stored_events
 
 # The JVM interprets longer methods instead of compiling them.
 LONGEST_COMPILED_METHOD = 8000
