@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import zlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from roadpulse.sources.warehouse import Warehouse
 
 _POLL_SECONDS = 1
+_SETTING_LOWERED = threading.Lock()
 
 
 def start(
@@ -52,12 +54,13 @@ def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
     see the lowered setting too, so plan no large job during the block.
     """
     setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, partitions)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+    with _SETTING_LOWERED:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, partitions)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
