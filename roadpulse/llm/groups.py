@@ -25,16 +25,19 @@ def join_groups(
     keys: Sequence[str],
     spread_by: Sequence[str | Column],
     how: str = "inner",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows with their ``summarise``d groups, salting the large groups by ``spread_by``.
 
     Only the keys of the ``HOT_KEYS`` largest groups are broadcast. Any other group holds less than
-    one in ``HOT_KEYS`` of the rows. ``groups`` is read twice, so it should be a stored table.
+    one in ``HOT_KEYS`` of the rows. ``groups`` is read twice, so it should be a stored table,
+    unless the keys' ``group_rows`` come in a table of their own, ``sizes``.
     """
+    sizes = groups if sizes is None else sizes
     most = SALTS_PER_TASK * stage_width(rows.sparkSession)
     wanted = F.least(F.ceil(F.col("group_rows") / ROWS_PER_SALT), F.lit(most))
     hot = F.broadcast(
-        groups.where(F.col("group_rows") > ROWS_PER_SALT)
+        sizes.where(F.col("group_rows") > ROWS_PER_SALT)
         .orderBy(F.desc("group_rows"), *keys)
         .limit(HOT_KEYS)
         .select(*keys, wanted.alias("salts"))

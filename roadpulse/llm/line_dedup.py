@@ -56,7 +56,7 @@ def remove_repeated_runs(
         keyed.join(runs, "document", "left")
         .select("row", lines.alias("lines"), F.coalesce("runs", F.array()).alias("removed_runs"))
         .select(
-            "row.*",
+            "row",
             F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
             F.aggregate(
                 removed, F.lit(0).cast("long"), lambda n, run: n + run["stop"] - run["start"]
@@ -64,6 +64,7 @@ def remove_repeated_runs(
             removed,
             _without(F.col("lines"), removed).alias("kept_text"),
         )
+        .select("row.*", *OUTPUTS)
     )
 
 

@@ -5,20 +5,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import embedding_dedup, line_dedup, mixing, quality, simhash
+from roadpulse.llm import (
+    bpe,
+    embedding_dedup,
+    language_id,
+    language_model,
+    line_dedup,
+    mixing,
+    quality,
+    simhash,
+    substring_dedup,
+)
+from roadpulse.llm.columns import in_fold
 from roadpulse.llm.tables import read_table
+from roadpulse.llm.vocabulary import load_vocabulary, read_tokens
 
 MIX_WEIGHTS = (5, 2, 1)
 MIX_BUDGET_SHARE = 1.5
 MIX_MAX_EPOCHS = 2
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of what they decode to."""
+    coded = bpe.round_trip("text", load_vocabulary(ranks_path)).alias("coded")
+    return (
+        _texts(spark, data_dir)
+        .select("doc_id", coded)
+        .select(
+            "doc_id",
+            F.size("coded.ids").cast("long").alias("n_tokens"),
+            F.sha2(F.btrim(F.to_json("coded.ids"), F.lit("[]")), 256).alias("ids_sha256"),
+            F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+        )
+    )
+
+
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of the vectors of one label that have a cosine of 0.93 or more."""
     embeddings = read_table(spark, data_dir, "embeddings", "vec_id", "embedding", "label")
     return embedding_dedup.near_duplicate_vectors(embeddings)
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and keeps, when all strings of 400 bytes that occur twice go."""
+    cleaned = substring_dedup.remove_repeated_substrings(_texts(spark, data_dir))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by profiles that never saw the held-out fifth."""
+    held_out = in_fold("doc_id", 0, 5).alias("held_out")
+    documents = read_table(spark, data_dir, "documents", "doc_id", "text", "lang")
+    profiles = language_id.fit_profiles(documents.where(~held_out))
+    predicted = language_id.with_language(documents, profiles)
+    return predicted.select("doc_id", held_out, *language_id.OUTPUTS)
+
+
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and the verdicts on it and on its source."""
     documents = read_table(spark, data_dir, "documents", "doc_id", "text", "source")
@@ -34,6 +82,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def language_model_scores(
+    spark: SparkSession, data_dir: str, ranks_path: str | None = None
+) -> DataFrame:
+    """Each document's log10 probability, by models that never saw the held-out seventh."""
+    documents = _texts(spark, data_dir).withColumn("held_out", in_fold("doc_id", 2, 7))
+    return language_model.with_scores(documents, ~F.col("held_out"), read_tokens(ranks_path))
+
+
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and its group under links of three differing bits or fewer."""
     return simhash.near_duplicate_groups(_texts(spark, data_dir))

@@ -72,10 +72,10 @@ def drop_near_duplicates(
     key = columns.identity(id_column, text).alias("document")
     copy = F.row_number().over(Window.partitionBy("document").orderBy("document"))
     return (
-        documents.select(columns.whole_row(documents), key)
+        kept.distinct()
+        .join(documents.select(columns.whole_row(documents), key), "document")
         .withColumn("copy", copy)
         .where(F.col("copy") == 1)
-        .join(kept.distinct(), "document")
         .select("row.*")
     )
 
