@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.functions.literals import text_sql
+from roadpulse.session import stage_width
+
 SALTS = 1024
+HOT_KEYS = 4096
+ROWS_PER_SALT = 128
+SALTS_PER_TASK = 4
+KEYS_IN_A_FILTER = 1000
 
 _HASH_TABLE_BYTES_PER_ROW = 64
 # Spark's broadcast threshold is meant for compressed files, which grow about this much in memory.
@@ -45,6 +52,42 @@ def lookup_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str | Column],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Inner or left join of two large sides, where each hot key is salted in step with its rows.
+
+    Only the ``HOT_KEYS`` most frequent keys are broadcast, and any other holds less than one in
+    ``HOT_KEYS`` of the rows. The rows are read a second time to count them, unless ``sizes`` has
+    each key's ``group_rows``.
+    """
+    if sizes is None:
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
+    most = SALTS_PER_TASK * stage_width(rows.sparkSession)
+    wanted = F.least(F.ceil(F.col("group_rows") / ROWS_PER_SALT), F.lit(most))
+    hot = F.broadcast(
+        sizes.where(F.col("group_rows") > ROWS_PER_SALT)
+        .orderBy(F.desc("group_rows"), *keys)
+        .limit(HOT_KEYS)
+        .select(*keys, wanted.alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        return frame.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_salts")
+
+    return (
+        salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+        .join(salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))), [*keys, "_salt"], how)
+        .drop("_salt")
+    )
+
+
 def unseen(batch: DataFrame, store: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a cached batch whose keys are not in a much larger store.
 
@@ -55,6 +98,21 @@ def unseen(batch: DataFrame, store: DataFrame, keys: Sequence[str]) -> DataFrame
     return not_matching(batch, known, keys)
 
 
+def narrowed(store: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose ``key`` occurs in a cached batch.
+
+    The keys of a small batch also become a filter, with which the scan of files that are sorted
+    by the key skips all other pages.
+    """
+    keys = batch.select(key).distinct()
+    few = [value for (value,) in keys.limit(KEYS_IN_A_FILTER + 1).collect()]
+    if len(few) > KEYS_IN_A_FILTER:
+        return matching(store, broadcast_if_small(keys), [key])
+    known = [text_sql(one) if isinstance(one, str) else f"{one}L" for one in {*few} - {None}]
+    listed = F.expr(f"{key} IN ({', '.join(known)})") if known else F.lit(False)
+    return store.where(listed | F.isnull(key) if None in few else listed)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on like-named ``keys``, where null is a value like any other."""
     renamed = {key: f"_other_{key}" for key in keys}

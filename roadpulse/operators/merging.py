@@ -23,14 +23,18 @@ def keep_stored_values(
 
 
 def add_once(
-    stored: DataFrame, new: DataFrame, counters: Sequence[str], batch_id: int
+    stored: DataFrame,
+    new: DataFrame,
+    counters: Sequence[str],
+    batch_id: int,
+    peaks: Sequence[str] = (),
 ) -> DataFrame:
     """Add the counters of a batch to the stored rows that equal it in all other columns.
 
-    Each row remembers in ``batch_id`` the last batch it took in, so a batch that is delivered
-    again changes only the rows it had not reached.
+    The columns ``peaks`` keep the larger value. Each row remembers in ``batch_id`` the last batch
+    it took in, so a batch that is delivered again changes only the rows it had not reached.
     """
-    keys = [name for name in stored.columns if name not in (*counters, "batch_id")]
+    keys = [name for name in stored.columns if name not in (*counters, *peaks, "batch_id")]
     is_new = F.col("_is_new")
     taken_in = F.bool_or(~is_new & (F.col("batch_id") >= batch_id))
     sums = [
@@ -41,5 +45,5 @@ def add_once(
         stored.withColumn("_is_new", F.lit(False))
         .unionByName(new.withColumn("_is_new", F.lit(True)))
         .groupBy(*keys)
-        .agg(*sums, F.max("batch_id").alias("batch_id"))
+        .agg(*sums, *[F.max(name).alias(name) for name in (*peaks, "batch_id")])
     )

@@ -38,6 +38,13 @@ class Location:
             entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries
         }
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files below this folder, and their bytes."""
+        if not self.exists():
+            return 0, 0
+        summary = self.file_system.getContentSummary(self.hadoop_path)
+        return summary.getFileCount(), summary.getLength()
+
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob pattern."""
         matches = self.file_system.globStatus(self.hadoop_path.suffix(f"/{pattern}"))

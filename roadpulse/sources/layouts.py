@@ -1,5 +1,7 @@
 """Every table of a warehouse: its folder, columns, key and partitions."""
 
+from dataclasses import replace
+
 from roadpulse import schemas
 from roadpulse.sources.table import Layout
 
@@ -28,7 +30,25 @@ STREAMED_ARCHIVE = Layout(
     f"{schemas.CURATED}, line_id bigint",
     keys=("id",),
     partition_by=("state", "year"),
-    keys_move=True,
+)
+STREAMED_IDS = Layout(
+    "indexes/streamed_ids",
+    "id string, line_id bigint, state string, year int, bucket int",
+    keys=("id",),
+    partition_by=("bucket",),
+    sort_by=("id",),
+)
+ARCHIVED_IDS = Layout(
+    "indexes/archived_ids",
+    "id string, bucket int",
+    keys=("id",),
+    partition_by=("bucket",),
+    sort_by=("id",),
+)
+REPLAYED_DELIVERIES = Layout(
+    "landing/replayed_deliveries",
+    "fingerprint string, first_id bigint, last_id bigint, is_published boolean",
+    keys=("fingerprint",),
 )
 INGESTED_FILES = Layout(
     "landing/ingested_files",
@@ -51,12 +71,20 @@ RULES = Layout("tables/severe_rules", _RULE, keys=("rule",))
 
 # Report documents and the changes that were applied to them.
 
-REPORTS = Layout("tables/reports", schemas.REPORTS, keys=("report_id",))
+REPORTS = Layout(
+    "tables/reports",
+    f"{schemas.REPORTS}, bucket int",
+    keys=("report_id",),
+    partition_by=("bucket",),
+    sort_by=("report_id",),
+)
+ORIGINAL_REPORTS = replace(REPORTS, folder="tables/original_reports")
 REPORT_JOURNAL = Layout(
     "tables/report_journal",
-    f"{schemas.REPORT_CHANGES}, change_date date",
-    keys=("change_id",),
-    partition_by=("change_date",),
+    f"{schemas.REPORT_CHANGES}, bucket int",
+    keys=("report_id", "changed_at", "change_id"),
+    partition_by=("bucket",),
+    sort_by=("report_id",),
 )
 
 # Views that the batch jobs publish.
@@ -141,37 +169,48 @@ LIVE_EVENTS = Layout(
 LIVE_WINDOWS = Layout(
     "live/windows",
     """state string, window_start timestamp_ntz, window_end timestamp_ntz, events bigint,
-    avg_risk double, max_risk double, high_risk_events bigint, updated_at timestamp_ntz,
-    window_date date""",
+    risk_tenths bigint, max_risk double, high_risk_events bigint, updated_at timestamp_ntz,
+    batch_id bigint, window_date date""",
     keys=("state", "window_start"),
     partition_by=("window_date",),
 )
 UNIQUE_EVENTS = Layout(
     "live/unique_events",
     """message_id bigint, arrived_at timestamp_ntz, id string, event_time timestamp_ntz,
-    state string, severity_actual int, event_hour string, batch_id bigint""",
+    state string, severity_actual int, event_hour string""",
     keys=("message_id",),
-    partition_by=("event_hour", "batch_id"),
+    partition_by=("event_hour",),
+    sort_by=("event_time",),
 )
 WEATHER_CALLS = Layout(
     "live/weather_calls",
     """message_id bigint, cell_lat bigint, cell_lng bigint, called_at timestamp_ntz,
-    events_served bigint, first_batch_id bigint, batch_id bigint, call_date date""",
+    events_served bigint, call_date date""",
     keys=("message_id",),
     partition_by=("call_date",),
 )
+CELL_ARRIVALS = Layout(
+    "live/cell_arrivals",
+    """cell_lat bigint, cell_lng bigint, at bigint, message_id bigint, events bigint,
+    arrival_hour string""",
+    keys=("message_id",),
+    partition_by=("arrival_hour",),
+    sort_by=("at",),
+)
 LIVE_READINGS = Layout(
     "live/readings",
-    f"{schemas.WEATHER_READINGS}, fetch_hour string, batch_id bigint",
-    partition_by=("fetch_hour", "batch_id"),
+    f"{schemas.WEATHER_READINGS}, batch_id bigint, fetch_hour string",
+    partition_by=("fetch_hour",),
+    sort_by=("fetched_at",),
 )
 EVENT_WEATHER = Layout(
     "live/event_weather",
     """message_id bigint, event_time timestamp_ntz, reading_id bigint, weather_bucket string,
     temperature_f double, lat double, lng double, own_bucket string, own_temperature_f double,
-    is_revision boolean, event_hour string, batch_id bigint""",
+    is_revision boolean, batch_id bigint, event_hour string""",
     keys=("message_id", "batch_id"),
-    partition_by=("event_hour", "batch_id"),
+    partition_by=("event_hour",),
+    sort_by=("event_time",),
 )
 HOTSPOT_HITS = Layout(
     "live/hotspot_hits",
@@ -189,9 +228,11 @@ PREDICTION_COUNTS = Layout(
 )
 LIVE_ACCIDENTS = Layout(
     "live/accidents",
-    "id string, state string, severity int, batch_id bigint",
+    """id string, state string, severity int, arrived_at timestamp_ntz, message_id bigint,
+    batch_id bigint, bucket int""",
     keys=("id",),
-    partition_by=("batch_id",),
+    partition_by=("bucket",),
+    sort_by=("id",),
 )
 STATE_TOTALS = Layout(
     "live/state_totals",
@@ -199,6 +240,7 @@ STATE_TOTALS = Layout(
     severe bigint, batch_id bigint""",
     keys=("state",),
 )
+LIVE_CLOCK = Layout("live/clock", "now timestamp_ntz")
 
 # What the serving layer shows.
 
@@ -213,6 +255,12 @@ LIVE_TOP_EVENTS = Layout(
     predicted_severity int, severity_actual int, risk_score double""",
     keys=("rank",),
 )
+LIVE_MAP = Layout(
+    "views/live_map",
+    """rank int, message_id bigint, ingested_at timestamp_ntz, lat double, lng double,
+    city string, state string, street string, weather string, risk_score double""",
+    keys=("rank",),
+)
 LIVE_STATES = Layout(
     "views/live_states",
     "rank int, state string, events bigint, avg_risk double, weighted_avg_risk double",
@@ -242,6 +290,9 @@ MODELS = Layout(
     keys=("name",),
     partition_by=("name",),
 )
+CALIBRATION = Layout(
+    "models/risk_calibration", "risk_score double, calibrated_p double", keys=("risk_score",)
+)
 BATCH_RUNS = Layout(
     "runs/daily",
     """task string, status string, row_count bigint, attempts int, error string,

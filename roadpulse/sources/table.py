@@ -7,11 +7,12 @@ one that fails leaves them as they were. A partition has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+import re
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,9 +24,15 @@ from roadpulse.scratch import cached
 from roadpulse.sources.datasets import literal_rows
 from roadpulse.sources.files import Location
 
+SPARE_FILES = 24
+
 # A table without partition columns lies in this one partition, so that it too can be swapped.
 _WHOLE = "part"
 _LARGE_FILE_BYTES = 2 * 2**20
+# What compaction may rewrite for each small file that it gets rid of.
+_BYTES_PER_SPARED_FILE = 4 * 2**20
+# The characters that Hive's folder names spell as %XX.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 # The values of the partition columns as text, the outermost first.
 Partition = tuple[str, ...]
@@ -36,6 +43,7 @@ class Layout:
     """Where a table lies below the warehouse root, and how it is typed, keyed and partitioned.
 
     ``keys_move`` says that a key can change its partition, so a merge must look for it in all.
+    Files are written in the order ``sort_by``, so that a filter on it skips most of their pages.
     """
 
     folder: str
@@ -43,6 +51,7 @@ class Layout:
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     keys_move: bool = False
+    sort_by: tuple[str, ...] = ()
 
 
 class Table:
@@ -62,9 +71,10 @@ class Table:
 
     def read_partitions(self, wanted: Iterable[str]) -> DataFrame:
         """The rows with these labels in the first partition column, without listing the rest."""
-        folders = [self._folder(label) for label in set(wanted)]
-        found = [folder.path for folder in folders if folder.exists()]
-        return self._conform(self._scan(*found)) if found else self._empty()
+        return self._read_only({(label,) for label in wanted})
+
+    def has_partition(self, label: str) -> bool:
+        return self._folder(label).exists()
 
     def stored_labels(self) -> list[str]:
         """The labels of the first partition column, from the folder names alone."""
@@ -85,12 +95,45 @@ class Table:
         self.replace_partitions(rows)
         # Old files are left in the partitions that got no row.
         if left_over := old_files and old_files & self._files():
-            self.drop_partitions(self._partitions_of(self._scan(*map(unquote, left_over))))
+            self.drop_partitions(self.partitions_of(self._scan(*map(unquote, left_over))))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions they fall in, and leave the others."""
         self._write(self._clustered(rows))
 
+    def rewrite(
+        self, partitions: Collection[Partition], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace these partitions by what ``change`` makes of their rows. No other is opened."""
+        if not partitions:
+            return
+        self.recover()
+        stored = self._read_only(partitions)
+        old_files = set(stored.inputFiles())
+        self.replace_partitions(change(stored))
+        if left_over := old_files and old_files & set(self._read_only(partitions).inputFiles()):
+            self.drop_partitions(self.partitions_of(self._scan(*map(unquote, left_over))))
+
+    def compact(
+        self,
+        partitions: Iterable[Partition],
+        spare_files: int = SPARE_FILES,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Rewrite the given partitions that have over ``spare_files`` more than their size needs.
+
+        A larger partition waits for more files, so the cost per append doesn't grow with it.
+        """
+        self.rewrite([part for part in partitions if self.is_fragmented(part, spare_files)], merge)
+
+    def is_fragmented(self, partition: Partition, spare_files: int = SPARE_FILES) -> bool:
+        files, size = self._folder(*partition).usage()
+        return files > spare_files + size // _BYTES_PER_SPARED_FILE
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows as new files. Doing it twice stores them twice."""
+        self._writer(self._clustered(rows)).mode("append").parquet(self.path)
+
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Append a micro-batch as its own partition, so that a repeat only replaces itself."""
         if "batch_id" not in self.layout.partition_by:
@@ -109,16 +152,16 @@ class Table:
             return
         keys, stored = self.layout.keys, self._read_evenly()
         with cached(self._conform(rows)) as new:
-            gaining, losing = self._partitions_of(new), set()
+            gaining, losing = self.partitions_of(new), set()
             if not gaining:
                 return
             is_small = fits_broadcast(new.select(*keys))
             new_keys = F.broadcast(new.select(*keys)) if is_small else new.select(*keys)
             if self.layout.keys_move:
-                losing = self._partitions_of(matching(stored, new_keys, keys)) - gaining
+                losing = self.partitions_of(matching(stored, new_keys, keys)) - gaining
             touched = self._within(stored, gaining | losing)
             kept = not_matching(touched, new_keys, keys)
-            emptied = losing and losing - self._partitions_of(self._within(kept, losing))
+            emptied = losing and losing - self.partitions_of(self._within(kept, losing))
 
             added = keep_stored_values(touched, new, keys, insert_only)
             if is_small:
@@ -128,23 +171,25 @@ class Table:
                 self._write(self._clustered(kept.unionByName(added)))
         self.drop_partitions(emptied)
 
-    def add_batch(self, rows: DataFrame, counters: Sequence[str], batch_id: int) -> None:
+    def add_batch(
+        self, rows: DataFrame, counters: Sequence[str], batch_id: int, peaks: Sequence[str] = ()
+    ) -> None:
         """Add a micro-batch's counters to the stored ones, once even if it is repeated."""
         self.recover()
         if not self.exists():
             self.replace_partitions(_stamped(rows, batch_id))
             return
         with cached(self._conform(_stamped(rows, batch_id))) as new:
-            touched = self._within(self.read(), self._partitions_of(new))
-            self.replace_partitions(add_once(touched, new, counters, batch_id))
+            touched = self._read_only(self.partitions_of(new))
+            self.replace_partitions(add_once(touched, new, counters, batch_id, peaks))
 
     def delete(self, where: Column) -> None:
         """Take out the rows where the condition is true, and write only their partitions."""
         self.recover()
         stored = self.read()
-        touched = self._partitions_of(stored.where(where))
+        touched = self.partitions_of(stored.where(where))
         kept = delete_where(self._within(stored, touched), where)
-        remaining = touched and self._partitions_of(kept)
+        remaining = touched and self.partitions_of(kept)
         if remaining:
             self._write(kept)
         self.drop_partitions(touched - remaining)
@@ -188,9 +233,20 @@ class Table:
         return self._conform(scan.where(is_large)).union(self._conform(scan.where(~is_large)))
 
     def _write(self, rows: DataFrame) -> None:
-        writer = self._placed(rows).write.mode("overwrite").partitionBy(*self._levels)
+        writer = self._writer(rows).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        placed = self._placed(rows)
+        if self.layout.sort_by:
+            placed = placed.sortWithinPartitions(*self._levels, *self.layout.sort_by)
+        return placed.write.partitionBy(*self._levels)
+
+    def _read_only(self, partitions: Iterable[Partition]) -> DataFrame:
+        folders = [self._folder(*partition) for partition in partitions]
+        found = [folder.path for folder in folders if folder.exists()]
+        return self._conform(self._scan(*found)) if found else self._empty()
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Small partitions get one file each, and a hot one is split over several tasks."""
         if rows.isLocal():
@@ -199,7 +255,7 @@ class Table:
             return self._conform(rows).hint("rebalance", *self.layout.partition_by)
         return self._conform(rows)
 
-    def _partitions_of(self, rows: DataFrame) -> set[Partition]:
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
         found = self._placed(rows).select(*self._levels).distinct()
         return {tuple(row) for row in found.select(*self._partition_values()).collect()}
 
@@ -224,8 +280,10 @@ class Table:
     def _files(self) -> set[str]:
         return set(self._scan(self.path).inputFiles()) if self.exists() else set()
 
-    def _folder(self, label: str) -> Location:
-        return Location(self.spark, f"{self.path}/{self._levels[0]}={label}")
+    def _folder(self, *values: str) -> Location:
+        names = [_ESCAPED.sub(lambda odd: f"%{ord(odd[0]):02X}", str(value)) for value in values]
+        below = "/".join(f"{level}={name}" for level, name in zip(self._levels, names))
+        return Location(self.spark, f"{self.path}/{below}")
 
     def _empty(self) -> DataFrame:
         return literal_rows(self.spark, [], self.layout.schema)
