@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import KM_PER_DEGREE
 from roadpulse.functions.severity import SEVERITIES
+from roadpulse.operators.joins import lookup_join
 from roadpulse.operators.ranking import most_frequent
-from roadpulse.operators.totals import severity_totals, with_ratios
+from roadpulse.operators.totals import merged_totals, severity_totals, with_ratios
 from roadpulse.scratch import checkpoint
 
 MIN_ACCIDENTS = 30
@@ -35,14 +36,44 @@ def measure_hotspots(
         )
         .where(F.col("accidents") >= min_accidents)
     )
+    return _with_risk_index(groups)
+
+
+def describe_hotspots(
+    accidents: DataFrame, keys: Sequence[str], min_accidents: int = MIN_ACCIDENTS
+) -> DataFrame:
+    """``measure_hotspots`` with each one's commonest ``city`` and ``state`` and its ``top_street``.
+
+    The accidents are read once, into totals and moments per street, from which the rest follows.
+    """
+    n, axes = F.col("accidents"), ("lat", "lng")
+    moments = [F.struct(F.avg(axis).alias("mean"), F.var_pop(axis).alias("var")) for axis in axes]
+    streets = checkpoint(
+        accidents.groupBy(*keys, "city", "state", "street").agg(
+            *severity_totals(), *[pair.alias(f"own_{axis}") for pair, axis in zip(moments, axes)]
+        )
+    )
+    means = [(F.sum(n * F.col(f"own_{axis}.mean")) / F.sum(n)).alias(axis) for axis in axes]
+    centres = checkpoint(
+        streets.groupBy(*keys).agg(*means, F.sum(n).alias("n")).where(F.col("n") >= min_accidents)
+    )
+    squares = [
+        F.sum(n * (F.col(f"own_{axis}.var") + (F.col(f"own_{axis}.mean") - F.col(axis)) ** 2))
+        for axis in axes
+    ]
+    spread = F.sqrt(F.greatest(*squares) / F.greatest(F.sum(n) - 1, F.lit(1)))
+    groups = checkpoint(
+        lookup_join(streets, centres, keys, "street")
+        .groupBy(*keys, *axes)
+        .agg(*merged_totals(), (KM_PER_DEGREE * spread).alias("radius_km"))
+    )
+    towns = most_frequent(streets, keys, ["city", "state"], n)
+    names = most_frequent(streets, keys, ["street"], n).withColumnRenamed("street", "top_street")
+    return _with_risk_index(groups).join(towns.join(names, list(keys)), list(keys))
+
+
+def _with_risk_index(groups: DataFrame) -> DataFrame:
     worst_possible = groups.agg(F.max("accidents")).scalar() * SEVERITIES[-1]
     return with_ratios(groups).withColumn(
         "risk_index", 100 * F.col("severity_sum") / worst_possible
     )
-
-
-def with_place_names(hotspots: DataFrame, accidents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Name each hotspot by its commonest ``city`` and ``state`` and its ``top_street``."""
-    towns = most_frequent(accidents, keys, ["city", "state"])
-    streets = most_frequent(accidents, keys, ["street"]).withColumnRenamed("street", "top_street")
-    return hotspots.join(towns.join(streets, list(keys)), list(keys))

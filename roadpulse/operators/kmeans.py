@@ -1,7 +1,7 @@
 """K-means over positions, in plain degrees.
 
-Centres are a NumPy array of (lat, lng) rows; a cluster's id is its row number. Spark ML seeds them
-and brings them close on pooled grid cells, and exact passes over every point finish the work.
+Centres are a NumPy array of (lat, lng) rows; a cluster's id is its row number. ``fit`` is Spark
+ML's k-means on every position. That can't start from given centres, so ``Points.refine`` does.
 """
 
 from __future__ import annotations
@@ -14,33 +14,51 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.geo import grid_cell
-from roadpulse.scratch import cached, checkpoint
+from roadpulse.scratch import cached
 from roadpulse.session import stage_width
 
 # The functions that run in tasks travel with them, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EXACT_ITERATIONS = 3
-
-_GRIDS = (16, 256, 4096, 65536)
-_CELLS_PER_CLUSTER = 4
-_SEEDING_STEPS = 5
 _POINTS_PER_RUN = 1024
 
 
 @dataclass(frozen=True)
-class Cells:
-    """Mean positions (``features``) of the occupied cells of a grid, each with its ``weight``."""
+class Clustering:
+    """Fitted ``centres``, and as ``cost`` the points' squared distances to the nearest one."""
+
+    centres: np.ndarray
+    cost: float
+    model: KMeansModel | None = None
+
+    def silhouette(self, vectors: DataFrame) -> float:
+        """The mean silhouette under squared distance; 0 with fewer than two clusters."""
+        if len(self.centres) < 2:
+            return 0.0
+        return ClusteringEvaluator().evaluate(self.model.transform(vectors))
 
-    rows: DataFrame
-    count: int
-    side_degrees: float
+
+def as_vectors(frame: DataFrame) -> DataFrame:
+    return frame.select(array_to_vector(F.array("lat", "lng")).alias("features"))
+
+
+def fit(vectors: DataFrame, k: int, max_iterations: int, seed: int) -> Clustering:
+    """At most ``k`` clusters of all the ``vectors``; few distinct positions give fewer."""
+    if vectors.isEmpty():
+        return Clustering(np.empty((0, 2)), 0.0)
+    if k == 1:
+        moments = Summarizer.metrics("mean", "variance", "count").summary(F.col("features"))
+        mean, variance, count = vectors.select(moments).first()[0]
+        return Clustering(np.array([mean]), float(sum(variance)) * (count - 1))
+    model = KMeans(k=k, maxIter=max_iterations, seed=seed).fit(vectors)
+    return Clustering(np.array(model.clusterCenters()), model.summary.trainingCost, model)
 
 
 class Points:
@@ -56,52 +74,21 @@ class Points:
         """
         counts = np.zeros((len(centres), 1))
         for _ in range(max_iterations):
-            counts, sums, _squares = self._moments(centres)
+            counts, sums = self._moments(centres)
             moved = np.where(counts > 0, sums / np.maximum(counts, 1), centres)
             if np.array_equal(moved, centres):
                 break
             centres = moved
         return centres, counts.ravel().astype(np.int64)
 
-    def cost(self, centres: np.ndarray) -> float:
-        """The sum of squared distances to the nearest centre."""
-        return float(self._moments(centres)[2].sum())
-
-    def quality(self, centres: np.ndarray) -> tuple[int, float, float]:
-        """The number of points, the cost and the mean silhouette under squared distance.
-
-        A point's mean squared distance to a cluster is that to its mean plus its variance, so no
-        two points are ever compared. With fewer than two clusters the silhouette is 0.
-        """
-        moments = self._moments(centres)
-        used = moments[0].ravel() > 0
-        centres, counts, sums, squares = (table[used] for table in (centres, *moments))
-        size, cost = int(counts.sum()), float(squares.sum())
-        if len(centres) < 2:
-            return size, cost, 0.0
-        means = sums / counts
-        variances = np.maximum((squares / counts).ravel() - ((means - centres) ** 2).sum(axis=1), 0)
-
-        def silhouettes(run: np.ndarray) -> np.ndarray:
-            own, rows = _nearest(run, centres), np.arange(run.shape[1])
-            distances, others = _squared_distances(run, means) + variances, counts[own, 0] - 1
-            inside = distances[rows, own] * (others + 1) / np.maximum(others, 1)
-            distances[rows, own] = np.inf
-            outside = distances.min(axis=1)
-            return np.sum((outside - inside) / np.maximum(inside, outside), where=others > 0)
-
-        return size, cost, float(self._sum(silhouettes, (1,))[0]) / size
-
     def _moments(self, centres: np.ndarray) -> list[np.ndarray]:
-        """Per centre: the count, the position sums and the squared distances of its points."""
+        """Per centre: the count and the position sums of its points."""
 
         def moments(run: np.ndarray) -> np.ndarray:
             own = _nearest(run, centres)
-            squares = ((run - centres.T[:, own]) ** 2).sum(axis=0)
-            terms = (None, *run, squares)
-            return np.array([np.bincount(own, term, len(centres)) for term in terms])
+            return np.array([np.bincount(own, term, len(centres)) for term in (None, *run)])
 
-        return np.hsplit(self._sum(moments, (4, len(centres))).T, [1, 3])
+        return np.hsplit(self._sum(moments, (3, len(centres))).T, [1])
 
     def _sum(self, measure: Callable[[np.ndarray], np.ndarray], shape: tuple) -> np.ndarray:
         """Add up a measure over all points. A fixed number of tasks each return one row of sums."""
@@ -131,40 +118,6 @@ def packed(frame: DataFrame) -> Iterator[Points]:
         yield Points(blocks)
 
 
-def pool(frame: DataFrame, k: int) -> Cells:
-    """Merge positions into weighted cell means, on the coarsest grid with enough cells for ``k``.
-
-    The size of the result depends on the area that the points cover, not on their number.
-    """
-    position = array_to_vector(F.array(F.avg("lat"), F.avg("lng"))).alias("features")
-    for cells_per_degree in _GRIDS:
-        cell = grid_cell(cells_per_degree)
-        means = frame.withColumns(cell).groupBy(*cell).agg(position, F.count("*").alias("weight"))
-        rows = checkpoint(means.sortWithinPartitions(*cell))
-        cells = Cells(rows, rows.count(), 1 / cells_per_degree)
-        if cells.count >= _CELLS_PER_CLUSTER * k:
-            break
-    return cells
-
-
-def fit(points: Points, cells: Cells, k: int, max_iterations: int, seed: int) -> np.ndarray:
-    """At most ``k`` centres for ``points``, of which ``cells`` is the pooled form."""
-    exact = min(EXACT_ITERATIONS, max_iterations)
-    if cells.count <= k:
-        return np.array([cell["features"] for cell in cells.rows.collect()]).reshape(-1, 2)
-    if k == 1:
-        return points.refine(np.zeros((1, 2)), 1)[0]
-    coarse = KMeans(
-        k=k,
-        weightCol="weight",
-        initSteps=_SEEDING_STEPS,
-        maxIter=max_iterations - exact,
-        tol=cells.side_degrees / 2,
-        seed=seed,
-    ).fit(cells.rows)
-    return points.refine(np.array(coarse.clusterCenters()), exact)[0]
-
-
 def with_cluster(frame: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the ``cluster_id`` of the nearest centre; ties go to the lowest."""
 

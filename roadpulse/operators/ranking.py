@@ -36,11 +36,16 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFr
     return top_per_group(frame, keys, order, 1).drop("rank")
 
 
-def most_frequent(frame: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The commonest ``values`` of each group. Null is a value, and ties go to the lowest."""
+def most_frequent(
+    frame: DataFrame, keys: Sequence[str], values: Sequence[str], count: Column | int = 1
+) -> DataFrame:
+    """The commonest ``values`` of each group, where a row stands for ``count`` occurrences.
+
+    Null is a value, and ties go to the lowest.
+    """
     return (
         frame.groupBy(*keys, *values)
-        .agg((-F.count("*")).alias("_rarity"))
+        .agg((-F.sum(F.lit(count))).alias("_rarity"))
         .groupBy(*keys)
         .agg(F.min(F.struct("_rarity", *values)).alias("_leader"))
         .select(*keys, *[f"_leader.{value}" for value in values])

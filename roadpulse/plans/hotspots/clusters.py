@@ -14,10 +14,10 @@ from roadpulse.functions.geo import geo_point
 from roadpulse.functions.literals import array_literal
 from roadpulse.functions.sampling import is_drawn
 from roadpulse.operators import kmeans
-from roadpulse.operators.hotspots import MIN_ACCIDENTS, measure_hotspots, with_place_names
+from roadpulse.operators.hotspots import MIN_ACCIDENTS, describe_hotspots
 from roadpulse.plans.hotspots.grids import CELL, with_cell
-from roadpulse.scratch import materialize
-from roadpulse.session import concurrently
+from roadpulse.scratch import cached
+from roadpulse.session import concurrently, spread
 from roadpulse.sources import layouts
 from roadpulse.sources.datasets import literal_rows, read_dataset
 from roadpulse.sources.files import Location
@@ -46,12 +46,12 @@ def sweep(
     That is the one with the highest silhouette, the smallest on ties.
     """
     sample = accidents.where(is_drawn("id", share, SEED, "sample"))
-    cells = kmeans.pool(sample, max(candidates))
-    with kmeans.packed(sample) as points:
+    with cached(kmeans.as_vectors(sample)) as vectors:
+        sample_rows = vectors.count()
 
         def trial(k: int) -> dict:
-            centres = kmeans.fit(points, cells, k, SWEEP_ITERATIONS, SEED)
-            sample_rows, cost, silhouette = points.quality(centres)
+            clustering = kmeans.fit(vectors, k, SWEEP_ITERATIONS, SEED)
+            cost, silhouette = clustering.cost, clustering.silhouette(vectors)
             run.metrics(step=k, silhouette=silhouette, cost=cost)
             return {"k": k, "sample_rows": sample_rows, "cost": cost, "silhouette": silhouette}
 
@@ -62,12 +62,11 @@ def sweep(
 
 def train_centres(accidents: DataFrame, k: int, warehouse: Warehouse, run: Run) -> str:
     """Fit ``k`` centres on all accidents, save and register them, and return their path."""
-    with kmeans.packed(accidents) as points:
-        centres = kmeans.fit(points, kmeans.pool(accidents, k), k, ITERATIONS, SEED)
-        cost = points.cost(centres)
+    with cached(kmeans.as_vectors(spread(accidents.select("id", "lat", "lng"), "id"))) as vectors:
+        fitted = kmeans.fit(vectors, k, ITERATIONS, SEED)
     path = warehouse.path("models", MODEL_NAME, f"{run.id}.json")
-    Location(warehouse.spark, path).write_text(json.dumps({"centres": centres.tolist()}))
-    register_model(warehouse, run, MODEL_NAME, path, {"k": k}, {"final_cost": cost})
+    Location(warehouse.spark, path).write_text(json.dumps({"centres": fitted.centres.tolist()}))
+    register_model(warehouse, run, MODEL_NAME, path, {"k": k}, {"final_cost": fitted.cost})
     return path
 
 
@@ -92,9 +91,8 @@ def run_cluster_hotspots(
             k = next(trial["k"] for trial in trials if trial["chosen"])
         centres = load_centres(warehouse.spark, train_centres(accidents, k, warehouse, run))
         facts = accidents.select("lat", "lng", "severity", "city", "state", "street")
-        labelled = materialize(kmeans.with_cluster(facts, centres))
-        measured = measure_hotspots(labelled, ["cluster_id"], min_accidents)
-        named = with_place_names(measured, labelled, ["cluster_id"])
+        labelled = kmeans.with_cluster(facts, centres)
+        named = describe_hotspots(labelled, ["cluster_id"], min_accidents)
         table.replace(named.withColumn("k", F.lit(k)))
 
         hotspots = table.read()

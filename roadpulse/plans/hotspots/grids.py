@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.geo import grid_cell
 from roadpulse.functions.hexagons import HexagonGrid
 from roadpulse.functions.once import fields_once
-from roadpulse.operators.hotspots import MIN_ACCIDENTS, measure_hotspots, with_place_names
+from roadpulse.operators.hotspots import MIN_ACCIDENTS, describe_hotspots, measure_hotspots
 from roadpulse.operators.ranking import with_global_rank
 from roadpulse.sources import layouts
 from roadpulse.sources.datasets import read_dataset
@@ -78,5 +78,4 @@ def hexagon_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ranked_hotspots(accidents: DataFrame, keys: Sequence[str], min_accidents: int) -> DataFrame:
     order = [F.desc("severity_sum"), *map(F.asc, keys)]
-    ranked = with_global_rank(measure_hotspots(accidents, keys, min_accidents), order)
-    return with_place_names(ranked, accidents, keys)
+    return with_global_rank(describe_hotspots(accidents, keys, min_accidents), order)

@@ -1,8 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import functions as F
 
 from roadpulse.operators import kmeans
 from tests.builders import frame
@@ -23,24 +20,24 @@ def positions():
 
 
 def test_fitting_finds_the_towns(spark, positions):
-    rows = positions_frame(spark, positions)
-    with kmeans.packed(rows) as points:
-        centres = kmeans.fit(points, kmeans.pool(rows, 4), 4, 40, seed=7)
-    assert np.array(sorted(centres.tolist())) == pytest.approx(TOWNS, abs=0.01)
+    fitted = kmeans.fit(kmeans.as_vectors(positions_frame(spark, positions)), 4, 40, seed=7)
+    assert np.array(sorted(fitted.centres.tolist())) == pytest.approx(TOWNS, abs=0.01)
 
 
-def test_quality_equals_brute_force_and_the_silhouette_of_spark_ml(spark, positions):
-    positions = np.vstack([positions, [(60.0, -150.0)]])
-    centres = np.vstack([TOWNS + 0.01, [(34.0, -118.21), (60.0, -150.0), (0.0, 0.0)]])
-    rows = positions_frame(spark, positions).repartition(2)
-    with kmeans.packed(rows) as points:
-        found = points.quality(centres)
+def test_centres_cost_and_silhouette_are_those_of_the_points_themselves(spark):
+    positions = TOWNS[0] + np.random.default_rng(5).uniform(0, 0.3, (400, 2))
+    vectors = kmeans.as_vectors(positions_frame(spark, positions))
+    fitted = kmeans.fit(vectors, 5, 40, seed=7)
 
-    cost = ((positions[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum()
-    vectors = rows.withColumn("features", array_to_vector(F.array("lat", "lng")))
-    evaluator = ClusteringEvaluator(predictionCol="cluster_id")
-    silhouette = evaluator.evaluate(kmeans.with_cluster(vectors, centres))
-    assert found == pytest.approx((len(positions), cost, silhouette))
+    to_centres = ((positions[:, None] - fitted.centres) ** 2).sum(axis=2)
+    member = to_centres.argmin(axis=1)[:, None] == np.arange(5)
+    sizes = member.sum(axis=0)
+    assert fitted.centres == pytest.approx(member.T @ positions / sizes[:, None], abs=1e-4)
+    assert fitted.cost == pytest.approx(to_centres.min(axis=1).sum())
+    means = ((positions[:, None] - positions) ** 2).sum(axis=2) @ member / (sizes - member)
+    inside, outside = means[member], np.where(member, np.inf, means).min(axis=1)
+    silhouette = np.mean((outside - inside) / np.maximum(inside, outside))
+    assert fitted.silhouette(vectors) == pytest.approx(silhouette)
 
 
 def test_ties_go_to_the_lowest_centre_and_an_unused_one_stays(spark):
@@ -52,8 +49,8 @@ def test_ties_go_to_the_lowest_centre_and_an_unused_one_stays(spark):
 @pytest.mark.parametrize(("distinct", "k"), [(0, 5), (1, 5), (3, 5), (3, 1)])
 def test_few_positions_give_few_clusters(spark, distinct, k):
     rows = positions_frame(spark, np.repeat(TOWNS[:distinct], 10, axis=0))
-    with kmeans.packed(rows) as points:
-        centres = kmeans.fit(points, kmeans.pool(rows, k), k, 10, seed=7)
-        size, _, silhouette = points.quality(centres)
-    assert (len(centres), size) == (min(distinct, k), 10 * distinct)
-    assert silhouette == pytest.approx(1 if len(centres) > 1 else 0)
+    vectors = kmeans.as_vectors(rows)
+    fitted = kmeans.fit(vectors, k, 10, seed=7)
+    assert len(fitted.centres) == min(distinct, k)
+    assert fitted.cost == pytest.approx(30 * TOWNS[:3].var(axis=0).sum() if k == 1 else 0)
+    assert fitted.silhouette(vectors) == pytest.approx(1 if len(fitted.centres) > 1 else 0)

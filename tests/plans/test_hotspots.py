@@ -93,3 +93,23 @@ def test_clustered_hotspots_change_only_the_proximity_of_a_risk_check(spark, sam
         assert found["score"] == pytest.approx(min(100, max(5, found["proximity"]) * factor))
         assert found["weather_bucket"] == grid["weather_bucket"]
         assert (found["hotspots"] == 0) == (found["proximity"] == 0)
+
+
+def test_the_hotspot_query_keeps_its_laws(spark, sample_dir):
+    hotspots = clusters.hotspots_kmeans(spark, sample_dir).toPandas()
+    positions = positions_in(sample_dir)
+    (k,) = hotspots.k.unique()
+    assert k in clusters.CANDIDATES and hotspots.cluster_id.is_unique and len(hotspots) <= k
+    assert hotspots.accidents.min() >= 30
+    assert 0 <= len(positions) - hotspots.accidents.sum() <= 29 * (k - len(hotspots))
+    to_nearest = squared_distances(positions, hotspots[["lat", "lng"]].to_numpy()).min(axis=1)
+    assert np.median(to_nearest) <= 1
+    relative_size = hotspots.accidents / hotspots.accidents.max()
+    assert np.allclose(hotspots.risk_index, 25 * relative_size * hotspots.avg_severity)
+
+
+def test_the_hexagon_query_ranks_hotspots_of_thirty_accidents(spark, sample_dir):
+    hotspots = grids.hexagon_hotspots(spark, sample_dir).orderBy("rank").toPandas()
+    assert hotspots["rank"].tolist() == list(range(1, len(hotspots) + 1))
+    assert hotspots.accidents.min() >= 30 and hotspots.risk_index.is_monotonic_decreasing
+    assert not hotspots.duplicated(["hex_row", "hex_column"]).any()
