@@ -3,38 +3,49 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import count
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.models.features import nominal
 from roadpulse.scratch import checkpoint
+from roadpulse.sources.datasets import literal_rows
 from roadpulse.sources.files import Location
 
 PENALTY = 0.1
 L1_SHARE = 0.2
 NUMBERS = ("lag1", "lag7", "mean7", "mean28", "month", "is_weekend")
 WEEKDAYS = range(1, 8)
+REGRESSION, SEVEN_DAY_MEAN = "regression", "seven_day_mean"
 
 
-def _terms(places: Sequence[str]) -> dict[str, Column]:
-    """The numbers, then one indicator per weekday and per place."""
+def _terms() -> dict[str, Column]:
+    """The numbers, then one indicator per weekday."""
     terms = {name: F.col(name) for name in NUMBERS}
     terms |= {f"day_of_week={day}": F.col("day_of_week") == day for day in WEEKDAYS}
-    terms |= {f"place={place}": F.col("place") == place for place in places}
     return {name: term.cast("double") for name, term in terms.items()}
 
 
+def _with_value_of_place(days: DataFrame, values: Mapping[str, float]) -> DataFrame:
+    rows = [{"place": place, "of_place": value} for place, value in values.items()]
+    table = literal_rows(days.sparkSession, rows, "place string, of_place double")
+    return days.join(table, "place", "left")
+
+
 @dataclass(frozen=True)
 class ForecastModel:
     """Named coefficients, so that the saved model can be read and applied as plain arithmetic."""
 
+    method: str
     intercept: float
     coefficients: dict[str, float]
-    places: list[str]
+    place_levels: dict[str, float]
 
     @classmethod
     def fit(
@@ -42,24 +53,34 @@ class ForecastModel:
     ) -> ForecastModel:
         """Elastic-net regression of ``accidents``; each of the ``places`` gets its own level.
 
-        Without a day to learn from, the forecast is the mean of the last seven days.
+        Without a day to learn from, the ``method`` is the mean of the last seven days.
         """
-        inputs = [*NUMBERS, "day_of_week", *(["place"] if places else [])]
-        terms = _terms(places)
+        terms, place = _terms(), ["place"] if places else []
+        numbers = array_to_vector(F.array(*terms.values())).alias("numbers")
         # Most days of small towns look alike. Counting them loses nothing and shrinks the input.
         examples = checkpoint(
-            days.groupBy("accidents", *inputs)
+            days.groupBy("accidents", *NUMBERS, "day_of_week", *place)
             .agg(F.count("*").alias("weight"))
-            .select("accidents", "weight", F.array(*terms.values()).alias("features"))
-        )
-        learner = LinearRegression(
-            labelCol="accidents", weightCol="weight", regParam=penalty, elasticNetParam=L1_SHARE
+            .select("accidents", "weight", numbers, *place)
         )
         if examples.isEmpty():
-            return cls(0.0, {"mean7": 1.0}, [])
-        fitted = learner.fit(examples.withColumn("features", array_to_vector("features")))
+            return cls(SEVEN_DAY_MEAN, 0.0, {"mean7": 1.0}, {})
+        if places:
+            indexed = _with_value_of_place(examples, dict(zip(places, count())))
+            encoder = OneHotEncoder(inputCol="of_place", outputCol="one_hot", dropLast=False)
+            assembler = VectorAssembler(inputCols=["numbers", "one_hot"], outputCol="features")
+            indexed = indexed.withMetadata("of_place", nominal(len(places) + 1))
+            examples = assembler.transform(encoder.fit(indexed).transform(indexed))
+        fitted = LinearRegression(
+            featuresCol="features" if places else "numbers",
+            labelCol="accidents",
+            weightCol="weight",
+            regParam=penalty,
+            elasticNetParam=L1_SHARE,
+        ).fit(examples)
         weights = fitted.coefficients.toArray().tolist()
-        return cls(fitted.intercept, dict(zip(terms, weights)), list(places))
+        levels = dict(zip(places, weights[len(terms) :]))
+        return cls(REGRESSION, fitted.intercept, dict(zip(terms, weights)), levels)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ForecastModel:
@@ -68,7 +89,10 @@ class ForecastModel:
     def save(self, spark: SparkSession, path: str) -> None:
         Location(spark, path).write_text(json.dumps(asdict(self), indent=2))
 
-    def prediction(self) -> Column:
-        terms = _terms(self.places)
+    def predict(self, days: DataFrame) -> DataFrame:
+        """Add ``predicted``. A place without a level of its own has the common one."""
+        terms = _terms()
         used = (terms[name] * weight for name, weight in self.coefficients.items() if weight)
-        return sum(used, F.lit(self.intercept))
+        predicted = sum(used, self.intercept + F.coalesce("of_place", F.lit(0.0)))
+        levelled = _with_value_of_place(days, self.place_levels)
+        return levelled.select(*days.columns, predicted.alias("predicted"))

@@ -107,6 +107,7 @@ class TrainingSet:
     rows: DataFrame
     encoding: FeatureEncoding
     class_weights: dict[int, float]
+    weather_is_category: bool
 
     def fit(self, settings: TreeSettings) -> SeverityModel:
         """Rare severities weigh more, or the tree would predict the commonest one everywhere."""
@@ -131,13 +132,14 @@ class TrainingSet:
 @contextmanager
 def training_set(accidents: DataFrame) -> Iterator[TrainingSet]:
     """Encode and cache accidents that have their features, for one or more fits."""
-    encoding = FeatureEncoding.fit(accidents)
-    vectors = encoding.with_vector(spread(accidents, "id"))
-    with cached(vectors.select("severity", "features")) as rows:
-        classes = balancing_weights(rows).collect()
+    with cached(spread(accidents, "id").select("severity", *FEATURES)) as inputs:
+        classes = balancing_weights(inputs).collect()
         if not classes:
             raise ValueError("there are no accidents to train on")
-        if sum(row["accidents"] for row in classes) <= len(encoding.buckets):
-            # Spark refuses a category with more values than there are rows.
-            rows = rows.withMetadata("features", {})
-        yield TrainingSet(rows, encoding, {row["severity"]: row["weight"] for row in classes})
+        encoding = FeatureEncoding.fit(inputs)
+        rows = encoding.with_vector(inputs).select("severity", "features")
+        # Spark refuses a category with more values than there are rows.
+        is_category = sum(row["accidents"] for row in classes) > len(encoding.buckets)
+        weights = {row["severity"]: row["weight"] for row in classes}
+        with cached(rows if is_category else rows.withMetadata("features", {})) as rows:
+            yield TrainingSet(rows, encoding, weights, is_category)

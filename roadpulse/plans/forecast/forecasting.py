@@ -23,8 +23,6 @@ from roadpulse.sources.warehouse import Warehouse
 MODEL_NAME = "daily_forecast"
 POOLED_MODEL_NAME = "daily_forecast_every_city"
 
-# Each level widens the regression. With more places than this they share one.
-MAX_PLACE_LEVELS = 500
 # A penalty is in accidents per day. Most towns have so few that the usual one flattens the model.
 POOLED_PENALTY = 0.001
 
@@ -40,18 +38,27 @@ class Forecast:
 
 
 def train_forecast(
-    accidents: DataFrame, cities: int | None = TOP_CITIES, test_days: int = TEST_DAYS
+    accidents: DataFrame,
+    cities: int | None = TOP_CITIES,
+    test_days: int = TEST_DAYS,
+    penalty: float | None = None,
 ) -> Forecast:
-    """Fit one model for the busiest ``cities``, or for every place if that is None."""
+    """Fit one model for the busiest ``cities``, each with a level of its own.
+
+    With None it covers every place, and knows a place only by its recent counts. The usual
+    ``penalty`` suits a few dozen busy cities. Hundreds of them are mostly quiet, and need a lower
+    one or the busy ones are underestimated.
+    """
     series, last_day = city_series(accidents, cities)
     days = materialize(with_lag_features(series))
     actual, is_test = F.col("accidents"), is_test_day(last_day, test_days)
     places = []
-    if cities is not None and cities <= MAX_PLACE_LEVELS:
+    if cities is not None:
         places = sorted(row["place"] for row in days.select("place").distinct().collect())
-    model = ForecastModel.fit(days.where(actual.isNotNull() & ~is_test), places, _penalty(cities))
+    training_days = days.where(actual.isNotNull() & ~is_test)
+    model = ForecastModel.fit(training_days, places, _penalty(cities, penalty))
 
-    predicted = days.withColumn("predicted", model.prediction())
+    predicted = model.predict(days)
     backtest = predicted.where(is_test).select("place", "date", "accidents", "lag7", "predicted")
     errors = regression_errors(actual, F.col("predicted"))
     errors["mae_last_week"] = regression_errors(actual, F.col("lag7"))["mae"]
@@ -70,13 +77,15 @@ def run_forecast(
     warehouse: Warehouse,
     cities: int | None = TOP_CITIES,
     test_days: int = TEST_DAYS,
+    penalty: float | None = None,
 ) -> DataFrame:
     """Train, save and register the model, and upsert its forecasts by place and date."""
     name = POOLED_MODEL_NAME if cities is None else MODEL_NAME
-    penalty = _penalty(cities)
+    penalty = _penalty(cities, penalty)
     params = {"cities": cities, "test_days": test_days, "penalty": penalty, "l1_share": L1_SHARE}
     with logged_run(warehouse, name) as run:
-        forecast = train_forecast(accidents, cities, test_days)
+        forecast = train_forecast(accidents, cities, test_days, penalty)
+        params["method"] = forecast.model.method
         path = warehouse.path("models", name, f"{run.id}.json")
         forecast.model.save(warehouse.spark, path)
         published = forecast.tomorrow.withColumns(
@@ -117,5 +126,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest
 
 
-def _penalty(cities: int | None) -> float:
+def _penalty(cities: int | None, chosen: float | None) -> float:
+    if chosen is not None:
+        return chosen
     return POOLED_PENALTY if cities is None else PENALTY

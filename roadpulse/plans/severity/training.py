@@ -96,12 +96,13 @@ def run_severity_training(
         run.artifact("confusion_matrix", matrix)
         run.artifact("feature_importance", importances)
         run.artifact("tuning", [asdict(tried) | {"f1": f1} for tried, f1 in trials.items()])
+        choices = dict(tuned=tuned, share=share, weather_is_category=examples.weather_is_category)
         register_model(
             warehouse,
             run,
             MODEL_NAME,
             path,
-            params=asdict(settings) | {"tuned": tuned, "share": share},
+            params=asdict(settings) | choices,
             metrics=metrics,
             confusion_matrix=matrix,
             feature_importance=importances[:RECORDED_IMPORTANCES],

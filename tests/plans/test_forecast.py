@@ -48,6 +48,16 @@ def test_forecasts_are_upserted_and_short_series_use_their_mean(spark, warehouse
     ]
     saved = ForecastModel.load(spark, current_model_path(warehouse, forecasting.MODEL_NAME))
     assert saved.coefficients == {"mean7": 1}
+    assert warehouse[layouts.MODELS].read().first()["params"]["method"] == "seven_day_mean"
+
+
+def test_each_of_many_cities_keeps_its_own_level(accidents):
+    levels = forecasting.train_forecast(accidents, cities=501).model.place_levels
+    forecast = forecasting.train_forecast(accidents, cities=501, penalty=0.005)
+    sums = forecast.backtest.groupBy("place").agg(F.sum("accidents").alias("n"), F.sum("predicted"))
+    busiest, actual, predicted = sums.orderBy(F.desc("n")).first()
+    assert len(levels) == 501 and max(levels, key=levels.get) == busiest
+    assert predicted == pytest.approx(actual, rel=0.3)
 
 
 def test_many_quiet_towns_do_not_flatten_the_forecast_of_the_busiest(accidents):
