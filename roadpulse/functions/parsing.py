@@ -37,6 +37,7 @@ def leading_wall_time(text: Column) -> Column:
 
 def iso_to_utc(text: Column) -> Column:
     """An ISO 8601 time as UTC wall time. A time without an offset is taken to be UTC."""
+    text = F.regexp_replace(text, rf"^{_DATE}T\d\d:\d\d(?=[Z+-]|\z)", "$0:00")
     return F.when(
         text.rlike(rf"{_ISO_TIME}{_ISO_OFFSET}\z"), instant_to_utc(text.try_cast("timestamp"))
     ).when(text.rlike(rf"{_ISO_TIME}\z"), text.try_cast("timestamp_ntz"))

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.functions.literals import text_sql
 from roadpulse.plans.ingest.corrections import store_archive
-from roadpulse.schemas import RAW
+from roadpulse.schemas import RAW_COLUMNS
 from roadpulse.scratch import checkpoint, scratch_folder
 from roadpulse.session import concurrently
 from roadpulse.sources import layouts
-from roadpulse.sources.accident_csv import CSV_DIALECT, write_lines
+from roadpulse.sources.accident_csv import FIELDS_SQL, HEADER_PREFIX, named_fields_sql, write_lines
 from roadpulse.sources.datasets import read_dataset
 from roadpulse.sources.delivery import RAW_FOLDER
 from roadpulse.sources.files import Location
@@ -22,36 +22,31 @@ from roadpulse.sources.warehouse import Warehouse
 
 DATABASE = "roadpulse"
 
-_RAW_OPTIONS = {
-    **CSV_DIALECT,
-    "header": "true",
-    "mode": "DROPMALFORMED",
-    # With pruning on, Spark notices a short or long line only if a query reads every column.
-    "columnPruning": "false",
-    # A line with more fields than this is an error instead of being dropped.
-    "maxColumns": "1000000",
-}
-
 
 def declare_tables(warehouse: Warehouse, database: str = DATABASE) -> None:
     """Declare ``accidents_raw`` and ``accidents`` unless they exist, and find new partitions.
 
-    Both are external, so dropping one leaves its files.
+    The first is a view that splits the table ``accident_lines`` just as the jobs do. The tables
+    are external, so dropping one leaves its files.
     """
     spark, schema, archive = warehouse.spark, _name(database), layouts.ARCHIVE
-    options = ", ".join(f"{key} {text_sql(value)}" for key, value in _RAW_OPTIONS.items())
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} {_at(spark, warehouse.path('catalog'))}")
     spark.sql(f"""
-        CREATE TABLE IF NOT EXISTS {schema}.accidents_raw ({RAW})
-        USING csv OPTIONS ({options})
-        {_at(spark, warehouse.path(RAW_FOLDER))}
+        CREATE TABLE IF NOT EXISTS {schema}.accident_lines (line string)
+        USING text {_at(spark, warehouse.path(RAW_FOLDER))}
+    """)
+    spark.sql(f"""
+        CREATE VIEW IF NOT EXISTS {schema}.accidents_raw AS
+        SELECT {", ".join(named_fields_sql("parts"))}
+        FROM {schema}.accident_lines LATERAL VIEW explode(array({FIELDS_SQL})) AS parts
+        WHERE NOT startswith(line, {text_sql(HEADER_PREFIX)}) AND size(parts) = {len(RAW_COLUMNS)}
     """)
     spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {schema}.accidents ({archive.schema})
         USING parquet PARTITIONED BY ({", ".join(archive.partition_by)})
         {_at(spark, warehouse.path(archive.folder))}
     """)
-    spark.sql(f"REFRESH TABLE {schema}.accidents_raw")
+    spark.sql(f"REFRESH TABLE {schema}.accident_lines")
     spark.sql(f"REPAIR TABLE {schema}.accidents SYNC PARTITIONS")
 
 

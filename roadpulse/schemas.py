@@ -38,7 +38,6 @@ CSV_HEADER = (
 RAW_COLUMNS = tuple(
     re.sub(r"[^a-z]+", "_", field.lower()).strip("_") for field in CSV_HEADER.split(",")
 )
-RAW = ", ".join(f"{name} string" for name in RAW_COLUMNS)
 
 _FLAGS = ", ".join(f"{flag} int" for flag in ROAD_FLAGS)
 _ACCIDENT_FACTS = """

@@ -10,22 +10,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions.once import fields_once
+from roadpulse.functions.once import once
 from roadpulse.functions.times import utc_now
 from roadpulse.operators.joins import broadcast_if_small
 from roadpulse.operators.ranking import with_global_rank
-from roadpulse.schemas import CSV_HEADER, RAW, RAW_COLUMNS
+from roadpulse.schemas import CSV_HEADER, RAW_COLUMNS
 
 HEADER, MALFORMED, WELL_FORMED = "header", "malformed", "well_formed"
 HEADER_PREFIX = "ID,"
 
-# A doubled quote is a quote and a backslash is plain text.
-CSV_DIALECT = {"quote": '"', "escape": '"'}
-
-# Spark's parser fails the whole job on a line with more fields than this.
-_PARSER_FIELDS = 20_480
-_FIELD = r'(?:(?:"[^"]*+")++|[^,"][^,]*+)?+'
-_ALL_FIELDS = rf"^{_FIELD}(?:,{_FIELD}){{{len(RAW_COLUMNS) - 1}}}\z"
+# SQL for the fields of ``line``. They end at commas outside double quotes, wherever in a field
+# those stand. The quotes go, two inside them are one, and a backslash is plain text. The patterns
+# never backtrack, so a line of any length takes time in proportion.
+FIELDS_SQL = """transform(
+    regexp_extract_all(',' || line, ',([^",]*+(?:"[^"]*+"?[^",]*+)*+)', 1),
+    field -> CASE
+        WHEN field = '' OR field = '""' OR field = '"' THEN NULL
+        WHEN contains(field, '"') THEN regexp_replace(field, '"([^"]*+)"?(?=("?))', '$1$2')
+        ELSE field
+    END
+)"""
 
 _BITS_PER_FILE = 40
 _ROW_COUNTER_BITS = 33
@@ -67,19 +71,17 @@ def is_header() -> Column:
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``shape`` and the 46 text fields. The fields mean nothing unless it is well-formed."""
-    line = F.col("line")
-    is_safe = (F.octet_length(line) < _PARSER_FIELDS) | line.rlike(_ALL_FIELDS)
-    fields = F.from_csv(
-        F.when(is_safe, line).otherwise("too,many"),
-        f"{RAW}, _unfit string",
-        {**CSV_DIALECT, "columnNameOfCorruptRecord": "_unfit"},
-    )
     shape = (
         F.when(is_header(), HEADER)
-        .when(F.col("_unfit").isNull() & line.contains(","), WELL_FORMED)
+        .when(F.size("_fields") == len(RAW_COLUMNS), WELL_FORMED)
         .otherwise(MALFORMED)
     )
-    return lines.select("*", fields_once(fields)).withColumn("shape", shape).drop("_unfit")
+    split = lines.withColumn("_fields", once(F.expr(FIELDS_SQL))).withColumn("shape", shape)
+    return split.selectExpr(*lines.columns, *named_fields_sql("_fields"), "shape")
+
+
+def named_fields_sql(fields: str) -> list[str]:
+    return [f"get({fields}, {number}) AS {name}" for number, name in enumerate(RAW_COLUMNS)]
 
 
 def well_formed(records: DataFrame) -> DataFrame:

@@ -28,9 +28,11 @@ def decode(messages: DataFrame, *fields: str) -> DataFrame:
     wanted = {"event_time", "lat", *(fields or PAYLOAD_TYPES)}
     body = ", ".join(f"{name} {kind}" for name, kind in PAYLOAD_TYPES.items() if name in wanted)
     # Spark stops reading after the first JSON value. In an envelope, trailing text is an error.
-    envelope = F.concat(F.lit('{"values":['), "payload", F.lit('],"whole":true}'))
-    parsed = F.from_json(envelope, f"values array<struct<{body}>>, whole boolean", _STRICT_JSON)
-    only_value = F.when(F.col("whole") & (F.size("values") == 1), F.col("values")[0])
+    # The seal is the payload's own hash, so a payload can't close the envelope by itself.
+    seal = F.xxhash64("payload")
+    envelope = F.concat(F.lit('{"values":['), "payload", F.lit('],"seal":'), seal, F.lit("}"))
+    parsed = F.from_json(envelope, f"values array<struct<{body}>>, seal bigint", _STRICT_JSON)
+    only_value = F.when((F.col("seal") == seal) & (F.size("values") == 1), F.col("values")[0])
     status = (
         F.when(~F.col("is_object"), "bad_json")
         .when(F.col("event_time").isNull(), "no_event_time")
@@ -38,7 +40,7 @@ def decode(messages: DataFrame, *fields: str) -> DataFrame:
         .otherwise(OK)
     )
     decoded = (
-        messages.select("message_id", "arrived_at", fields_once(parsed))
+        messages.select("message_id", "arrived_at", "payload", fields_once(parsed))
         .withColumn("body", only_value)
         .select(
             "message_id",

@@ -67,10 +67,14 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Messages in Kafka. Needs the spark-sql-kafka package; writes are at least once."""
+    """Messages in Kafka. Needs the spark-sql-kafka package; writes are at least once.
+
+    Unless ``fail_on_data_loss`` is set, a reader skips what expired before it got there.
+    """
 
     servers: str
     name: str
+    fail_on_data_loss: bool = False
 
     def stream(
         self, spark: SparkSession, start: str = LATEST, bookmark: str | None = None
@@ -90,7 +94,7 @@ class KafkaTopic:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "failOnDataLoss": "false",
+            "failOnDataLoss": str(self.fail_on_data_loss).lower(),
         }
         if start in (EARLIEST, LATEST):
             return options | {"startingOffsets": start}
@@ -108,9 +112,10 @@ Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(address: str) -> Topic:
-    """``kafka://host:port/name`` is a Kafka topic; any other address is a folder."""
+    """``kafka://host:port/name[?failOnDataLoss]`` is a Kafka topic; anything else is a folder."""
     if address.startswith("kafka://"):
-        return KafkaTopic(*address.removeprefix("kafka://").split("/", 1))
+        plain = address.removesuffix("?failOnDataLoss")
+        return KafkaTopic(*plain.removeprefix("kafka://").split("/", 1), plain != address)
     return FolderTopic(address)
 
 

@@ -75,7 +75,7 @@ def test_landing_refuses_to_overwrite_its_own_input(spark, warehouse):
 
 def test_declared_tables_follow_the_files_and_do_not_own_them(spark, tmp_path):
     warehouse = Warehouse(spark, os.path.relpath(tmp_path / "a relative path"))
-    delivery = delivery_of(spark, CSV_HEADER, csv_line(), "cut,short")
+    delivery = delivery_of(spark, CSV_HEADER, csv_line().replace("Main St", 'a"b,"'), "cut,short")
     delivery.land(warehouse)
     run_cleaning(delivery, warehouse)
     raw = ("accidents_raw", None, None, 1)

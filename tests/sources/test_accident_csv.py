@@ -14,6 +14,26 @@ def test_fields_keep_quotes_commas_spaces_and_backslashes(spark):
     assert rows_of(well_formed(records), "line_id", "description") == list(enumerate(texts, 1))
 
 
+def test_quotes_count_anywhere_in_a_field_and_in_a_line_of_any_length(spark):
+    meanings = {
+        'ab"c,d"e': "abc,de",
+        ' "a,b" ': " a,b ",
+        '"Exit 5" closed': "Exit 5 closed",
+        'a""b': "ab",
+        '""""': '"',
+        '"a"",""b"': 'a","b',
+        '""': None,
+    }
+    lines = [
+        csv_line(description="?", county="x" * padding).replace("?", written)
+        for padding in (1, 30_000)
+        for written in meanings
+    ]
+    lines += ["," * 30_000, csv_line(description="?").replace("?", '"never closed')]
+    found = well_formed(delivery_of(spark, *lines).records)
+    assert rows_of(found, "line_id", "description") == list(enumerate([*meanings.values()] * 2, 1))
+
+
 def test_the_shape_of_a_line_does_not_depend_on_the_columns_read(spark):
     line = csv_line()
     records = delivery_of(spark, CSV_HEADER, line, line + ",", line[:-1], "", "a,b").records

@@ -20,6 +20,8 @@ def test_each_message_gets_the_first_status_that_applies(spark):
         payload(START, lat="25.7"): "no_lat",
         payload(START, event_time="soon", lat=None): "no_event_time",
         "{}": "no_event_time",
+        **{good + '],"%s":true} junk' % mark: "bad_json" for mark in ("whole", "seal")},
+        good + '],"seal":1} junk': "bad_json",
         **dict.fromkeys([None, "", "null", "7", f"[{good}]", good[:-1], good * 2], "bad_json"),
         **dict.fromkeys([good.replace('"', "'"), good + "}", good + ',"more":1'], "bad_json"),
     }
@@ -28,6 +30,13 @@ def test_each_message_gets_the_first_status_that_applies(spark):
     assert rows_of(decoded, "message_id", "status") == list(enumerate(expected.values()))
 
 
+def test_event_times_may_lack_their_seconds(spark):
+    texts = [f"2025-11-02T{time}" for time in ("05:30Z", "05:30+00:00", "01:30-0400", "05:30")]
+    rows = [message(number, 0, event_time=text) for number, text in enumerate(texts)]
+    events = events_of(literal_rows(spark, rows, MESSAGES))
+    assert rows_of(events, "event_time") == [(at(1800),)] * 4
+
+
 def test_an_unreadable_field_harms_no_other(spark):
     fields = {"humidity": "n/a", "junction": [1], "stop": {"a": 1}, "bump": 1, "city": "Portside"}
     events = events_of(literal_rows(spark, [message(1, 0, **fields)], MESSAGES))
@@ -65,4 +74,7 @@ def test_an_address_chooses_the_kind_of_topic():
     assert topic == KafkaTopic("one:9092,two:9092", "live")
     assert topic.read_options("latest")["startingOffsets"] == "latest"
     assert topic.read_options("1970-01-01T00:00:02")["startingTimestamp"] == "2000"
+    strict = open_topic("kafka://one:9092/live?failOnDataLoss")
+    assert topic.read_options("latest")["failOnDataLoss"] == "false"
+    assert strict.read_options("latest")["failOnDataLoss"] == "true"
     assert open_topic("hdfs:///topics/live") == FolderTopic("hdfs:///topics/live")
