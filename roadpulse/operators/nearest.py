@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import cartesian_km, great_circle_km, on_globe
-from roadpulse.operators.joins import broadcast_if_small, fits_broadcast
+from roadpulse.operators.joins import fits_broadcast, salted_join
 from roadpulse.operators.ranking import top_per_group
 from roadpulse.scratch import checkpoint
 from roadpulse.session import by_key
@@ -36,6 +36,9 @@ class NeighbourSearch:
     than ``cube_capacity``, so the work per point hardly grows with the density. Cubes in space
     need no special care at the poles or the date line.
 
+    Tables of cubes and targets are broadcast if they measure small enough. Otherwise each distinct
+    position is searched once, and the cubes that many positions fall in are salted.
+
     ``targets`` have ``lat``, ``lng`` and columns that identify them, which ``ties`` lists in the
     order that settles equal distances. No search may reach further than ``reach_km``. With
     ``whole_metres`` distances are rounded before they are compared.
@@ -60,18 +63,20 @@ class NeighbourSearch:
         thinned = top_per_group(_placed(targets), ["lat", "lng"], ties, k).drop("rank")
         located = checkpoint(_with_xyz(thinned))
         # No level has more cubes than there are targets, so one measurement often settles all.
-        shared = F.broadcast if fits_broadcast(located) else broadcast_if_small
+        self._few_targets = fits_broadcast(located)
         self._levels: dict[float, DataFrame] = {}
+        self._few_cubes: dict[float, bool] = {}
         side_km = self._top_side_km
         cubes = _summarise(located, side_km)
         while _fullest(cubes) > max(cube_capacity, k) and side_km > _SMALLEST_SIDE_KM:
             side_km /= _SPLIT
             cubes = checkpoint(_summarise(located, side_km))
-            self._levels[side_km] = shared(cubes)
+            self._levels[side_km] = cubes
+            self._few_cubes[side_km] = self._few_targets or fits_broadcast(cubes)
         position = ("lat", "lng", *(f"_{axis}" for axis in _AXES))
         as_target = {name: f"_target_{name.lstrip('_')}" for name in position}
         placed = located.withColumns(_cube_of(side_km, _CUBE))
-        self._targets = shared(placed.withColumnsRenamed(as_target))
+        self._targets = placed.withColumnsRenamed(as_target)
 
     def nearest(self, points: DataFrame, key: str, radius_km: Column | None = None) -> DataFrame:
         """One row per point and neighbour, with its ``rank`` and ``distance_km``.
@@ -80,28 +85,38 @@ class NeighbourSearch:
         off the globe have no neighbours. ``radius_km`` defaults to the reach.
         """
         radius_km = F.lit(self._reach_km) if radius_km is None else radius_km
-        frontier = self._with_first_bound(_with_xyz(by_key(_placed(points), key)), radius_km)
+        if self._few_targets:
+            return self._search(_placed(points), key, radius_km)
+        asked, place = _placed(points).withColumn("_radius", radius_km), ["lat", "lng", "_radius"]
+        counted = asked.groupBy(*place).agg(F.count("*").alias("group_rows"))
+        places = checkpoint(counted.withColumn("_place", F.monotonically_increasing_id()))
+        found = self._search(places.drop("group_rows"), "_place", F.col("_radius"))
+        answered = salted_join(asked, found, place, [key], sizes=places)
+        return answered.select(*points.columns, *self._payload, "distance_km", "rank")
+
+    def _search(self, points: DataFrame, key: str, radius_km: Column) -> DataFrame:
+        frontier = self._with_first_bound(_with_xyz(by_key(points, key)), key, radius_km)
         for axis, cube in zip(_AXES, _CUBE):
             first, last = (
                 F.floor((F.col(f"_{axis}") + sign * F.col("_bound")) / self._top_side_km)
                 for sign in (-1, 1)
             )
             frontier = frontier.withColumn(cube, F.explode(F.sequence(first, last)))
-        for cubes in self._levels.values():
-            frontier = self._step_down(frontier, cubes, key)
+        for side_km in self._levels:
+            frontier = self._step_down(frontier, side_km, key)
 
         distance = great_circle_km(*map(F.col, ("lat", "lng", "_target_lat", "_target_lng")))
         if self._whole_metres:
             distance = F.floor(distance * 1000 + 0.5) / 1000
         pairs = (
-            frontier.join(self._targets, _CUBE)
+            _join(frontier, self._targets, _CUBE, key, self._few_targets)
             .where(_length(_TO_TARGET) <= F.col("_bound"))
             .select(*points.columns, *self._payload, distance.alias("distance_km"))
             .where(F.col("distance_km") <= radius_km)
         )
         return top_per_group(pairs, [key], ["distance_km", *self._ties], self._k)
 
-    def _with_first_bound(self, points: DataFrame, radius_km: Column) -> DataFrame:
+    def _with_first_bound(self, points: DataFrame, key: str, radius_km: Column) -> DataFrame:
         """Add ``_bound``: the radius, or less if a cube around the point holds ``k`` targets.
 
         Bounds are straight lines through the earth, which sort like distances along its surface.
@@ -110,11 +125,12 @@ class NeighbourSearch:
         tighter = F.least("_bound", _length(_TO_FAR_CORNER) + self._slack_km).alias("_bound")
         for side_km, cubes in self._levels.items():
             full = cubes.where(F.col("_targets") >= self._k)
-            around = bounded.withColumns(_cube_of(side_km, _PART)).join(full, _PART, "left")
+            inside = bounded.withColumns(_cube_of(side_km, _PART))
+            around = _join(inside, full, _PART, key, self._few_cubes[side_km], "left")
             bounded = around.select(*points.columns, tighter)
         return bounded
 
-    def _step_down(self, frontier: DataFrame, cubes: DataFrame, key: str) -> DataFrame:
+    def _step_down(self, frontier: DataFrame, side_km: float, key: str) -> DataFrame:
         """Swap each cube for its occupied parts, and drop the parts that are too far away."""
         in_reach = F.col("_near") <= F.col("_bound")
         by_distance = Window.partitionBy(key).orderBy("_far")
@@ -122,7 +138,7 @@ class NeighbourSearch:
         holds_k = F.when(F.sum("_targets").over(by_distance) >= self._k, F.col("_far"))
         tighter = F.min("_holds_k").over(whole_point) + self._slack_km
         return (
-            frontier.join(cubes, _CUBE)
+            _join(frontier, self._levels[side_km], _CUBE, key, self._few_cubes[side_km])
             .withColumns({"_near": _length(_TO_NEAR_SIDE), "_far": _length(_TO_FAR_CORNER)})
             .where(in_reach)
             .withColumn("_holds_k", holds_k)
@@ -133,6 +149,14 @@ class NeighbourSearch:
         )
 
 
+def _join(
+    points: DataFrame, table: DataFrame, cube: list[str], key: str, small: bool, how: str = "inner"
+) -> DataFrame:
+    if small:
+        return points.join(F.broadcast(table), cube, how)
+    return salted_join(checkpoint(points), table, cube, [key], how)
+
+
 def _placed(frame: DataFrame) -> DataFrame:
     return frame.where(on_globe(F.col("lat"), F.col("lng")))
 

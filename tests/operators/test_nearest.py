@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import EARTH_RADIUS_KM
+from roadpulse.operators import nearest
+from roadpulse.operators.joins import salted_join
 from roadpulse.operators.nearest import NeighbourSearch
 from tests.builders import frame
 from tests.compare import rows_of
@@ -62,3 +64,22 @@ def test_the_search_finds_what_trying_all_pairs_finds(spark, k, whole_metres):
 def test_without_targets_nothing_is_found(spark):
     search = NeighbourSearch(frame(spark, TARGETS, []), ["target"], 3, 5)
     assert search.nearest(frame(spark, POINTS, [(1, 0.0, 0.0, 5.0)]), "point").isEmpty()
+
+
+def test_no_task_gets_the_points_of_a_hot_cube(spark, configure, monkeypatch):
+    def measured_join(*arguments, **options):
+        joined = salted_join(*arguments, **options)
+        loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+        largest_shares.append(max(loads) / sum(loads))
+        return joined
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(nearest, "salted_join", measured_join)
+    largest_shares = []
+    targets = spark.range(300).selectExpr("int(id) AS target", "20 + id / 10 AS lat", "-80D AS lng")
+    # A third of the points is at one position, and another third within metres of it.
+    offset = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id / 1e9 ELSE id / 1000 END"
+    points = spark.range(30_000).selectExpr("id", f"20 + {offset} AS lat", "-80D AS lng")
+    assert NeighbourSearch(targets, ["target"], 1, 6).nearest(points, "id").count() > 29_900
+    assert len(largest_shares) == 2 and max(largest_shares) < 0.25

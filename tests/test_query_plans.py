@@ -41,7 +41,7 @@ def test_one_state_is_read_from_its_own_partitions(spark, awkward_dir, warehouse
 
 def test_cleaning_parses_once_and_thins_a_hot_id_before_the_shuffle(spark, awkward_dir):
     plan = plan_of(clean(Delivery.from_data_folder(spark, awkward_dir).records))
-    assert plan.count("from_csv(") == 1
+    assert plan.count("regexp_extract_all(") == 1
     assert "row_number(), 1, Partial" in plan
 
 
@@ -60,7 +60,9 @@ def test_place_and_time_joins_need_neither_pairs_nor_broadcasts(
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = plan_of(query(spark, awkward_dir), "simple")
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan)
-    assert plan.count("BroadcastHashJoin") == fixed_size_sides
+    # The lists of hot keys are cut to a fixed length before they are broadcast.
+    broadcast = re.findall(r"BroadcastExchange.*\n(?:.*- (?:Project|Filter).*\n)*(.*)", plan)
+    assert sum("TakeOrdered" not in source for source in broadcast) == fixed_size_sides
 
 
 def test_the_code_for_each_row_is_short_enough_to_be_compiled(spark, sample_dir, configure):
