@@ -21,6 +21,7 @@ from roadpulse.streaming.event_store import score_messages
 from roadpulse.streaming.file_ingest import start_csv_ingest
 from roadpulse.streaming.hourly_counts import start_hotspot_hits, start_prediction_counts
 from roadpulse.streaming.inspection import start_decoding
+from roadpulse.streaming.live_panel import start_live_panel
 from roadpulse.streaming.live_risk import start_live_risk
 from roadpulse.streaming.paced_replay import start_paced_replay
 from roadpulse.streaming.retention import MAX_AGE_HOURS, run_expiry
@@ -40,6 +41,7 @@ TRIGGER = option(
 )
 START = option("--start", "a first run's position: earliest, latest or a UTC time", default=LATEST)
 TREE = option("--tree", "Parquet node table to score with, in place of the newest trained model")
+MAX_AGE = option("--max-age-hours", "age at which stored events expire", default=MAX_AGE_HOURS)
 FOLLOW = (TOPIC, WAREHOUSE, TRIGGER, START)
 
 
@@ -63,15 +65,24 @@ def feed(spark: SparkSession, args: Namespace) -> None:
     TREE,
     option("--threshold", "risk score that raises an alert", default=HIGH_RISK_SCORE),
     option("--alerts", "another topic for the alerts", type=open_topic),
+    MAX_AGE,
 )
 def score_live(spark: SparkSession, args: Namespace) -> None:
     """Score live events into the event store, the risk windows and the alerts."""
     warehouse, scorer = Warehouse(spark, args.warehouse), _scorer(spark, args)
-    settings = (args.threshold, args.trigger, args.start, args.alerts)
+    settings = (args.threshold, args.trigger, args.start, args.alerts, args.max_age_hours)
     wait_for(*start_live_risk(open_topic(args.topic), scorer, warehouse, *settings))
 
 
-@commands.add(WAREHOUSE, NOW, option("--max-age-hours", "age limit", default=MAX_AGE_HOURS))
+@commands.add(*FOLLOW, TREE, MAX_AGE)
+def keep_panel(spark: SparkSession, args: Namespace) -> None:
+    """Score live events, let old ones expire and refresh the live panel after every batch."""
+    messages, warehouse = _follow(spark, args)
+    settings = (args.trigger, args.max_age_hours)
+    wait_for(start_live_panel(messages, _scorer(spark, args), warehouse, *settings))
+
+
+@commands.add(WAREHOUSE, NOW, MAX_AGE)
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Take old events out of the event store."""
     run_expiry(Warehouse(spark, args.warehouse), args.now, args.max_age_hours)

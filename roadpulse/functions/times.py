@@ -40,10 +40,6 @@ def instant_to_utc(instant: Column) -> Column:
     return from_epoch_micros(F.unix_micros(instant))
 
 
-def utc_to_instant(time: Column) -> Column:
-    return F.timestamp_micros(epoch_micros(time))
-
-
 def utc_now() -> Column:
     return instant_to_utc(F.current_timestamp())
 

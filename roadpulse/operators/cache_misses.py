@@ -5,7 +5,9 @@ the chain over all requests would put a hot key in one task. But when time is cu
 one lifetime, starting at a miss, each slot holds at most one miss, and in a busy key that miss is
 among the slot's first requests. So a pass walks only those. Where they don't settle the next miss,
 the walk stops, and another pass over the stopped keys starts exactly there. The result is exact.
-Quiet keys take one pass, and a hot one about one more for each of its bursts.
+
+A request that follows a pause of one lifetime always misses. So a key's timeline is first cut at
+such pauses into bursts, which are walked side by side, and most take a single pass.
 """
 
 from __future__ import annotations
@@ -34,18 +36,19 @@ def cache_misses(
     last miss is at least ``lifetime`` ago. A task walks at most ``per_slot * slots_per_pass``
     requests of a key.
     """
-    at = F.col("at")
-    requests = requests.select(*keys, "at")
-    pending, misses = requests.withColumn("origin", F.lit(0)), None
+    bursts, misses = [*keys, "burst"], None
+    pending = _with_burst(requests.select(*keys, "at"), keys, lifetime)
+    pending = pending.withColumn("origin", F.col("burst"))
     while True:
-        walks = checkpoint(_walk(pending, keys, lifetime, per_slot, slots_per_pass))
+        walks = checkpoint(_walk(pending, bursts, lifetime, per_slot, slots_per_pass))
         found = walks.select(*keys, F.explode("misses").alias("at"))
         misses = found if misses is None else misses.unionByName(found)
         unfinished = walks.where("stopped")
         if unfinished.isEmpty():
             return misses
-        expiries = unfinished.select(*keys, (F.array_max("misses") + lifetime).alias("origin"))
-        pending = lookup_join(requests, expiries, keys, "at").where(at >= F.col("origin"))
+        expiries = unfinished.select(*bursts, (F.array_max("misses") + lifetime).alias("origin"))
+        rest = lookup_join(pending.drop("origin"), expiries, bursts, "at")
+        pending = checkpoint(rest.where(F.col("at") >= F.col("origin")))
 
 
 def with_serving_miss(
@@ -64,6 +67,20 @@ def with_serving_miss(
     )
 
 
+def _with_burst(requests: DataFrame, keys: Sequence[str], lifetime: int) -> DataFrame:
+    """Add the instant on which each request's ``burst`` began. No slot has room for a pause."""
+    slotted = requests.withColumn("slot", floor_to(F.col("at"), lifetime))
+    in_order = Window.partitionBy(*keys).orderBy("slot")
+    goes_on = F.col("first") - F.lag("last").over(in_order) < lifetime
+    slots = (
+        slotted.groupBy(*keys, "slot")
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        .withColumn("begins", F.when(~goes_on.eqNullSafe(True), F.col("first")))
+        .select(*keys, "slot", F.max("begins").over(in_order).alias("burst"))
+    )
+    return lookup_join(slotted, checkpoint(slots), [*keys, "slot"], "at").drop("slot")
+
+
 def _walk(
     requests: DataFrame, keys: Sequence[str], lifetime: int, per_slot: int, slots_per_pass: int
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from roadpulse.sources.datasets import read_dataset
 from roadpulse.sources.messages import latest_arrival
 from roadpulse.sources.warehouse import Warehouse
 from roadpulse.streaming.event_store import score_messages, stored_events
-from roadpulse.streaming.windows import risk_windows
+from roadpulse.streaming.windows import risk_windows, stored_windows
 
 EVENT_MINUTES = 5
 WINDOW_MINUTES = 10
@@ -79,14 +79,15 @@ def busiest_states(windows: DataFrame, as_of: datetime | None, size: int = 15) -
 
 
 def run_live_panel(warehouse: Warehouse, as_of: datetime | None) -> None:
-    """Replace the panel's three views from the stores that the live scorer keeps."""
+    """Replace the panel's four views from the stores that the live scorer keeps."""
     store = warehouse[layouts.LIVE_EVENTS]
     since = hour_label_of(as_of - timedelta(minutes=EVENT_MINUTES)) if as_of else ""
     events = store.read_partitions(hour for hour in store.stored_labels() if hour >= since)
     views = {
         layouts.LIVE_SNAPSHOT: snapshot(events, as_of),
         layouts.LIVE_TOP_EVENTS: riskiest_events(events, as_of),
-        layouts.LIVE_STATES: busiest_states(warehouse[layouts.LIVE_WINDOWS].read(), as_of),
+        layouts.LIVE_MAP: newest_events(events, as_of),
+        layouts.LIVE_STATES: busiest_states(stored_windows(warehouse), as_of),
     }
     writes = [partial(warehouse[layout].replace, rows) for layout, rows in views.items()]
     concurrently(warehouse.spark, *writes)

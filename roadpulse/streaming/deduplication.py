@@ -11,38 +11,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.functions.times import hour_label
-from roadpulse.operators.joins import unseen
+from roadpulse.functions.times import hour_label, wall_time
+from roadpulse.operators.joins import broadcast_if_small, matching, not_matching, null_safe_join
 from roadpulse.operators.ranking import first_per_key
-from roadpulse.scratch import cached
+from roadpulse.scratch import cached, checkpoint
 from roadpulse.sources import layouts
 from roadpulse.sources.datasets import stream_dataset
 from roadpulse.sources.messages import ARRIVAL_ORDER, events_of
 from roadpulse.sources.table import labels
 from roadpulse.sources.warehouse import Warehouse
+from roadpulse.streaming.hourly_stores import append_by_hour
 from roadpulse.streaming.runner import for_each_batch, wait_for
 
 _SAME_EVENT = ["id", "event_time", "own_key"]
+_ID = ["message_id"]
 
 
 def start_deduplication(
     messages: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the first arrival of each id and event time. Events without an id all stay."""
+    """Store the first arrival of each id and event time. Events without an id all stay.
+
+    If a later batch brings an earlier arrival, that takes the place of the stored copy.
+    """
     store = warehouse[layouts.UNIQUE_EVENTS]
     # Without an id an event is its own key, which also spreads such events over the tasks.
-    own_key = F.when(F.col("id").isNull(), F.col("message_id"))
+    own_key = F.when(F.col("id").isNull(), F.col("message_id")).alias("own_key")
+    arrival, rival = F.struct(*ARRIVAL_ORDER), F.col("rival")
 
-    def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("own_key", own_key)
+    def store_firsts(batch: DataFrame, _batch_id: int) -> None:
+        store.recover()
+        keyed = batch.select("*", own_key)
         with cached(first_per_key(keyed, _SAME_EVENT, ARRIVAL_ORDER)) as firsts:
-            stored = store.read_partitions(labels(firsts, F.col("event_hour")))
-            earlier = stored.where(F.col("batch_id") < batch_id).withColumn("own_key", own_key)
-            store.append_batch(unseen(firsts, earlier, _SAME_EVENT), batch_id)
+            times = map(wall_time, firsts.agg(F.min("event_time"), F.max("event_time")).first())
+            stored = (
+                store.read_partitions(labels(firsts, F.col("event_hour")))
+                .where(F.col("event_time").between(*times))
+                .select("id", "event_time", own_key, arrival.alias("rival"))
+            )
+            rivals = matching(stored, broadcast_if_small(firsts.select(*_SAME_EVENT)), _SAME_EVENT)
+            contested = null_safe_join(firsts, rivals, _SAME_EVENT, "left")
+            winners = checkpoint(contested.where(rival.isNull() | (arrival < rival)))
+        beaten = winners.where(rival.isNotNull()).select("rival.message_id", "event_hour")
+        store.rewrite(store.partitions_of(beaten), lambda rows: not_matching(rows, beaten, _ID))
+        append_by_hour(store, winners)
 
     events = events_of(messages, "id", "state", "severity_actual")
     by_hour = events.withColumn("event_hour", hour_label(F.col("event_time")))
-    return for_each_batch(by_hour, append_unseen, warehouse, "unique_events", interval)
+    return for_each_batch(by_hour, store_firsts, warehouse, "unique_events", interval)
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.operators.joins import broadcast_if_small, null_safe_join
+from roadpulse.operators.joins import matching, not_matching, null_safe_join
 from roadpulse.plans.ingest.cleaning import clean
-from roadpulse.scratch import cached
+from roadpulse.scratch import cached, checkpoint
 from roadpulse.sources import layouts
 from roadpulse.sources.accident_csv import read_lines, split_lines
+from roadpulse.sources.buckets import IdIndex
 from roadpulse.sources.datasets import stream_dataset
 from roadpulse.sources.warehouse import Warehouse
 from roadpulse.streaming.runner import for_each_batch, wait_for
@@ -26,21 +27,28 @@ def merge_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     """Clean lines and merge them by id. The lowest ``line_id`` wins, whenever it comes.
 
     So the table ends up as the batch cleaning would leave it, in any order of the files, and
-    merging the same lines again changes nothing.
+    merging the same lines again changes nothing. New ids are appended. An index tells where the
+    known ones lie, so only a partition that loses a row is opened.
     """
-    table = warehouse[layouts.STREAMED_ARCHIVE]
+    table, index = warehouse[layouts.STREAMED_ARCHIVE], IdIndex(warehouse[layouts.STREAMED_IDS])
     table.recover()
     if not table.exists():
-        table.upsert(clean(split_lines(lines)))
+        table.replace_partitions(clean(split_lines(lines)))
         return
+    if not index.buckets.are_filled():
+        index.buckets.fill(table.read())
     with cached(clean(split_lines(lines))) as new:
-        offers = broadcast_if_small(new.select("id", F.col("line_id").alias("offered")))
-        beaten = (
-            null_safe_join(table.read(), offers, ["id"], "inner")
-            .where(F.col("line_id") < F.col("offered"))
-            .select(F.col("offered").alias("line_id"))
-        )
-        table.upsert(new.join(beaten, "line_id", "left_anti"))
+        known = checkpoint(index.look_up(new))
+        lowest = known.groupBy("id").agg(F.min("line_id").alias("lowest"))
+        contested = null_safe_join(new, lowest, ["id"], "left")
+        winners = contested.where("lowest IS NULL OR line_id <= lowest")
+        # The index comes first, so it also names the rows of a merge that stopped halfway.
+        index.add(winners)
+        replaced = matching(known, winners, ["id"])
+        losing = table.partitions_of(replaced)
+        table.rewrite(losing, lambda stored: not_matching(stored, replaced, ["id"]))
+        table.append(winners)
+        table.compact(table.partitions_of(winners))
 
 
 def start_line_ingest(

@@ -18,8 +18,9 @@ from roadpulse.sources.topics import EARLIEST, FolderTopic, KafkaTopic, Topic
 from roadpulse.sources.warehouse import Warehouse
 from roadpulse.streaming.alerts import alert_folder, read_alerts, start_alerts
 from roadpulse.streaming.event_store import score_messages, start_event_store
+from roadpulse.streaming.retention import start_expiring_store
 from roadpulse.streaming.runner import wait_for
-from roadpulse.streaming.windows import start_windows
+from roadpulse.streaming.windows import start_windows, stored_windows
 
 
 def start_live_risk(
@@ -30,17 +31,21 @@ def start_live_risk(
     interval: str | None = None,
     start_position: str = EARLIEST,
     alerts: Topic | None = None,
+    max_age_hours: int | None = None,
 ) -> list[StreamingQuery]:
     """Start all three outputs. Each keeps its own progress, so a slow one delays no alert.
 
     Unless told otherwise, alerts go to ``<topic>.alerts`` in Kafka, or else to the warehouse.
+    With ``max_age_hours``, events expire from the store while the job runs.
     """
     if alerts is None and isinstance(source, KafkaTopic):
         alerts = KafkaTopic(source.servers, f"{source.name}.alerts")
     bookmark = warehouse.path("checkpoints", "live_risk_start")
     scored = score_messages(source.stream(warehouse.spark, start_position, bookmark), scorer)
     return [
-        start_event_store(scored, warehouse, interval),
+        start_expiring_store(scored, warehouse, max_age_hours, interval)
+        if max_age_hours
+        else start_event_store(scored, warehouse, interval),
         start_windows(scored, warehouse, threshold, interval),
         start_alerts(scored, warehouse, threshold, interval, alerts),
     ]
@@ -77,7 +82,8 @@ def live_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-minute risk windows of every state."""
     warehouse = Warehouse.scratch(spark)
     wait_for(start_windows(_scored_stream(spark, data_dir), warehouse))
-    return warehouse[layouts.LIVE_WINDOWS].read().drop("updated_at", "window_date")
+    figures = ("events", "avg_risk", "max_risk", "high_risk_events")
+    return stored_windows(warehouse).select("state", "window_start", "window_end", *figures)
 
 
 def live_risk_alerts(

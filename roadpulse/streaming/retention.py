@@ -6,14 +6,17 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.functions.times import hour_label_of, wall_time
+from roadpulse.functions.times import hour_label_of, seconds, wall_time
+from roadpulse.scratch import cached
 from roadpulse.session import spread
 from roadpulse.sources import layouts
-from roadpulse.sources.datasets import read_dataset
+from roadpulse.sources.datasets import literal_rows, read_dataset
 from roadpulse.sources.messages import events_of, latest_arrival
 from roadpulse.sources.warehouse import Warehouse
 from roadpulse.streaming.event_store import STORED_FIELDS, stored_events
+from roadpulse.streaming.runner import for_each_batch
 
 MAX_AGE_HOURS = 24
 
@@ -34,6 +37,44 @@ def run_expiry(
     store.partition(last_hour).delete(F.col("ingested_at") < wall_time(limit))
 
 
+def advance_clock(warehouse: Warehouse, arrival: datetime | None) -> datetime | None:
+    """The stream's present: the latest arrival so far, also across restarts."""
+    clock = warehouse[layouts.LIVE_CLOCK]
+    clock.recover()
+    before = max((now for (now,) in clock.read().collect()), default=None)
+    if arrival is None or before is not None and before >= arrival:
+        return before
+    clock.replace_partitions(literal_rows(warehouse.spark, [{"now": arrival}], clock.layout.schema))
+    return arrival
+
+
+def store_and_expire(
+    events: DataFrame,
+    warehouse: Warehouse,
+    batch_id: int,
+    now: datetime | None,
+    max_age_hours: int = MAX_AGE_HOURS,
+) -> None:
+    """Append the ``stored_events`` of a batch that are young enough, and expire older ones."""
+    limit = wall_time(now) - seconds(3600 * max_age_hours)
+    young = events.where(F.col("ingested_at") >= limit)
+    warehouse[layouts.LIVE_EVENTS].append_batch(young, batch_id)
+    run_expiry(warehouse, now, max_age_hours)
+
+
+def start_expiring_store(
+    scored: DataFrame, warehouse: Warehouse, max_age_hours: int, interval: str | None = None
+) -> StreamingQuery:
+    """Like ``start_event_store``, but old events go as the stream's own clock moves on."""
+
+    def store(events: DataFrame, batch_id: int) -> None:
+        with cached(events):
+            now = advance_clock(warehouse, latest_arrival(events))
+            store_and_expire(stored_events(events), warehouse, batch_id, now, max_age_hours)
+
+    return for_each_batch(scored, store, warehouse, "live_events", interval)
+
+
 def live_event_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that are left in the store at the time of the topic's last message."""
     warehouse = Warehouse.scratch(spark)

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions.severity import is_severe, on_scale
-from roadpulse.operators.joins import unseen
+from roadpulse.operators.joins import not_matching, unseen
 from roadpulse.operators.ranking import first_per_key
 from roadpulse.operators.totals import with_ratios
-from roadpulse.scratch import cached
+from roadpulse.scratch import cached, checkpoint
+from roadpulse.session import concurrently
 from roadpulse.sources import layouts
+from roadpulse.sources.buckets import IdIndex
 from roadpulse.sources.datasets import read_dataset, stream_dataset
 from roadpulse.sources.messages import ARRIVAL_ORDER, events_of
 from roadpulse.sources.warehouse import Warehouse
@@ -26,19 +28,35 @@ def start_state_totals(
     """Count each accident id once: from the archive if it is there, else by its first event.
 
     Every start rebuilds the view from the archive and the live accidents that are still not in
-    it. So a restart after the daily batch hands accidents over without counting them twice.
+    it. So a restart after the daily batch hands accidents over without counting them twice. Only
+    the start reads the archive; a batch looks its ids up in an index. An event that arrived before
+    the one that was counted for its id takes that one's place, in whichever batch it comes.
     """
-    counted, view = warehouse[layouts.LIVE_ACCIDENTS], warehouse[layouts.STATE_TOTALS]
+    view, history = warehouse[layouts.STATE_TOTALS], warehouse[layouts.LIVE_ACCIDENTS]
+    archived_ids, counted = IdIndex(warehouse[layouts.ARCHIVED_IDS]), IdIndex(history)
     archived = archive.select("id", "state", "severity")
-    still_live = unseen(counted.read(), archived, ["id"])
-    view.replace(_totals(archived.unionByName(still_live, allowMissingColumns=True)))
+
+    def rebuild_view() -> None:
+        with cached(first_per_key(history.read(), ["id"], ARRIVAL_ORDER)) as live:
+            both = archived.unionByName(unseen(live, archived, ["id"]), allowMissingColumns=True)
+            view.replace(_totals(both.withColumn("sign", F.lit(1))))
+
+    history.recover()
+    if not counted.buckets.are_filled():
+        counted.buckets.fill(history.read())
+    concurrently(warehouse.spark, rebuild_view, lambda: archived_ids.buckets.fill(archived))
+    last_stored = history.read().agg(F.max("batch_id")).first()[0]
 
     def count_batch(events: DataFrame, batch_id: int) -> None:
-        earlier = counted.read().where(F.col("batch_id") < batch_id)
-        known = archived.select("id").unionByName(earlier.select("id"))
         with cached(first_per_key(events, ["id"], ARRIVAL_ORDER)) as firsts:
-            counted.append_batch(unseen(firsts, known, ["id"]), batch_id)
-        view.add_batch(_totals(counted.read_partitions([batch_id])), _COUNTERS, batch_id)
+            new = not_matching(firsts, archived_ids.look_up(firsts), ["id"])
+            changes = checkpoint(_changes(new, counted.look_up(firsts), batch_id))
+        counted.add(changes.where("sign = 1"))
+        if batch_id == last_stored:
+            # The view was built from as much of this batch as had been stored before the stop.
+            rebuild_view()
+        else:
+            view.add_batch(_totals(changes), _COUNTERS, batch_id)
 
     events = (
         events_of(messages, "id", "state", "severity_actual")
@@ -51,7 +69,7 @@ def start_state_totals(
 def state_figures(warehouse: Warehouse) -> DataFrame:
     totals = warehouse[layouts.STATE_TOTALS].read()
     both = totals.withColumn("accidents", F.col("batch_accidents") + F.col("live_accidents"))
-    return with_ratios(both).select(
+    return with_ratios(both.where("accidents > 0")).select(
         "state", "batch_accidents", "live_accidents", "avg_severity", "severe_ratio"
     )
 
@@ -64,12 +82,24 @@ def batch_plus_live_state_stats(spark: SparkSession, data_dir: str) -> DataFrame
     return state_figures(warehouse)
 
 
+def _changes(firsts: DataFrame, earlier: DataFrame, batch_id: int) -> DataFrame:
+    """The events that now count, with ``sign`` 1, and those that they displace, with -1."""
+    own, rival = F.struct(*ARRIVAL_ORDER, "state", "severity"), F.col("rival")
+    rivals = earlier.groupBy("id").agg(F.min(own).alias("rival"))
+    signed = F.array(own.withField("sign", F.lit(1)), rival.withField("sign", F.lit(-1)))
+    return (
+        firsts.join(rivals, "id", "left")
+        .where(rival.isNull() | (own < rival))
+        .select("id", F.inline(F.array_compact(signed)), F.lit(batch_id).alias("batch_id"))
+    )
+
+
 def _totals(accidents: DataFrame) -> DataFrame:
-    """Live accidents are those with a ``batch_id``."""
+    """Live accidents are those with a ``batch_id``. Each row counts with its ``sign``."""
+    is_live = F.col("batch_id").isNotNull()
+    amounts = (~is_live, is_live, F.col("severity"), is_severe())
+    sums = [F.sum(F.col("sign") * amount.cast("int")) for amount in amounts]
     return accidents.groupBy("state").agg(
-        F.count_if(F.col("batch_id").isNull()).alias("batch_accidents"),
-        F.count("batch_id").alias("live_accidents"),
-        F.sum("severity").alias("severity_sum"),
-        F.count_if(is_severe()).alias("severe"),
+        *[total.alias(name) for total, name in zip(sums, _COUNTERS)],
         F.max("batch_id").alias("batch_id"),
     )

@@ -1,6 +1,8 @@
 """Decide which live events need a weather call, when a cell's answer is reused for 15 minutes.
 
-The table of calls is also the job's state: a batch reads from it the calls that are still fresh.
+Calls follow from the order of arrival, and batches need not. So the job stores when events arrived
+in each cell. A batch works out its cells' calls again, from the call that was fresh at its earliest
+arrival there. For a batch in order that is 15 minutes at most, and for a late one all it affects.
 """
 
 from __future__ import annotations
@@ -9,17 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
+from roadpulse.functions.times import (
+    MICROS_PER_SECOND,
+    epoch_micros,
+    from_epoch_micros,
+    hour_label,
+    hour_label_of,
+)
 from roadpulse.functions.weather import weather_cell
 from roadpulse.operators.cache_misses import cache_misses, with_serving_miss
 from roadpulse.operators.joins import lookup_join
 from roadpulse.operators.weather import EVENT_MAX_AGE_SECONDS
-from roadpulse.scratch import cached
+from roadpulse.scratch import checkpoint
 from roadpulse.sources import layouts
 from roadpulse.sources.datasets import stream_dataset
 from roadpulse.sources.messages import events_of
 from roadpulse.sources.table import Table
 from roadpulse.sources.warehouse import Warehouse
+from roadpulse.streaming.hourly_stores import append_by_hour
 from roadpulse.streaming.runner import for_each_batch, wait_for
 
 _CELL = ["cell_lat", "cell_lng"]
@@ -30,16 +39,19 @@ def start_weather_calls(
     messages: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep one row per call, with the number of events that it has served so far."""
-    calls = warehouse[layouts.WEATHER_CALLS]
+    calls, arrivals = warehouse[layouts.WEATHER_CALLS], warehouse[layouts.CELL_ARRIVALS]
 
-    def count_batch(events: DataFrame, batch_id: int) -> None:
+    def count_batch(events: DataFrame, _batch_id: int) -> None:
         calls.recover()
-        per_instant = events.groupBy(*_CELL, "at").agg(
-            F.min("message_id").alias("message_id"), F.count("*").alias("events")
+        arrivals.recover()
+        new = checkpoint(
+            events.groupBy(*_CELL, "at")
+            .agg(F.min("message_id").alias("message_id"), F.count("*").alias("events"))
+            .withColumn("arrival_hour", hour_label(from_epoch_micros(F.col("at"))))
         )
-        with cached(per_instant) as arrivals:
-            served = _serve(arrivals, _last_calls(calls, arrivals, batch_id), batch_id)
-            calls.add_batch(served, ["events_served"], batch_id)
+        if not new.isEmpty():
+            append_by_hour(arrivals, new, lambda rows: rows.distinct())
+            _redo_calls(calls, arrivals, new)
 
     events = (
         events_of(messages, "lng")
@@ -58,39 +70,45 @@ def stream_weather_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.select("message_id", *_CELL, "called_at", "events_served")
 
 
-def _last_calls(calls: Table, arrivals: DataFrame, batch_id: int) -> DataFrame:
-    """Each cell's last call from an earlier batch, if it can still serve one of the arrivals."""
-    first_arrival = arrivals.agg(F.min("at")).first()[0]
-    oldest = from_epoch_micros(F.lit(first_arrival).cast("bigint") - _LIFETIME)
-    return (
-        calls.read()
-        .where((F.col("call_date") >= oldest.cast("date")) & (F.col("called_at") > oldest))
-        .where(F.col("first_batch_id") < batch_id)
-        .groupBy(*_CELL)
-        .agg(
-            epoch_micros(F.max("called_at")).alias("last_at"),
-            F.max_by("message_id", "called_at").alias("last_message_id"),
-            F.max("first_batch_id").alias("first_batch_id"),
+def _redo_calls(calls: Table, arrivals: Table, new: DataFrame) -> None:
+    """Replace the calls that the ``new`` arrivals can change."""
+    at, restart = F.col("at"), F.col("restart")
+    earliest = F.min(at) - _LIFETIME
+    oldest_at, oldest = new.agg(earliest, from_epoch_micros(earliest)).first()
+    days = [day for day in calls.stored_labels() if day >= oldest.date().isoformat()]
+    hours = [hour for hour in arrivals.stored_labels() if hour >= hour_label_of(oldest)]
+    restarts = checkpoint(_restarts(calls.read_partitions(days), new))
+
+    # A batch that came twice has left equal rows.
+    recent = arrivals.read_partitions(hours).where(at > oldest_at)
+    affected = lookup_join(recent, restarts, _CELL, "at").where(at >= restart).distinct()
+    instants = checkpoint(
+        affected.groupBy(*_CELL, "at").agg(
+            F.min("message_id").alias("message_id"), F.sum("events").alias("events")
         )
     )
+    called_at = from_epoch_micros(F.col("missed_at"))
+    redone = checkpoint(
+        with_serving_miss(instants, cache_misses(instants, _CELL, _LIFETIME), _CELL, _LIFETIME)
+        .groupBy(*_CELL, called_at.alias("called_at"), called_at.cast("date").alias("call_date"))
+        .agg(F.min_by("message_id", at).alias("message_id"), F.sum("events").alias("events_served"))
+    )
 
+    def with_redone(stored: DataFrame) -> DataFrame:
+        stays = restart.isNull() | (epoch_micros(F.col("called_at")) < restart)
+        kept = lookup_join(stored, restarts, _CELL, "called_at", "left").where(stays)
+        return kept.drop("restart").unionByName(redone)
 
-def _serve(arrivals: DataFrame, last_calls: DataFrame, batch_id: int) -> DataFrame:
-    """The old and new calls that serve a batch, with how many of its events each one serves."""
-    joined = lookup_join(arrivals, last_calls, _CELL, "at", "left")
-    is_covered = (F.col("at") < F.col("last_at") + _LIFETIME).eqNullSafe(True)
-    served = F.sum("events").alias("events_served")
-    old_call = (F.col("last_at").alias("missed_at"), F.col("last_message_id").alias("message_id"))
-    by_old = joined.where(is_covered).groupBy(*_CELL, *old_call, "first_batch_id").agg(served)
-
-    rest = joined.where(~is_covered).select(*arrivals.columns)
-    by_new = (
-        with_serving_miss(rest, cache_misses(rest, _CELL, _LIFETIME), _CELL, _LIFETIME)
-        .groupBy(*_CELL, "missed_at")
-        .agg(F.min_by("message_id", "at").alias("message_id"), served)
-        .withColumn("first_batch_id", F.lit(batch_id))
-    )
-    called_at = from_epoch_micros(F.col("missed_at"))
-    return by_old.unionByName(by_new).withColumns(
-        {"called_at": called_at, "call_date": called_at.cast("date")}
+    calls.rewrite(calls.partitions_of(redone) | {(day,) for day in days}, with_redone)
+
+
+def _restarts(calls: DataFrame, new: DataFrame) -> DataFrame:
+    """Per cell: the call that is fresh at its first new arrival, or else that arrival."""
+    firsts = new.groupBy(*_CELL).agg(F.min("at").alias("first"))
+    called = epoch_micros(F.col("called_at"))
+    fresh = F.when(called > F.col("first") - _LIFETIME, called)
+    return (
+        firsts.join(calls, _CELL, "left")
+        .groupBy(*_CELL)
+        .agg(F.min(F.least("first", fresh)).alias("restart"))
     )

@@ -3,7 +3,7 @@
 A call can be logged any time after the events it applies to. A stream-stream join would have to
 give up on those at some watermark. Here an event is stored at once with the best weather known,
 and a call that turns out better appends a revision. Both stores are partitioned by hour, so a
-batch reads only the hours it is about.
+batch reads only the hours it is about, and compaction leaves each event its latest revision.
 """
 
 from __future__ import annotations
@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions.times import hour_label, seconds, wall_time
+from roadpulse.operators.joins import not_matching
 from roadpulse.operators.ranking import first_per_key
 from roadpulse.operators.weather import EVENT_MAX_AGE_SECONDS, overlay_weather, with_weather_call
-from roadpulse.scratch import cached
+from roadpulse.scratch import cached, checkpoint
 from roadpulse.sources import layouts
 from roadpulse.sources.datasets import stream_dataset
 from roadpulse.sources.messages import events_of
 from roadpulse.sources.table import labels
 from roadpulse.sources.warehouse import Warehouse
+from roadpulse.streaming.hourly_stores import append_by_hour
 from roadpulse.streaming.runner import for_each_batch, wait_for
 
 _OWN_WEATHER = {"weather_bucket": "own_bucket", "temperature_f": "own_temperature_f"}
@@ -45,10 +47,8 @@ def start_weather_join(
 
 def events_with_weather(warehouse: Warehouse) -> DataFrame:
     """The latest revision of every stored event."""
-    revisions = warehouse[layouts.EVENT_WEATHER].read()
-    return first_per_key(revisions, ["message_id"], [F.desc("batch_id")]).select(
-        "message_id", "event_time", "reading_id", *_OWN_WEATHER
-    )
+    latest = _latest(warehouse[layouts.EVENT_WEATHER].read())
+    return latest.select("message_id", "event_time", "reading_id", *_OWN_WEATHER)
 
 
 def stream_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,21 +62,36 @@ def stream_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _join(events: DataFrame, readings: DataFrame, warehouse: Warehouse, batch_id: int) -> None:
     calls, store = warehouse[layouts.LIVE_READINGS], warehouse[layouts.EVENT_WEATHER]
-    calls.append_batch(readings.withColumn("fetch_hour", hour_label(F.col("fetched_at"))), batch_id)
+    calls.recover()
+    store.recover()
+    stamp, fetched = {"batch_id": F.lit(batch_id)}, F.col("fetched_at")
+    new_calls = readings.withColumns(stamp | {"fetch_hour": hour_label(fetched)})
+    append_by_hour(calls, new_calls, lambda rows: rows.distinct())
 
     candidates = events.withColumn("is_revision", F.lit(False))
     if store.exists():
         reached = _stored_events_in_reach(readings, warehouse, batch_id)
         candidates = candidates.unionByName(reached.withColumn("is_revision", F.lit(True)))
     time = F.col("event_time")
-    hours = labels(candidates, hour_label(time), hour_label(time - seconds(EVENT_MAX_AGE_SECONDS)))
-    known = calls.read_partitions(hours).drop("fetch_hour")
+    oldest = time - seconds(EVENT_MAX_AGE_SECONDS)
+    hours = labels(candidates, hour_label(time), hour_label(oldest))
+    span = map(wall_time, candidates.agg(F.min(oldest), F.max(time)).first())
+    known = calls.read_partitions(hours).where(fetched.between(*span)).drop("fetch_hour")
     matched = with_weather_call(candidates, known, "event_time", EVENT_MAX_AGE_SECONDS)
 
     changed = matched.where(~F.col("is_revision") | (F.col("call.batch_id") == batch_id))
     own = {name: F.col(own_name) for name, own_name in _OWN_WEATHER.items()}
     rows = overlay_weather(changed.withColumns(own)).withColumn("event_hour", hour_label(time))
-    store.append_batch(rows, batch_id)
+    stored_before_stop = store.read_partitions(hours).where(F.col("batch_id") == batch_id)
+    missing = not_matching(rows, stored_before_stop, ["message_id"])
+    append_by_hour(store, checkpoint(missing.withColumns(stamp)), _latest)
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """One row per event. Only the revisions are ranked, and compacted hours have none."""
+    revisions = first_per_key(rows.where("is_revision"), ["message_id"], [F.desc("batch_id")])
+    unrevised = not_matching(rows.where("NOT is_revision"), revisions, ["message_id"])
+    return unrevised.unionByName(revisions).withColumn("is_revision", F.lit(False))
 
 
 def _stored_events_in_reach(readings: DataFrame, warehouse: Warehouse, batch_id: int) -> DataFrame:

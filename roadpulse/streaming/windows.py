@@ -1,4 +1,9 @@
-"""One-minute risk figures per state."""
+"""One-minute risk figures per state.
+
+Whether an event counts follows from its own two times, and batches can come in any order, so no
+watermark could tell when a window is complete. Each batch is therefore summed up alone and merged
+into the stored windows, and Spark keeps no state.
+"""
 
 from __future__ import annotations
 
@@ -7,47 +12,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions.severity import HIGH_RISK_SCORE
-from roadpulse.functions.times import floor_time, instant_to_utc, seconds, utc_now, utc_to_instant
+from roadpulse.functions.times import floor_time, seconds, utc_now
 from roadpulse.sources import layouts
 from roadpulse.sources.warehouse import Warehouse
-from roadpulse.streaming.runner import start, state_partitions
+from roadpulse.streaming.runner import for_each_batch
 
 WINDOW_SECONDS = 60
 LATENESS_SECONDS = 120
-# Only a few minutes of each state are open at a time, however many events they count.
-WINDOW_PARTITIONS = 4
+
+_COUNTERS = ("events", "risk_tenths", "high_risk_events")
+_PEAKS = ("max_risk", "updated_at")
 
 
 def risk_windows(scored: DataFrame, threshold: float = HIGH_RISK_SCORE) -> DataFrame:
-    """Figures per state and minute of event time, for a batch or a stream.
+    """Figures per state and minute of event time.
 
-    An event counts if it arrived less than two minutes after its window ended. That is decided
-    for each event alone, so the result doesn't depend on how a stream is cut into batches.
+    An event counts if it arrived less than two minutes after its window ended.
     """
-    window_end = floor_time(F.col("event_time"), WINDOW_SECONDS) + seconds(WINDOW_SECONDS)
-    timed = scored.select(
-        "state",
-        "risk_score",
-        utc_to_instant(window_end).alias("ends"),
-        utc_to_instant(F.col("arrived_at")).alias("arrived"),
-    )
-    if scored.isStreaming:
-        timed = _closed_by_arrival_clock(timed)
-    risk, end = F.col("risk_score"), instant_to_utc(F.col("ends"))
-    return (
-        timed.where(F.col("arrived") < F.col("ends") + seconds(LATENESS_SECONDS))
-        .groupBy("state", "ends")
+    start, risk = floor_time(F.col("event_time"), WINDOW_SECONDS), F.col("risk_score")
+    totals = (
+        scored.where(F.col("arrived_at") < start + seconds(WINDOW_SECONDS + LATENESS_SECONDS))
+        .groupBy("state", start.alias("window_start"))
         .agg(
             F.count("*").alias("events"),
             # Tenths are whole numbers, which add up to the same sum in any order.
-            (F.avg(F.rint(risk * 10)) / 10).alias("avg_risk"),
+            F.sum(F.rint(risk * 10).cast("bigint")).alias("risk_tenths"),
             F.max(risk).alias("max_risk"),
             F.count_if(risk >= threshold).alias("high_risk_events"),
         )
-        .withColumns({"window_start": end - seconds(WINDOW_SECONDS), "window_end": end})
+        .withColumn("window_end", F.col("window_start") + seconds(WINDOW_SECONDS))
         .withColumn("window_date", F.col("window_start").cast("date"))
-        .drop("ends")
     )
+    return _with_mean(totals)
+
+
+def merge_windows(
+    scored: DataFrame, warehouse: Warehouse, batch_id: int, threshold: float = HIGH_RISK_SCORE
+) -> None:
+    """Add a micro-batch to the stored windows, once even if it is repeated."""
+    changed = risk_windows(scored, threshold).withColumn("updated_at", utc_now())
+    warehouse[layouts.LIVE_WINDOWS].add_batch(changed, _COUNTERS, batch_id, _PEAKS)
+
+
+def stored_windows(warehouse: Warehouse) -> DataFrame:
+    return _with_mean(warehouse[layouts.LIVE_WINDOWS].read())
 
 
 def start_windows(
@@ -58,21 +66,12 @@ def start_windows(
 ) -> StreamingQuery:
     """Upsert the windows that changed after each batch, so that open ones are visible too."""
 
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        warehouse[layouts.LIVE_WINDOWS].upsert(changed.withColumn("updated_at", utc_now()))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_windows(batch, warehouse, batch_id, threshold)
 
-    writer = risk_windows(scored, threshold).writeStream.outputMode("update").foreachBatch(upsert)
-    with state_partitions(scored.sparkSession, WINDOW_PARTITIONS):
-        return start(writer, warehouse, "live_windows", interval)
+    needed = scored.select("state", "event_time", "arrived_at", "risk_score")
+    return for_each_batch(needed, merge, warehouse, "live_windows", interval)
 
 
-def _closed_by_arrival_clock(timed: DataFrame) -> DataFrame:
-    """Let Spark drop a window's state once arrivals are past its lateness limit.
-
-    A watermark on event time would let one sender with a fast clock close everyone's windows.
-    So the watermark follows the arrival time, and its mark (column metadata) moves to the
-    window's end, which is the column that Spark then compares with it.
-    """
-    marked = timed.withWatermark("arrived", f"{LATENESS_SECONDS} seconds")
-    mark = marked.schema["arrived"].metadata
-    return marked.withMetadata("arrived", {}).withMetadata("ends", mark)
+def _with_mean(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("avg_risk", F.col("risk_tenths") / F.col("events") / 10)

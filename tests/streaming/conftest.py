@@ -1,3 +1,4 @@
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,14 +18,15 @@ class Drill:
         self._warehouse, self._data_dir, self._folder = warehouse, data_dir, folder
         self._tables = {}
 
-    def folder(self, name, order):
-        """The folder in which the table will land, in that order."""
-        self._tables[name] = pq.read_table(f"{self._data_dir}/{name}.parquet").sort_by(order)
+    def folder(self, name):
+        """The folder in which the table will land, in random order."""
+        table = pq.read_table(f"{self._data_dir}/{name}.parquet")
+        self._tables[name] = table.take(random.Random(name).sample(range(len(table)), len(table)))
         (self._folder / name).mkdir()
         return str(self._folder / name)
 
-    def stream(self, name, order):
-        return stream_parquet(self._warehouse.spark, self.folder(name, order), DATASETS[name])
+    def stream(self, name):
+        return stream_parquet(self._warehouse.spark, self.folder(name), DATASETS[name])
 
     def run(self, start):
         for part in range(PARTS):

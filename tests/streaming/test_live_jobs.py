@@ -13,22 +13,22 @@ from roadpulse.streaming import live_risk
 from roadpulse.streaming.event_store import score_messages, stored_events
 from roadpulse.streaming.file_ingest import start_csv_ingest
 from roadpulse.streaming.paced_replay import start_paced_replay
-from roadpulse.streaming.retention import run_expiry
+from roadpulse.streaming.retention import run_expiry, start_expiring_store
 from roadpulse.streaming.runner import wait_for
-from roadpulse.streaming.windows import WINDOW_PARTITIONS, start_windows
+from roadpulse.streaming.windows import start_windows
 from tests.builders import at, csv_line, delivery_of, message, tree_node, write_csv
 from tests.compare import rows_of, sql_rows
 
 STUMP = DeployedTree([tree_node("T")])
 
 
-def test_windows_close_by_arrival_time_and_their_state_is_dropped(spark, warehouse):
+def test_windows_count_by_each_events_own_arrival_and_keep_no_state(spark, warehouse):
     topic = FolderTopic(warehouse.path("topic"))
     batches = [
         [message(1, 10), message(2, 20, happened=86_400)],
         [message(3, 170)],
-        [message(4, 179.999, happened=0), message(5, 180, happened=0)],
         [message(6, 1000)],
+        [message(4, 179.999, happened=0), message(5, 180, happened=0)],
     ]
     for batch in batches:
         topic.publish(literal_rows(spark, batch, MESSAGES))
@@ -38,10 +38,16 @@ def test_windows_close_by_arrival_time_and_their_state_is_dropped(spark, warehou
 
     windows = rows_of(warehouse[layouts.LIVE_WINDOWS].read(), "window_start", "events")
     assert windows == [(at(0), 2), (at(120), 1), (at(960), 1), (at(86_400), 1)]
-    (state,) = query.lastProgress["stateOperators"]
-    assert state["numRowsTotal"] == 2
-    assert state["numShufflePartitions"] == WINDOW_PARTITIONS
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert query.lastProgress["stateOperators"] == []
+
+
+def test_events_expire_while_the_job_runs_and_never_come_back(spark, warehouse):
+    topic = FolderTopic(warehouse.path("topic"))
+    for arrivals in ([0, 5000], [8000], [10, 4400]):
+        topic.publish(literal_rows(spark, [message(at, at) for at in arrivals], MESSAGES))
+        wait_for(start_expiring_store(score_messages(topic.stream(spark), STUMP), warehouse, 1))
+    stored = warehouse[layouts.LIVE_EVENTS].read()
+    assert rows_of(stored, "message_id") == [(4400,), (5000,), (8000,)]
 
 
 def test_expiry_removes_old_events_from_storage_and_spares_newer_files(spark, warehouse):

@@ -1,4 +1,4 @@
-"""Cut into batches, crashed and restarted, each job still stores what SQL says of all the input."""
+"""Shuffled, cut into batches, crashed and restarted, each job still stores what SQL says."""
 
 import pytest
 
@@ -6,13 +6,13 @@ from roadpulse.plans.hotspots.grids import dense_cells
 from roadpulse.plans.severity.scoring import load_deployed_tree
 from roadpulse.sources import layouts
 from roadpulse.sources.datasets import read_dataset
-from roadpulse.sources.messages import ARRIVAL_ORDER
 from roadpulse.sources.topics import FolderTopic
 from roadpulse.streaming import (
     deduplication,
     file_ingest,
     hourly_counts,
     inspection,
+    live_panel,
     live_risk,
     state_totals,
     weather_calls,
@@ -20,14 +20,13 @@ from roadpulse.streaming import (
 )
 from roadpulse.streaming.alerts import newest_alerts
 from roadpulse.streaming.event_store import score_messages
+from roadpulse.streaming.windows import stored_windows
 from tests.compare import assert_matches_sql, run_sql
 
-AS_ARRIVED = [(column, "ascending") for column in ARRIVAL_ORDER]
-
 
 @pytest.fixture
 def messages(drill):
-    return drill.stream("live_messages", AS_ARRIVED)
+    return drill.stream("live_messages")
 
 
 @pytest.fixture
@@ -50,13 +49,21 @@ def archive(spark, awkward_dir):
 
 
 def test_events_windows_and_alerts(drill, tree, warehouse, check):
-    topic = FolderTopic(drill.folder("live_messages", AS_ARRIVED))
+    topic = FolderTopic(drill.folder("live_messages"))
     drill.run(lambda: live_risk.start_live_risk(topic, tree, warehouse))
     check(warehouse[layouts.LIVE_EVENTS].read(), "live_risk_scoring")
-    check(warehouse[layouts.LIVE_WINDOWS].read(), "live_risk_windows")
+    check(stored_windows(warehouse), "live_risk_windows")
     check(newest_alerts(warehouse), "live_risk_alerts")
 
 
+def test_the_live_panel(drill, messages, tree, warehouse, check):
+    drill.run(lambda: live_panel.start_live_panel(messages, tree, warehouse))
+    check(live_panel.events_on_panel(warehouse), "live_panel_job")
+    check(warehouse[layouts.LIVE_SNAPSHOT].read(), "live_snapshot")
+    check(warehouse[layouts.LIVE_TOP_EVENTS].read(), "live_top_events")
+    check(warehouse[layouts.LIVE_STATES].read(), "live_windows_by_state")
+
+
 def test_decoding(spark, drill, messages, warehouse, check):
     drill.run(lambda: inspection.start_decoding(messages, warehouse))
     check(spark.read.parquet(warehouse.path(inspection.DECODED_FOLDER)), "stream_parse_events")
@@ -93,12 +100,12 @@ def test_weather_calls(drill, messages, warehouse, check):
 
 
 def test_weather_join_with_calls_logged_out_of_order(drill, messages, warehouse, check):
-    readings = drill.stream("weather_readings", "reading_id")
+    readings = drill.stream("weather_readings")
     drill.run(lambda: weather_join.start_weather_join(messages, readings, warehouse))
     check(weather_join.events_with_weather(warehouse), "stream_weather_join")
 
 
 def test_line_ingest_with_lines_out_of_order(drill, warehouse, check):
-    lines = drill.stream("accident_lines", "read_at")
+    lines = drill.stream("accident_lines")
     drill.run(lambda: file_ingest.start_line_ingest(lines, warehouse))
     check(warehouse[layouts.STREAMED_ARCHIVE].read(), "stream_ingest_accidents")
