@@ -10,20 +10,27 @@ features are appended in order.
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions.times import epoch_micros
-from roadpulse.operators.documents import delete_where, increment, push, set_field
-from roadpulse.operators.joins import lookup_join
+from roadpulse.functions.times import epoch_micros, seconds, utc_now, wall_time
+from roadpulse.operators.documents import increment, push, set_field
+from roadpulse.operators.joins import lookup_join, narrowed, not_matching
 from roadpulse.scratch import checkpoint
 from roadpulse.sources import layouts
+from roadpulse.sources.buckets import Buckets
 from roadpulse.sources.datasets import read_dataset
+from roadpulse.sources.files import Location
+from roadpulse.sources.table import Table, labels
 from roadpulse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_KEY = ["report_id"]
+_UP_TO_DATE = "up to date"
+
 
 def apply_changes(reports: DataFrame, changes: DataFrame) -> DataFrame:
     """The reports after a log in which every ``change_id`` occurs once."""
@@ -44,15 +51,77 @@ def apply_changes(reports: DataFrame, changes: DataFrame) -> DataFrame:
     return documents.select(*reports.columns)
 
 
+class ReportStore:
+    """The current reports, which always equal the original ones after the whole journal.
+
+    All three tables are bucketed by report, so a change reads and writes only its own bucket.
+    """
+
+    def __init__(self, warehouse: Warehouse, snapshot: DataFrame | None = None):
+        """``snapshot`` holds the original reports. It is read only when the store is first made."""
+        self._originals = warehouse[layouts.ORIGINAL_REPORTS]
+        self._journal, self._current = warehouse[layouts.REPORT_JOURNAL], warehouse[layouts.REPORTS]
+        self._buckets = Buckets(self._originals)
+        self._state = Location(warehouse.spark, f"{self._originals.path}/_state")
+        self._journal.recover()
+        if not self._buckets.are_filled():
+            if snapshot is None:
+                raise FileNotFoundError(f"{self._current.path} has not been written yet")
+            self._buckets.fill(snapshot)
+
+    def read(self) -> DataFrame:
+        if not self._is_up_to_date():
+            self._rebuild()
+        return self._current.read().drop("bucket")
+
+    def last_change(self) -> datetime | None:
+        return self._journal.read().agg(F.max("changed_at")).first()[0]
+
+    def record(self, changes: DataFrame) -> None:
+        """Journal the changes that are new, and work out the reports that they are about."""
+        new = checkpoint(self._buckets.assign(changes.distinct()))
+        if self._journal.exists():
+            known = self._rows_about(self._journal, new)
+            new = checkpoint(not_matching(new, known, self._journal.layout.keys))
+        buckets, was_up_to_date = self._journal.partitions_of(new), self._is_up_to_date()
+        if buckets:
+            # Should the job stop from here on, the next one rebuilds the current reports.
+            self._state.write_text("")
+            self._journal.append(new)
+            self._journal.compact(buckets)
+        if not was_up_to_date:
+            self._rebuild()
+        elif buckets:
+            sources = [self._rows_about(table, new) for table in (self._originals, self._journal)]
+            redone = self._after(*sources)
+            self._current.rewrite(buckets, lambda old: not_matching(old, new, _KEY).union(redone))
+            self._state.write_text(_UP_TO_DATE)
+
+    def _rebuild(self) -> None:
+        self._current.replace(self._after(self._originals.read(), self._journal.read()))
+        self._state.write_text(_UP_TO_DATE)
+
+    def _after(self, originals: DataFrame, journal: DataFrame) -> DataFrame:
+        if not self._journal.exists():
+            return originals
+        return self._buckets.assign(apply_changes(originals.drop("bucket"), journal))
+
+    def _is_up_to_date(self) -> bool:
+        return self._state.exists() and self._state.read_text() == _UP_TO_DATE
+
+    @staticmethod
+    def _rows_about(table: Table, changes: DataFrame) -> DataFrame:
+        return narrowed(table.read_partitions(labels(changes, F.col("bucket"))), changes, *_KEY)
+
+
 def run_change_log(snapshot: DataFrame, changes: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add changes to the journal, and rebuild the store from the snapshot and the whole journal.
+    """Apply a log to the report store, which starts from ``snapshot`` if it is new.
 
-    So a log that is delivered again changes nothing, and a change that comes late still takes
-    its place in time. ``snapshot`` is the reports as they were before the journal's first change.
+    A log that is delivered again changes nothing, and a change that comes late still takes its
+    place in time.
     """
-    journal, store = warehouse[layouts.REPORT_JOURNAL], warehouse[layouts.REPORTS]
-    journal.upsert(changes.distinct().withColumn("change_date", F.col("changed_at").cast("date")))
-    store.replace(apply_changes(snapshot, journal.read()))
+    store = ReportStore(warehouse, snapshot)
+    store.record(changes)
     return store.read()
 
 
@@ -61,20 +130,31 @@ def run_bulk_update(
     state: str = "TX",
     vehicles: int = 1,
     min_severity: int = 2,
-    source: DataFrame | None = None,
+    snapshot: DataFrame | None = None,
 ) -> dict[str, int]:
     """Add vehicles to one state's reports, then delete the mild ones, and count both.
 
-    The store is rewritten in one swap, from its own reports unless another ``source`` is given.
+    They enter the journal as single changes, with negative ids and later than all it holds, so
+    no replay undoes them. A new store starts from ``snapshot``.
     """
-    store = warehouse[layouts.REPORTS]
-    store.recover()
+    store = ReportStore(warehouse, snapshot)
     in_state, is_mild = F.col("road.state") == state, F.col("severity") < min_severity
-    reports = store.read() if source is None else source
-    counts = reports.agg(F.count_if(in_state), F.count_if(is_mild)).toDF("updated", "deleted")
-    outcome = counts.first().asDict()
-    updated = increment(reports, "vehicles_involved", F.lit(vehicles), in_state)
-    store.replace(delete_where(updated, is_mild))
+    steps = {"add_vehicles": in_state, "delete": is_mild}
+    entries = [
+        F.when(applies, F.expr(f"struct({number} AS change_id, '{kind}' AS change_type)"))
+        for number, (kind, applies) in enumerate(steps.items(), start=-len(steps))
+    ]
+    arguments = {
+        "changed_at": F.greatest(utc_now(), wall_time(store.last_change()) + seconds(1)),
+        "severity": F.lit(None).cast("int"),
+        "vehicles": F.lit(vehicles),
+        "feature": F.lit(None).cast("string"),
+    }
+    chosen = store.read().select("report_id", F.inline(F.array_compact(F.array(*entries))))
+    changes = checkpoint(chosen.withColumns(arguments))
+    store.record(changes)
+    counts = changes.agg(*[F.count_if(F.col("change_type") == kind) for kind in steps]).first()
+    outcome = dict(zip(("updated", "deleted"), counts))
     logger.info("reports changed: %s", outcome)
     return outcome
 
@@ -93,7 +173,7 @@ def apply_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_update_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports after one more vehicle in Texas and the deletion of severities under 2."""
     warehouse = Warehouse.scratch(spark)
-    run_bulk_update(warehouse, source=read_dataset(spark, data_dir, "incident_reports"))
+    run_bulk_update(warehouse, snapshot=read_dataset(spark, data_dir, "incident_reports"))
     store = warehouse[layouts.REPORTS].read()
     return store.select("report_id", "severity", "vehicles_involved", "road.state", "road.features")
 

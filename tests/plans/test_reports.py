@@ -1,6 +1,13 @@
+from unittest.mock import Mock
+
+import pytest
+
 from roadpulse.plans.reports import changes
+from roadpulse.schemas import REPORT_CHANGES
 from roadpulse.sources import layouts
 from roadpulse.sources.datasets import read_dataset
+from roadpulse.sources.table import Table
+from tests.builders import START, frame
 from tests.compare import assert_matches_sql, rows_of
 
 
@@ -20,10 +27,35 @@ def test_late_and_repeated_changes_give_the_store_of_the_whole_log(spark, awkwar
 def test_a_bulk_update_counts_its_work_and_keeps_other_fields(spark, awkward_dir, warehouse):
     reports = read_dataset(spark, awkward_dir, "incident_reports")
     store = warehouse[layouts.REPORTS]
-    store.replace(reports)
-    assert changes.run_bulk_update(warehouse, state="FL", vehicles=2, min_severity=3) == {
+    assert changes.run_bulk_update(warehouse, "FL", 2, min_severity=3, snapshot=reports) == {
         "updated": reports.where("road.state = 'FL'").count(),
         "deleted": reports.where("severity < 3").count(),
     }
     kept = reports.where("severity >= 3 OR severity IS NULL").drop("vehicles_involved")
-    assert rows_of(store.read().drop("vehicles_involved")) == rows_of(kept)
+    assert rows_of(store.read().drop("vehicles_involved", "bucket")) == rows_of(kept)
+
+
+def test_no_replay_undoes_a_bulk_update_and_a_change_rewrites_one_bucket(
+    spark, sample_dir, warehouse, monkeypatch
+):
+    def apply(log):
+        return rows_of(changes.run_change_log(reports, log, warehouse))
+
+    def upsert(report_id):
+        return frame(spark, REPORT_CHANGES, [(report_id, report_id, START, "upsert", 4)])
+
+    reports = read_dataset(spark, sample_dir, "incident_reports")
+    log, store = read_dataset(spark, sample_dir, "report_changes"), warehouse[layouts.REPORTS]
+    after_log = apply(log)
+    deleted = changes.run_bulk_update(warehouse)["deleted"]
+    after_bulk, files = rows_of(store.read().drop("bucket")), set(store.read().inputFiles())
+    assert deleted and len(after_bulk) == len(after_log) - deleted
+    assert apply(log) == after_bulk and set(store.read().inputFiles()) == files
+
+    assert apply(log.union(upsert(10**15)))[:-1] == after_bulk
+    assert len(files - set(store.read().inputFiles())) == 1
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "rewrite", Mock(side_effect=OSError))
+        apply(upsert(10**15 + 1))
+    assert [row[0] for row in apply(log)[len(after_bulk) :]] == [10**15, 10**15 + 1]
