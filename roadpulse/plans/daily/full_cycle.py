@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.plans.daily.batch import require_done, run_daily_batch
 from roadpulse.plans.ingest import catalog
-from roadpulse.plans.replay.events import run_replay
+from roadpulse.plans.replay.events import run_replay_once
 from roadpulse.plans.serving.live import run_live_panel
 from roadpulse.plans.serving.risk import run_risk_answers
 from roadpulse.plans.severity.training import load_current_model
@@ -42,6 +42,7 @@ _LAYERS = {
     "serving": (
         layouts.LIVE_SNAPSHOT,
         layouts.LIVE_TOP_EVENTS,
+        layouts.LIVE_MAP,
         layouts.LIVE_STATES,
         layouts.RISK_ANSWERS,
     ),
@@ -55,14 +56,17 @@ def run_full_cycle(
     warehouse: Warehouse,
     database: str = catalog.DATABASE,
 ) -> DataFrame:
-    """Retrain on a delivery, replay it live, score it with the new model and refresh all views."""
+    """Retrain on a delivery, replay it live, score it with the new model and refresh all views.
+
+    Repeating it with the same delivery doubles nothing.
+    """
     spark = warehouse.spark
     topic = FolderTopic(warehouse.path("topics", "live"))
     require_done(run_daily_batch(delivery, warehouse, database))
     model, *_ = concurrently(
         spark,
         lambda: load_current_model(warehouse),
-        lambda: run_replay(delivery, topic, readings),
+        lambda: run_replay_once(delivery, topic, readings, warehouse),
         lambda: run_risk_answers(requests, readings, warehouse),
     )
     wait_for(*start_live_risk(topic, model, warehouse))

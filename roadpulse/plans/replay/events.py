@@ -12,11 +12,13 @@ from roadpulse.operators.weather import EVENT_MAX_AGE_SECONDS, overlay_weather,
 from roadpulse.plans.ingest.cleaning import measures
 from roadpulse.schemas import PAYLOAD_TYPES, ROAD_FLAGS, WEATHER_MEASURES
 from roadpulse.scratch import materialize, scratch_folder
+from roadpulse.sources import layouts
 from roadpulse.sources.accident_csv import well_formed
-from roadpulse.sources.datasets import read_dataset
+from roadpulse.sources.datasets import literal_rows, read_dataset
 from roadpulse.sources.delivery import Delivery
 from roadpulse.sources.messages import encode
 from roadpulse.sources.topics import FolderTopic, Topic
+from roadpulse.sources.warehouse import Warehouse
 
 _WEATHER = (*WEATHER_MEASURES, "weather_condition", "weather_bucket", "is_night", "weather_source")
 
@@ -88,6 +90,39 @@ def run_replay(
     return sent
 
 
+def run_replay_once(
+    delivery: Delivery, topic: FolderTopic, readings: DataFrame, warehouse: Warehouse
+) -> None:
+    """Publish a delivery's events unless that was done before, under message ids of their own.
+
+    A ledger knows each delivery by its content and gives it the next free range of ids. After a
+    stop, only the messages that the topic lacks are sent.
+    """
+    ledger = warehouse[layouts.REPLAYED_DELIVERIES]
+    ledger.recover()
+    checksum = F.sum(F.xxhash64("file_name", "line").cast("decimal(38,0)"))
+    fingerprint, first_line, last_line = delivery.lines.agg(
+        F.concat_ws(":", F.count("*"), checksum), F.min("line_id"), F.max("line_id")
+    ).first()
+    entry = ledger.read().where(F.col("fingerprint") == fingerprint).first()
+    if first_line is None or entry and entry["is_published"]:
+        return
+    next_free = ledger.read().agg(F.coalesce(F.max("last_id") + 1, F.lit(0)))
+    first_id = entry["first_id"] if entry else next_free.first()[0]
+    ids = {"first_id": first_id, "last_id": first_id + last_line - first_line}
+
+    def note(is_published: bool) -> None:
+        row = ids | {"fingerprint": fingerprint, "is_published": is_published}
+        ledger.upsert(literal_rows(warehouse.spark, [row], ledger.layout.schema))
+
+    note(is_published=False)
+    messages = to_messages(with_live_weather(to_events(delivery.records), readings))
+    numbered = messages.withColumn("message_id", F.col("message_id") - first_line + first_id)
+    sent = topic.read(warehouse.spark).where(F.col("message_id").between(*ids.values()))
+    topic.publish(numbered.join(sent, "message_id", "left_anti") if entry else numbered)
+    note(is_published=True)
+
+
 def replay_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that a replay of the delivered lines publishes."""
     topic = FolderTopic(scratch_folder(spark, "topic"))

@@ -3,14 +3,17 @@ from unittest.mock import Mock
 
 import pytest
 
-from roadpulse.plans.daily.batch import run_daily_batch
-from roadpulse.plans.daily.full_cycle import inventory, run_full_cycle
+from roadpulse.plans.daily import full_cycle
+from roadpulse.plans.daily.batch import daily_batch_run
+from roadpulse.plans.daily.full_cycle import platform_end_to_end
 from roadpulse.plans.daily.tasks import RunInProgress, Task, exclusive_run, run_tasks
-from roadpulse.plans.ingest.catalog import temporary_database
-from roadpulse.sources.datasets import read_dataset
-from roadpulse.sources.delivery import Delivery
+from roadpulse.plans.replay.events import run_replay_once
+from roadpulse.schemas import WEATHER_READINGS
 from roadpulse.sources.files import Location
-from tests.builders import write_tables
+from roadpulse.sources.messages import events_of
+from roadpulse.sources.topics import FolderTopic
+from roadpulse.sources.warehouse import Warehouse
+from tests.builders import csv_line, delivery_of, frame, write_tables
 from tests.compare import rows_of, run_sql
 
 
@@ -50,20 +53,18 @@ def test_the_lease_of_a_dead_run_lapses(spark, warehouse):
         pass
 
 
-def test_a_full_cycle_fills_every_store_and_a_second_batch_doubles_nothing(
-    spark, sample_dir, warehouse, tmp_path
+def test_a_full_cycle_fills_every_store_and_a_second_one_doubles_nothing(
+    spark, sample_dir, warehouse, tmp_path, monkeypatch
 ):
     def size(name, folder=sample_dir):
         return run_sql(folder, "FROM {{" + name + "}}").num_rows
 
-    delivery = Delivery.from_data_folder(spark, sample_dir)
-    tables = ("weather_readings", "risk_requests")
-    inputs = [read_dataset(spark, sample_dir, name) for name in tables]
-    with temporary_database(spark) as database:
-        cycle = run_full_cycle(delivery, *inputs, warehouse, database)
-        stores = rows_of(cycle, "store", "row_count")
-        outcomes = run_daily_batch(delivery, warehouse, database)
-    assert rows_of(inventory(warehouse), "store", "row_count") == stores
+    monkeypatch.setattr(Warehouse, "scratch", lambda _: warehouse)
+    stores = rows_of(platform_end_to_end(spark, sample_dir), "store", "row_count")
+    outcomes = daily_batch_run(spark, sample_dir)
+    # The batch layer has just run again, so the second cycle goes on from there.
+    monkeypatch.setattr(full_cycle, "run_daily_batch", lambda *_: outcomes)
+    assert rows_of(platform_end_to_end(spark, sample_dir), "store", "row_count") == stores
     assert all(dict(stores).values())
     last_day = """
         FROM {{replay_events}} QUALIFY event_time >= max(event_time) OVER () - INTERVAL 1 DAY
@@ -83,3 +84,20 @@ def test_a_full_cycle_fills_every_store_and_a_second_batch_doubles_nothing(
         "daily_forecast": 25,
         "stats_tests": 4,
     }
+
+
+def test_each_delivery_is_published_once_under_ids_of_its_own(spark, warehouse):
+    class StopsHalfway(FolderTopic):
+        def publish(self, messages):
+            super().publish(messages.orderBy("message_id").limit(1))
+            raise OSError
+
+    monday, tuesday = (
+        delivery_of(spark, *[csv_line(id=name) for name in names]) for names in ("ab", "cd")
+    )
+    topic, readings = FolderTopic(warehouse.path("topic")), frame(spark, WEATHER_READINGS, [])
+    with pytest.raises(OSError):
+        run_replay_once(monday, StopsHalfway(topic.path), readings, warehouse)
+    for delivery in (tuesday, monday, tuesday):
+        run_replay_once(delivery, topic, readings, warehouse)
+    assert rows_of(events_of(topic.read(spark)), "message_id", "id") == list(enumerate("abcd"))
