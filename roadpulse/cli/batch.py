@@ -5,6 +5,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.cli.options import INPUT, WAREHOUSE, Commands, option
+from roadpulse.models.deployed_tree import DeployedTree
 from roadpulse.models.severity_model import TreeSettings
 from roadpulse.operators.hotspots import MIN_ACCIDENTS
 from roadpulse.plans.archive.overview import roll_up, run_monthly_totals
@@ -20,7 +21,9 @@ from roadpulse.plans.raw_reports import counting, publishing
 from roadpulse.plans.reports.changes import run_bulk_update, run_change_log
 from roadpulse.plans.rules import mining
 from roadpulse.plans.serving import insights
+from roadpulse.plans.severity.calibration import run_calibration
 from roadpulse.plans.severity.comparison import run_model_comparison
+from roadpulse.plans.severity.explanation import explain
 from roadpulse.plans.severity.training import run_severity_training
 from roadpulse.plans.statistics.hypotheses import run_stats_tests
 from roadpulse.sources import layouts
@@ -35,6 +38,7 @@ KEEP = option(
 )
 DATABASE = option("--database", "SQL database of the tables", default=catalog.DATABASE)
 SHARE = option("--share", "work on this random share of the archive", default=1.0)
+TREE = option("--tree", "Parquet node table of the deployed tree", required=True)
 HOTSPOT_SIZE = option("--min-accidents", "size of the smallest hotspot", default=MIN_ACCIDENTS)
 
 
@@ -163,15 +167,30 @@ def compare_models(spark: SparkSession, args: Namespace) -> None:
     run_model_comparison(*_archive(spark, args))
 
 
+@commands.add(WAREHOUSE, TREE)
+def calibrate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Learn and save the probability of a severe accident that each risk score stands for."""
+    accidents, warehouse = _archive(spark, args)
+    return run_calibration(accidents, _tree(spark, args), warehouse).orderBy("risk_score", "leaf")
+
+
+@commands.add(WAREHOUSE, TREE, option("--output", "new Parquet folder", required=True))
+def explain_scores(spark: SparkSession, args: Namespace) -> None:
+    """Write what each input adds to every archived accident's chance of being severe."""
+    accidents, _ = _archive(spark, args)
+    explain(accidents, _tree(spark, args)).write.parquet(args.output)
+
+
 @commands.add(
     WAREHOUSE,
     option("--cities", "how many of the busiest cities, 0 for all", default=TOP_CITIES),
     option("--test-days", "last days that only test the model", default=TEST_DAYS),
+    option("--penalty", "elastic-net penalty; lower it for hundreds of cities", type=float),
 )
 def forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     """Forecast tomorrow's accidents per city."""
     accidents, warehouse = _archive(spark, args)
-    run_forecast(accidents, warehouse, args.cities or None, args.test_days)
+    run_forecast(accidents, warehouse, args.cities or None, args.test_days, args.penalty)
     return insights.newest_forecasts(warehouse)
 
 
@@ -196,7 +215,7 @@ def stats(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @commands.add(
     WAREHOUSE,
-    option("--snapshot", "Parquet reports from before the first change", required=True),
+    option("--snapshot", "Parquet reports that a new store starts from", required=True),
     option("--changes", "Parquet change log", required=True),
 )
 def apply_changes(spark: SparkSession, args: Namespace) -> None:
@@ -216,6 +235,10 @@ def bulk_update(spark: SparkSession, args: Namespace) -> None:
     run_bulk_update(Warehouse(spark, args.warehouse), args.state, args.vehicles, args.min_severity)
 
 
+def _tree(spark: SparkSession, args: Namespace) -> DeployedTree:
+    return DeployedTree.load(spark.read.parquet(args.tree))
+
+
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
     return Delivery.from_csv(spark, args.input).records
 

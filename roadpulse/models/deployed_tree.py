@@ -21,7 +21,6 @@ from roadpulse.functions.severity import SEVERE_FROM, SEVERITIES
 from roadpulse.models.features import FEATURES
 
 ROOT = "T"
-MAX_NODES = 4095
 
 _OUTCOME = "struct<leaf string, predicted_severity int, p_severe double, risk_score double>"
 
@@ -40,10 +39,7 @@ class DeployedTree:
     @classmethod
     def load(cls, table: DataFrame) -> DeployedTree:
         """Read the nodes once. Scoring then needs no join, also not in every micro-batch."""
-        nodes = table.limit(MAX_NODES + 1).collect()
-        if len(nodes) > MAX_NODES:
-            raise ValueError(f"a tree of over {MAX_NODES} nodes must be scored as a SeverityModel")
-        return cls(node.asDict() for node in nodes)
+        return cls(node.asDict() for node in table.collect())
 
     def score(self, frame: DataFrame) -> DataFrame:
         """Add ``leaf``, ``predicted_severity``, ``p_severe`` and ``risk_score``."""
@@ -51,6 +47,23 @@ class DeployedTree:
         walked = frame.withColumn("_node", _in_small_methods(F.expr(self._walk_from(ROOT))))
         return walked.select("*", fields_once(outcomes[F.col("_node")])).drop("_node")
 
+    def splits(self) -> dict[str, str]:
+        """The feature of each node from which a row can move on."""
+        return {
+            name: node["feature"]
+            for name, node in self._nodes.items()
+            if node["feature"] and (f"{name}L" in self._nodes or f"{name}R" in self._nodes)
+        }
+
+    def turns_left(self) -> Column:
+        """For each of the ``splits`` in order, whether a row would go left there."""
+        turns = [f"({_goes_left(self._nodes[name])}) IS TRUE" for name in self.splits()]
+        return F.expr(f"array({', '.join(turns)})").cast("array<boolean>")
+
+    def p_severe(self) -> dict[str, float]:
+        """For each node, the chance of a severe accident for the rows that stop there."""
+        return {name: _outcome(node)["p_severe"] for name, node in self._nodes.items()}
+
     def _walk_from(self, name: str) -> str:
         """SQL for the number of the node at which a row stops.
 
