@@ -55,6 +55,7 @@ def live_panel(spark: SparkSession, args: Namespace) -> DataFrame:
     option("--state", "state whose hourly profile applies"),
     option("--hour", "local hour", type=int, choices=range(24), metavar="0..23", required=True),
     option("--radius-km", "reach", choices=risk.RADII_KM, metavar="2..50", default=10),
+    option("--reasons", "list the hotspots and the weather behind it", action="store_true"),
     WEATHER,
     NOW,
 )
@@ -63,7 +64,8 @@ def risk_at(spark: SparkSession, args: Namespace) -> DataFrame:
     request = vars(args) | {"request_id": 0, "asked_at": args.now, "hour_of_day": args.hour}
     requests = literal_rows(spark, [request], RISK_REQUESTS)
     warehouse = Warehouse(spark, args.warehouse)
-    return risk.assess_from_views(requests, _readings(spark, args), warehouse).drop("request_id")
+    answer = risk.assess_from_views(requests, _readings(spark, args), warehouse, args.reasons)
+    return answer.drop("request_id")
 
 
 @commands.add(WAREHOUSE, option("--requests", "Parquet risk requests", required=True), WEATHER)

@@ -25,7 +25,7 @@ def strongest_rules(warehouse: Warehouse, size: int = 15) -> DataFrame:
 
 def newest_forecasts(warehouse: Warehouse, size: int = 25) -> DataFrame:
     forecasts = warehouse[layouts.FORECASTS].read().drop("model", "run_id", "created_at")
-    return forecasts.orderBy(F.desc("date"), F.desc("predicted_accidents"), "place").limit(size)
+    return top_n(forecasts, [F.desc("date"), "place"], size)
 
 
 def weather_risks(warehouse: Warehouse) -> DataFrame:

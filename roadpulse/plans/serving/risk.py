@@ -13,18 +13,20 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.severity import risk_level
 from roadpulse.functions.times import utc_now
-from roadpulse.functions.weather import code_bucket
+from roadpulse.functions.weather import with_weather_bucket
+from roadpulse.operators.hotspots import describe_hotspots
 from roadpulse.operators.joins import lookup_join
 from roadpulse.operators.nearest import NeighbourSearch
 from roadpulse.operators.weather import (
     REQUEST_MAX_AGE_SECONDS,
     observations,
+    observed,
     successful_call,
     with_weather_call,
 )
 from roadpulse.plans.archive.overview import hourly_profile
 from roadpulse.plans.hotspots.clusters import run_cluster_hotspots
-from roadpulse.plans.hotspots.grids import CELL, dense_cells
+from roadpulse.plans.hotspots.grids import CELL, dense_cells, with_cell
 from roadpulse.plans.statistics.risk_factors import publish_weather_risk, weather_risk
 from roadpulse.scratch import checkpoint
 from roadpulse.session import concurrently
@@ -37,11 +39,15 @@ RADII_KM = range(2, 51)
 MIN_PROXIMITY = 5.0
 MIN_HOUR_FACTOR = 0.05
 MAX_SCORE = 100.0
+HOTSPOT_DETAILS = ("city", "top_street", "accidents", "avg_severity")
+WEATHER_DETAILS = ("temperature_f", "visibility_mi", "wind_speed_mph", "is_night")
 
 
-def hotspots_in_reach(requests: DataFrame, hotspots: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hotspots_in_reach(
+    requests: DataFrame, hotspots: DataFrame, keys: Sequence[str], details: Sequence[str] = ()
+) -> DataFrame:
     """Each request's nearest hotspots within its own radius. ``keys`` identify a hotspot."""
-    targets = hotspots.select(*keys, "lat", "lng", "risk_index")
+    targets = hotspots.select(*keys, "lat", "lng", "risk_index", *details)
     points = requests.select("request_id", "lat", "lng", "radius_km")
     search = NeighbourSearch(targets, keys, NEAREST, max(RADII_KM))
     return search.nearest(points, "request_id", F.col("radius_km"))
@@ -50,12 +56,13 @@ def hotspots_in_reach(requests: DataFrame, hotspots: DataFrame, keys: Sequence[s
 def with_current_weather(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """Add the weather of each request's cell as it was known when the request was made."""
     joined = with_weather_call(requests, readings, "asked_at", REQUEST_MAX_AGE_SECONDS)
+    weather = observed(F.col("call.reading"))
     return joined.withColumn("call", successful_call()).select(
         *requests.columns,
         "call.reading_id",
         (F.col("asked_at") - F.col("call.fetched_at")).cast("int").alias("age_seconds"),
-        "call.reading.temperature_f",
-        code_bucket(F.col("call.reading.weather_code")).alias("weather_bucket"),
+        *[F.when(F.isnotnull("call"), weather[name]).alias(name) for name in WEATHER_DETAILS],
+        weather["weather_bucket"].alias("weather_bucket"),
     )
 
 
@@ -101,11 +108,30 @@ def assess(
     )
 
 
-def assess_from_views(requests: DataFrame, readings: DataFrame, warehouse: Warehouse) -> DataFrame:
+def assess_with_reasons(
+    requests: DataFrame, nearby: DataFrame, weather_risks: DataFrame, state_hours: DataFrame
+) -> DataFrame:
+    """``assess`` with the weather, in one row for each near hotspot or else one of rank 0."""
+    requests, nearby = checkpoint(requests), checkpoint(nearby)
+    hotspot = ("rank", "distance_km", "risk_index", *HOTSPOT_DETAILS)
+    answer = ("score", "level", "weather_bucket", "weather_rr", "hour_factor")
+    return (
+        assess(requests, nearby, weather_risks, state_hours)
+        .join(requests.select("request_id", *WEATHER_DETAILS), "request_id")
+        .join(nearby.select("request_id", *hotspot), "request_id", "left")
+        .fillna({"rank": 0})
+        .select("request_id", *hotspot, *answer, *WEATHER_DETAILS)
+    )
+
+
+def assess_from_views(
+    requests: DataFrame, readings: DataFrame, warehouse: Warehouse, reasons: bool = False
+) -> DataFrame:
     """Score requests from the published views alone, without reading the archive."""
-    return assess(
+    answer, details = (assess_with_reasons, HOTSPOT_DETAILS) if reasons else (assess, ())
+    return answer(
         with_current_weather(requests, readings),
-        hotspots_in_reach(requests, warehouse[layouts.HOTSPOTS].read(), ["cluster_id"]),
+        hotspots_in_reach(requests, warehouse[layouts.HOTSPOTS].read(), ["cluster_id"], details),
         warehouse[layouts.WEATHER_RISK].read(),
         warehouse[layouts.STATE_HOURS].read(),
     )
@@ -147,8 +173,19 @@ def risk_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess(
         with_current_weather(requests, readings),
         hotspots_in_reach(requests, dense_cells(accidents), CELL),
-        weather_risk(accidents),
-        hourly_profile(accidents),
+        *_weather_risks_and_hours(accidents),
+    )
+
+
+def risk_check_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every answer of ``risk_check`` with the hotspots and the weather behind it."""
+    requests, readings = _requests_and_readings(spark, data_dir)
+    accidents = read_dataset(spark, data_dir, "accidents")
+    hotspots = describe_hotspots(with_cell(accidents), CELL)
+    return assess_with_reasons(
+        with_current_weather(requests, readings),
+        hotspots_in_reach(requests, hotspots, CELL, HOTSPOT_DETAILS),
+        *_weather_risks_and_hours(accidents),
     )
 
 
@@ -166,6 +203,14 @@ def risk_check_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_from_views(*_requests_and_readings(spark, data_dir), warehouse)
 
 
+def _weather_risks_and_hours(accidents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both from one scan of the archive."""
+    keys = ("state", F.hour("start_time").alias("hour"), "weather_bucket", "severity")
+    counts = checkpoint(with_weather_bucket(accidents).groupBy(*keys).count())
+    hours = counts.groupBy("state", "hour").agg(F.sum("count").alias("accidents"))
+    return weather_risk(counts, F.col("count")), hours
+
+
 def _requests_and_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
         read_dataset(spark, data_dir, "risk_requests"),

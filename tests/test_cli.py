@@ -36,6 +36,14 @@ def test_the_daily_run_cleans_files_as_it_would_their_lines(warehouse, awkward_d
     assert_matches_sql(warehouse[layouts.ARCHIVE].read(), "ingest_clean", awkward_dir)
 
 
+def test_the_lists_show_the_heads_of_their_views(warehouse):
+    risks = rows_of(warehouse[layouts.HOTSPOTS].read().selectExpr("-risk_index", "cluster_id"))
+    listed = rows_of(LISTS["hotspots"](warehouse), "rank", "cluster_id")
+    assert listed == [(rank, cluster) for rank, (_, cluster) in enumerate(risks[:25], 1)] != []
+    rules = rows_of(warehouse[layouts.RULES].read(), "rank", "rule")
+    assert rows_of(LISTS["rules"](warehouse), "rank", "rule") == rules[:15] != []
+
+
 def test_sql_sees_both_tables(warehouse, capsys):
     statement = "SELECT max(a.id) FROM accidents a JOIN accidents_raw USING (id) WHERE id = 'A-7'"
     run("sql", statement, warehouse=warehouse.root)
@@ -78,8 +86,13 @@ def test_replayed_events_are_scored_and_served(warehouse, delivery, awkward_dir,
     weather = f"{awkward_dir}/weather_readings.parquet"
     run("risk-at", lat=25.77, lng=-80.2, state="fl", hour=17, weather=weather, **here)
     assert "Unknown" in capsys.readouterr().out
-    for name in LISTS:
+    run("risk-at", "--reasons", lat=25.77, lng=-80.2, hour=17, radius_km=50, **here)
+    assert "top_street" in capsys.readouterr().out
+    for name, listed in LISTS.items():
         run("show", name, **here)
+        heading, *rows = [line for line in capsys.readouterr().out.split("\n") if line[:1] == "|"]
+        assert heading.replace(" ", "").strip("|").split("|") == listed(warehouse).columns
+        assert bool(rows) == (name not in ("accuracy", "states")), name
 
     run("expire", now="2999-01-01", **here)
     assert warehouse[layouts.LIVE_EVENTS].read().isEmpty()
