@@ -73,7 +73,7 @@ def _fingerprints(lines: Column, window: int) -> Column:
 
     def winnow(numbers: Column, hashes: Column) -> Column:
         def leftmost_minimum(start: Column) -> Column:
-            inside = F.slice(hashes, start + 1, window)
+            inside = F.array(*[hashes[start + step] for step in range(window)])
             return start + F.array_position(inside, F.array_min(inside)).cast("int") - 1
 
         def selections(picks: Column) -> Column:
@@ -84,8 +84,8 @@ def _fingerprints(lines: Column, window: int) -> Column:
             def fingerprint(first: Column, last: Column) -> Column:
                 return F.struct(
                     hashes[picks[first]].alias("fingerprint"),
-                    F.slice(hashes, first + 1, last - first + window).alias("hashes"),
-                    F.slice(numbers, first + 1, last - first + window).alias("numbers"),
+                    _part(hashes, first, last + window).alias("hashes"),
+                    _part(numbers, first, last + window).alias("numbers"),
                 )
 
             return F.zip_with(where_pick_changes(-1), where_pick_changes(1), fingerprint)
@@ -103,6 +103,11 @@ def _fingerprints(lines: Column, window: int) -> Column:
     return let(lines, of_lines)
 
 
+def _part(values: Column, start: Column, stop: Column) -> Column:
+    """Inside a lambda, Spark's own ``slice`` would copy the whole array each time."""
+    return F.transform(indexes(stop - start), lambda step: values[start + step])
+
+
 def _matched(positions: DataFrame) -> DataFrame:
     shared = staged(summarise(positions, ["fingerprint"]).where(F.col("group_rows") > 1))
     return join_groups(positions, shared, ["fingerprint"], ["document", "numbers"])
@@ -128,6 +133,7 @@ def _later_extensions(matched: DataFrame, window: int) -> DataFrame:
 
 def _without(lines: Column, runs: Column) -> Column:
     def kept(gap: Column) -> Column:
-        return F.slice(lines, gap["start"] + 1, gap["stop"] - gap["start"])
+        return _part(lines, gap["start"], gap["stop"])
 
-    return F.array_join(F.flatten(F.transform(columns.gaps(runs, F.size(lines)), kept)), "\n")
+    rest = F.flatten(F.transform(columns.gaps(runs, F.size(lines)), kept))
+    return F.when(lines.isNotNull(), F.array_join(rest, "\n"))

@@ -28,7 +28,7 @@ def brute_force(texts, run):
 def test_every_later_run_goes_and_nothing_else(spark, run):
     draw = random.Random(run)
     texts = [*ODD_TEXTS, "same\n" * 20_000, "\n".join(map(str, range(20_000))), "7\n8\n\n9\nx"]
-    texts += ["\n".join(draw.choices([*"abcdefg", "", " "], k=draw.randrange(25))) for _ in range(200)]
+    texts += ["\n".join(draw.choices([*"abcdefg", "", " "], k=n % 25)) for n in range(200)]
     texts += [f"own {n}\nhome\nabout\nshop\nhelp\nlegal" for n in range(200)]
     documents = with_clashing_columns(documents_of(spark, texts), "lines", "document", "kept_text")
     cleaned = remove_repeated_runs(documents, run)
