@@ -28,7 +28,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     ``n_chars`` follows a changed text. All other rows, null texts included, stay as they are.
     """
-    cleaned = line_dedup.remove_repeated_runs(docs.select(whole_row(docs, "text"), "doc_id", "text"))
+    rows = docs.select(whole_row(docs, "text"), "doc_id", "text")
+    cleaned = line_dedup.remove_repeated_runs(rows)
     changed, row, text = F.col("n_removed_lines") > 0, F.col("row"), F.col("kept_text")
     updates = {"text": text, "n_chars": F.when(changed, F.length(text)).otherwise(row["n_chars"])}
     return cleaned.where(~changed | has_word(text)).select(

@@ -151,7 +151,7 @@ def _decode(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
 
 
 def _edit(
-    ids: pa.ListArray, starts: np.ndarray, stops: np.ndarray, texts: pa.Array, vocabulary: Vocabulary
+    ids: pa.Array, starts: np.ndarray, stops: np.ndarray, texts: pa.Array, vocabulary: Vocabulary
 ) -> pa.ListArray:
     data, offsets = flat_bytes(_decode(ids, pa.array(vocabulary.tokens)))
     first, last = offsets[:-1], offsets[1:]

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.components import Forest, with_component_minimum
+from roadpulse.llm.components import LINKS, Forest, with_component_minimum
 from roadpulse.llm.groups import join_groups, summarise, tiles
 from roadpulse.llm.staging import staged
 from roadpulse.session import by_key
@@ -105,7 +105,7 @@ def _compare(nodes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     return (
         by_key(tiles(rows, shared, group, "node", block_rows), *tile)
         .groupBy(*tile)
-        .applyInArrow(lambda rows: _link_tile(rows, threshold), "node long, parent long, links long")
+        .applyInArrow(lambda rows: _link_tile(rows, threshold), f"{LINKS}, links long")
     )
 
 
@@ -123,7 +123,8 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
         forest.unite(left, right)
-    return pa.table({"node": nodes, "parent": nodes[forest.roots], "links": links}).filter(links > 0)
+    found = pa.table({"node": nodes, "parent": nodes[forest.roots], "links": links})
+    return found.filter(links > 0)
 
 
 @dataclass(frozen=True)

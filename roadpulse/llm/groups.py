@@ -7,11 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.session import stage_width
-
-HOT_KEYS = 4096
-ROWS_PER_SALT = 128
-SALTS_PER_TASK = 4
+from roadpulse.operators.joins import salted_join
 
 
 def summarise(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -25,33 +21,12 @@ def join_groups(
     keys: Sequence[str],
     spread_by: Sequence[str | Column],
     how: str = "inner",
-    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows with their ``summarise``d groups, salting the large groups by ``spread_by``.
 
-    Only the keys of the ``HOT_KEYS`` largest groups are broadcast. Any other group holds less than
-    one in ``HOT_KEYS`` of the rows. ``groups`` is read twice, so it should be a stored table,
-    unless the keys' ``group_rows`` come in a table of their own, ``sizes``.
+    ``groups`` is read twice, so it should be a stored table.
     """
-    sizes = groups if sizes is None else sizes
-    most = SALTS_PER_TASK * stage_width(rows.sparkSession)
-    wanted = F.least(F.ceil(F.col("group_rows") / ROWS_PER_SALT), F.lit(most))
-    hot = F.broadcast(
-        sizes.where(F.col("group_rows") > ROWS_PER_SALT)
-        .orderBy(F.desc("group_rows"), *keys)
-        .limit(HOT_KEYS)
-        .select(*keys, wanted.alias("salts"))
-    )
-    salts = F.coalesce("salts", F.lit(1))
-
-    def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        return frame.join(hot, list(keys), "left").withColumn("salt", salt).drop("salts")
-
-    return (
-        salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
-        .join(salted(groups, F.explode(F.sequence(F.lit(0), salts - 1))), [*keys, "salt"], how)
-        .drop("salt")
-    )
+    return salted_join(rows, groups, keys, spread_by, how, sizes=groups)
 
 
 def tiles(

@@ -2,7 +2,9 @@ WITH split AS MATERIALIZED (
     SELECT
         row_number() OVER () AS serial, doc_id, source, coalesce(text, '') AS body,
         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        [
+            line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')
+        ] AS lines
     FROM documents
 ),
 placed AS (
@@ -29,7 +31,7 @@ measured AS (
         len(lines) - len(list_distinct(lines)) AS n_dup_lines,
         coalesce(covered, 0) AS n_repeat_words,
         n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
-        base_failed OR 100 * n_symbols > 10 * word_chars OR 100 * n_dup_lines > 5 * n_words AS failed
+        base_failed OR 10 * n_symbols > word_chars OR 20 * n_dup_lines > n_words AS failed
     FROM split LEFT JOIN repeated USING (serial)
 ),
 hosts AS (

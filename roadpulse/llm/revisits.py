@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.times import MICROS_PER_SECOND, floor_to
-from roadpulse.llm.groups import join_groups, summarise
+from roadpulse.llm.groups import join_groups
 from roadpulse.llm.staging import staged
 from roadpulse.llm.urls import canonical_url
+from roadpulse.operators.joins import salted_join
 
 # The headers that a 304 may refresh. Those that describe the stored bytes or a connection may not.
 PERMITTED_HEADERS = (
@@ -36,6 +37,7 @@ RESOLVED, NO_RESPONSE, MISMATCH, UNVERIFIED = "resolved", "no_response", "mismat
 
 _SLOT = 3600 * MICROS_PER_SECOND
 _INSTANT = ["page", "at"]
+_STORED = ("record_id", "captured_at", "payload_digest", "headers", "payload")
 
 
 def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HEADERS) -> DataFrame:
@@ -58,7 +60,8 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
     rows = staged(
         records.where(is_full | is_revisit | (kind == "response") & (status == 304))
         .select(
-            *("record_id", "url", "captured_at", "payload_digest", "headers", "payload"),
+            "url",
+            *_STORED,
             is_full.eqNullSafe(True).alias("is_full"),
             canonical_url(F.col("url")).alias("canonical_url"),
             F.unix_micros("captured_at").alias("at"),
@@ -71,14 +74,13 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
     matched = staged(join_groups(revisits, _latest_responses(rows), _INSTANT, ["serial"], "left"))
     responses = rows.where("is_full").select(
         F.col("serial").alias("response"),
-        F.struct("record_id", "captured_at", "payload_digest", "headers", "payload").alias("stored"),
+        F.struct(*_STORED).alias("stored"),
     )
     # Revisits without a response keep apart under keys that no response has.
     matched = matched.withColumn("response", F.coalesce("response", -1 - F.col("serial")))
-    sizes = summarise(matched, ["response"])
     resolved = F.col("outcome") == RESOLVED
     return (
-        join_groups(matched, responses, ["response"], ["serial"], "left", sizes)
+        salted_join(matched, responses, ["response"], ["serial"], "left")
         .withColumn("outcome", _outcome())
         .select(
             *("record_id", "url", "canonical_url", "captured_at", "outcome"),
@@ -126,8 +128,9 @@ def _header(headers: str, name: str) -> Column:
 
 def _outcome() -> Column:
     """ETags are compared weakly, as a server does for the request that led to the 304."""
-    tags = [F.regexp_replace(_header(side, "etag"), "^W/", "") for side in ("headers", "stored.headers")]
-    dates = [_header(side, "last-modified") for side in ("headers", "stored.headers")]
+    sides = ("headers", "stored.headers")
+    tags = [F.regexp_replace(_header(side, "etag"), "^W/", "") for side in sides]
+    dates = [_header(side, "last-modified") for side in sides]
     validators = F.coalesce(tags[0] == tags[1], dates[0] == dates[1])
     agree = F.least(validators, F.col("payload_digest") == F.col("stored.payload_digest"))
     return (

@@ -16,7 +16,7 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r",
     "one",
     " Two WORDS ",
-    "İstanbul ÉCOLE straße nbsp em\x1cseparator\x85next",
+    "İstanbul ÉCOLE straße\u00a0nbsp\u2003em\x1cseparator\x85next",
     "日本語のテキスト 🚧🚧 \x00 nul",
 ]
 

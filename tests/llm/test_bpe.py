@@ -12,7 +12,7 @@ from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose
 
-PARTS = [*" \n\t\r'sd.7aé語🚧  \x1c\x85", "  ", "'ll", "the", " the", "<|endoftext|>"]
+PARTS = [*" \n\t\r'sd.7aé語🚧\u00a0\u2003\x1c\x85", "  ", "'ll", "the", " the", "<|endoftext|>"]
 
 
 def scrambled(draw, most=30):
@@ -26,7 +26,8 @@ def library(pattern=bpe.SPLIT_PATTERN):
 
 
 def test_the_table_holds_the_encoding_of_every_prefix():
-    draw, unsplit, table, text = random.Random(1), library(r"[\s\S]+"), PrefixTable(load_vocabulary()), ""
+    draw, unsplit = random.Random(1), library(r"[\s\S]+")
+    table, text = PrefixTable(load_vocabulary()), ""
     for _ in range(2000):
         text = text[: draw.randint(max(0, len(text) - 5), len(text))]
         table.truncate(len(text))
@@ -54,7 +55,8 @@ def test_odd_and_long_texts_get_the_librarys_ids_and_decode_to_themselves(spark)
 
 
 def test_edits_and_appends_equal_encoding_the_new_text(spark):
-    draw, encode, vocabulary, rows, expected = random.Random(3), library(), load_vocabulary(), [], []
+    draw, encode, vocabulary = random.Random(3), library(), load_vocabulary()
+    rows, expected = [], []
     for number in range(1000):
         old, new = scrambled(draw), scrambled(draw, 3)
         start, stop = sorted(draw.randint(0, len(old)) for _ in range(2))

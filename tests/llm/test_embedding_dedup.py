@@ -53,7 +53,8 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_sample_equals_brute_force(spark, sample_dir):
-    ids, vectors, labels = map(np.array, zip(*rows_of(spark.read.parquet(f"{sample_dir}/embeddings.parquet"))))
+    embeddings = rows_of(spark.read.parquet(f"{sample_dir}/embeddings.parquet"))
+    ids, vectors, labels = map(np.array, zip(*embeddings))
     links = ((cosines(vectors) >= THRESHOLD) & (labels[:, None] == labels)).sum(axis=1) - 1
     found = embedding_near_duplicates(spark, sample_dir)
     assert rows_of(found, "vec_id", "n_links") == list(zip(ids, links))

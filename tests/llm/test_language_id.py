@@ -23,11 +23,14 @@ def profile(text, size):
 
 
 def nearest(text, profiles, size, penalty):
+    def out_of_place(gram, known):
+        return abs(known.index(gram) - grams.index(gram)) if gram in known else penalty
+
     grams = profile(text, size)
     if not grams:
         return "und", 0
     distance, language = min(
-        (sum(abs(known.index(gram) - at) if gram in known else penalty for at, gram in enumerate(grams)), name)
+        (sum(out_of_place(gram, known) for gram in grams), name)
         for name, known in profiles.items()
     )
     return language, pytest.approx(1 - distance / (penalty * len(grams)))
@@ -35,7 +38,7 @@ def nearest(text, profiles, size, penalty):
 
 def test_profiles_and_distances_equal_brute_force(spark):
     taught = {"aa": prose(1, 60_000), "bb": "Ünï xyz-zy 日本 " * 9, "cc": "Ünï xyz-zy 日本 " * 9}
-    rows = [(text, name) for name, text in taught.items()] + [(None, "dd"), ("12", "ee"), ("q", None)]
+    rows = [*zip(taught.values(), taught), (None, "dd"), ("12", "ee"), ("q", None)]
     profiles = fit_profiles(frame(spark, SCHEMA, rows), size=50)
     assert profiles == {name: profile(text, 50) for name, text in taught.items()}
 
@@ -49,7 +52,7 @@ def test_profiles_and_distances_equal_brute_force(spark):
 
 def test_without_training_rows_nothing_is_determined(spark):
     profiles = fit_profiles(frame(spark, SCHEMA, []))
-    assert rows_of(with_language(documents_of(spark, ["text"]), profiles)) == [(0, "text", "und", 0)]
+    assert rows_of(with_language(documents_of(spark, ["a"]), profiles)) == [(0, "a", "und", 0)]
     assert with_language(documents_of(spark, []), {"aa": ["a"]}).collect() == []
 
 
@@ -58,6 +61,6 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir, sample_documents):
     assert [row[:2] for row in found] == [
         (row["doc_id"], crc32(str(row["doc_id"]).encode()) % 5 == 0) for row in sample_documents
     ]
-    hits = [guess == row["lang"] for (_, held, guess, _), row in zip(found, sample_documents) if held]
+    hits = [row[2] == truth["lang"] for row, truth in zip(found, sample_documents) if row[1]]
     assert sum(hits) / len(hits) > 0.97
     assert all(0 <= score <= 1 for *_, score in found)

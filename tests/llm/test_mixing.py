@@ -41,12 +41,14 @@ def assert_near_targets(mixed):
 
 
 def test_odd_rows_come_near_their_targets_in_any_layout(spark, either_join):
-    sources = ["hot"] * 4 + [None, "", "Z", "é", "\U0001f6a7", "￿"]
-    rows = [(n, sources[n % 10], 1 + n % 37, [0.5, None, float("nan"), -1.0][n % 4]) for n in range(900)]
+    sources = ["hot"] * 4 + [None, "", "Z", "é", "\U0001f6a7", "\uffff"]
+    qualities = [0.5, None, float("nan"), -1.0]
+    rows = [(n, sources[n % 10], 1 + n % 37, qualities[n % 4]) for n in range(900)]
     rows += [(7, "copied", 30, 1.0)] * 200 + [(None, "tiny", 3, 1.0), (None, "blank", None, 1.0)]
     documents = with_clashing_columns(frame(spark, SCHEMA, rows), "key", "target", "running")
     first, second = (
-        mix(layout, repeating_weights([5, 2, 1]), 1.5) for layout in (documents, documents.repartition(3))
+        mix(layout, repeating_weights([5, 2, 1]), 1.5)
+        for layout in (documents, documents.repartition(3))
     )
     assert_near_targets(first)
     assert first.count() == len(rows)
@@ -55,7 +57,7 @@ def test_odd_rows_come_near_their_targets_in_any_layout(spark, either_join):
 
 def test_the_chance_to_be_drawn_follows_the_quality(spark):
     documents = spark.range(40_000).selectExpr(
-        "id AS doc_id", "if(id < 20000, 'a', 'b') AS source", "1 AS size", "1 + 2 * (id % 2) AS quality"
+        "id doc_id", "if(id < 20000, 'a', 'b') source", "1 size", "1 + 2 * (id % 2) quality"
     )
     drawn = repeat_copies(mix(documents, named_weights({"a": 1}), budget_share=0.05))
     (_, _, poor), (_, _, good) = rows_of(drawn.groupBy("source", "quality").count())

@@ -23,7 +23,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     texts |= {5: texts[3], 6: "buy it now " * 20, **clean, **dict(enumerate(ODD_TEXTS, 50))}
     rows = [(n, text, None, [None, "a"][n % 2], len(text or "")) for n, text in texts.items()]
     rows += [rows[0], (None, prose(99, 40), None, None, None)]
-    clashing = ("row", "kept", "size", "quality", "n_words", "kept_text", "copies", "epoch", "coded")
+    clashing = "row kept size quality n_words kept_text copies epoch coded".split()
     documents = with_clashing_columns(frame(spark, SCHEMA, rows), *clashing)
     good, unrepeated, unique, mixed, encoded = outputs(spark, documents)
 

@@ -23,7 +23,8 @@ def brute_force(text):
 
 def test_measures_equal_brute_force(spark):
     draw = random.Random(10)
-    texts = [*ODD_TEXTS, "a " * 5, "a " * 6, "x\n \n \nx\nx \n<#>", "spam\n" * 50_000, prose(0, 50_000)]
+    texts = [*ODD_TEXTS, "a " * 5, "a " * 6, "x\n \n \nx\nx \n<#>"]
+    texts += ["spam\n" * 50_000, prose(0, 50_000)]
     texts += ["".join(draw.choices(["a ", "b\n", "A\t", "$ "], k=n)) for n in range(150)]
     measured = with_measures(with_clashing_columns(documents_of(spark, texts), "n_words", "row"))
     assert rows_of(measured, "doc_id", "row", *MEASURES) == [
@@ -35,7 +36,7 @@ def test_the_prior_recovers_the_distribution_behind_the_hosts(spark):
     draw = np.random.default_rng(11)
     pages = draw.integers(1, 40, 20_000)
     observed = draw.binomial(pages, draw.beta(2, 8, len(pages))) / pages
-    hosts = frame(spark, "documents long, observed double", list(zip(pages.tolist(), observed.tolist())))
+    hosts = frame(spark, "documents long, observed double", zip(pages.tolist(), observed.tolist()))
     assert fit_beta_prior(hosts) == pytest.approx((2, 8), rel=0.1)
 
 
@@ -45,7 +46,8 @@ def test_a_large_bad_host_loses_its_good_pages_and_a_small_one_does_not(spark, e
     rows += [(f"https://WWW.spam.example/{n}", bad) for n in range(180)]
     rows += [("http://spam.example/ok", good), ("unlucky", good), *[("unlucky", bad)] * 2]
     rows += [(None, good), *[(None, None)] * 20]
-    documents = with_clashing_columns(frame(spark, "source string, text string", rows), "host", "kept")
+    documents = frame(spark, "source string, text string", rows)
+    documents = with_clashing_columns(documents, "host", "kept")
     judged = rows_of(with_verdicts(with_measures(documents)), "source", "text", "kept")
     assert Counter(judged) == Counter(
         (source, text, text == good and "spam" not in str(source)) for source, text in rows

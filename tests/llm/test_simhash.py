@@ -38,7 +38,8 @@ def test_every_pattern_of_up_to_three_bits_leaves_a_shared_key():
 
 
 def test_unrelated_fingerprints_rarely_share_a_key():
-    _, keys = golay.fuzzy_keys(np.random.default_rng(13).integers(2**64, size=20_000, dtype=np.uint64))
+    prints = np.random.default_rng(13).integers(2**64, size=20_000, dtype=np.uint64)
+    _, keys = golay.fuzzy_keys(prints)
     assert len(keys) - len(np.unique(keys)) < 100
 
 
@@ -53,7 +54,8 @@ def test_one_row_of_each_group_stays(spark):
     texts = [prose(1, 30)] * 3 + [prose(2, 30), prose(3, 30), None, ""]
     documents = documents_of(spark, texts, ids=[None, 4, 4, 4, None, 8, 7])
     kept = drop_near_duplicates(with_clashing_columns(documents, "document", "copy"))
-    assert set(rows_of(kept, "doc_id", "text")) == {(4, texts[0]), (4, texts[3]), (None, texts[4]), (7, "")}
+    expected = {(4, texts[0]), (4, texts[3]), (None, texts[4]), (7, "")}
+    assert set(rows_of(kept, "doc_id", "text")) == expected
     assert rows_of(kept, "copy") == [("mine",)] * 4
 
 

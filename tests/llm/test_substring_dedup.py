@@ -16,7 +16,9 @@ from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_clashing_colum
 def brute_force(texts, length):
     """The size, removed spans and kept bytes of each text."""
     encoded = [(text or "").encode() for text in texts]
-    windows = [[hash(data[at : at + length]) for at in range(len(data) - length + 1)] for data in encoded]
+    windows = [
+        [hash(data[at : at + length]) for at in range(len(data) - length + 1)] for data in encoded
+    ]
     counts = Counter(window for of_text in windows for window in of_text)
     for data, of_text in zip(encoded, windows):
         covered = bytearray(len(data))
@@ -33,7 +35,13 @@ def test_every_remainder_is_a_difference_of_the_cover():
 
 @pytest.mark.parametrize(
     "text",
-    [b"a", bytes(700), b"ab" * 400 + b"\0" * 70, prose(7, 60).encode() * 5, random.Random(8).randbytes(999)],
+    [
+        b"a",
+        bytes(700),
+        b"ab" * 400 + b"\0" * 70,
+        prose(7, 60).encode() * 5,
+        random.Random(8).randbytes(999),
+    ],
     ids=["one byte", "zeros", "periodic", "long ties", "random"],
 )
 def test_the_buckets_make_up_the_suffix_array(text):
@@ -47,8 +55,10 @@ def test_odd_texts_and_a_crowded_shard_equal_brute_force(spark):
     passage, exact, short = prose(1, 30), "".join(map(chr, range(33, 93))), prose(2, 20)[:40]
     texts = [*ODD_TEXTS, "a" * 61, "b" * 60, "xy" * 40_000, f"<{exact}>", f"({exact})", exact[1:]]
     texts += [f"{prose(n, 9)} {passage[n % 50 :]} {prose(-n, 30)}" for n in range(100, 250)]
-    texts += [prose(3, 40)] * 150 + [short, short, f"{prose(4, 20)}|{prose(4, 20)}", prose(5, 20_000)]
-    documents = documents_of(spark, texts).selectExpr("doc_id AS number", "nullif(doc_id % 3, 0) AS doc_id", "text")
+    texts += [prose(3, 40)] * 150
+    texts += [short, short, f"{prose(4, 20)}|{prose(4, 20)}", prose(5, 20_000)]
+    numbered = documents_of(spark, texts).toDF("number", "text")
+    documents = numbered.selectExpr("*", "nullif(number % 3, 0) AS doc_id")
     clashing = with_clashing_columns(documents, "owner", "data", "n_bytes")
     cleaned = remove_repeated_substrings(clashing, length=60, shard_bytes=500)
     assert rows_of(cleaned, "number", "data", "n_bytes", "removed_spans", "kept_bytes") == [

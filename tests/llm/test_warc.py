@@ -56,7 +56,8 @@ def test_a_file_that_is_cut_short_is_named(spark, tmp_path):
 def test_built_records_parse_to_their_parts(spark):
     headers = {"ETag": F.lit('"a:b"'), "Vary": F.lit("x,\r\n\ty"), "Age": F.lit(None)}
     block = http_message(F.lit("200 OK"), headers, F.lit(AWKWARD_BODY))
-    built = spark.range(1).select(warc_record({"WARC-Type": F.lit("response")}, block).alias("record"))
+    whole = warc_record({"WARC-Type": F.lit("response")}, block)
+    built = spark.range(1).select(whole.alias("record"))
     parsed = parse_records(built.union(raw(spark, [None, b"WARC/1.0\r\nWARC-Type: x\r\n\r\n\xff"])))
     assert rows_of(parsed, "record_type", "status", "headers", "payload") == [
         (None, None, None, None),
@@ -67,7 +68,8 @@ def test_built_records_parse_to_their_parts(spark):
 
 def test_spellings_of_a_url(spark):
     expected = {
-        "HTTPS://me@WWW.A.Example.:443/a/./b/../%7ec%2f?z=1&utm_source=x&a=%41#top": "a.example/a/~c%2F?a=A&z=1",
+        "HTTPS://me@WWW.A.Example.:443/a/./b/../%7ec%2f#top": "a.example/a/~c%2F",
+        "http://a.example?z=1&utm_source=x&a=%41": "a.example/?a=A&z=1",
         " http://a.example ": "a.example/",
         "http://a.example:443/A/?": "a.example:443/A/",
         "http://a.example/../a/b/..": "a.example/a/",
@@ -100,7 +102,8 @@ def test_validators_decide_and_only_permitted_headers_are_refreshed(spark):
         None,
     ]
     parsed = with_clashing_columns(parse_records(raw(spark, records)), "at", "page", "outcome")
-    found = rows_of(resolve_revisits(parsed), "record_id", "outcome", "response_id", "payload", "headers")
+    columns = ("record_id", "outcome", "response_id", "payload", "headers")
+    found = rows_of(resolve_revisits(parsed), *columns)
     assert [row[:4] for row in found] == [
         ("bare", "unverified", "full", None),
         ("by date", "resolved", "full", AWKWARD_BODY),
@@ -126,7 +129,10 @@ def test_the_latest_earlier_response_equals_brute_force_on_a_hot_url(spark, conf
         (draw.randrange(600), f"r{n}", f"http://a.example/{max(0, draw.randint(-20, 20))}", status)
         for n, status in enumerate(draw.choices([200, 304], [1, 20], k=1500))
     ]
-    records = [record(name, url, at, status, ["ETag: t"], name.encode()) for at, name, url, status in visits]
+    records = [
+        record(name, url, at, status, ["ETag: t"], name.encode())
+        for at, name, url, status in visits
+    ]
     expected = {}
     for at, name, url, status in visits:
         earlier = [other for other in visits if other[2:] == (url, 200) and other[0] < at]
