@@ -7,12 +7,14 @@ the verdict goes back to the documents. All of it is built-in Spark functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.columns import has_word, indexes, let, or_empty, whole_row, words
+from roadpulse.llm.columns import has_word, let, or_empty, whole_row, words
 from roadpulse.llm.staging import staged
 from roadpulse.operators.joins import lookup_join
 
@@ -80,20 +82,15 @@ def _duplicates(values: Column) -> Column:
 
 
 def _repeated_words(found: Column) -> Column:
-    """Most texts have no two equal window hashes. In the others, the words themselves decide."""
+    """Hashes pick out the windows that may occur twice, and for those the words decide."""
 
-    def window(start: Column) -> Column:
-        return F.slice(found, start + 1, REPEAT_WINDOW)
+    def tagged(window_hash: Column, start: Column) -> Column:
+        return F.shiftleft(F.shiftright(window_hash, 32), 32) + start
 
-    def entry(value: Column, start: Column) -> Column:
-        key = F.struct(value.alias("hash"), window(start).alias("words"))
-        return F.struct(key.alias("key"), start.alias("start"))
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(item: Column, index: Column) -> Column:
-            return item["key"].isin(*[F.get(ordered, index + step)["key"] for step in (-1, 1)])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(tag: Column) -> Column:
+        start = tag.bitwiseAND(2**31 - 1).cast("int")
+        window = F.concat_ws(" ", *[found[start + step] for step in range(REPEAT_WINDOW)])
+        return F.concat_ws("\n", window, start)
 
     def covered(starts: Column) -> Column:
         def new_words(start: Column, index: Column) -> Column:
@@ -102,11 +99,37 @@ def _repeated_words(found: Column) -> Column:
         return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda total, n: total + n)
 
     def count(hashes: Column) -> Column:
-        starts = let(F.sort_array(F.transform(hashes, entry)), repeated_starts)
-        return F.when(_duplicates(hashes) == 0, 0).otherwise(let(starts, covered))
+        suspects = _with_twin(F.transform(hashes, tagged), lambda tag: F.shiftright(tag, 32))
+        twins = _with_twin(F.transform(suspects, spelled), lambda w: F.substring_index(w, "\n", 1))
+        starts = F.transform(twins, lambda twin: F.substring_index(twin, "\n", -1).cast("int"))
+        return F.when(_duplicates(hashes) == 0, 0).otherwise(let(F.sort_array(starts), covered))
+
+    return let(_window_hashes(found), count)
+
+
+def _window_hashes(found: Column) -> Column:
+    """A hash for each window, widened by doubling from those of the words."""
+
+    def widened(step: int, narrow: Column) -> Column:
+        later = F.slice(narrow, step + 1, F.size(narrow))
+        return F.zip_with(narrow, later, lambda a, b: F.shiftleft(a, step).bitwiseXOR(b))
+
+    hashes, width = F.transform(found, lambda word: F.xxhash64(word)), 1
+    while step := min(width, REPEAT_WINDOW - width):
+        hashes, width = let(hashes, partial(widened, step)), width + step
+    return F.slice(hashes, 1, F.greatest(F.size(found) - REPEAT_WINDOW + 1, F.lit(0)))
+
+
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key with another. Sorting must bring equal keys together."""
+
+    def among(ordered: Column, keys: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda _, at: (keys[at] == F.get(keys, at - 1)) | (keys[at] == F.get(keys, at + 1)),
+        )
 
-    starts = indexes(F.size(found) - REPEAT_WINDOW + 1)
-    return let(F.transform(starts, lambda start: F.xxhash64(window(start))), count)
+    return let(F.sort_array(entries), lambda run: let(F.transform(run, key), partial(among, run)))
 
 
 def host_of(origin: Column) -> Column:
