@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.literals import text_sql
 from roadpulse.session import stage_width
 
 SALTS = 1024
@@ -108,8 +107,7 @@ def narrowed(store: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     few = [value for (value,) in keys.limit(KEYS_IN_A_FILTER + 1).collect()]
     if len(few) > KEYS_IN_A_FILTER:
         return matching(store, broadcast_if_small(keys), [key])
-    known = [text_sql(one) if isinstance(one, str) else f"{one}L" for one in {*few} - {None}]
-    listed = F.expr(f"{key} IN ({', '.join(known)})") if known else F.lit(False)
+    listed = F.col(key).isin([value for value in few if value is not None])
     return store.where(listed | F.isnull(key) if None in few else listed)
 
 

@@ -11,13 +11,15 @@ from roadpulse.sources.table import Table, labels
 
 MIN_BUCKETS = 16
 ROWS_PER_BUCKET = 2_000_000
+# An index whose buckets have grown to this size is dealt into more of them.
+OUTGROWN_BYTES = 512 * 2**20
 
 # The partition in which an index gathers new entries.
 _RECENT = ("-1",)
 
 
 class Buckets:
-    """A table's number of buckets. It is noted when the table is complete, and then stays."""
+    """A table's number of buckets. It is noted once the table is complete."""
 
     def __init__(self, table: Table):
         (self._key,) = table.layout.keys
@@ -68,3 +70,5 @@ class IdIndex:
             table.append(recent)
             table.compact(table.partitions_of(recent))
             table.drop_partitions([_RECENT])
+            if table.size_of(("0",)) > OUTGROWN_BYTES:
+                self.buckets.fill(table.read())

@@ -1,8 +1,20 @@
-"""Small control files on any file system that Spark can reach."""
+"""Small control files and appends, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import secrets
+
+from pyspark.sql import DataFrameWriter, SparkSession
+
+
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """A writer that adds its own files and no others.
+
+    Appends to a folder normally share one staging folder, so each would also publish what a killed
+    one had left there. A number of its own gives it another.
+    """
+    attempt = 1 + secrets.randbelow(2**30)
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", attempt)
 
 
 class Location:

@@ -22,7 +22,7 @@ from roadpulse.operators.joins import fits_broadcast, matching, not_matching
 from roadpulse.operators.merging import add_once, keep_stored_values
 from roadpulse.scratch import cached
 from roadpulse.sources.datasets import literal_rows
-from roadpulse.sources.files import Location
+from roadpulse.sources.files import Location, appending
 
 SPARE_FILES = 24
 
@@ -130,9 +130,12 @@ class Table:
         files, size = self._folder(*partition).usage()
         return files > spare_files + size // _BYTES_PER_SPARED_FILE
 
+    def size_of(self, partition: Partition) -> int:
+        return self._folder(*partition).usage()[1]
+
     def append(self, rows: DataFrame) -> None:
         """Add the rows as new files. Doing it twice stores them twice."""
-        self._writer(self._clustered(rows)).mode("append").parquet(self.path)
+        appending(self._writer(self._clustered(rows))).parquet(self.path)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Append a micro-batch as its own partition, so that a repeat only replaces itself."""

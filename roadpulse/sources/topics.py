@@ -18,7 +18,7 @@ from roadpulse.functions.times import instant_to_utc, wall_time
 from roadpulse.schemas import MESSAGES
 from roadpulse.session import cores
 from roadpulse.sources.datasets import literal_rows, stream_parquet
-from roadpulse.sources.files import Location
+from roadpulse.sources.files import Location, appending
 
 EARLIEST, LATEST = "earliest", "latest"
 
@@ -54,7 +54,7 @@ class FolderTopic:
         return messages.where(F.col("arrived_at") >= wall_time(datetime.fromisoformat(position)))
 
     def publish(self, messages: DataFrame) -> None:
-        messages.write.mode("append").parquet(self.path)
+        appending(messages.write).parquet(self.path)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """Spark's file sink, whose log makes each batch visible exactly once."""

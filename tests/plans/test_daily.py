@@ -9,6 +9,7 @@ from roadpulse.plans.daily.full_cycle import platform_end_to_end
 from roadpulse.plans.daily.tasks import RunInProgress, Task, exclusive_run, run_tasks
 from roadpulse.plans.replay.events import run_replay_once
 from roadpulse.schemas import WEATHER_READINGS
+from roadpulse.sources import layouts
 from roadpulse.sources.files import Location
 from roadpulse.sources.messages import events_of
 from roadpulse.sources.topics import FolderTopic
@@ -63,7 +64,8 @@ def test_a_full_cycle_fills_every_store_and_a_second_one_doubles_nothing(
     stores = rows_of(platform_end_to_end(spark, sample_dir), "store", "row_count")
     outcomes = daily_batch_run(spark, sample_dir)
     # The batch layer has just run again, so the second cycle goes on from there.
-    monkeypatch.setattr(full_cycle, "run_daily_batch", lambda *_: outcomes)
+    done = warehouse[layouts.BATCH_RUNS].read()
+    monkeypatch.setattr(full_cycle, "run_daily_batch", lambda *_: done)
     assert rows_of(platform_end_to_end(spark, sample_dir), "store", "row_count") == stores
     assert all(dict(stores).values())
     last_day = """

@@ -111,3 +111,11 @@ def test_closed_hours_shrink_to_one_file_and_to_the_latest_revision(spark, wareh
     assert [len(files_in(store.path, "event_hour=2025-11-02T05")) for store in stores] == [1, 1]
     revisions = rows_of(stores[1].read(), "message_id", "reading_id")
     assert revisions == [(100, 2), (200, 2), (3700, None), (7300, None)]
+
+
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, warehouse):
+    table = warehouse[layouts.ARCHIVED_IDS]
+    rows = frame(spark, table.layout.schema, [("a", 0)])
+    rows.write.partitionBy("bucket").parquet(f"{table.path}/_temporary/0/task_1_0001_m_000000")
+    table.append(rows)
+    assert rows_of(table.read()) == [("a", 0)]
