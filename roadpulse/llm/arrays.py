@@ -34,7 +34,10 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array, limit_bytes: int) -> Iterator[pa.Array]:
-    return (texts[part] for part in bounded_slices(pc.binary_length(texts).to_numpy(), limit_bytes))
+    """Slices of bounded size. Afterwards Arrow hands back the memory that their work freed."""
+    for part in bounded_slices(pc.binary_length(texts).to_numpy(), limit_bytes):
+        yield texts[part]
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

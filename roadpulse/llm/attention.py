@@ -25,10 +25,12 @@ from roadpulse.llm.arrays import bounded_slices, offsets_of, ranges, run_heads
 Gradient = tuple[slice | np.ndarray, np.ndarray]
 
 _ALL = slice(None)
-# Clipping spares every softmax the search for its maximum.
-_LARGEST_LOGIT = 50.0
-_LOGITS_AT_ONCE = 100_000
-_BLOCKS_AT_ONCE = 96
+_DENSE = ("query", "value", "up", "down")
+_LARGEST_ODDS = 2.0**40
+_ONES = np.ones(1 << 16, np.float32)
+# Sizes that keep the work in the processor's cache. No result depends on them.
+_LOGITS_AT_ONCE = 60_000
+_BLOCKS_AT_ONCE = 64
 _UNSEEN_COUNT = 0.05
 _UNSEEN_PER_CLASS = 1 << 14
 
@@ -104,158 +106,163 @@ class Transformer:
 
         With ``learn``, also the gradients of the sum of their negatives.
         """
-        block = self.shape.context
-        embedded = self.weights["embedding"].take(stream[:-1], axis=0)
-        starts = range(0, len(embedded) - block, _BLOCKS_AT_ONCE * block)
-        band = np.append(np.exp2(self.weights["distance"]), embedded.dtype.type(0))[self.distances]
-        layers = [_Layers(self, embedded[at : at + starts.step + block], band) for at in starts]
-        states = np.concatenate([layer.states for layer in layers])
-
-        targets = stream[positions + block + 1]
-        order = np.argsort(self.class_of[targets], kind="stable")
-        positions, targets = positions[order], targets[order]
-        softmax = _Softmax(self, states.take(positions, axis=0), targets, learn)
-        scores = np.empty(len(order), states.dtype)
-        scores[order] = softmax.scores
+        block, size = self.shape.context, _BLOCKS_AT_ONCE * self.shape.context
+        states = np.empty((len(stream) - block - 1, self.shape.width), self.weights["up"].dtype)
+        layers, starts, traces = _Layers(self, len(states)), range(0, len(states), size), []
+        for at in starts:
+            trace = layers.forward(stream[:-1][at : at + block + size], states[at : at + size])
+            if learn:
+                traces.append(trace)
+
+        targets = stream[block + 1 :].take(positions)
+        classes = self.class_of.take(targets)
+        order = np.argsort(classes, kind="stable")
+        positions, scores = positions.take(order), np.empty(len(order), states.dtype)
+        softmax = _Softmax(self, states.take(positions, axis=0), np.bincount(classes), learn)
+        scores[order] = softmax.scores(targets.take(order))
         if not learn:
             return scores, {}
 
         # Padding takes the row of zeros that follows the gradients.
         source = np.full(len(states), len(positions))
         source[positions] = np.arange(len(positions))
-        back = softmax.state_gradients.take(source, axis=0)
-        into_embedded, dense = np.zeros_like(embedded), {}
-        for at, layer in zip(starts, layers):
-            below = into_embedded[at : at + starts.step + block]
-            for name, part in layer.backward(back[at : at + starts.step], below).items():
-                dense[name] = dense.get(name, 0) + part
-        by_token = np.argsort(stream[:-1], kind="stable")
-        firsts = np.flatnonzero(run_heads(stream[by_token]))
-        summed = np.add.reduceat(into_embedded.take(by_token, axis=0), firsts)
-        gradients = {name: (_ALL, gradient) for name, gradient in dense.items()}
-        gradients["embedding"] = stream[by_token[firsts]], summed
-        return scores, gradients | softmax.gradients
+        embedded = np.zeros((len(stream) - 1, self.shape.width), states.dtype)
+        for at in reversed(starts):
+            back = softmax.state_gradients.take(source[at : at + size], axis=0)
+            layers.backward(traces.pop(), back, embedded[at : at + block + size])
+        of_embedding = {"embedding": _sums_by_token(embedded, stream[:-1])}
+        return scores, layers.gradients() | softmax.gradients | of_embedding
 
 
 class _Layers:
-    """Masked attention and the feed-forward layer over all windows of a stretch at once."""
-
-    def __init__(self, model: Transformer, embedded: np.ndarray, band: np.ndarray):
-        block, weights = model.shape.context, model.weights
-        self.model, self.blocked = model, (-1, block, embedded.shape[1])
-        self.inputs = embedded[block:]
+    """Masked attention and the feed-forward layer, over all windows of a stretch at once."""
+
+    def __init__(self, model: Transformer, positions: int):
+        self._weights, self._distances = model.weights, model.distances
+        self._block = model.shape.context
+        self._blocked = (-1, self._block, model.shape.width)
+        self._sums = {name: np.zeros_like(self._weights[name]) for name in _DENSE}
+        self._turned = {name: self._weights[name].T.copy() for name in _DENSE}
+        band = np.pad(np.exp2(self._weights["distance"]), (0, 1))[model.distances]
+        # NumPy is much faster with operands of full size than with those that it must repeat.
+        self._band = np.tile(band, (min(_BLOCKS_AT_ONCE, positions // self._block), 1))
+        self._zeros = np.zeros((len(self._band), model.shape.hidden), band.dtype)
+        self._of_band = np.zeros(band.size)
+
+    def forward(self, tokens: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Fill in the states of all but the first block, and return what ``backward`` needs."""
+        weights, block = self._weights, self._block
+        embedded = weights["embedding"].take(tokens, axis=0)
+        inputs = embedded[block:]
         # The same windows twice, each in the memory order in which it multiplies fastest.
-        self.values = _windows(embedded, block)
-        self.keys = _windows(np.asfortranarray(embedded), block).mT
-
-        self.queries = (self.inputs @ weights["query"]).reshape(self.blocked)
-        self.attention = _powers(self.queries @ self.keys)
-        self.attention *= band
-        self.scale = 1 / _row_sums(self.attention.reshape(-1, 2 * block))[:, None]
-        self.mixed = (self.attention @ self.values).reshape(self.inputs.shape)
-        self.mixed *= self.scale
-        self.attended = self.mixed @ weights["value"]
-        self.attended += self.inputs
-        self.active = self.attended @ weights["up"]
-        np.maximum(self.active, np.zeros_like(self.active), out=self.active)
-        self.states = self.active @ weights["down"]
-        self.states += self.attended
-        self.states[:, -1] = 1
-
-    def backward(self, back: np.ndarray, into_embedded: np.ndarray) -> dict[str, np.ndarray]:
-        """Take the states' gradient, add the embeddings' and return those of the weights."""
-        weights, block = self.model.weights, self.blocked[1]
+        values, keys = _windows(embedded, block), _windows(np.asfortranarray(embedded), block).mT
+        queries = (inputs @ weights["query"]).reshape(self._blocked)
+        attention = queries @ keys
+        scales = _to_odds(attention.reshape(len(inputs), -1), self._band[: len(inputs)])
+        scale = scales.repeat(inputs.shape[1]).reshape(inputs.shape)
+        mixed = (attention @ values).reshape(inputs.shape)
+        mixed *= scale
+        attended = mixed @ weights["value"]
+        attended += inputs
+        active = attended @ weights["up"]
+        np.maximum(active, self._zeros[: len(active)], out=active)
+        np.matmul(active, weights["down"], out=states)
+        states += attended
+        states[:, -1] = 1
+        return inputs, values, keys, queries, attention, scale, mixed, attended, active
+
+    def backward(self, trace: tuple, back: np.ndarray, embedded: np.ndarray) -> None:
+        """Take the gradient of a stretch's states, and add that of its ``embedded`` tokens."""
+        inputs, values, keys, queries, attention, scale, mixed, attended, active = trace
+        turned, sums, block = self._turned, self._sums, self._block
         back[:, -1] = 0
-        active = back @ weights["down"].T.copy()
-        active *= self.active > 0
-        attended = active @ weights["up"].T.copy()
-        attended += back
-        mixed = attended @ weights["value"].T.copy()
-        mixed *= self.scale
-        slope = mixed * math.log(2)
-        logits = slope.reshape(self.blocked) @ self.keys
-        logits -= _row_sums(slope * self.mixed).reshape(-1, block, 1)
-        logits *= self.attention
-        queries = (logits @ self.values).reshape(self.inputs.shape)
-        windows = self.attention.mT @ mixed.reshape(self.blocked)
-        windows += logits.mT @ self.queries
-
-        into_embedded[block:] += attended
-        into_embedded[block:] += queries @ weights["query"].T.copy()
-        blocks = into_embedded.reshape(self.blocked)
-        blocks[:-1] += windows[:, :block]
-        blocks[1:] += windows[:, block:]
-        return {
-            "down": self.active.T @ back,
-            "up": self.attended.T @ active,
-            "value": self.mixed.T @ attended,
-            "query": self.inputs.T @ queries,
-            "distance": np.bincount(self.model.distances.ravel(), logits.sum(axis=0).ravel())[:-1],
-        }
+        sums["down"] += active.T @ back
+        of_active = back @ turned["down"]
+        of_active *= active > 0
+        sums["up"] += attended.T @ of_active
+        back += of_active @ turned["up"]
+        sums["value"] += mixed.T @ back
+        of_mixed = back @ turned["value"]
+        of_mixed *= scale
+        of_windows = attention.mT @ of_mixed.reshape(self._blocked)
+
+        of_mixed *= math.log(2)
+        mixed *= of_mixed
+        of_logits = of_mixed.reshape(self._blocked) @ keys
+        of_logits -= _row_sums(mixed).reshape(-1, block, 1)
+        of_logits *= attention
+        self._of_band += _row_sums(of_logits.reshape(len(of_logits), -1).T)
+        of_windows += of_logits.mT @ queries
+        of_queries = (of_logits @ values).reshape(inputs.shape)
+        sums["query"] += inputs.T @ of_queries
+        back += of_queries @ turned["query"]
+        embedded[block:] += back
+        blocks = embedded.reshape(self._blocked)
+        blocks[:-1] += of_windows[:, :block]
+        blocks[1:] += of_windows[:, block:]
+
+    def gradients(self) -> dict[str, Gradient]:
+        by_distance = np.bincount(self._distances.ravel(), self._of_band)[:-1]
+        sums = self._sums | {"distance": by_distance}
+        return {name: (_ALL, gradient) for name, gradient in sums.items()}
 
 
 class _Softmax:
-    """Both steps of the softmax, for states that are sorted by the class of their target."""
+    """Both steps of the softmax, for states sorted by their target's class, ``members`` in each."""
 
-    def __init__(self, model: Transformer, states: np.ndarray, targets: np.ndarray, learn: bool):
-        self.model, self.learn = model, learn
-        classes, sizes = model.class_of[targets], np.diff(model.borders)
-        self.scores = np.empty(len(states), states.dtype)
+    def __init__(self, model: Transformer, states: np.ndarray, members: np.ndarray, learn: bool):
+        self._model, self._states, self._members, self._learn = model, states, members, learn
         if learn:
-            present = classes[run_heads(classes)]
-            rows = ranges(model.borders[present], sizes[present])
+            # Classes are ranges of ranks, so all rows that a batch touches lie below one border.
+            touched = {"classes": _ALL, "tokens": slice(model.borders[len(members)])}
             self.state_gradients = np.zeros((len(states) + 1, states.shape[1]), states.dtype)
             self.gradients = {
-                "classes": (_ALL, np.zeros_like(model.weights["classes"])),
-                "tokens": (rows, np.zeros((len(rows), states.shape[1]), states.dtype)),
+                name: (rows, np.zeros_like(model.weights[name][rows]))
+                for name, rows in touched.items()
             }
-        for part in bounded_slices(sizes[classes] + len(sizes), _LOGITS_AT_ONCE):
-            back = self.state_gradients[part] if learn else None
-            self.scores[part] = self._of_class(states[part], classes[part], back)
-            self.scores[part] += self._in_class(states[part], classes[part], targets[part], back)
-
-    def _of_class(self, states: np.ndarray, classes: np.ndarray, back: np.ndarray) -> np.ndarray:
-        table = self.model.weights["classes"]
-        odds = _powers(states @ table.T.copy())
-        totals, picks = _row_sums(odds), np.arange(0, odds.size, len(table)) + classes
-        scores = np.log2(odds.take(picks) / totals)
-        if self.learn:
-            odds /= totals[:, None]
-            odds.ravel()[picks] -= 1
-            np.matmul(odds, table, out=back)
-            self.gradients["classes"][1][:] += odds.T @ states
-        return scores
-
-    def _in_class(
-        self, states: np.ndarray, classes: np.ndarray, targets: np.ndarray, back: np.ndarray
+
+    def scores(self, targets: np.ndarray) -> np.ndarray:
+        """Each class's states meet the class weights and their own tokens' in one product."""
+        classes, tokens = self._model.weights["classes"], self._model.weights["tokens"]
+        chances = np.empty((2, len(targets)), tokens.dtype)
+        for number, (first, last) in enumerate(pairwise(offsets_of(self._members).tolist())):
+            low, high = self._model.borders[number : number + 2].tolist()
+            step = max(1, _LOGITS_AT_ONCE // (len(classes) + high - low))
+            for start in range(first, last, step):
+                part = slice(start, min(start + step, last))
+                table = np.concatenate([classes, tokens[low:high]])
+                own = targets[part].astype(np.int64) + (len(classes) - low)
+                errors = self._choose(table, part, number, own, chances[:, part])
+                if self._learn:
+                    np.matmul(errors.T, table, out=self.state_gradients[part])
+                    gradient = errors @ self._states[part]
+                    self.gradients["classes"][1][:] += gradient[: len(classes)]
+                    self.gradients["tokens"][1][low:high] += gradient[len(classes) :]
+        return np.log2(np.maximum(chances, np.finfo(np.float32).tiny)).sum(axis=0)
+
+    def _choose(
+        self, table: np.ndarray, part: slice, number: int, own: np.ndarray, chances: np.ndarray
     ) -> np.ndarray:
-        """Each class fills its own block of one flat array, so the rest is done for all at once."""
-        table, borders = self.model.weights["tokens"], self.model.borders
-        lows, starts = borders[classes], offsets_of(np.diff(borders)[classes])
-        odds = np.empty(starts[-1], table.dtype)
-        cuts = [*np.flatnonzero(run_heads(classes)).tolist(), len(states)]
-        groups = []
-        for first, last in pairwise(cuts):
-            block = odds[starts[first] : starts[last]].reshape(last - first, -1)
-            rivals = table[lows[first] : lows[first] + block.shape[1]]
-            np.matmul(states[first:last], rivals.T.copy(), out=block)
-            groups.append((slice(first, last), rivals, block))
-        totals, picks = np.add.reduceat(_powers(odds), starts[:-1]), starts[:-1] + targets - lows
-        scores = np.log2(odds[picks] / totals)
-        if self.learn:
-            odds[picks] -= totals
-            odds /= np.repeat(totals, np.diff(starts))
-            rows, gradient = self.gradients["tokens"]
-            for (members, rivals, block), at in zip(groups, rows.searchsorted(lows[cuts[:-1]])):
-                back[members] += block @ rivals
-                gradient[at : at + len(rivals)] += block.T @ states[members]
-        return scores
+        """Fill in the chances of rows ``number`` and ``own``. Returns the logits' gradient."""
+        odds, count = table @ self._states[part].T.copy(), len(self._model.borders) - 1
+        steps = odds[:count], odds[count:]
+        scales = [_to_odds(step.T) for step in steps]
+        picks = own * len(own) + np.arange(len(own))
+        np.multiply(odds[number], scales[0], out=chances[0])
+        np.multiply(odds.take(picks), scales[1], out=chances[1])
+        if self._learn:
+            for step, scale in zip(steps, scales):
+                step *= scale
+            odds[number] -= 1
+            odds.ravel()[picks] = chances[1] - 1
+        return odds
 
 
 class Optimiser:
     """RMSProp that visits only the rows that a batch touched."""
 
     _MEMORY = 0.98
+    _FLOOR = 2e-6
 
     def __init__(self, model: Transformer):
         self._weights = model.weights
@@ -264,7 +271,8 @@ class Optimiser:
     def step(self, gradients: dict[str, Gradient], rate: float) -> None:
         for name, (rows, gradient) in gradients.items():
             squares = self._MEMORY * self._squares[name][rows] + (1 - self._MEMORY) * gradient**2
-            self._squares[name][rows] = squares = np.maximum(squares, 1e-4)
+            squares += self._FLOOR
+            self._squares[name][rows] = squares
             self._weights[name][rows] -= rate * np.clip(gradient / np.sqrt(squares), -2, 2)
 
 
@@ -275,12 +283,31 @@ def _windows(rows: np.ndarray, block: int) -> np.ndarray:
     return np.ndarray(shape, rows.dtype, rows.ravel("K"), strides=strides)
 
 
-def _powers(logits: np.ndarray) -> np.ndarray:
-    if max(logits.max(), -logits.min()) > _LARGEST_LOGIT:
-        np.clip(logits, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
-    return np.exp2(logits, out=logits)
+def _to_odds(logits: np.ndarray, factors: np.ndarray | None = None) -> np.ndarray:
+    """Turn logits into their powers times ``factors``, in place. Returns 1 over each row's total.
+
+    No maximum is searched for. Only if a total leaves the safe range are the powers clipped.
+    """
+    np.exp2(logits, out=logits)
+    if factors is not None:
+        logits *= factors
+    totals = _row_sums(logits)
+    scales = np.reciprocal(totals)
+    if totals.dot(totals) + scales.dot(scales) < _LARGEST_ODDS**2:
+        return scales
+    np.fmin(np.fmax(logits, _LARGEST_ODDS**-2), _LARGEST_ODDS, out=logits)
+    if factors is not None:
+        logits *= factors > 0
+    return np.reciprocal(_row_sums(logits))
 
 
 def _row_sums(table: np.ndarray) -> np.ndarray:
     """Several times faster than ``sum`` where rows are short."""
-    return table @ np.ones(table.shape[1], table.dtype)
+    return table @ _ONES[: table.shape[1]]
+
+
+def _sums_by_token(rows: np.ndarray, tokens: np.ndarray) -> Gradient:
+    order = np.argsort(tokens, kind="stable")
+    ordered = tokens.take(order)
+    firsts = np.flatnonzero(run_heads(ordered))
+    return ordered[firsts], np.add.reduceat(rows.take(order, axis=0), firsts)

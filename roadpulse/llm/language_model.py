@@ -25,16 +25,16 @@ from roadpulse.llm import arrays, unigram
 from roadpulse.llm.attention import Optimiser, Shape, Transformer
 from roadpulse.llm.columns import or_empty, whole_row
 from roadpulse.llm.staging import staged
-from roadpulse.llm.unigram import WORD_SLICE_BYTES, split_words
+from roadpulse.llm.unigram import LONGEST_KEY, WORD_SLICE_BYTES, FrequentWords, Words
 from roadpulse.session import cores
 
 OUTPUTS = (*unigram.OUTPUTS, "score", "n_subwords")
 
 # Each word is a piece of its own with the space before it. Very long ones are cut into several.
-_PIECE = " ?[^ ]{1,64}"
+_PIECE = " [^ ]{0,64}|[^ ]{1,64}"
 _ID = np.dtype("<u2")
-_SLICE_BYTES = 2 << 20
-_SCORING_BATCH = 8192
+_SLICE_BYTES = 1 << 19
+_SCORING_BATCH = 1 << 15
 _TICKETS = 1 << 30
 _REDUCERS = 4
 
@@ -64,7 +64,7 @@ def with_scores(
     settings: Training = Training(),
     text: str = "text",
 ) -> DataFrame:
-    """Learn from the rows for which ``training`` is true, and put the ``OUTPUTS`` in the text's place.
+    """Learn from the rows for which ``training`` is true, and replace each text by its ``OUTPUTS``.
 
     A text is its words, with A to Z in lower case, and then an end. ``score`` is its log10
     probability under the attention model, over ``n_subwords`` ids of the byte-level vocabulary
@@ -76,15 +76,13 @@ def with_scores(
     all ids are equally likely.
     """
     words = unigram.Unigrams(documents, training, text)
-    rows = staged(
-        documents.select(
-            whole_row(documents, text, *OUTPUTS),
-            F.monotonically_increasing_id().alias("serial"),
-            training.alias("training"),
-            words.look_up(text).alias("words"),
-            subword_ids(text, tokens).alias("ids"),
-        )
+    read = documents.select(
+        whole_row(documents, text, *OUTPUTS),
+        training.alias("training"),
+        tokenise(text, tokens, words.frequent).alias("read"),
     )
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = staged(read.select("row", "training", "read.*", serial))
     examples = rows.where("training").select(F.col("row").cast("string").alias("key"), "ids")
     model = train(examples, len(tokens), settings)
     subwords = (F.octet_length("ids") / _ID.itemsize).cast("long") + 1
@@ -92,36 +90,60 @@ def with_scores(
     return scored.join(words.scores(rows), "serial").select("row.*", *OUTPUTS)
 
 
-def subword_ids(text: str | Column, tokens: list[bytes]) -> Column:
-    """The ids of a text's words, packed into two bytes each."""
+def tokenise(text: str | Column, tokens: list[bytes], frequent: FrequentWords) -> Column:
+    """A struct of the look-up of a text's ``words``, and their subword ``ids`` in two bytes each.
+
+    The frequent words are spelled once, here, and only the others in the tasks.
+    """
     if len(tokens) > np.iinfo(_ID).max:
         raise ValueError(f"{len(tokens)} token ids do not fit two bytes")
-
-    @F.arrow_udf("binary")
-    def to_subwords(texts: pa.Array) -> pa.Array:
+    known = _Speller(tokens).spell(frequent.words)
+
+    def read(texts: pa.Array, speller: _Speller) -> pa.StructArray:
+        words = Words.of(texts)
+        places = frequent.find(words.distinct)
+        # A frequent word that is very long is known only by its digest.
+        is_long = pc.binary_length(words.distinct).to_numpy() > LONGEST_KEY
+        spelling = np.where(is_long, -1, places.fill_null(-1))
+        new = np.flatnonzero(spelling < 0)
+        spelling[new] = len(known) + np.arange(len(new))
+        spellings = pa.concat_arrays([known, speller.spell(words.distinct.take(new))])
+        packed, offsets = arrays.flat_bytes(spellings.take(spelling).take(words.numbers))
+        fields = [frequent.look_up(words, places), arrays.cut_bytes(packed, offsets[words.offsets])]
+        return pa.StructArray.from_arrays(fields, ["words", "ids"])
+
+    @F.arrow_udf(f"words {unigram.LOOKUP}, ids binary")
+    def to_tokens(texts: pa.Array) -> pa.Array:
+        speller, parts = _Speller(tokens), arrays.text_slices(texts, WORD_SLICE_BYTES)
+        return pa.concat_arrays([read(part, speller) for part in parts])
+
+    return to_tokens(or_empty(text))
+
+
+class _Speller:
+    def __init__(self, tokens: list[bytes]):
         ranks = {token: rank for rank, token in enumerate(tokens)}
-        encoder = tiktoken.Encoding("words", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={})
-        lengths = np.array([len(token) for token in tokens])
-        parts = arrays.text_slices(texts, WORD_SLICE_BYTES)
-        return pa.concat_arrays([_subword_ids(part, encoder, lengths) for part in parts])
-
-    return to_subwords(or_empty(text))
-
+        self._lengths = np.array([len(token) for token in tokens])
+        self._encoding = tiktoken.Encoding(
+            "words", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={}
+        )
 
-def _subword_ids(texts: pa.Array, encoder: tiktoken.Encoding, lengths: np.ndarray) -> pa.Array:
-    words, numbers, offsets = split_words(texts)
-    spaced = "".join([f" {word}" for word in words.to_numpy(zero_copy_only=False) if word])
-    ids = np.array(encoder.encode_ordinary(spaced), _ID)
-    sizes = pc.binary_length(words).to_numpy()
-    starts = np.searchsorted(arrays.offsets_of(lengths[ids]), arrays.offsets_of(sizes + (sizes > 0)))
-    of_texts = arrays.regroup(pa.ListArray.from_arrays(starts, ids).take(numbers), offsets)
-    return arrays.cut_bytes(of_texts.values.to_numpy(), _ID.itemsize * of_texts.offsets.to_numpy())
+    def spell(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word, with a space before it."""
+        spaced = " ".join(["", *words.to_numpy(zero_copy_only=False)])
+        ids = np.array(self._encoding.encode_ordinary(spaced), _ID)
+        word_starts = arrays.offsets_of(pc.binary_length(words).to_numpy() + 1)
+        firsts = arrays.offsets_of(self._lengths[ids]).searchsorted(word_starts)
+        return arrays.cut_bytes(ids, _ID.itemsize * firsts)
 
 
-def train(examples: DataFrame, vocabulary_size: int, settings: Training = Training()) -> Transformer:
+def train(
+    examples: DataFrame, vocabulary_size: int, settings: Training = Training()
+) -> Transformer:
     """A model of all ``ids`` of a stored table. Its ``key`` keeps copies out of the same shard."""
     counts = np.zeros(vocabulary_size + 1, np.int64)
-    counted = examples.select("ids").mapInArrow(partial(_count, size=len(counts)), "id long, n long")
+    count = partial(_count, size=len(counts))
+    counted = examples.select("ids").mapInArrow(count, "id long, n long")
     for token, count in counted.groupBy("id").agg(F.sum("n")).collect():
         counts[token] = count
     model, total = Transformer(counts, settings.shape, settings.seed), int(counts.sum())
@@ -147,7 +169,7 @@ def train(examples: DataFrame, vocabulary_size: int, settings: Training = Traini
 
 
 def log10_probability(ids: str | Column, model: Transformer) -> Column:
-    """The log10 probability of ``subword_ids`` and their end. Each is scored exactly once."""
+    """The log10 probability of packed subword ids and their end. Each is scored exactly once."""
 
     def score(packed: pa.Array) -> np.ndarray:
         tokens, offsets = _unpacked(packed)

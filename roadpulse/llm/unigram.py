@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,28 +18,65 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.arrays import offsets_of, text_slices
+from roadpulse.llm.arrays import text_slices
 from roadpulse.llm.columns import or_empty
 from roadpulse.llm.staging import staged
 
 FREQUENT_WORDS = 1 << 18
 OUTPUTS = ("n_tokens", "n_known", "train_tokens", "base_score")
+LOOKUP = "struct<n_tokens long, n_known long, log_counts double, rare array<string>>"
 WORD_SLICE_BYTES = 8 << 20
+LONGEST_KEY = 48
 
 # No word is empty, so this stands for the token that ends a text.
 _END = ""
-_LONGEST_KEY = 48
-_LOOKUP = "n_tokens long, n_known long, log_counts double, rare array<string>"
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words with A to Z in lower case, each word's number, and the texts' offsets."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = lists.values.dictionary_encode()
-    numbers, offsets = words.indices.to_numpy(), lists.offsets.to_numpy()
-    # White space at either end of a text leaves an empty string.
-    blanks = np.flatnonzero(numbers == words.dictionary.index("").as_py())
-    return words.dictionary, np.delete(numbers, blanks), offsets - np.searchsorted(blanks, offsets)
+class Words(NamedTuple):
+    """Texts as the ``numbers`` of their ``distinct`` words, with A to Z in lower case."""
+
+    distinct: pa.Array
+    numbers: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Words:
+        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+        # An empty text would split into one empty word, and a null into none.
+        lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+        words = lists.values.dictionary_encode()
+        return cls(words.dictionary, words.indices.to_numpy(), lists.offsets.to_numpy())
+
+
+class FrequentWords(NamedTuple):
+    """The part of the counts that tasks hold, and the count of the token that ``ends`` a text."""
+
+    words: pa.Array
+    counts: pa.Array
+    ends: int
+
+    def find(self, words: pa.Array) -> pa.Array:
+        """Each word's place among the frequent ones, or null."""
+        return pc.index_in(_keys(words), self.words)
+
+    def look_up(self, texts: Words, places: pa.Array) -> pa.StructArray:
+        """For each text a ``LOOKUP``: the sums over its frequent words, and its other words."""
+        words, numbers, offsets = texts
+        counts = self.counts.take(places).fill_null(-1).to_numpy()
+        logs = np.log10(np.maximum(counts, 0) + 1).take(numbers)
+        unsure = np.flatnonzero(logs == 0)
+        rare = unsure[counts[numbers[unsure]] < 0]
+        lengths = np.diff(offsets).astype(np.int64)
+        log_counts = np.full(len(lengths), math.log10(self.ends + 1))
+        log_counts[lengths > 0] += np.add.reduceat(logs, offsets[:-1][lengths > 0])
+        rare_words = _keys(words.take(numbers[rare]))
+        fields = {
+            "n_tokens": lengths + 1,
+            "n_known": lengths - np.diff(unsure.searchsorted(offsets)) + (self.ends > 0),
+            "log_counts": log_counts,
+            "rare": pa.ListArray.from_arrays(rare.searchsorted(offsets), rare_words),
+        }
+        return pa.record_batch(fields).to_struct_array()
 
 
 class Unigrams:
@@ -60,23 +98,13 @@ class Unigrams:
         trained = F.col("trained")
         ends = F.sum(F.when(F.col("word") == _END, trained))
         totals = self._counts.agg(F.sum(trained), F.count_if(trained > 0), ends).first()
-        self.tokens, self.distinct, self._ends = (total or 0 for total in totals)
-        frequent = self._counts.where("seen > 1").orderBy(F.desc("seen")).limit(frequent_words)
-        self._frequent = frequent.select("word", "trained").toArrow()
-
-    def look_up(self, text: str = "text") -> Column:
-        """What the frequent words say about a text, and its other words; see ``with_scores``."""
-        frequent, ends = self._frequent, self._ends
-
-        @F.arrow_udf(_LOOKUP)
-        def look_up_words(texts: pa.Array) -> pa.Array:
-            parts = text_slices(texts, WORD_SLICE_BYTES)
-            return pa.concat_arrays([_look_up(part, frequent, ends) for part in parts])
-
-        return look_up_words(or_empty(text))
+        self.tokens, self.distinct, ends = (total or 0 for total in totals)
+        top = self._counts.where("seen > 1").orderBy(F.desc("seen")).limit(frequent_words)
+        columns = top.select("word", "trained").toArrow().columns
+        self.frequent = FrequentWords(*[column.combine_chunks() for column in columns], ends)
 
     def scores(self, looked_up: DataFrame) -> DataFrame:
-        """The ``OUTPUTS`` for a stored table of a unique ``serial`` and ``look_up`` as ``words``."""
+        """The ``OUTPUTS`` by unique ``serial``, for a stored table with look-ups in ``words``."""
         rare = (
             looked_up.select("serial", F.explode("words.rare").alias("word"))
             .join(self._counts.where("trained > 0"), "word")
@@ -96,10 +124,10 @@ class Unigrams:
 
 
 def _keys(words: pa.Array) -> pa.Array:
-    """Very long words go by a digest. It starts with a space, which no word does."""
-    is_long = pc.greater(pc.binary_length(words), _LONGEST_KEY)
+    """Very long words go by a digest. It starts with a tab, which no word does."""
+    is_long = pc.greater(pc.binary_length(words), LONGEST_KEY)
     long_words = words.filter(is_long).cast(pa.binary()).to_pylist()
-    digests = [f" {hashlib.blake2b(word, digest_size=16).hexdigest()}" for word in long_words]
+    digests = [f"\t{hashlib.blake2b(word, digest_size=16).hexdigest()}" for word in long_words]
     return pc.replace_with_mask(words, is_long, pa.array(digests, words.type))
 
 
@@ -108,29 +136,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = []
         for weight, chosen in enumerate((pc.invert(training), training)):
             for part in text_slices(texts.filter(chosen), WORD_SLICE_BYTES):
-                words, numbers, _ = split_words(part)
+                words, numbers, _ = Words.of(part)
                 seen = np.append(np.bincount(numbers, minlength=len(words)), len(part))
                 keys = pa.concat_arrays([_keys(words), pa.array([_END], words.type)])
                 tables.append(pa.table({"word": keys, "seen": seen, "trained": weight * seen}))
-        sums = [("seen", "sum"), ("trained", "sum")]
-        merged = pa.concat_tables(tables).group_by("word", use_threads=False).aggregate(sums)
-        yield from merged.rename_columns(["word", "seen", "trained"]).to_batches()
-
-
-def _look_up(texts: pa.Array, frequent: pa.Table, ends: int) -> pa.StructArray:
-    words, numbers, offsets = split_words(texts)
-    keys = _keys(words)
-    counts = frequent["trained"].take(pc.index_in(keys, frequent["word"])).fill_null(-1).to_numpy()
-    lengths = np.diff(offsets).astype(np.int64)
-    rows = np.repeat(np.arange(len(texts)), lengths)
-    logs = np.bincount(rows, np.log10(np.maximum(counts, 0) + 1)[numbers], len(texts))
-    unsure = np.flatnonzero((counts <= 0)[numbers])
-    rare = unsure[counts[numbers[unsure]] < 0]
-    rare_offsets = offsets_of(np.bincount(rows[rare], minlength=len(texts)))
-    fields = {
-        "n_tokens": lengths + 1,
-        "n_known": lengths - np.bincount(rows[unsure], minlength=len(texts)) + (ends > 0),
-        "log_counts": logs + math.log10(ends + 1),
-        "rare": pa.ListArray.from_arrays(rare_offsets, keys.take(numbers[rare])),
-    }
-    return pa.record_batch(fields).to_struct_array()
+        counted = pa.concat_tables(tables)
+        words = counted["word"].combine_chunks().dictionary_encode()
+        sums = {
+            name: np.bincount(words.indices, counted[name]).astype(np.int64)
+            for name in ("seen", "trained")
+        }
+        yield pa.record_batch({"word": words.dictionary, **sums})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm import unigram
 from roadpulse.llm.attention import Shape, Transformer
-from roadpulse.llm.language_model import subword_ids, with_scores
+from roadpulse.llm.language_model import Training, tokenise, with_scores
 from roadpulse.llm.queries import language_model_scores
 from roadpulse.llm.vocabulary import read_tokens
 from tests.compare import rows_of
@@ -35,6 +35,12 @@ def token_scores(model, texts, size=8):
     return np.concatenate([model.evaluate(*batch)[0] for batch in batches_of(model, texts, size)])
 
 
+def subword_ids(spark, texts):
+    documents = documents_of(spark, texts)
+    read = tokenise("text", read_tokens(), unigram.Unigrams(documents, F.lit(True)).frequent)
+    return [ids for _, ids in rows_of(documents.select("doc_id", read["ids"]))]
+
+
 def base_scores(texts, trains):
     tokens = [[word.encode().lower() for word in words_of(text)] + ["end"] for text in texts]
     counts = Counter(token for row, learn in zip(tokens, trains) if learn for token in row)
@@ -60,6 +66,13 @@ def test_a_token_is_scored_once_and_by_its_own_context_alone(model):
         assert scores[at] == pytest.approx(alone[-2])
 
 
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+def test_extreme_weights_still_give_finite_scores(model):
+    model.weights = {name: (30 * table).astype(np.float32) for name, table in model.weights.items()}
+    scores = token_scores(model, [list(range(IDS)) * 5])
+    assert np.isfinite(scores).all() and scores.max() < 1e-5
+
+
 def test_gradients_equal_finite_differences(model):
     draw = np.random.default_rng(16)
     (batch,) = batches_of(model, [draw.integers(IDS, size=450).tolist(), [2]], 1000)
@@ -78,26 +91,29 @@ def test_base_scores_are_exact_when_most_words_are_joined(spark):
     texts = [*ODD_TEXTS * 2, "x" * 500, "X" * 500, *(prose(n % 9, n) for n in range(60))]
     documents = documents_of(spark, texts)
     words = unigram.Unigrams(documents, F.col("doc_id") % 3 > 0, frequent_words=5)
-    scores = words.scores(documents.select(F.col("doc_id").alias("serial"), words.look_up().alias("words")))
+    read = tokenise("text", read_tokens(), words.frequent)
+    scores = words.scores(documents.select("doc_id", read["words"]).toDF("serial", "words"))
     expected = base_scores(texts, [number % 3 for number in range(len(texts))])
     assert rows_of(scores) == [(number, *row) for number, row in enumerate(expected)]
 
 
 def test_subword_ids_spell_the_words(spark):
-    tokens, texts = read_tokens(), [*ODD_TEXTS, "é" * 1000]
-    found = rows_of(documents_of(spark, texts).select("doc_id", subword_ids("text", tokens)))
-    for (_, packed), text in zip(found, texts, strict=True):
+    tokens, texts = read_tokens(), [*ODD_TEXTS, "one", "é" * 1000, "é" * 1000]
+    for packed, text in zip(subword_ids(spark, texts), texts, strict=True):
         spelled = b"".join(tokens[token] for token in np.frombuffer(packed, "<u2"))
         assert spelled == "".join(f" {word}" for word in words_of(text)).encode().lower()
 
 
 def test_attention_learns_what_the_last_token_cannot_tell(spark):
-    right, wrong = ["red and then one", "blue and then two"], ["red and then two", "blue and then one"]
-    texts = [*right, *wrong, *ODD_TEXTS, prose(1, 20_000), *right * 1000]
+    right = ["red and then one", "blue and then two"]
+    wrong = ["red and then two", "blue and then one"]
+    texts = [*right, *wrong, *ODD_TEXTS, prose(1, 20_000), *right * 3000]
     documents = with_clashing_columns(documents_of(spark, texts), "ids", "score", "serial")
-    scored = with_scores(documents, F.when(F.col("doc_id") > 11, True), read_tokens())
+    three_shards = Training(shard_tokens=(10_000, 10_000))
+    scored = with_scores(documents, F.when(F.col("doc_id") > 11, True), read_tokens(), three_shards)
     found = rows_of(scored, "doc_id", "ids", "score")
-    assert len(found) == len(texts) and all(ids == "mine" and -1e7 < score < 0 for _, ids, score in found)
+    assert len(found) == len(texts)
+    assert all(ids == "mine" and -1e7 < score < 0 for _, ids, score in found)
     assert min(found[0][2], found[1][2]) > max(found[2][2], found[3][2]) + 1
 
 
@@ -117,8 +133,7 @@ def test_the_model_beats_subword_frequencies_on_held_out_texts(spark, sample_dir
         (not learn, *row) for learn, row in zip(trains, base_scores(texts, trains))
     ]
 
-    packed = rows_of(documents_of(spark, texts).select(subword_ids("text", read_tokens())))
-    counts = np.unique_counts(np.frombuffer(b"".join(ids for ids, in packed), "<u2")).counts
+    counts = np.unique_counts(np.frombuffer(b"".join(subword_ids(spark, texts)), "<u2")).counts
     by_frequency = np.average(np.log10(counts / counts.sum()), weights=counts)
     score, subwords = np.sum([row[6:] for row in found if row[1]], axis=0)
     assert score / subwords > by_frequency + 0.4
