@@ -1,3 +1,3 @@
 """Road-accident analytics on Spark: batch jobs, live scoring and the views that serve them."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -10,11 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.functions.literals import text_sql
 from roadpulse.plans.ingest.corrections import store_archive
-from roadpulse.schemas import RAW_COLUMNS
 from roadpulse.scratch import checkpoint, scratch_folder
 from roadpulse.session import concurrently
 from roadpulse.sources import layouts
-from roadpulse.sources.accident_csv import FIELDS_SQL, HEADER_PREFIX, named_fields_sql, write_lines
+from roadpulse.sources.accident_csv import (
+    FIELDS_SQL,
+    HEADER_PREFIX,
+    WELL_FORMED_ITEMS,
+    named_fields_sql,
+    write_lines,
+)
 from roadpulse.sources.datasets import read_dataset
 from roadpulse.sources.delivery import RAW_FOLDER
 from roadpulse.sources.files import Location
@@ -39,7 +44,7 @@ def declare_tables(warehouse: Warehouse, database: str = DATABASE) -> None:
         CREATE VIEW IF NOT EXISTS {schema}.accidents_raw AS
         SELECT {", ".join(named_fields_sql("parts"))}
         FROM {schema}.accident_lines LATERAL VIEW explode(array({FIELDS_SQL})) AS parts
-        WHERE NOT startswith(line, {text_sql(HEADER_PREFIX)}) AND size(parts) = {len(RAW_COLUMNS)}
+        WHERE NOT startswith(line, {text_sql(HEADER_PREFIX)}) AND size(parts) = {WELL_FORMED_ITEMS}
     """)
     spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {schema}.accidents ({archive.schema})

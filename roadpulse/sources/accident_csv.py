@@ -20,16 +20,20 @@ HEADER, MALFORMED, WELL_FORMED = "header", "malformed", "well_formed"
 HEADER_PREFIX = "ID,"
 
 # SQL for the fields of ``line``. They end at commas outside double quotes, wherever in a field
-# those stand. The quotes go, two inside them are one, and a backslash is plain text. The patterns
-# never backtrack, so a line of any length takes time in proportion.
-FIELDS_SQL = """transform(
-    regexp_extract_all(',' || line, ',([^",]*+(?:"[^"]*+"?[^",]*+)*+)', 1),
-    field -> CASE
-        WHEN field = '' OR field = '""' OR field = '"' THEN NULL
-        WHEN contains(field, '"') THEN regexp_replace(field, '"([^"]*+)"?(?=("?))', '$1$2')
-        ELSE field
-    END
-)"""
+# those stand. The quotes go, two inside them are one, and a backslash is plain text. Cut at its
+# quotes, a line's pieces lie outside and inside them in turn, and the commas outside become a mark
+# that the line can't hold. With a comma added at each end, an outside piece is empty only at a
+# doubled quote; that leaves an empty item before the fields and one after them.
+_ITEMS_SQL = """transform(
+    array(if(contains(line, chr(10)), '<' || md5(line) || '>', chr(10))),
+    mark -> split(array_join(transform(split(',' || line || ',', '"'), (piece, number) -> CASE
+        WHEN number % 2 = 1 THEN piece
+        WHEN piece = '' THEN '"'
+        ELSE replace(piece, ',', mark)
+    END), ''), mark)
+)[0]"""
+FIELDS_SQL = f"transform({_ITEMS_SQL}, item -> if(item = '', NULL, item))"
+WELL_FORMED_ITEMS = len(RAW_COLUMNS) + 2
 
 _BITS_PER_FILE = 40
 _ROW_COUNTER_BITS = 33
@@ -73,7 +77,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``shape`` and the 46 text fields. The fields mean nothing unless it is well-formed."""
     shape = (
         F.when(is_header(), HEADER)
-        .when(F.size("_fields") == len(RAW_COLUMNS), WELL_FORMED)
+        .when(F.size("_fields") == WELL_FORMED_ITEMS, WELL_FORMED)
         .otherwise(MALFORMED)
     )
     split = lines.withColumn("_fields", once(F.expr(FIELDS_SQL))).withColumn("shape", shape)
@@ -81,7 +85,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 
 def named_fields_sql(fields: str) -> list[str]:
-    return [f"get({fields}, {number}) AS {name}" for number, name in enumerate(RAW_COLUMNS)]
+    return [f"get({fields}, {at}) AS {name}" for at, name in enumerate(RAW_COLUMNS, 1)]
 
 
 def well_formed(records: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ class IdIndex:
         """A batch adds one file. Only when there are many are they dealt out to the buckets."""
         table = self._table
         table.append(entries.withColumn("bucket", F.lit(int(*_RECENT))))
-        if table.is_fragmented(_RECENT):
+        if table.is_fragmented(_RECENT) or table.size_of(_RECENT) > OUTGROWN_BYTES:
             recent = self.buckets.assign(table.read_partitions(_RECENT))
             table.append(recent)
             table.compact(table.partitions_of(recent))
