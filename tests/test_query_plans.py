@@ -41,7 +41,7 @@ def test_one_state_is_read_from_its_own_partitions(spark, awkward_dir, warehouse
 
 def test_cleaning_parses_once_and_thins_a_hot_id_before_the_shuffle(spark, awkward_dir):
     plan = plan_of(clean(Delivery.from_data_folder(spark, awkward_dir).records))
-    assert plan.count("regexp_extract_all(") == 1
+    assert plan.count("array_join(") == 1
     assert "row_number(), 1, Partial" in plan
 
 
