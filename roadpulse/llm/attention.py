@@ -19,7 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from roadpulse.llm.arrays import bounded_slices, offsets_of, ranges, run_heads
+from roadpulse.llm.arrays import offsets_of, ranges, run_heads
 
 # The rows of a weight table that a batch touches, and their gradient.
 Gradient = tuple[slice | np.ndarray, np.ndarray]

@@ -2,7 +2,7 @@
 
 Texts are tokenised once and stored. Training is one pass over every training token, by iterative
 parameter mixing (McDonald, Hall and Mann, 2010): in each round, shards of the round's documents
-run gradient descent from the same weights, and their results are averaged. A lost task repeats
+run gradient descent from the same weights, and their changes are averaged. A lost task repeats
 only its shard, and no more than a few copies of the weights leave the executors.
 """
 
@@ -37,6 +37,7 @@ _SLICE_BYTES = 1 << 19
 _SCORING_BATCH = 1 << 15
 _TICKETS = 1 << 30
 _REDUCERS = 4
+_CHANGES = "tokens long, places array<int>, changes array<float>"
 
 
 @dataclass(frozen=True)
@@ -44,15 +45,15 @@ class Training:
     """``round_ends`` are the shares of the documents after which the shards' weights are mixed.
 
     Early rounds are short, so that shards agree on what each unit means before they run for long.
-    The learning rate falls to zero over the pass. A small corpus gets fewer shards and smaller
-    batches, so that each shard still makes ``min_steps``.
+    The learning rate falls to zero over the pass. Batches and shards stay within their two limits:
+    a large corpus gets more shards, and a small one batches that leave a shard ``min_steps``.
     """
 
     shape: Shape = Shape()
     round_ends: tuple[float, ...] = (0.03, 0.25, 1.0)
-    learning_rate: float = 0.015
+    learning_rate: float = 0.04
     batch_tokens: tuple[int, int] = (64, 16_384)
-    shard_tokens: tuple[int, int] = (1 << 19, 1 << 28)
+    shard_tokens: tuple[int, int] = (1 << 19, 1 << 24)
     min_steps: int = 300
     seed: int = 0
 
@@ -149,9 +150,11 @@ def train(
     model, total = Transformer(counts, settings.shape, settings.seed), int(counts.sum())
 
     least, most = settings.shard_tokens
-    shards = max(1, min(cores(examples.sparkSession), total // least), total // most)
+    side_by_side = max(1, min(cores(examples.sparkSession), total // least))
+    shards = side_by_side * (1 + total // (most * side_by_side))
     batch = int(np.clip(total // (shards * settings.min_steps), *settings.batch_tokens))
     ticket = F.pmod(F.xxhash64(F.lit(settings.seed), "key", "ids"), F.lit(_TICKETS)) / _TICKETS
+    average = partial(_average, size=len(_flat(model)))
     for begin, end in pairwise((0.0, *settings.round_ends)):
         descend = partial(_descend, model=model, batch=batch, rate=settings.learning_rate)
         sums = staged(
@@ -159,12 +162,12 @@ def train(
             .where((F.col("ticket") >= begin) & (F.col("ticket") < end))
             .repartition(shards, "ticket")
             .sortWithinPartitions("ticket")
-            .mapInArrow(descend, "tokens long, weights binary")
+            .mapInArrow(descend, _CHANGES)
             .repartition(min(shards, _REDUCERS))
-            .mapInArrow(_average, "tokens long, weights binary")
+            .mapInArrow(average, _CHANGES)
         )
-        for mixed in _average(sums.toArrow().to_batches()):
-            _load(model, np.frombuffer(mixed["weights"][0].as_buffer(), np.float32))
+        for mixed in average(sums.toArrow().to_batches()):
+            _apply(model, *_change(mixed, 0))
     return model
 
 
@@ -202,8 +205,8 @@ def _count(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
 def _descend(
     batches: Iterator[pa.RecordBatch], model: Transformer, batch: int, rate: float
 ) -> Iterator[pa.RecordBatch]:
-    """Train a copy of the model on one shard. A ticket tells how far the whole pass has come."""
-    model = copy.deepcopy(model)
+    """How one shard changes the model. A ticket tells how far the whole pass has come."""
+    before, model = _flat(model), copy.deepcopy(model)
     optimiser, seen = Optimiser(model), 0
     for rows in batches:
         sizes = pc.binary_length(rows["ids"]).to_numpy()
@@ -215,23 +218,37 @@ def _descend(
                 optimiser.step(model.evaluate(*step, learn=True)[1], rate * float(1 - progress))
             seen += len(positions)
     if seen:
-        yield _weighted(seen, np.concatenate([table.ravel() for table in model.weights.values()]))
+        yield _sparse(seen, _flat(model) - before)
 
 
-def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen, total = 0, 0.0
+def _average(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    seen, total = 0, np.zeros(size)
     for batch in batches:
-        for tokens, weights in zip(batch["tokens"].to_pylist(), batch["weights"]):
-            total += np.float64(tokens) * np.frombuffer(weights.as_buffer(), np.float32)
+        for row, tokens in enumerate(batch["tokens"].to_pylist()):
+            places, changes = _change(batch, row)
+            total[places] += np.float64(tokens) * changes
             seen += tokens
     if seen:
-        yield _weighted(seen, total / seen)
+        yield _sparse(seen, total / seen)
 
 
-def _weighted(tokens: int, weights: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"tokens": [tokens], "weights": [weights.astype(np.float32).tobytes()]})
+def _sparse(tokens: int, changes: np.ndarray) -> pa.RecordBatch:
+    """A shard sends nothing for the weights of the ids that it never met."""
+    places = np.flatnonzero(changes).astype(np.int32)
+    row = {"tokens": tokens, "places": places, "changes": changes[places].astype(np.float32)}
+    return pa.RecordBatch.from_pylist([row])
 
 
-def _load(model: Transformer, flat: np.ndarray) -> None:
+def _change(batch: pa.RecordBatch, row: int) -> list[np.ndarray]:
+    return [batch[name][row].values.to_numpy() for name in ("places", "changes")]
+
+
+def _flat(model: Transformer) -> np.ndarray:
+    return np.concatenate([table.ravel() for table in model.weights.values()])
+
+
+def _apply(model: Transformer, places: np.ndarray, changes: np.ndarray) -> None:
+    flat = _flat(model)
+    flat[places] += changes
     for table in model.weights.values():
         table[...], flat = flat[: table.size].reshape(table.shape), flat[table.size :]
