@@ -19,9 +19,6 @@ from roadpulse.llm.arrays import cut_bytes, flat_bytes, offsets_of, ranges, regr
 from roadpulse.llm.columns import utf8
 from roadpulse.llm.vocabulary import PrefixTable, Vocabulary
 
-# The pattern that belongs to the rank files. No token crosses from one match into the next.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _SLICE_BYTES = 6 << 20
 _IDS = pa.list_(pa.int32())
 
@@ -108,7 +105,8 @@ def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     data, offsets = flat_bytes(texts)
     borders = _piece_borders(data, offsets)
     words = cut_bytes(data, borders).dictionary_encode()
-    split = map(regex.compile(SPLIT_PATTERN).findall, _items(words.dictionary.cast(pa.string())))
+    pattern = regex.compile(vocabulary.pattern)
+    split = map(pattern.findall, _items(words.dictionary.cast(pa.string())))
     word_pieces = pa.array(split, pa.list_(pa.binary()), size=len(words.dictionary))
     pieces = word_pieces.values.dictionary_encode()
     piece_ids = _encode_pieces(pieces.dictionary, vocabulary)

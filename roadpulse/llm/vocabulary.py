@@ -12,6 +12,8 @@ import base64
 import os
 from functools import cache
 
+from roadpulse.llm.splitting import matching_pattern
+
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 _BYTES = [bytes([value]) for value in range(256)]
@@ -37,6 +39,7 @@ class Vocabulary:
         if sorted(tokens[: len(_BYTES)]) != _BYTES:
             raise ValueError("the first 256 tokens must be the single bytes")
         self.tokens = tokens
+        self.pattern = matching_pattern()
         self.lengths = [len(token) for token in tokens]
         self._halves: dict[int, tuple[int, int]] = {}
         self._merges: dict[tuple[int, int], int] = {}

@@ -2,11 +2,13 @@ import hashlib
 import random
 
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
 from roadpulse.llm import bpe
 from roadpulse.llm.queries import bpe_round_trip
+from roadpulse.llm.splitting import SPLIT_PATTERN
 from roadpulse.llm.vocabulary import PrefixTable, Vocabulary, load_vocabulary
 from tests.builders import frame
 from tests.compare import rows_of
@@ -19,7 +21,7 @@ def scrambled(draw, most=30):
     return "".join(draw.choices(PARTS, k=draw.randint(0, most)))
 
 
-def library(pattern=bpe.SPLIT_PATTERN):
+def library(pattern=SPLIT_PATTERN):
     ranks = {token: rank for rank, token in enumerate(load_vocabulary().tokens)}
     encoding = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     return encoding.encode_ordinary
@@ -54,6 +56,14 @@ def test_odd_and_long_texts_get_the_librarys_ids_and_decode_to_themselves(spark)
     ]
 
 
+def test_letters_and_digits_of_every_unicode_version_are_split_as_by_the_library(spark):
+    runs = regex.findall(r"\p{L}+|\p{N}+|\p{Cn}+", "".join(map(chr, range(0x110000))))
+    characters = [character for run in runs for character in {*run[::200], run[-1]}]
+    texts = [f"a{character}'s 1{character}2 .{character}!" for character in characters]
+    encoded = documents_of(spark, texts).select("doc_id", bpe.encode("text", load_vocabulary()))
+    assert rows_of(encoded) == list(enumerate(map(library(), texts)))
+
+
 def test_edits_and_appends_equal_encoding_the_new_text(spark):
     draw, encode, vocabulary = random.Random(3), library(), load_vocabulary()
     rows, expected = [], []
