@@ -1,7 +1,7 @@
 """Add-one word unigram scores, the yardstick for a language model.
 
-The vocabulary grows with the corpus, so it stays a table. Only its most frequent words, a fixed
-number of bounded length, go to the tasks. That settles most tokens and every hot key there, and
+The vocabulary grows with the corpus, so it stays a table. Only its most frequent words, bounded in
+number and length, go to the tasks. That settles most tokens and every hot key there, and
 just the rare words are joined.
 """
 
@@ -99,10 +99,20 @@ class Unigrams:
         ends = F.sum(F.when(F.col("word") == _END, trained))
         totals = self._counts.agg(F.sum(trained), F.count_if(trained > 0), ends).first()
         self.tokens, self.distinct, ends = (total or 0 for total in totals)
-        top = self._counts.where("seen > 1").orderBy(F.desc("seen")).limit(frequent_words)
+        top = self._counts.where(F.col("seen") > self._rare_limit(frequent_words))
         columns = top.select("word", "trained").toArrow().columns
         self.frequent = FrequentWords(*[column.combine_chunks() for column in columns], ends)
 
+    def _rare_limit(self, frequent_words: int) -> int:
+        """The least count, 1 or more, that no more than ``frequent_words`` words exceed.
+
+        A sort would send that many words from every partition to one task. The histogram is
+        small, since n tokens have fewer than sqrt(2n) different counts.
+        """
+        histogram = self._counts.groupBy("seen").count().toArrow().sort_by([("seen", "descending")])
+        fitting = np.cumsum(histogram["count"]).searchsorted(frequent_words, "right")
+        return histogram["seen"][fitting].as_py() if fitting < len(histogram) else 1
+
     def scores(self, looked_up: DataFrame) -> DataFrame:
         """The ``OUTPUTS`` by unique ``serial``, for a stored table with look-ups in ``words``."""
         rare = (
