@@ -9,6 +9,7 @@ only its shard, and no more than a few copies of the weights leave the executors
 from __future__ import annotations
 
 import copy
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -47,6 +48,7 @@ class Training:
     Early rounds are short, so that shards agree on what each unit means before they run for long.
     The learning rate falls to zero over the pass. Batches and shards stay within their two limits:
     a large corpus gets more shards, and a small one batches that leave a shard ``min_steps``.
+    The shards' changes are averaged in a tree, ``fan_in`` at a time.
     """
 
     shape: Shape = Shape()
@@ -55,8 +57,13 @@ class Training:
     batch_tokens: tuple[int, int] = (64, 16_384)
     shard_tokens: tuple[int, int] = (1 << 19, 1 << 24)
     min_steps: int = 300
+    fan_in: int = 64
     seed: int = 0
 
+    def __post_init__(self):
+        if self.fan_in < 2:
+            raise ValueError(f"a task averages at least two changes, got {self.fan_in}")
+
 
 def with_scores(
     documents: DataFrame,
@@ -157,20 +164,28 @@ def train(
     average = partial(_average, size=len(_flat(model)))
     for begin, end in pairwise((0.0, *settings.round_ends)):
         descend = partial(_descend, model=model, batch=batch, rate=settings.learning_rate)
-        sums = staged(
+        changes = (
             examples.select(ticket.alias("ticket"), "ids")
             .where((F.col("ticket") >= begin) & (F.col("ticket") < end))
             .repartition(shards, "ticket")
             .sortWithinPartitions("ticket")
             .mapInArrow(descend, _CHANGES)
-            .repartition(min(shards, _REDUCERS))
-            .mapInArrow(average, _CHANGES)
         )
-        for mixed in average(sums.toArrow().to_batches()):
+        for reducers in _tree_levels(shards, settings.fan_in):
+            changes = changes.repartition(reducers).mapInArrow(average, _CHANGES)
+        for mixed in average(staged(changes).toArrow().to_batches()):
             _apply(model, *_change(mixed, 0))
     return model
 
 
+def _tree_levels(shards: int, fan_in: int) -> Iterator[int]:
+    """The tasks on each level of a tree in which one task averages about ``fan_in`` changes."""
+    tasks = shards
+    while (tasks := math.ceil(tasks / fan_in)) > _REDUCERS:
+        yield tasks
+    yield min(shards, _REDUCERS)
+
+
 def log10_probability(ids: str | Column, model: Transformer) -> Column:
     """The log10 probability of packed subword ids and their end. Each is scored exactly once."""
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm import unigram
 from roadpulse.llm.attention import Shape, Transformer
-from roadpulse.llm.language_model import Training, tokenise, with_scores
+from roadpulse.llm.language_model import Training, tokenise, train, with_scores
 from roadpulse.llm.queries import language_model_scores
 from roadpulse.llm.vocabulary import read_tokens
+from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_clashing_columns, words_of
 
@@ -117,6 +118,18 @@ def test_attention_learns_what_the_last_token_cannot_tell(spark):
     assert min(found[0][2], found[1][2]) > max(found[2][2], found[3][2]) + 1
 
 
+def test_a_deep_tree_of_averages_gives_the_weights_of_a_flat_one(spark):
+    texts = np.random.default_rng(17).integers(IDS, size=(200, 30), dtype="<u2")
+    examples = frame(spark, "key string, ids binary", [("", ids.tobytes()) for ids in texts])
+    deep, flat = (
+        train(examples, IDS, Training(round_ends=(1.0,), shard_tokens=(300, 300), fan_in=fan_in))
+        for fan_in in (2, 1000)
+    )
+    assert flat.weights["classes"][:, 0].any()
+    for name, table in flat.weights.items():
+        assert deep.weights[name] == pytest.approx(table, abs=1e-5), name
+
+
 @pytest.mark.parametrize("texts", [[], [None]], ids=["empty", "nothing to learn"])
 def test_without_training_rows_all_ids_are_equally_likely(spark, texts):
     tokens = read_tokens()
