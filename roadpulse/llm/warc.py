@@ -5,6 +5,8 @@ from __future__ import annotations
 import io
 import re
 from collections.abc import Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,6 +18,8 @@ from roadpulse.session import by_key
 
 _LINE_END = "\r\n"
 _BLANK_LINE = _LINE_END * 2
+_GZIP = ".gz"
+_RAW = "file string, record binary"
 _BATCH_BYTES = 8 << 20
 _LONGEST_HEAD = 1 << 20
 
@@ -23,11 +27,17 @@ _LONGEST_HEAD = 1 << 20
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The ``file`` and raw ``record`` of all plain or gzipped WARC files at a path.
 
-    Each file is streamed by one task, from any file system that Arrow can open. A file that is
-    damaged or cut short is an error that names it.
+    Each file is streamed by one task. Spark itself reads the ``.gz`` files, so they can lie in any
+    store that it knows. Others it would split in the middle of a record, so those are opened
+    through Arrow's file systems. A file that is damaged or cut short is an error that names it.
     """
-    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
-    return by_key(files, "file_path").mapInArrow(_read_files, "file string, record binary")
+    file = F.col("_metadata.file_path").alias("file")
+    pieces = spark.read.text(path, lineSep=_BLANK_LINE, pathGlobFilter=f"*{_GZIP}").select(
+        file, F.col("value").cast("binary")
+    )
+    others = spark.read.format("binaryFile").load(path).select(file)
+    others = by_key(others.where(~F.col("file").endswith(_GZIP)), "file")
+    return pieces.mapInArrow(_join_pieces, _RAW).union(others.mapInArrow(_open_files, _RAW))
 
 
 def write_warc(records: DataFrame, path: str) -> None:
@@ -107,21 +117,48 @@ def _headers(head: Column) -> Column:
     return F.transform(lines, header)
 
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
-        held, size = [], 0
-        for record in _records(uri):
-            held.append(record)
-            if (size := size + len(record)) >= _BATCH_BYTES:
-                yield pa.record_batch({"file": [uri] * len(held), "record": held})
-                held, size = [], 0
-        if held:
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file, from the pieces that lie between its blank lines."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._rest = pieces, memoryview(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if not self._rest and (piece := next(self._pieces, None)) is not None:
+            self._rest = memoryview(_BLANK_LINE.encode() + piece)
+        size = min(len(buffer), len(self._rest))
+        buffer[:size], self._rest = self._rest[:size], self._rest[size:]
+        return size
+
+
+def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for uri, of_file in groupby(rows, itemgetter(0)):
+        yield from _batched(uri, _records(uri, _Rejoined(map(itemgetter(1), of_file))))
+
+
+def _open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for batch in batches for uri in batch["file"].to_pylist()):
+        file_system, path = fs.FileSystem.from_uri(uri)
+        yield from _batched(uri, _records(uri, file_system.open_input_stream(path)))
+
+
+def _batched(uri: str, records: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for record in records:
+        held.append(record)
+        if (size := size + len(record)) >= _BATCH_BYTES:
             yield pa.record_batch({"file": [uri] * len(held), "record": held})
+            held, size = [], 0
+    if held:
+        yield pa.record_batch({"file": [uri] * len(held), "record": held})
 
 
-def _records(uri: str) -> Iterator[bytes]:
-    file_system, path = fs.FileSystem.from_uri(uri)
-    with io.BufferedReader(file_system.open_input_stream(path)) as stream:
+def _records(uri: str, source: io.RawIOBase | pa.NativeFile) -> Iterator[bytes]:
+    with io.BufferedReader(source) as stream:
         while head := stream.readline(_LONGEST_HEAD):
             if head.isspace():
                 continue

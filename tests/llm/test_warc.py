@@ -17,6 +17,7 @@ from tests.llm.corpus import with_clashing_columns
 
 NOT_MODIFIED = "http://netpreserve.org/warc/1.1/revisit/server-not-modified"
 AWKWARD_BODY = b"\xff\xfe\x00\r\n\r\nWARC/1.1\r\n\r\n"
+FILE_KINDS = [("crawl.warc", bytes), ("crawl.warc.gz", gzip.compress)]
 
 
 def record(name, url, minute, status=200, headers=(), body=b"", fields=()):
@@ -47,9 +48,29 @@ def test_records_survive_a_round_trip_through_files(spark, tmp_path):
     assert rows_of(read_warc(spark, str(tmp_path / "a crawl")), "record") == sorted(zip(records))
 
 
-def test_a_file_that_is_cut_short_is_named(spark, tmp_path):
-    (tmp_path / "cut.warc").write_bytes(record("r", "http://a.example", 0, body=b"body")[:-1])
-    with pytest.raises(PythonException, match="cut.warc ends inside a record"):
+@pytest.mark.parametrize("name, pack", FILE_KINDS)
+def test_line_ends_in_payloads_survive_in_a_file_of_many_splits(
+    spark, tmp_path, configure, name, pack
+):
+    configure("spark.sql.files.maxPartitionBytes", "10k")
+    draw, parts = random.Random(8), [b"\r", b"\n", b"\r\n", b"\r\n\r\n", b"x", AWKWARD_BODY]
+    bodies = [b"".join(draw.choices(parts, k=size)) for size in [*range(300), 100_000]]
+    records = [record("r", "http://a.example", 0, body=body) for body in [*bodies, b"y" * 10**6]]
+    (tmp_path / name).write_bytes(pack(b"".join(value + b"\r\n\r\n" for value in records)))
+    assert rows_of(read_warc(spark, str(tmp_path)), "record") == sorted(zip(records))
+
+
+def test_gzipped_files_are_read_from_a_store_that_only_spark_knows(spark, tmp_path):
+    spark.conf.set("fs.viewfs.mounttable.crawls.link./in", tmp_path.as_uri())
+    records = [record(f"r{n}", "http://a.example", n, body=AWKWARD_BODY * n) for n in range(3)]
+    write_warc(raw(spark, records), "viewfs://crawls/in/today")
+    assert rows_of(read_warc(spark, "viewfs://crawls/in/today"), "record") == sorted(zip(records))
+
+
+@pytest.mark.parametrize("name, pack", FILE_KINDS)
+def test_a_file_that_is_cut_short_is_named(spark, tmp_path, name, pack):
+    (tmp_path / name).write_bytes(pack(record("r", "http://a.example", 0, body=b"body")[:-1]))
+    with pytest.raises(PythonException, match=f"{name} ends inside a record"):
         read_warc(spark, str(tmp_path)).collect()
 
 
