@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -34,10 +36,21 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array, limit_bytes: int) -> Iterator[pa.Array]:
-    """Slices of bounded size. Afterwards Arrow hands back the memory that their work freed."""
+    """Slices of bounded size. Afterwards the memory that their work freed is handed back."""
     for part in bounded_slices(pc.binary_length(texts).to_numpy(), limit_bytes):
         yield texts[part]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Arrow and the C library would each keep their own peak, also while the worker stands idle and
+    its executor needs the room for a shuffle.
+    """
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

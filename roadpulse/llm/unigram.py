@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.arrays import text_slices
+from roadpulse.llm.arrays import release_memory, text_slices
 from roadpulse.llm.columns import or_empty
 from roadpulse.llm.staging import staged
 
@@ -142,18 +142,22 @@ def _keys(words: pa.Array) -> pa.Array:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts, training in (batch.columns for batch in batches):
-        tables = []
-        for weight, chosen in enumerate((pc.invert(training), training)):
-            for part in text_slices(texts.filter(chosen), WORD_SLICE_BYTES):
-                words, numbers, _ = Words.of(part)
-                seen = np.append(np.bincount(numbers, minlength=len(words)), len(part))
-                keys = pa.concat_arrays([_keys(words), pa.array([_END], words.type)])
-                tables.append(pa.table({"word": keys, "seen": seen, "trained": weight * seen}))
-        counted = pa.concat_tables(tables)
-        words = counted["word"].combine_chunks().dictionary_encode()
-        sums = {
-            name: np.bincount(words.indices, counted[name]).astype(np.int64)
-            for name in ("seen", "trained")
-        }
-        yield pa.record_batch({"word": words.dictionary, **sums})
+    yield from (_count_batch(*batch.columns) for batch in batches)
+    release_memory()
+
+
+def _count_batch(texts: pa.Array, training: pa.Array) -> pa.RecordBatch:
+    tables = []
+    for weight, chosen in enumerate((pc.invert(training), training)):
+        for part in text_slices(texts.filter(chosen), WORD_SLICE_BYTES):
+            words, numbers, _ = Words.of(part)
+            seen = np.append(np.bincount(numbers, minlength=len(words)), len(part))
+            keys = pa.concat_arrays([_keys(words), pa.array([_END], words.type)])
+            tables.append(pa.table({"word": keys, "seen": seen, "trained": weight * seen}))
+    counted = pa.concat_tables(tables)
+    words = counted["word"].combine_chunks().dictionary_encode()
+    sums = {
+        name: np.bincount(words.indices, counted[name]).astype(np.int64)
+        for name in ("seen", "trained")
+    }
+    return pa.record_batch({"word": words.dictionary, **sums})
