@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.groups import join_groups, summarise
+from roadpulse.llm.groups import join_groups, shared_keys
 from roadpulse.llm.staging import staged
 
 LINKS = "node long, parent long"
@@ -36,8 +36,7 @@ def with_component_minimum(nodes: DataFrame, links: DataFrame, value: str) -> Da
     members = staged(
         nodes.join(_stars(links), "node", "left").withColumn("parent", F.coalesce("parent", "node"))
     )
-    components = summarise(members, ["parent"], F.min(value).alias("minimum"))
-    shared = staged(components.where(F.col("group_rows") > 1))
+    shared = shared_keys(members, ["parent"], F.min(value).alias("minimum"))
     return (
         join_groups(members, shared, ["parent"], ["node"], "left")
         .withColumn(value, F.coalesce("minimum", value))
@@ -55,8 +54,7 @@ def _stars(links: DataFrame) -> DataFrame:
     while True:
         links = staged(_downhill(links).distinct().mapInArrow(_contract, LINKS))
         ends = links.union(links.select("parent", F.lit(None)))
-        inner = summarise(ends, ["node"], F.min("parent").alias("up")).where("group_rows > 1")
-        inner = staged(inner)
+        inner = shared_keys(ends, ["node"], F.min("parent").alias("up"))
         if inner.where(F.isnotnull("up")).isEmpty():
             return links
         above = inner.withColumnsRenamed({"node": "parent", "up": "above"})

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.components import LINKS, Forest, with_component_minimum
-from roadpulse.llm.groups import join_groups, summarise, tiles
+from roadpulse.llm.groups import join_groups, shared_keys, tiles
 from roadpulse.llm.staging import staged
 from roadpulse.session import by_key
 
@@ -100,7 +100,7 @@ def _compare(nodes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """Per tile and linked ``node``: its ``links`` there and its ``parent`` in the tile's forest."""
     group = ["label", "length"]
     rows = nodes.select(*group, "node", "copies", "vector")
-    shared = staged(summarise(rows, group).where(F.col("group_rows") > 1))
+    shared = shared_keys(rows, group)
     tile = [*group, "low", "high"]
     return (
         by_key(tiles(rows, shared, group, "node", block_rows), *tile)

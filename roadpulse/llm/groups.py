@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.llm.staging import staged
 from roadpulse.operators.joins import salted_join
 
 
@@ -15,18 +16,27 @@ def summarise(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Data
     return rows.groupBy(*keys).agg(F.count("*").alias("group_rows"), *aggregates)
 
 
+def shared_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The ``summarise``d groups of more than one row, as a stored table."""
+    return staged(summarise(rows, keys, *aggregates).where(F.col("group_rows") > 1))
+
+
 def join_groups(
     rows: DataFrame,
     groups: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str | Column],
     how: str = "inner",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows with their ``summarise``d groups, salting the large groups by ``spread_by``.
 
-    ``groups`` is read twice, so it should be a stored table.
+    Rows that agree in those columns too are spread by the partition that they come from, which a
+    retry does not change. Unless other ``sizes`` give the ``group_rows``, ``groups`` is read twice
+    and should be a stored table.
     """
-    return salted_join(rows, groups, keys, spread_by, how, sizes=groups)
+    spread_by = [*spread_by, F.spark_partition_id()]
+    return salted_join(rows, groups, keys, spread_by, how, groups if sizes is None else sizes)
 
 
 def tiles(

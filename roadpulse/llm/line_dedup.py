@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm import columns
 from roadpulse.llm.columns import indexes, let, span
-from roadpulse.llm.groups import join_groups, summarise
+from roadpulse.llm.groups import join_groups, shared_keys
 from roadpulse.llm.staging import staged
 
 MIN_LINES = 3
@@ -51,9 +51,9 @@ def remove_repeated_runs(
     runs = repeats.groupBy("document").agg(
         columns.merged_spans(F.collect_set(span(F.col("start"), F.col("stop")))).alias("runs")
     )
-    removed = F.col("removed_runs")
+    removed, repeated_rows = F.col("removed_runs"), shared_keys(keyed, ["document"])
     return (
-        keyed.join(runs, "document", "left")
+        join_groups(keyed, runs, ["document"], [], "left", repeated_rows)
         .select("row", lines.alias("lines"), F.coalesce("runs", F.array()).alias("removed_runs"))
         .select(
             "row",
@@ -109,7 +109,7 @@ def _part(values: Column, start: Column, stop: Column) -> Column:
 
 
 def _matched(positions: DataFrame) -> DataFrame:
-    shared = staged(summarise(positions, ["fingerprint"]).where(F.col("group_rows") > 1))
+    shared = shared_keys(positions, ["fingerprint"])
     return join_groups(positions, shared, ["fingerprint"], ["document", "numbers"])
 
 
@@ -126,8 +126,7 @@ def _later_extensions(matched: DataFrame, window: int) -> DataFrame:
         )
     )
     position = F.struct("document", "start")
-    earliest = summarise(extensions, key, F.min(position).alias("earliest"))
-    repeated = staged(earliest.where(F.col("group_rows") > 1))
+    repeated = shared_keys(extensions, key, F.min(position).alias("earliest"))
     return join_groups(extensions, repeated, key, [position]).where(position > F.col("earliest"))
 
 

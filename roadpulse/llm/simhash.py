@@ -14,14 +14,15 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm import columns, golay
 from roadpulse.llm.arrays import whole_groups
 from roadpulse.llm.components import LINKS, Forest, with_component_minimum
-from roadpulse.llm.groups import join_groups, summarise, tiles
+from roadpulse.llm.groups import join_groups, shared_keys, tiles
 from roadpulse.llm.staging import staged
+from roadpulse.operators.ranking import first_per_key
 from roadpulse.session import by_key
 
 SHINGLE_WORDS = 3
@@ -70,14 +71,9 @@ def drop_near_duplicates(
     grouped = _grouped(documents, shingle_words, max_distance, id_column, text, BLOCK_ROWS)
     kept = grouped.where(F.col("document") == F.col("first")).select("document")
     key = columns.identity(id_column, text).alias("document")
-    copy = F.row_number().over(Window.partitionBy("document").orderBy("document"))
-    return (
-        kept.distinct()
-        .join(documents.select(columns.whole_row(documents), key), "document")
-        .withColumn("copy", copy)
-        .where(F.col("copy") == 1)
-        .select("row.*")
-    )
+    keyed = documents.select(columns.whole_row(documents), key)
+    unrepeated = first_per_key(keyed, ["document"], ["document"])
+    return unrepeated.join(kept.distinct(), "document").select("row.*")
 
 
 def _grouped(
@@ -127,7 +123,7 @@ def link(nodes: DataFrame, max_distance: int, block_rows: int = BLOCK_ROWS) -> D
     """Links that connect the distinct fingerprints in ``node`` just as all close pairs would."""
     fingerprints = by_key(nodes.select("node"), "node")
     keyed = fingerprints.mapInArrow(_with_keys, "key long, node long")
-    shared = staged(summarise(keyed, ["key"]).where(F.col("group_rows") > 1))
+    shared = shared_keys(keyed, ["key"])
     dealt = tiles(keyed, shared, ["key"], "node", block_rows)
     return (
         by_key(dealt.select(F.xxhash64("key", "low", "high").alias("tile"), "node"), "tile")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm import arrays, columns
-from roadpulse.llm.groups import join_groups, summarise
+from roadpulse.llm.groups import join_groups, shared_keys, summarise
 from roadpulse.llm.minimizers import cut_segments
 from roadpulse.llm.staging import staged
 from roadpulse.llm.suffix_array import SuffixSorter
@@ -58,16 +58,17 @@ def remove_repeated_substrings(
     )
     data = columns.utf8(F.col("row")[text]).alias("data")
     texts = keyed.select("owner", F.lit(1).cast("long").alias("copies"), data)
+    repeated_rows = shared_keys(keyed, ["owner"])
     grams = (length // 3, length - length // 12, length)
     covered = columns.span(F.col("first"), F.col("last") + length)
     spans = staged(
-        _repeated_starts(texts, length, grams, shard_bytes)
+        _repeated_starts(texts, repeated_rows, length, grams, shard_bytes)
         .groupBy("owner")
         .agg(columns.merged_spans(F.collect_set(covered)).alias("spans"))
     )
     size, kept = F.octet_length("data").cast("long"), F.col("kept_bytes")
     return (
-        keyed.join(spans, "owner", "left")
+        join_groups(keyed, spans, ["owner"], [], "left", repeated_rows)
         .select("row", data, F.coalesce("spans", F.array()).alias("removed_spans"))
         .withColumn("kept_bytes", _without(F.col("data"), F.col("removed_spans")))
         .withColumns({"n_bytes": size, "n_removed": size - F.octet_length(kept)})
@@ -84,13 +85,14 @@ def _without(data: Column, spans: Column) -> Column:
 
 
 def _repeated_starts(
-    texts: DataFrame, length: int, grams: Sequence[int], shard_bytes: int
+    texts: DataFrame, repeated_rows: DataFrame, length: int, grams: Sequence[int], shard_bytes: int
 ) -> DataFrame:
     """Runs of repeated starts, ``first`` to ``last``, by ``owner`` of ``copies`` of ``data``."""
     segments = _in_shared_shards(staged(cut_segments(texts, length, grams[0])))
     sample = F.min(F.struct("owner", "start")).alias("sample")
     distinct = staged(summarise(segments, _SEGMENT, F.sum("copies").alias("copies"), sample))
-    pieces = staged(_with_bytes(distinct.drop("group_rows"), texts, length, shard_bytes))
+    wanted = _by_owner(distinct.drop("group_rows"), length, shard_bytes)
+    pieces = staged(_cut_out(join_groups(texts, wanted, ["owner"], [], sizes=repeated_rows)))
 
     divided = F.col("crowded") & F.lit(len(grams) > 1)
     runs = (
@@ -103,7 +105,8 @@ def _repeated_starts(
     )
     if not pieces.where(divided).isEmpty():
         crowded = by_key(pieces.where(divided).select("owner", "copies", "data"), "owner")
-        runs = runs.union(_repeated_starts(crowded, length, grams[1:], shard_bytes))
+        no_repeats = summarise(crowded, ["owner"]).where(F.lit(False))
+        runs = runs.union(_repeated_starts(crowded, no_repeats, length, grams[1:], shard_bytes))
 
     listed = runs.select("owner.*", F.struct("first", "last").alias("run")).groupBy(*_SEGMENT)
     found = listed.agg(F.collect_list("run").alias("runs"))
@@ -122,20 +125,27 @@ def _in_shared_shards(segments: DataFrame) -> DataFrame:
     return staged(joined.select(*_SEGMENT, "owner", "start", "copies"))
 
 
-def _with_bytes(distinct: DataFrame, texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
-    """Distinct segments as texts of their own, and whether their shard is ``crowded``."""
+def _by_owner(distinct: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """The distinct segments ``wanted`` of each text, and whether their shard is ``crowded``."""
     size = F.col("starts") + length - 1
     loads = summarise(distinct, ["shard"], F.sum(size).alias("load"))
     crowded = staged(loads.where(F.col("load") > shard_bytes))
-    wanted = F.struct(*_SEGMENT, "copies", "sample.start", F.isnotnull("load").alias("crowded"))
+    is_crowded = F.isnotnull("load").alias("crowded")
+    wanted = F.struct(*_SEGMENT, "copies", "sample.start", size.alias("size"), is_crowded)
     return (
         join_groups(distinct, crowded, ["shard"], ["content"], "left")
         .groupBy(F.col("sample.owner").alias("owner"))
         .agg(F.collect_list(wanted).alias("wanted"))
-        .join(texts.select("owner", "data"), "owner")
-        .select("data", F.inline("wanted"))
-        .withColumn("data", F.substring("data", F.col("start") + 1, size))
+    )
+
+
+def _cut_out(texts: DataFrame) -> DataFrame:
+    """The ``wanted`` segments as texts of their own, once even where their row is repeated."""
+    return (
+        texts.select("data", F.inline("wanted"))
+        .withColumn("data", F.substring("data", F.col("start") + 1, F.col("size")))
         .select("shard", F.struct(*_SEGMENT).alias("owner"), "copies", "crowded", "data")
+        .distinct()
     )
 
 
