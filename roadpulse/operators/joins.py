@@ -69,12 +69,7 @@ def salted_join(
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
     most = SALTS_PER_TASK * stage_width(rows.sparkSession)
     wanted = F.least(F.ceil(F.col("group_rows") / ROWS_PER_SALT), F.lit(most))
-    hot = F.broadcast(
-        sizes.where(F.col("group_rows") > ROWS_PER_SALT)
-        .orderBy(F.desc("group_rows"), *keys)
-        .limit(HOT_KEYS)
-        .select(*keys, wanted.alias("_salts"))
-    )
+    hot = F.broadcast(hot_keys(sizes, keys).select(*keys, wanted.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
@@ -87,6 +82,12 @@ def salted_join(
     )
 
 
+def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose ``group_rows`` are worth spreading: the ``HOT_KEYS`` largest at most."""
+    large = sizes.where(F.col("group_rows") > ROWS_PER_SALT)
+    return large.orderBy(F.desc("group_rows"), *keys).limit(HOT_KEYS)
+
+
 def unseen(batch: DataFrame, store: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a cached batch whose keys are not in a much larger store.
 
