@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from roadpulse.llm import arrays, unigram
 from roadpulse.llm.attention import Optimiser, Shape, Transformer
 from roadpulse.llm.columns import or_empty, whole_row
+from roadpulse.llm.groups import summarise
 from roadpulse.llm.staging import staged
 from roadpulse.llm.unigram import LONGEST_KEY, WORD_SLICE_BYTES, FrequentWords, Words
+from roadpulse.operators.joins import hot_keys
 from roadpulse.session import cores
 
 OUTPUTS = (*unigram.OUTPUTS, "score", "n_subwords")
@@ -91,8 +93,7 @@ def with_scores(
     )
     serial = F.monotonically_increasing_id().alias("serial")
     rows = staged(read.select("row", "training", "read.*", serial))
-    examples = rows.where("training").select(F.col("row").cast("string").alias("key"), "ids")
-    model = train(examples, len(tokens), settings)
+    model = train(training_examples(rows.where("training")), len(tokens), settings)
     subwords = (F.octet_length("ids") / _ID.itemsize).cast("long") + 1
     scored = rows.withColumns({"score": log10_probability("ids", model), "n_subwords": subwords})
     return scored.join(words.scores(rows), "serial").select("row.*", *OUTPUTS)
@@ -145,6 +146,18 @@ class _Speller:
         return arrays.cut_bytes(ids, _ID.itemsize * firsts)
 
 
+def training_examples(rows: DataFrame) -> DataFrame:
+    """The ``ids`` of stored rows, under a ``key`` that is their ``row`` as text.
+
+    Where very many rows agree, their ``serial`` tells them apart, or one shard would get them all.
+    """
+    text = F.col("row").cast("string")
+    hashed = rows.withColumn("digest", F.xxhash64(text))
+    hot = F.broadcast(staged(hot_keys(summarise(hashed, ["digest"]), ["digest"])))
+    key = F.concat_ws(" ", text, F.when(F.isnotnull("group_rows"), F.col("serial")))
+    return hashed.join(hot, "digest", "left").select(key.alias("key"), "ids")
+
+
 def train(
     examples: DataFrame, vocabulary_size: int, settings: Training = Training()
 ) -> Transformer:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from roadpulse.llm import embedding_dedup, line_dedup, simhash, substring_dedup
+from roadpulse.llm import embedding_dedup, language_model, line_dedup, simhash, substring_dedup
 from roadpulse.session import by_key
 from tests.compare import rows_of
 from tests.llm.corpus import prose
@@ -55,6 +55,17 @@ def test_simhash_drops_the_repeats_before_it_shuffles_their_text(documents, caps
     assert rows_of(kept) == rows_of(documents.distinct())
 
 
+def test_training_examples_get_a_key_each(documents):
+    rows = documents.select(
+        F.struct("doc_id").alias("row"),
+        F.col("text").cast("binary").alias("ids"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+    keys = [key for key, in rows_of(language_model.training_examples(rows), "key")]
+    assert len(keys) == len(set(keys)) == ROWS
+    assert {f"{{{doc_id}}}" for doc_id in range(1, ROWS, 2)} < set(keys)
+
+
 def test_embedding_dedup_spreads_the_rows(documents):
     vectors = documents.selectExpr("doc_id AS vec_id", "doc_id AS label", "array(1F) AS embedding")
     assert_spread(embedding_dedup.near_duplicate_vectors(vectors), f"n_links = {REPEATED - 1}")
