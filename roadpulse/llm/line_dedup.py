@@ -1,7 +1,8 @@
 """Delete runs of lines that stood earlier in the corpus, found by winnowing.
 
 1. Each window of ``min_lines`` line hashes selects its minimum as a fingerprint (Schleimer,
-   Wilkerson and Aiken, 2003), so two copies of a run that long are certain to share one.
+   Wilkerson and Aiken, 2003), so two copies of a run that long are certain to share one. A line
+   can be a whole paragraph, so each shorter window of ``min_words`` words is a fingerprint too.
 2. Positions are joined by fingerprint, and those that stand alone are done with.
 3. A match is extended both ways, over the windows that selected its fingerprint. That is done for
    all positions of a fingerprint at once, by grouping their equal extensions, so a line that a
@@ -14,6 +15,8 @@ All of it is built-in Spark functions, and only the last step moves any text.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +26,20 @@ from roadpulse.llm.groups import join_groups, shared_keys
 from roadpulse.llm.staging import staged
 
 MIN_LINES = 3
+MIN_WORDS = 51
 OUTPUTS = ("n_lines", "n_removed_lines", "removed_runs", "kept_text")
 
 
 def remove_repeated_runs(
-    documents: DataFrame, min_lines: int = MIN_LINES, id_column: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    min_lines: int = MIN_LINES,
+    id_column: str = "doc_id",
+    text: str = "text",
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
-    """Add ``kept_text``: the text without each run of ``min_lines`` lines that starts earlier too.
+    """Add ``kept_text``: the text without each long run of lines that starts earlier too.
+
+    A run is long if it has at least ``min_lines`` lines or at least ``min_words`` words.
 
     Earlier means in a document with a smaller id (nulls last, ties by a hash of the text) or
     higher up in the same one. Lines end at a line feed and are compared by a 64-bit hash. Lines
@@ -46,11 +56,11 @@ def remove_repeated_runs(
         columns.whole_row(documents, *OUTPUTS), columns.identity(id_column, text).alias("document")
     )
     lines = F.split(F.col("row")[text], "\n")
-    positions = staged(keyed.select("document", F.inline(_fingerprints(lines, min_lines))))
+    fingerprints = _fingerprints(lines, min_lines, min_words)
+    positions = staged(keyed.select("document", F.inline(fingerprints)))
     repeats = _later_extensions(_matched(positions), min_lines)
-    runs = repeats.groupBy("document").agg(
-        columns.merged_spans(F.collect_set(span(F.col("start"), F.col("stop")))).alias("runs")
-    )
+    spans = _longest_per_start(F.collect_set(span(F.col("start"), F.col("stop"))))
+    runs = repeats.groupBy("document").agg(columns.merged_spans(spans).alias("runs"))
     removed, repeated_rows = F.col("removed_runs"), shared_keys(keyed, ["document"])
     return (
         join_groups(keyed, runs, ["document"], [], "left", repeated_rows)
@@ -68,8 +78,8 @@ def remove_repeated_runs(
     )
 
 
-def _fingerprints(lines: Column, window: int) -> Column:
-    """Each selected line's hash, with the ``hashes`` and ``numbers`` of the selecting windows."""
+def _fingerprints(lines: Column, window: int, min_words: int) -> Column:
+    """Each fingerprint, with the line ``hashes`` and ``numbers`` of the windows that select it."""
 
     def winnow(numbers: Column, hashes: Column) -> Column:
         def leftmost_minimum(start: Column) -> Column:
@@ -95,7 +105,16 @@ def _fingerprints(lines: Column, window: int) -> Column:
     def of_lines(bound: Column) -> Column:
         def of_numbers(numbers: Column) -> Column:
             hashes = F.transform(numbers, lambda number: F.xxhash64(bound[number]))
-            return let(hashes, lambda hashed: winnow(numbers, hashed))
+            sizes = F.transform(numbers, lambda number: F.size(columns.words(bound[number])))
+
+            def of_hashes(hashed: Column, counted: Column) -> Column:
+                passages = [
+                    _passages(numbers, hashed, counted, width, min_words)
+                    for width in range(1, window)
+                ]
+                return F.concat(winnow(numbers, hashed), *passages)
+
+            return let(hashes, lambda hashed: let(sizes, partial(of_hashes, hashed)))
 
         worded = F.filter(indexes(F.size(bound)), lambda number: columns.has_word(bound[number]))
         return let(worded, of_numbers)
@@ -103,6 +122,25 @@ def _fingerprints(lines: Column, window: int) -> Column:
     return let(lines, of_lines)
 
 
+def _passages(numbers: Column, hashes: Column, sizes: Column, width: int, min_words: int) -> Column:
+    """A fingerprint for each window of ``width`` lines whose ``sizes`` reach ``min_words``."""
+
+    def is_long(start: Column) -> Column:
+        return sum(sizes[start + step] for step in range(width)) >= min_words
+
+    def fingerprint(start: Column) -> Column:
+        def inside(values: Column) -> Column:
+            return F.array(*[values[start + step] for step in range(width)])
+
+        return F.struct(
+            F.xxhash64(inside(hashes)).alias("fingerprint"),
+            inside(hashes).alias("hashes"),
+            inside(numbers).alias("numbers"),
+        )
+
+    return F.transform(F.filter(indexes(F.size(hashes) - width + 1), is_long), fingerprint)
+
+
 def _part(values: Column, start: Column, stop: Column) -> Column:
     """Inside a lambda, Spark's own ``slice`` would copy the whole array each time."""
     return F.transform(indexes(stop - start), lambda step: values[start + step])
@@ -114,15 +152,19 @@ def _matched(positions: DataFrame) -> DataFrame:
 
 
 def _later_extensions(matched: DataFrame, window: int) -> DataFrame:
-    """The extensions to ``window`` lines on which a match agrees with an earlier position."""
+    """The extensions to ``window`` lines on which a match agrees with an earlier position.
+
+    A passage of fewer lines is its own only extension.
+    """
     shift, key = F.col("shift"), ["fingerprint", "extension"]
+    width = F.least(F.size("hashes"), F.lit(window))
     extensions = staged(
-        matched.withColumn("shift", F.explode(indexes(F.size("hashes") - window + 1))).select(
+        matched.withColumn("shift", F.explode(indexes(F.size("hashes") - width + 1))).select(
             "fingerprint",
-            F.xxhash64(F.slice("hashes", shift + 1, window)).alias("extension"),
+            F.xxhash64(F.slice("hashes", shift + 1, width)).alias("extension"),
             "document",
             F.get("numbers", shift).alias("start"),
-            (F.get("numbers", shift + window - 1) + 1).alias("stop"),
+            (F.get("numbers", shift + width - 1) + 1).alias("stop"),
         )
     )
     position = F.struct("document", "start")
@@ -130,6 +172,17 @@ def _later_extensions(matched: DataFrame, window: int) -> DataFrame:
     return join_groups(extensions, repeated, key, [position]).where(position > F.col("earliest"))
 
 
+def _longest_per_start(spans: Column) -> Column:
+    """Leaves no span strictly inside another, as an inner repeat goes on to the outer one's end."""
+
+    def longest(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda one, at: ~one["start"].eqNullSafe(F.get(ordered, at + 1)["start"])
+        )
+
+    return let(F.sort_array(spans), longest)
+
+
 def _without(lines: Column, runs: Column) -> Column:
     def kept(gap: Column) -> Column:
         return _part(lines, gap["start"], gap["stop"])

@@ -96,7 +96,7 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's runs of three or more lines that stood earlier, and a digest of the rest."""
+    """Each document's repeated runs of three lines or over 50 words, and a digest of the rest."""
     cleaned = line_dedup.remove_repeated_runs(_texts(spark, data_dir))
     return cleaned.select(
         "doc_id",

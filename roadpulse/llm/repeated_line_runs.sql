@@ -1,16 +1,25 @@
--- Without winnowing: every window of three worded lines is compared with all others.
+-- Without winnowing: every window of three worded lines, and every shorter one of over 50 words,
+-- is compared with all others.
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
 ),
 windows AS (
-    SELECT doc_id, number AS first, max(number) OVER run AS last, list(line) OVER run AS content
-    FROM lines
+    SELECT
+        doc_id, further, number AS first, max(number) OVER run AS last,
+        list(line) OVER run AS content
+    FROM lines, range(3) AS widths(further)
     WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
-    WINDOW run AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+    WINDOW run AS (
+        PARTITION BY doc_id, further ORDER BY number ROWS BETWEEN CURRENT ROW AND further FOLLOWING
+    )
 ),
 later AS (
-    FROM windows WHERE len(content) = 3
+    FROM windows
+    WHERE len(content) = further + 1 AND (
+        len(content) = 3
+        OR len(regexp_extract_all(array_to_string(content, ' '), '[^\x20\x09-\x0D]+')) > 50
+    )
     QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, first) > 1
 ),
 removed AS (

@@ -6,7 +6,7 @@ from roadpulse.llm.line_dedup import remove_repeated_runs
 from roadpulse.llm.queries import repeated_line_runs
 from tests.compare import rows_of
 from tests.llm import corpus
-from tests.llm.corpus import ODD_TEXTS, documents_of, with_clashing_columns, words_of
+from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_clashing_columns, words_of
 
 
 def brute_force(texts, run):
@@ -15,11 +15,12 @@ def brute_force(texts, run):
     for text in texts:
         lines, gone = (text or "").split("\n"), set()
         worded = [number for number, line in enumerate(lines) if words_of(line)]
-        for at in range(len(worded) - run + 1):
-            window = tuple(lines[number] for number in worded[at : at + run])
-            if window in seen:
-                gone.update(range(worded[at], worded[at + run - 1] + 1))
-            seen.add(window)
+        for width in range(1, run + 1):
+            for at in range(len(worded) - width + 1):
+                window = tuple(lines[number] for number in worded[at : at + width])
+                if window in seen and (width == run or len(words_of(" ".join(window))) > 50):
+                    gone.update(range(worded[at], worded[at + width - 1] + 1))
+                seen.add(window)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in gone)
         yield len(gone), text and kept
 
@@ -37,6 +38,36 @@ def test_every_later_run_goes_and_nothing_else(spark, run):
     ]
 
 
+def test_a_passage_of_over_fifty_words_goes_however_few_its_lines(spark):
+    long, fifty, first, second = prose(1, 51), prose(2, 50), prose(3, 25), prose(4, 26)
+    two_lines, too_short = f"{first}\n{second}", f"{first}\n{prose(5, 25)}"
+    originals = [f"head\n{long}\ntail", fifty, two_lines, too_short]
+    cases = [(text, text) for text in originals] + [
+        (f"before\n{long}\nafter", "before\nafter"),
+        (f"own\n{long}\n\ntail", "own"),
+        (f"head\n\n{long}\n\ntail\nend", "end"),
+        (long, ""),
+        (two_lines, ""),
+        (f"top\n{first}\n \n{second}", "top"),
+        (f"{prose(6, 60)}\nmiddle\n{prose(6, 60)}", f"{prose(6, 60)}\nmiddle"),
+        *[(text, text) for text in (fifty, too_short, f"{second}\n{first}")],
+    ]
+    cleaned = remove_repeated_runs(documents_of(spark, [text for text, _ in cases]))
+    assert rows_of(cleaned, "doc_id", "kept_text") == list(enumerate(kept for _, kept in cases))
+
+
+@pytest.mark.parametrize("run", [3, 5])
+def test_runs_of_long_and_short_lines_merge(spark, run):
+    draw = random.Random(run)
+    lines = ["", " ", *[prose(words, words) for words in (1, 2, 3, 12, 17, 25, 26, 50, 51, 80)]]
+    texts = ["\n".join(draw.choices(lines, k=n % 15)) for n in range(300)]
+    texts += [f"own {n}\n{text}" for n, text in enumerate(texts[:60])]
+    cleaned = remove_repeated_runs(documents_of(spark, texts), run)
+    assert rows_of(cleaned, "doc_id", "n_removed_lines", "kept_text") == [
+        (number, *expected) for number, expected in enumerate(brute_force(texts, run))
+    ]
+
+
 def test_a_repeated_row_is_one_document_and_a_null_id_comes_last(spark):
     documents = documents_of(spark, ["a\nb\nc"] * 4, ids=[None, 5, 5, 9])
     found = rows_of(remove_repeated_runs(documents), "doc_id", "removed_runs")
