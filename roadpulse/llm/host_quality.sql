@@ -54,7 +54,7 @@ verdicts AS (
 )
 SELECT
     doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-    NOT base_failed AND rejected IS NOT TRUE AS kept,
+    NOT failed AND rejected IS NOT TRUE AS kept,
     host_failure_rate,
     rejected IS TRUE AS host_rejected
 FROM measured LEFT JOIN verdicts USING (source)

@@ -30,7 +30,7 @@ _PRIOR_STRENGTH = (2.0, 1000.0)
 
 @dataclass(frozen=True)
 class Rules:
-    """The first two rules reject a document; all four count against its host."""
+    """Each of the four rules rejects a document and counts against its host."""
 
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -143,8 +143,8 @@ def with_verdicts(measured: DataFrame, origin: str = "source", rules: Rules = Ru
 
     ``host_failure_rate`` is the posterior mean share of a host's documents that break a rule.
     The host is rejected if both that and its observed share exceed the limit, so neither a few
-    bad pages nor bad neighbours condemn it. A document is ``kept`` unless ``base_failed`` or
-    ``host_rejected``.
+    bad pages nor bad neighbours condemn it. A document is ``kept`` unless it breaks a rule itself
+    or is ``host_rejected``. ``base_failed`` tells whether it is too short or repetitive.
 
     Documents with a null origin have no host: their rate is null and only their own text counts.
     Every row comes back, and repeated rows count each time. The input is stored once, so leave
@@ -175,7 +175,7 @@ def with_verdicts(measured: DataFrame, origin: str = "source", rules: Rules = Ru
     return (
         lookup_join(rows, verdicts, ["host"], "serial", "left")
         .withColumn("host_rejected", F.coalesce("host_rejected", F.lit(False)))
-        .withColumn("kept", ~F.col("base_failed") & ~F.col("host_rejected"))
+        .withColumn("kept", ~F.col("failed") & ~F.col("host_rejected"))
         .select("row.*", *VERDICTS)
     )
 

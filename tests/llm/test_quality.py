@@ -54,6 +54,19 @@ def test_a_large_bad_host_loses_its_good_pages_and_a_small_one_does_not(spark, e
     )
 
 
+def test_junk_from_a_good_host_is_not_kept(spark):
+    # Both kinds of junk are made up for the test.
+    symbols = f"{prose(1, 20)} {'#$%&' * 10}"
+    duplicate_lines = "\n".join(f"{prose(seed, 5)}\nmenu" for seed in range(6))
+    texts = [symbols, duplicate_lines, *[prose(seed, 20) for seed in range(10)]]
+    rows = [(source, text) for source in ("site", None) for text in texts]
+    judged = with_verdicts(with_measures(frame(spark, "source string, text string", rows)))
+    assert set(rows_of(judged, "base_failed", "host_rejected")) == {(False, False)}
+    assert Counter(rows_of(judged, "source", "text", "kept")) == Counter(
+        (source, text, text not in (symbols, duplicate_lines)) for source, text in rows
+    )
+
+
 @pytest.mark.parametrize("rows", [[], [("only", prose(1, 20))]], ids=["empty", "one row"])
 def test_too_few_hosts_for_a_prior(spark, rows):
     judged = with_verdicts(with_measures(frame(spark, "source string, text string", rows)))
