@@ -18,7 +18,7 @@ from roadpulse.llm.vocabulary import load_vocabulary
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that are null, too short or repetitive, and all from a source of mostly junk."""
+    """Drop texts that are null or break a quality rule, and all from a source of mostly junk."""
     measured = quality.with_measures(docs.select(whole_row(docs), "source", "text")).drop("text")
     return quality.with_verdicts(measured).where("kept").select("row.*")
 
@@ -26,6 +26,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out runs of lines that stood earlier, and drop the documents that this leaves blank.
 
+    A run goes if it has three lines or over 50 words, so a shared paragraph on one line goes too.
     ``n_chars`` follows a changed text. All other rows, null texts included, stay as they are.
     """
     rows = docs.select(whole_row(docs, "text"), "doc_id", "text")

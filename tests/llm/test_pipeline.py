@@ -43,6 +43,17 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert decoded == rows_of(mixed, "doc_id", "text")
 
 
+def test_a_long_line_that_two_documents_share_goes_from_the_later_one(spark):
+    shared, own = prose(1, 60), [prose(seed, 80) for seed in range(2, 6)]
+    texts = [f"{own[0]}\n{shared}\n{own[1]}", f"{own[2]}\n{shared}\n{own[3]}"]
+    rows = [(n, text, None, "a", len(text)) for n, text in enumerate(texts)]
+    _, unrepeated, unique, mixed, _ = outputs(spark, frame(spark, SCHEMA, rows))
+
+    expected = {(n, text, len(text)) for n, text in enumerate([texts[0], f"{own[2]}\n{own[3]}"])}
+    for stage in (unrepeated, unique, mixed):
+        assert set(rows_of(stage, "doc_id", "text", "n_chars")) == expected
+
+
 def test_every_stage_takes_an_empty_table(spark):
     assert [stage.count() for stage in outputs(spark, frame(spark, SCHEMA, []))] == [0] * 5
 
