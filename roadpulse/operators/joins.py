@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.session import stage_width
@@ -20,12 +20,17 @@ _HASH_TABLE_BYTES_PER_ROW = 64
 _UNPACKED = 12
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that a broadcast table may take in memory; negative if the session wants none."""
+    return _UNPACKED * spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a frame of plain columns against the session's broadcast threshold, by reading it."""
     texts = [name for name, kind in frame.dtypes if kind == "string"]
     fixed_bytes = _HASH_TABLE_BYTES_PER_ROW + 8 * len(frame.columns)
     (size,) = frame.agg(F.sum(F.octet_length(F.concat_ws("", *texts)) + fixed_bytes)).first()
-    return (size or 0) <= _UNPACKED * frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return (size or 0) <= broadcast_limit(frame.sparkSession)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:

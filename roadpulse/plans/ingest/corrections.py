@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators.joins import broadcast_if_small
+from roadpulse.operators.joins import fits_broadcast
+from roadpulse.operators.key_filter import KeyFilter
 from roadpulse.plans.ingest.cleaning import clean, with_derived_columns
 from roadpulse.scratch import materialize
 from roadpulse.session import concurrently
@@ -35,7 +36,11 @@ def run_upsert(delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
     archive = warehouse[layouts.ARCHIVE]
     archive.recover()
     ids = delivered.select("id")
-    known = archive.read().join(broadcast_if_small(ids), "id", "left_semi")
+    if fits_broadcast(ids):
+        known = archive.read().join(F.broadcast(ids), "id", "left_semi")
+    else:
+        possible, _ = KeyFilter(ids).split(archive.read())
+        known = possible.join(ids, "id", "left_semi")
     updated = known.select("id", F.lit("updated").alias("origin"))
     outcomes = materialize(ids.join(updated, "id", "left").fillna({"origin": "inserted"}))
     archive.upsert(delivered)
@@ -50,7 +55,15 @@ def accident_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: store_archive(read_dataset(spark, data_dir, "accidents"), warehouse),
         lambda: delivered_accidents(Delivery.from_data_folder(spark, data_dir)),
     )
-    outcomes = broadcast_if_small(run_upsert(delivered, warehouse))
+    outcomes = run_upsert(delivered, warehouse)
     origin = F.coalesce("origin", F.lit("kept")).alias("origin")
     facts = ("severity", "start_time", "end_time", "lat", "lng", "city", "state", "year")
-    return archive.read().join(outcomes, "id", "left").select("id", origin, *facts)
+    return _with_outcomes(archive.read(), outcomes).select("id", origin, *facts)
+
+
+def _with_outcomes(accidents: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """A left join by id that shuffles only the accidents which may have been delivered."""
+    if fits_broadcast(outcomes):
+        return accidents.join(F.broadcast(outcomes), "id", "left")
+    possible, others = KeyFilter(outcomes.select("id")).split(accidents)
+    return possible.join(outcomes, "id", "left").unionByName(others, allowMissingColumns=True)

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from roadpulse.functions.literals import array_literal
 from roadpulse.operators.documents import delete_where
 from roadpulse.operators.joins import fits_broadcast, matching, not_matching
+from roadpulse.operators.key_filter import KeyFilter
 from roadpulse.operators.merging import add_once, keep_stored_values
 from roadpulse.scratch import cached
 from roadpulse.sources.datasets import literal_rows
@@ -160,18 +161,22 @@ class Table:
                 return
             is_small = fits_broadcast(new.select(*keys))
             new_keys = F.broadcast(new.select(*keys)) if is_small else new.select(*keys)
+            key_filter = None if is_small else KeyFilter(new_keys)
             if self.layout.keys_move:
-                losing = self.partitions_of(matching(stored, new_keys, keys)) - gaining
+                possible = stored if is_small else key_filter.split(stored)[0]
+                losing = self.partitions_of(matching(possible, new_keys, keys)) - gaining
             touched = self._within(stored, gaining | losing)
             kept = not_matching(touched, new_keys, keys)
             emptied = losing and losing - self.partitions_of(self._within(kept, losing))
 
             added = keep_stored_values(touched, new, keys, insert_only)
+            # A broadcast join leaves the stored rows grouped by partition, as they were read.
             if is_small:
-                # A broadcast join leaves the stored rows grouped by partition, as they were read.
                 self._write(kept.unionByName(self._clustered(added)))
             else:
-                self._write(self._clustered(kept.unionByName(added)))
+                possible, unaffected = key_filter.split(touched)
+                shuffled = not_matching(possible, new_keys, keys).unionByName(added)
+                self._write(unaffected.unionByName(self._clustered(shuffled)))
         self.drop_partitions(emptied)
 
     def add_batch(

@@ -6,7 +6,7 @@ import pytest
 from roadpulse.plans.ingest import catalog
 from roadpulse.plans.ingest.audits import run_quarantine
 from roadpulse.plans.ingest.cleaning import run_cleaning
-from roadpulse.plans.ingest.corrections import delivered_accidents, run_upsert
+from roadpulse.plans.ingest.corrections import accident_upsert, delivered_accidents, run_upsert
 from roadpulse.schemas import CSV_HEADER
 from roadpulse.sources import layouts
 from roadpulse.sources.delivery import RAW_FOLDER, Delivery
@@ -66,6 +66,12 @@ def test_an_upsert_that_stops_half_way_is_completed_by_a_rerun(spark, warehouse,
     assert partition_folders(warehouse) == {"state=GA/year=2024", "state=TX/year=2024"}
 
 
+def test_a_delivery_too_large_to_broadcast_gives_the_same_archive(spark, awkward_dir, configure):
+    expected = rows_of(accident_upsert(spark, awkward_dir))
+    configure("spark.sql.autoBroadcastJoinThreshold", "60")
+    assert rows_of(accident_upsert(spark, awkward_dir)) == expected
+
+
 def test_landing_refuses_to_overwrite_its_own_input(spark, warehouse):
     landed = Path(warehouse.path(RAW_FOLDER, "today.csv"))
     with pytest.raises(ValueError, match="own input"):

@@ -63,6 +63,26 @@ def test_an_upsert_moves_keys_and_can_be_repeated(spark, table):
         assert rows_of(table.read()) == [*new[:2], *STORED[2:4], *new[2:]]
 
 
+def test_a_large_upsert_does_not_shuffle_the_rows_that_stay(spark, warehouse, configure):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def rows(first, stop, value):
+        columns = ("md5(string(id)) AS id", "'FL' AS state", f"{value} AS value")
+        return spark.range(first, stop).selectExpr(*columns, f"int(id + {value}) % 3 AS year")
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "2k")
+    table, at_start = warehouse[PARTITIONED], shuffled_bytes()
+    table.replace(rows(0, 40_000, 0))
+    when_stored = shuffled_bytes()
+    table.upsert(rows(39_500, 40_500, 1))
+    assert shuffled_bytes() - when_stored < (when_stored - at_start) / 2
+    expected = rows(0, 39_500, 0).union(rows(39_500, 40_500, 1))
+    assert rows_of(table.read()) == rows_of(expected, "id", "state", "year", "value")
+
+
 def test_an_upsert_leaves_other_partitions_untouched(spark, table):
     others = data_files(table) - data_files(table, "state=FL")
     table.upsert(frame(spark, COLUMNS, [("a", "FL", 2023, 9)]))
