@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,8 @@ from roadpulse.session import by_key
 _AXES = "xyz"
 _CUBE = [f"_cube_{axis}" for axis in _AXES]
 _PART = [f"_part_{axis}" for axis in _AXES]
+# Cubes of different sizes share their numbers, so a cube is named together with its depth.
+_NODE = ["_depth", *_CUBE]
 _SPLIT = 4
 _SMALLEST_SIDE_KM = 1e-4
 _FLOAT_SLACK_KM = 1e-6
@@ -32,9 +35,10 @@ class NeighbourSearch:
     Joining a point with everything in its radius is quadratic in a dense city. Instead a point
     starts in the (at most eight) large cubes that its radius touches and steps down to ever
     smaller ones. After each step it keeps only the cubes that can still hold one of its nearest
-    targets, judged by their counts and bounding boxes. Targets are joined once no cube holds more
-    than ``cube_capacity``, so the work per point hardly grows with the density. Cubes in space
-    need no special care at the poles or the date line.
+    targets, judged by their counts and bounding boxes. Only a cube that holds more than
+    ``cube_capacity`` is split, so the work per point hardly grows with the density, and one dense
+    place adds no cubes elsewhere. Cubes in space need no special care at the poles or the date
+    line.
 
     Tables of cubes and targets are broadcast if they measure small enough. Otherwise each distinct
     position is searched once, and the cubes that many positions fall in are salted.
@@ -66,16 +70,18 @@ class NeighbourSearch:
         self._few_targets = fits_broadcast(located)
         self._levels: dict[float, DataFrame] = {}
         self._few_cubes: dict[float, bool] = {}
-        side_km = self._top_side_km
-        cubes = _summarise(located, side_km)
-        while _fullest(cubes) > max(cube_capacity, k) and side_km > _SMALLEST_SIDE_KM:
-            side_km /= _SPLIT
-            cubes = checkpoint(_summarise(located, side_km))
-            self._levels[side_km] = cubes
+        side_km, capacity = self._top_side_km, max(cube_capacity, k)
+        placed = located.withColumns({"_depth": F.lit(0), **_cube_of(side_km, _CUBE)})
+        cubes = checkpoint(_summarise(located, side_km))
+        while _fullest(cubes) > capacity and side_km > _SMALLEST_SIDE_KM:
+            depth, side_km = len(self._levels), side_km / _SPLIT
+            crowded = cubes.where(F.col("_targets") > capacity).select(F.lit(depth), *_PART)
+            placed = self._moved_to_parts(placed, crowded.toDF(*_NODE), side_km)
+            cubes = checkpoint(_summarise(placed.where(F.col("_depth") > depth), side_km))
+            self._levels[side_km] = cubes.withColumn("_depth", F.lit(depth))
             self._few_cubes[side_km] = self._few_targets or fits_broadcast(cubes)
         position = ("lat", "lng", *(f"_{axis}" for axis in _AXES))
         as_target = {name: f"_target_{name.lstrip('_')}" for name in position}
-        placed = located.withColumns(_cube_of(side_km, _CUBE))
         self._targets = placed.withColumnsRenamed(as_target)
 
     def nearest(self, points: DataFrame, key: str, radius_km: Column | None = None) -> DataFrame:
@@ -94,6 +100,14 @@ class NeighbourSearch:
         answered = salted_join(asked, found, place, [key], sizes=places)
         return answered.select(*points.columns, *self._payload, "distance_km", "rank")
 
+    def _moved_to_parts(self, targets: DataFrame, crowded: DataFrame, side_km: float) -> DataFrame:
+        """Move the targets of the ``crowded`` cubes one level down. The others stay."""
+        small = self._few_targets or fits_broadcast(crowded)
+        splits = crowded.withColumn("_is_split", F.lit(True))
+        marked = _join(targets, splits, _NODE, F.struct("lat", "lng"), small, "left")
+        part = {"_depth": F.col("_depth") + 1, **_cube_of(side_km, _CUBE)}
+        return marked.withColumns(_only_if(F.col("_is_split"), part)).select(*targets.columns)
+
     def _search(self, points: DataFrame, key: str, radius_km: Column) -> DataFrame:
         frontier = self._with_first_bound(_with_xyz(by_key(points, key)), key, radius_km)
         for axis, cube in zip(_AXES, _CUBE):
@@ -102,6 +116,8 @@ class NeighbourSearch:
                 for sign in (-1, 1)
             )
             frontier = frontier.withColumn(cube, F.explode(F.sequence(first, last)))
+        unmeasured = {"_near": F.lit(0.0), "_far": F.lit(math.inf), "_held": F.lit(0).cast("long")}
+        frontier = frontier.withColumns({"_depth": F.lit(0), **unmeasured})
         for side_km in self._levels:
             frontier = self._step_down(frontier, side_km, key)
 
@@ -109,7 +125,7 @@ class NeighbourSearch:
         if self._whole_metres:
             distance = F.floor(distance * 1000 + 0.5) / 1000
         pairs = (
-            _join(frontier, self._targets, _CUBE, key, self._few_targets)
+            _join(frontier.drop(*unmeasured), self._targets, _NODE, key, self._few_targets)
             .where(_length(_TO_TARGET) <= F.col("_bound"))
             .select(*points.columns, *self._payload, distance.alias("distance_km"))
             .where(F.col("distance_km") <= radius_km)
@@ -131,32 +147,48 @@ class NeighbourSearch:
         return bounded
 
     def _step_down(self, frontier: DataFrame, side_km: float, key: str) -> DataFrame:
-        """Swap each cube for its occupied parts, and drop the parts that are too far away."""
+        """Swap each split cube for its occupied parts, and drop the cubes that are too far."""
         in_reach = F.col("_near") <= F.col("_bound")
         by_distance = Window.partitionBy(key).orderBy("_far")
         whole_point = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        holds_k = F.when(F.sum("_targets").over(by_distance) >= self._k, F.col("_far"))
+        holds_k = F.when(F.sum("_held").over(by_distance) >= self._k, F.col("_far"))
         tighter = F.min("_holds_k").over(whole_point) + self._slack_km
+        part = {
+            "_depth": F.col("_depth") + 1,
+            **dict(zip(_CUBE, map(F.col, _PART))),
+            "_near": _length(_TO_NEAR_SIDE),
+            "_far": _length(_TO_FAR_CORNER),
+            "_held": F.col("_targets"),
+        }
         return (
-            _join(frontier, self._levels[side_km], _CUBE, key, self._few_cubes[side_km])
-            .withColumns({"_near": _length(_TO_NEAR_SIDE), "_far": _length(_TO_FAR_CORNER)})
+            _join(frontier, self._levels[side_km], _NODE, key, self._few_cubes[side_km], "left")
+            .withColumns(_only_if(F.col("_targets").isNotNull(), part))
+            .select(*frontier.columns)
             .where(in_reach)
             .withColumn("_holds_k", holds_k)
             .withColumn("_bound", F.least("_bound", tighter))
             .where(in_reach)
-            .withColumns(dict(zip(_CUBE, map(F.col, _PART))))
             .select(*frontier.columns)
         )
 
 
 def _join(
-    points: DataFrame, table: DataFrame, cube: list[str], key: str, small: bool, how: str = "inner"
+    points: DataFrame,
+    table: DataFrame,
+    cube: list[str],
+    key: str | Column,
+    small: bool,
+    how: str = "inner",
 ) -> DataFrame:
     if small:
         return points.join(F.broadcast(table), cube, how)
     return salted_join(checkpoint(points), table, cube, [key], how)
 
 
+def _only_if(condition: Column, changes: dict[str, Column]) -> dict[str, Column]:
+    return {name: F.when(condition, new).otherwise(F.col(name)) for name, new in changes.items()}
+
+
 def _placed(frame: DataFrame) -> DataFrame:
     return frame.where(on_globe(F.col("lat"), F.col("lng")))
 

@@ -83,3 +83,19 @@ def test_no_task_gets_the_points_of_a_hot_cube(spark, configure, monkeypatch):
     points = spark.range(30_000).selectExpr("id", f"20 + {offset} AS lat", "-80D AS lng")
     assert NeighbourSearch(targets, ["target"], 1, 6).nearest(points, "id").count() > 29_900
     assert len(largest_shares) == 2 and max(largest_shares) < 0.25
+
+
+def test_one_dense_place_does_not_multiply_what_is_broadcast(spark, monkeypatch):
+    def measured_broadcast(table, broadcast=F.broadcast):
+        sent.append(table.count())
+        return broadcast(table)
+
+    monkeypatch.setattr(F, "broadcast", measured_broadcast)
+    sent = []
+    # 300 targets lie within 330 metres, and the others a kilometre apart.
+    offset = "IF(id < 300, id / 1e5, id / 100)"
+    targets = spark.range(3000).selectExpr("id AS target", f"20 + {offset} AS lat", "-80D AS lng")
+    points = frame(spark, POINTS, [(1, 20.0, -80.0, 5.0), (2, 40.001, -80.0, 5.0)])
+    found = NeighbourSearch(targets, ["target"], 2, 5).nearest(points, "point")
+    assert rows_of(found, "point", "target") == [(1, 0), (1, 1), (2, 2000), (2, 2001)]
+    assert 3000 <= sum(sent) < 3300
