@@ -17,10 +17,12 @@ from roadpulse.functions.severity import SEVERE_FROM, SEVERITIES
 from roadpulse.models.features import FEATURES, FeatureEncoding, nominal
 from roadpulse.operators.evaluation import balancing_weights
 from roadpulse.scratch import cached, scratch_folder
-from roadpulse.session import spread
+from roadpulse.session import in_small_partitions, spread
 
 SEED = 11
 MAX_BINS = 64
+# Spark's tree learners cache some 500 bytes for a row, and read them again for every level.
+ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -132,7 +134,8 @@ class TrainingSet:
 @contextmanager
 def training_set(accidents: DataFrame) -> Iterator[TrainingSet]:
     """Encode and cache accidents that have their features, for one or more fits."""
-    with cached(spread(accidents, "id").select("severity", *FEATURES)) as inputs:
+    needed = spread(accidents, "id").select("id", "severity", *FEATURES)
+    with cached(in_small_partitions(needed, ROWS_PER_TASK).drop("id")) as inputs:
         classes = balancing_weights(inputs).collect()
         if not classes:
             raise ValueError("there are no accidents to train on")

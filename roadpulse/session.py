@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -66,3 +68,17 @@ def spread(scan: DataFrame, *unique: str) -> DataFrame:
     A large scan has enough partitions already and is not shuffled.
     """
     return scan.repartition(cores(scan.sparkSession), *unique) if leaves_cores_idle(scan) else scan
+
+
+def in_small_partitions(frame: DataFrame, rows: int) -> DataFrame:
+    """Deal a frame into partitions of about ``rows`` at most, unless it has no larger one.
+
+    A scan is cut by compressed bytes, which says little about what its rows take in memory. The
+    new partitions are sorted, so that one which is computed again has the same order.
+    """
+    sizes = frame.select().groupBy(F.spark_partition_id()).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if (largest or 0) <= rows:
+        return frame
+    partitions = max(cores(frame.sparkSession), math.ceil(total / rows))
+    return frame.repartition(partitions, *frame.columns).sortWithinPartitions(*frame.columns)

@@ -99,6 +99,16 @@ def test_one_accident_is_enough_to_train_on_and_none_is_refused(spark):
         pass
 
 
+def test_a_large_partition_is_divided_before_training(spark):
+    inputs = [*(f"0D AS {name}" for name in NUMERIC_FEATURES), "'Fog' AS weather_bucket"]
+    parts = spark.sparkContext.defaultParallelism
+    first_part = spark.range(0, 600_000 * parts, 1, parts).where("id < 600000")
+    rows = first_part.selectExpr("string(id) AS id", "int(id % 4 + 1) AS severity", *inputs)
+    with training_set(rows) as examples:
+        sizes = [n for _, n in examples.rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 600_000 and max(sizes) <= 250_000
+
+
 def test_a_cut_tree_predicts_like_one_trained_to_that_depth(accidents):
     rows = with_features(accidents)
     with training_set(rows) as examples:
