@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,8 @@ from roadpulse.session import stage_width
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _POINTS_PER_RUN = 1024
+_STARTS = 3
+_LOPSIDED_SHARE = 0.9
 
 
 @dataclass(frozen=True)
@@ -50,15 +52,31 @@ def as_vectors(frame: DataFrame) -> DataFrame:
 
 
 def fit(vectors: DataFrame, k: int, max_iterations: int, seed: int) -> Clustering:
-    """At most ``k`` clusters of all the ``vectors``; few distinct positions give fewer."""
+    """At most ``k`` clusters of all the ``vectors``; few distinct positions give fewer.
+
+    An unlucky start leaves two towns in one cluster, which no iteration undoes. So a fit with
+    nearly all its cost in one cluster is repeated from another start, and the cheapest is kept.
+    """
     if vectors.isEmpty():
         return Clustering(np.empty((0, 2)), 0.0)
     if k == 1:
         moments = Summarizer.metrics("mean", "variance", "count").summary(F.col("features"))
         mean, variance, count = vectors.select(moments).first()[0]
         return Clustering(np.array([mean]), float(sum(variance)) * (count - 1))
-    model = KMeans(k=k, maxIter=max_iterations, seed=seed).fit(vectors)
-    return Clustering(np.array(model.clusterCenters()), model.summary.trainingCost, model)
+    fits = []
+    for start in range(_STARTS):
+        model = KMeans(k=k, maxIter=max_iterations, seed=seed + start).fit(vectors)
+        fits.append(Clustering(np.array(model.clusterCenters()), model.summary.trainingCost, model))
+        if _largest_cluster_cost(model, vectors) <= _LOPSIDED_SHARE * fits[-1].cost:
+            break
+    return min(fits, key=lambda fitted: fitted.cost)
+
+
+def _largest_cluster_cost(model: KMeansModel, vectors: DataFrame) -> float:
+    position = vector_to_array("features")
+    cost = F.count("*") * (F.var_pop(position[0]) + F.var_pop(position[1]))
+    clusters = model.transform(vectors).groupBy("prediction").agg(cost.alias("cost"))
+    return clusters.agg(F.max("cost")).first()[0]
 
 
 class Points:
