@@ -135,7 +135,7 @@ class TrainingSet:
 def training_set(accidents: DataFrame) -> Iterator[TrainingSet]:
     """Encode and cache accidents that have their features, for one or more fits."""
     needed = spread(accidents, "id").select("id", "severity", *FEATURES)
-    with cached(in_small_partitions(needed, ROWS_PER_TASK).drop("id")) as inputs:
+    with cached(in_small_partitions(needed, ROWS_PER_TASK, "id").drop("id")) as inputs:
         classes = balancing_weights(inputs).collect()
         if not classes:
             raise ValueError("there are no accidents to train on")

@@ -70,7 +70,7 @@ def spread(scan: DataFrame, *unique: str) -> DataFrame:
     return scan.repartition(cores(scan.sparkSession), *unique) if leaves_cores_idle(scan) else scan
 
 
-def in_small_partitions(frame: DataFrame, rows: int) -> DataFrame:
+def in_small_partitions(frame: DataFrame, rows: int, unique: str) -> DataFrame:
     """Deal a frame into partitions of about ``rows`` at most, unless it has no larger one.
 
     A scan is cut by compressed bytes, which says little about what its rows take in memory. The
@@ -81,4 +81,4 @@ def in_small_partitions(frame: DataFrame, rows: int) -> DataFrame:
     if (largest or 0) <= rows:
         return frame
     partitions = max(cores(frame.sparkSession), math.ceil(total / rows))
-    return frame.repartition(partitions, *frame.columns).sortWithinPartitions(*frame.columns)
+    return frame.repartition(partitions, unique).sortWithinPartitions(unique)
