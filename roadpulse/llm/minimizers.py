@@ -11,34 +11,42 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from roadpulse.llm.arrays import flat_bytes, run_heads
+from roadpulse.llm.arrays import bounded_slices, release_memory, run_heads
+from roadpulse.llm.units import Bytes, Unit
 
+_BYTES_PER_SLICE = 1 << 20
 _STARTS_PER_CHUNK = 1 << 15
 _MULTIPLIER = 0x9E3779B97F4A7C15
-_SEGMENT = "start int, shard long, content long, starts int, periodic boolean"
+_SEGMENT = "start int, shard long, content long, starts int, periodic boolean, offset int, size int"
 
 
-def cut_segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
+def cut_segments(texts: DataFrame, length: int, gram: int, unit: Unit = Bytes) -> DataFrame:
     """Replace the bytes in ``data`` by their segments, which hold each start of ``length`` once.
 
     A segment has ``starts`` starts from ``start`` on, their minimizer as ``shard`` and a hash of
-    its bytes as ``content``. It is ``periodic`` if it holds its minimizer more than once.
+    its units as ``content``. It is ``periodic`` if it holds its minimizer more than once. Its
+    ``offset`` and ``size`` count bytes; all other lengths and positions count units.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = flat_bytes(batch["data"])
+        for batch in _in_slices(batches):
+            units = unit(batch["data"])
+            hashes, offsets = units.hashes(), units.offsets
+            # One byte of each unit is enough to choose a shard, where whole units are compared.
+            data = hashes.astype(np.uint8, copy=False)
             firsts = range(0, len(data) - length + 1, _STARTS_PER_CHUNK)
             if not firsts:
                 continue
             chunks = [_cut_chunk(data, offsets, first, length, gram) for first in firsts]
             rows, begins, counts, shards, periodic = map(np.concatenate, zip(*chunks))
-            view, ends = memoryview(data), begins + counts + length - 1
+            view, ends = memoryview(hashes), begins + counts + length - 1
             pieces = map(view.__getitem__, map(slice, begins.tolist(), ends.tolist()))
             contents = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64)
+            offset, size = units.locate(rows, begins, ends).astype(np.int32)
             owners = batch.drop_columns("data").take(rows)
             yield pa.record_batch(
                 {
@@ -48,12 +56,21 @@ def cut_segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
                     "content": contents.view(np.int64),
                     "starts": counts.astype(np.int32),
                     "periodic": periodic,
+                    "offset": offset,
+                    "size": size,
                 }
             )
 
     return texts.mapInArrow(cut, f"{texts.drop('data').schema.toDDL()}, {_SEGMENT}")
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in bounded_slices(pc.binary_length(batch["data"]).to_numpy(), _BYTES_PER_SLICE):
+            yield batch[part]
+        release_memory()
+
+
 def _cut_chunk(
     data: np.ndarray, offsets: np.ndarray, first: int, length: int, gram: int
 ) -> tuple[np.ndarray, ...]:

@@ -47,14 +47,22 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses, and keeps, when all strings of 400 bytes that occur twice go."""
-    cleaned = substring_dedup.remove_repeated_substrings(_texts(spark, data_dir))
+    """What each document loses, and keeps, when all strings of 400 bytes that occur twice go.
+
+    The last three columns say the same for passages of over 50 words, which can have fewer bytes.
+    """
+    cleaned = substring_dedup.remove_repeated_substrings(
+        _texts(spark, data_dir), passage_words=substring_dedup.PASSAGE_WORDS
+    )
     return cleaned.select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "n_passage_words",
+        F.size("passage_spans").cast("long").alias("n_passages"),
+        F.sha2("passage_free_text", 256).alias("passage_free_sha256"),
     )
 
 

@@ -6,6 +6,8 @@ share their minimizer, so the array is built in shards by minimizer, each with `
 A shard that gets only one stretch of text has no neighbours to find and is not built. Equal
 segments enter a shard once, with their number. A shard that would still be too large, because many
 texts quote the same short passage, is divided again by minimizers of longer grams.
+
+The same search over words instead of bytes finds repeated passages, however short their words.
 """
 
 from __future__ import annotations
@@ -24,15 +26,21 @@ from roadpulse.llm.groups import join_groups, shared_keys, summarise
 from roadpulse.llm.minimizers import cut_segments
 from roadpulse.llm.staging import staged
 from roadpulse.llm.suffix_array import SuffixSorter
+from roadpulse.llm.units import Bytes, Unit, Words
 from roadpulse.session import by_key
 
 LENGTH = 400
+PASSAGE_WORDS = 51
 SHARD_BYTES = 4 << 20
 OUTPUTS = ("n_bytes", "n_removed", "removed_spans", "kept_bytes")
+PASSAGE_OUTPUTS = ("n_passage_words", "passage_spans", "passage_free_text")
 
 _MIN_LENGTH = 8
 _BYTES_PER_SORT = 1 << 20
+_PAIRS_PER_STEP = 1 << 10
 _SEGMENT = ["shard", "content", "starts"]
+# A word with the ASCII white space before it, or the white space that ends a text.
+_SPACED_WORD = r"\s*\S*"
 
 
 def remove_repeated_substrings(
@@ -41,6 +49,7 @@ def remove_repeated_substrings(
     id_column: str = "doc_id",
     text: str = "text",
     shard_bytes: int = SHARD_BYTES,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Add ``kept_bytes``: the UTF-8 text without each ``length`` bytes that also start elsewhere.
 
@@ -48,32 +57,40 @@ def remove_repeated_substrings(
     documents. Also added are ``n_bytes``, ``n_removed`` and the maximal ``removed_spans`` as
     (start, stop) offsets from 0, the stop excluded. A span can end inside a character.
 
+    A passage of short words, or one that is wrapped anew, can repeat without ``length`` equal
+    bytes. With ``passage_words``, the input is also searched for that many words that start
+    elsewhere, in any spacing. This adds their maximal ``passage_spans``, as offsets in words,
+    ``n_passage_words``, and ``passage_free_text``: the text without those words and the white space
+    before each. Neither search affects the columns of the other.
+
     Every row comes back. A null text is empty. Ids play no part in the result, so they may be
     null or repeated, and a repeated row is a copy like any other.
     """
     if length < _MIN_LENGTH:
         raise ValueError(f"a repeated string has at least {_MIN_LENGTH} bytes, got {length}")
+    if passage_words is not None and passage_words < _MIN_LENGTH:
+        raise ValueError(f"a passage has at least {_MIN_LENGTH} words, got {passage_words}")
+    outputs = OUTPUTS + PASSAGE_OUTPUTS if passage_words else OUTPUTS
     keyed = documents.select(
-        columns.whole_row(documents, *OUTPUTS), columns.identity(id_column, text).alias("owner")
+        columns.whole_row(documents, *outputs), columns.identity(id_column, text).alias("owner")
     )
     data = columns.utf8(F.col("row")[text]).alias("data")
     texts = keyed.select("owner", F.lit(1).cast("long").alias("copies"), data)
     repeated_rows = shared_keys(keyed, ["owner"])
-    grams = (length // 3, length - length // 12, length)
-    covered = columns.span(F.col("first"), F.col("last") + length)
-    spans = staged(
-        _repeated_starts(texts, repeated_rows, length, grams, shard_bytes)
-        .groupBy("owner")
-        .agg(columns.merged_spans(F.collect_set(covered)).alias("spans"))
-    )
+    spans = _repeated_spans(texts, repeated_rows, Bytes, length, shard_bytes)
+    if passage_words:
+        passages = _repeated_spans(texts, repeated_rows, Words, passage_words, shard_bytes)
+        spans = staged(spans.join(passages.withColumnRenamed("spans", "passages"), "owner", "full"))
     size, kept = F.octet_length("data").cast("long"), F.col("kept_bytes")
-    return (
+    cleaned = (
         join_groups(keyed, spans, ["owner"], [], "left", repeated_rows)
-        .select("row", data, F.coalesce("spans", F.array()).alias("removed_spans"))
+        .select("*", data, F.coalesce("spans", F.array()).alias("removed_spans"))
         .withColumn("kept_bytes", _without(F.col("data"), F.col("removed_spans")))
         .withColumns({"n_bytes": size, "n_removed": size - F.octet_length(kept)})
-        .select("row.*", *OUTPUTS)
     )
+    if passage_words:
+        cleaned = cleaned.withColumns(_passage_outputs(F.col("row")[text], F.col("passages")))
+    return cleaned.select("row.*", *outputs)
 
 
 def _without(data: Column, spans: Column) -> Column:
@@ -84,14 +101,53 @@ def _without(data: Column, spans: Column) -> Column:
     return F.concat_ws("", pieces).cast("binary")
 
 
+def _passage_outputs(text: Column, spans: Column) -> dict[str, Column]:
+    text, spans = columns.or_empty(text), F.coalesce(spans, F.array())
+
+    def kept(words: Column) -> Column:
+        def between(gap: Column) -> Column:
+            places = columns.indexes(gap["stop"] - gap["start"])
+            return F.concat_ws("", F.transform(places, lambda at: F.get(words, gap["start"] + at)))
+
+        return F.concat_ws("", F.transform(columns.gaps(spans, F.size(words)), between))
+
+    def add_size(total: Column, span: Column) -> Column:
+        return total + span["stop"] - span["start"]
+
+    rest = columns.let(F.regexp_extract_all(text, F.lit(_SPACED_WORD), 0), kept)
+    return {
+        "n_passage_words": F.aggregate(spans, F.lit(0).cast("long"), add_size),
+        "passage_spans": spans,
+        "passage_free_text": F.when(F.size(spans) > 0, rest).otherwise(text),
+    }
+
+
+def _repeated_spans(
+    texts: DataFrame, repeated_rows: DataFrame, unit: Unit, length: int, shard_bytes: int
+) -> DataFrame:
+    """The maximal ``spans`` that repeats of ``length`` units cover, by ``owner``, if it has any."""
+    grams = (length // 3, length - length // 12, length)
+    covered = columns.span(F.col("first"), F.col("last") + length)
+    return staged(
+        _repeated_starts(texts, repeated_rows, unit, length, grams, shard_bytes)
+        .groupBy("owner")
+        .agg(columns.merged_spans(F.collect_set(covered)).alias("spans"))
+    )
+
+
 def _repeated_starts(
-    texts: DataFrame, repeated_rows: DataFrame, length: int, grams: Sequence[int], shard_bytes: int
+    texts: DataFrame,
+    repeated_rows: DataFrame,
+    unit: Unit,
+    length: int,
+    grams: Sequence[int],
+    shard_bytes: int,
 ) -> DataFrame:
     """Runs of repeated starts, ``first`` to ``last``, by ``owner`` of ``copies`` of ``data``."""
-    segments = _in_shared_shards(staged(cut_segments(texts, length, grams[0])))
-    sample = F.min(F.struct("owner", "start")).alias("sample")
+    segments = _in_shared_shards(staged(cut_segments(texts, length, grams[0], unit)))
+    sample = F.min(F.struct("owner", "offset", "size")).alias("sample")
     distinct = staged(summarise(segments, _SEGMENT, F.sum("copies").alias("copies"), sample))
-    wanted = _by_owner(distinct.drop("group_rows"), length, shard_bytes)
+    wanted = _by_owner(distinct.drop("group_rows"), shard_bytes)
     pieces = staged(_cut_out(join_groups(texts, wanted, ["owner"], [], sizes=repeated_rows)))
 
     divided = F.col("crowded") & F.lit(len(grams) > 1)
@@ -99,14 +155,15 @@ def _repeated_starts(
         by_key(pieces.where(~divided).select("shard", "owner", "copies", "data"), "shard")
         .sortWithinPartitions("shard")
         .mapInArrow(
-            partial(_search_shards, length=length),
+            partial(_search_shards, unit=unit, length=length),
             f"{pieces.select('owner').schema.toDDL()}, first int, last int",
         )
     )
     if not pieces.where(divided).isEmpty():
         crowded = by_key(pieces.where(divided).select("owner", "copies", "data"), "owner")
         no_repeats = summarise(crowded, ["owner"]).where(F.lit(False))
-        runs = runs.union(_repeated_starts(crowded, no_repeats, length, grams[1:], shard_bytes))
+        finer = _repeated_starts(crowded, no_repeats, unit, length, grams[1:], shard_bytes)
+        runs = runs.union(finer)
 
     listed = runs.select("owner.*", F.struct("first", "last").alias("run")).groupBy(*_SEGMENT)
     found = listed.agg(F.collect_list("run").alias("runs"))
@@ -122,16 +179,15 @@ def _in_shared_shards(segments: DataFrame) -> DataFrame:
     twice = F.bool_or(F.col("periodic") | (F.col("copies") > 1)).alias("twice")
     shared = summarise(segments, ["shard"], twice).where("twice OR group_rows > 1").drop("twice")
     joined = join_groups(segments, staged(shared), ["shard"], ["owner", "start"])
-    return staged(joined.select(*_SEGMENT, "owner", "start", "copies"))
+    return staged(joined.select(*_SEGMENT, "owner", "start", "copies", "offset", "size"))
 
 
-def _by_owner(distinct: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+def _by_owner(distinct: DataFrame, shard_bytes: int) -> DataFrame:
     """The distinct segments ``wanted`` of each text, and whether their shard is ``crowded``."""
-    size = F.col("starts") + length - 1
-    loads = summarise(distinct, ["shard"], F.sum(size).alias("load"))
+    loads = summarise(distinct, ["shard"], F.sum("sample.size").alias("load"))
     crowded = staged(loads.where(F.col("load") > shard_bytes))
     is_crowded = F.isnotnull("load").alias("crowded")
-    wanted = F.struct(*_SEGMENT, "copies", "sample.start", size.alias("size"), is_crowded)
+    wanted = F.struct(*_SEGMENT, "copies", "sample.offset", "sample.size", is_crowded)
     return (
         join_groups(distinct, crowded, ["shard"], ["content"], "left")
         .groupBy(F.col("sample.owner").alias("owner"))
@@ -143,39 +199,65 @@ def _cut_out(texts: DataFrame) -> DataFrame:
     """The ``wanted`` segments as texts of their own, once even where their row is repeated."""
     return (
         texts.select("data", F.inline("wanted"))
-        .withColumn("data", F.substring("data", F.col("start") + 1, F.col("size")))
+        .withColumn("data", F.substring("data", F.col("offset") + 1, F.col("size")))
         .select("shard", F.struct(*_SEGMENT).alias("owner"), "copies", "crowded", "data")
         .distinct()
     )
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _search_shards(
+    batches: Iterator[pa.RecordBatch], unit: Unit, length: int
+) -> Iterator[pa.RecordBatch]:
     """Small shards are sorted several at a time, since no match leads from one to another."""
     for batch in arrays.whole_groups(batches, "shard"):
         firsts = np.flatnonzero(arrays.run_heads(batch["shard"].to_numpy()))
         loads = np.add.reduceat(pc.binary_length(batch["data"]).to_numpy(), firsts)
         borders = np.append(firsts, len(batch))
         for part in arrays.bounded_slices(loads, _BYTES_PER_SORT):
-            yield _search(batch[borders[part.start] : borders[part.stop]], length)
+            yield _search(batch[borders[part.start] : borders[part.stop]], unit, length)
+        arrays.release_memory()
 
 
-def _search(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """Count the occurrences of each string: the copies in its interval of the suffix array."""
-    data, offsets = arrays.flat_bytes(segments["data"])
-    sizes = np.diff(offsets)
-    copies = np.repeat(np.minimum(segments["copies"].to_numpy(), 2).astype(np.uint8), sizes)
-    strings = np.ndarray(len(data) - length + 1, f"V{length}", data, strides=1)
-    tails = np.ndarray(len(strings), np.uint64, data, offset=length - _MIN_LENGTH, strides=1)
+def _search(segments: pa.RecordBatch, unit: Unit, length: int) -> pa.RecordBatch:
+    """A string repeats if its segment has copies or if it equals a neighbour in the array."""
+    units = unit(segments["data"])
+    data, offsets, width = units.codes.view(np.uint8), units.offsets, units.codes.itemsize
+    counts = np.diff(offsets) - length + 1
+    starts = arrays.ranges(offsets[:-1], counts)
+    strings = np.ndarray(offsets[-1] - length + 1, f"V{length * width}", data, strides=width)
+    tails = np.ndarray(len(strings), np.uint64, data, length * width - _MIN_LENGTH, strides=width)
 
-    repeated = np.zeros(len(data), bool)
-    for bucket in SuffixSorter(data).buckets(arrays.ranges(offsets[:-1], sizes - length + 1)):
-        differs = arrays.run_heads(tails[bucket])
-        alike = np.flatnonzero(~differs)
-        differs[alike] = strings[bucket[alike]] != strings[bucket[alike - 1]]
-        interval = np.cumsum(differs)
-        repeated[bucket] = np.bincount(interval, copies[bucket])[interval] > 1
+    neighbours = np.full(len(strings), -1, np.int32)
+    for suffixes in SuffixSorter(data).buckets(starts * width):
+        bucket = suffixes // width
+        alike = np.flatnonzero(~arrays.run_heads(tails[bucket]))
+        neighbours[bucket[alike]] = bucket[alike - 1]
+
+    repeated = np.zeros(offsets[-1], bool)
+    repeated[starts] = np.repeat(segments["copies"].to_numpy() > 1, counts)
+    matches = _equal_to_neighbour(strings, neighbours)
+    repeated[matches] = repeated[neighbours[matches]] = True
 
     begins, ends = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
     rows = np.searchsorted(offsets, begins, "right") - 1
     first, last = (np.stack([begins, ends - 1]) - offsets[rows]).astype(np.int32)
     return pa.record_batch({"owner": segments["owner"].take(rows), "first": first, "last": last})
+
+
+def _equal_to_neighbour(strings: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    """Where a string equals its neighbour, which is known to end alike, or is -1 for none.
+
+    The pair that starts one unit after an equal pair is then equal too, and is not compared.
+    """
+
+    def compare(chosen: np.ndarray) -> np.ndarray:
+        steps = np.array_split(chosen, len(chosen) // _PAIRS_PER_STEP + 1)
+        return np.concatenate([strings[step] == strings[neighbours[step]] for step in steps])
+
+    paired = np.flatnonzero(neighbours >= 0)
+    heads = np.ones(len(paired), bool)
+    heads[1:] = (np.diff(paired) != 1) | (np.diff(neighbours[paired]) != 1)
+    equal = compare(paired[heads])[np.cumsum(heads) - 1]
+    undecided = ~(equal | heads)
+    equal[undecided] = compare(paired[undecided])
+    return paired[equal]

@@ -20,6 +20,7 @@ COVER = np.array([1, 2, 3, 6, 15, 17, 35, 43, 60])
 BUCKET_SUFFIXES = 1 << 15
 
 _WORD_BYTES = 8
+_REMAINDER_BITS = PERIOD - 1
 _REMAINDERS = np.arange(PERIOD)
 _LANDS = np.isin((_REMAINDERS[:, None] + _REMAINDERS) % PERIOD, COVER)
 _SHIFT = (_LANDS[:, None] & _LANDS).argmax(axis=2)
@@ -45,8 +46,9 @@ class _PartialOrder:
         is_mixed = np.zeros(runs[-1] + 1, bool)
         is_mixed[runs[splits]] = True
         mixed = np.flatnonzero(is_mixed[runs])
-        by_key = mixed[np.argsort(keys[mixed])]
-        moved = by_key[np.sort(runs[by_key] << 32 | np.arange(len(mixed))) & 0xFFFFFFFF]
+        moved = mixed[np.argsort(keys[mixed])]
+        if runs[-1] > 1:
+            moved = moved[np.sort(runs[moved] << 32 | np.arange(len(mixed))) & 0xFFFFFFFF]
         places, keys = self.tied[mixed], keys[moved]
         self.positions[places] = self.positions[self.tied[moved]]
         self.heads[places[1:][keys[1:] != keys[:-1]]] = True
@@ -101,7 +103,7 @@ class SuffixSorter:
         firsts = np.flatnonzero(order.heads[order.tied])
         sizes = np.diff(firsts, append=len(own))
         pivots = np.repeat(own[firsts + self._random.integers(sizes)], sizes)
-        shift = _SHIFT[own % PERIOD, pivots % PERIOD]
+        shift = _SHIFT.take((own & _REMAINDER_BITS) * PERIOD + (pivots & _REMAINDER_BITS))
         ranks = self._ranks
         return np.sign(ranks[_sample_number(own + shift)] - ranks[_sample_number(pivots + shift)])
 

@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 
 from roadpulse.llm.queries import repeated_substrings
-from roadpulse.llm.substring_dedup import remove_repeated_substrings
+from roadpulse.llm.substring_dedup import PASSAGE_OUTPUTS, remove_repeated_substrings
 from roadpulse.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from tests.compare import rows_of
-from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_clashing_columns, words_of
 
 
 def brute_force(texts, length):
@@ -29,6 +29,28 @@ def brute_force(texts, length):
         yield len(data), spans, bytes(byte for byte, gone in zip(data, covered) if not gone)
 
 
+def brute_force_passages(texts, length):
+    """The number of words in repeated passages, their spans and the rest of each text."""
+    windows = [
+        [hash(tuple(words[at : at + length])) for at in range(len(words) - length + 1)]
+        for words in map(words_of, texts)
+    ]
+    counts = Counter(window for of_text in windows for window in of_text)
+    for text, of_text in zip(texts, windows):
+        spaced = re.split(r"(?<=\S)(?=\s)", text or "", flags=re.ASCII)
+        covered = bytearray(len(spaced))
+        for at, window in enumerate(of_text):
+            if counts[window] > 1:
+                covered[at : at + length] = b"x" * length
+        spans = [match.span() for match in re.finditer(b"x+", covered)]
+        rest = "".join(word for word, gone in zip(spaced, covered) if not gone)
+        yield covered.count(b"x"), spans, rest
+
+
+def digest(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def test_every_remainder_is_a_difference_of_the_cover():
     assert set(((COVER[:, None] - COVER) % PERIOD).ravel()) == set(range(PERIOD))
 
@@ -66,13 +88,47 @@ def test_odd_texts_and_a_crowded_shard_equal_brute_force(spark):
     ]
 
 
+def test_passages_in_odd_texts_and_a_crowded_shard_equal_brute_force(spark):
+    passage, exact, short = prose(1, 40).split(), prose(2, 24), prose(6, 23)
+    texts = [*ODD_TEXTS, "a " * 25, "b " * 24, "x y " * 40_000, short, short, f"{exact}s"]
+    texts += [f"\n {exact}\t\n", exact.replace(" ", "\r\n\x0b"), exact.replace(" ", "\u00a0")]
+    texts += [f"{odd} {exact} {odd}" for odd in ODD_TEXTS]
+    texts += [" ".join([prose(n, 9), *passage[n % 20 :], prose(n + 500, 30)]) for n in range(9, 99)]
+    texts += [prose(3, 40)] * 150
+    texts += [f"{prose(4, 30)} | {prose(4, 30)}", prose(5, 40_000), prose(5, 35_000)]
+    numbered = documents_of(spark, texts).toDF("number", "text")
+    documents = numbered.selectExpr("*", "nullif(number % 3, 0) AS doc_id")
+    clashing = with_clashing_columns(documents, "passages", "passage_spans")
+    cleaned = remove_repeated_substrings(clashing, shard_bytes=1000, passage_words=24)
+    assert rows_of(cleaned, "number", "passages", *PASSAGE_OUTPUTS) == [
+        (number, "mine", *expected)
+        for number, expected in enumerate(brute_force_passages(texts, 24))
+    ]
+
+
+def test_a_passage_of_over_50_words_is_found_though_it_is_under_400_bytes(spark, tmp_path):
+    long, short = " ".join(f"a{n}" for n in range(51)), " ".join(f"b{n}" for n in range(50))
+    wrapped = long.replace("0 ", "0\n")
+    texts = [f"one {long} two", f"three\n{wrapped}\nfour", f"five {short}", f"{short} six"]
+    documents_of(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    passages = [(51, 1, "one two"), (51, 1, "three\nfour"), (0, 0, texts[2]), (0, 0, texts[3])]
+    assert rows_of(repeated_substrings(spark, str(tmp_path))) == [
+        (number, len(text), 0, 0, digest(text), words, spans, digest(rest))
+        for number, (text, (words, spans, rest)) in enumerate(zip(texts, passages))
+    ]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_substrings(documents_of(spark, [])).collect() == []
 
 
 def test_the_sample_equals_brute_force(spark, sample_dir, sample_documents):
     expected = brute_force([row["text"] for row in sample_documents], 400)
+    passages = brute_force_passages([row["text"] for row in sample_documents], 51)
     assert rows_of(repeated_substrings(spark, sample_dir)) == [
         (row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for row, (size, spans, kept) in zip(sample_documents, expected)
+        + (words, len(runs), digest(rest))
+        for row, (size, spans, kept), (words, runs, rest) in zip(
+            sample_documents, expected, passages
+        )
     ]
